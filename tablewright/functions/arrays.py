@@ -15,6 +15,11 @@ def pieces(text: ColumnOrName, separator: str) -> Column:
     return F.array_remove(F.split(column(text), re.escape(separator)), "")
 
 
+def field_at(text: ColumnOrName, separator: str, index: int) -> Column:
+    """The trimmed field of delimited `text` at `index`, from 0. Null if it is blank or `text` has too few."""
+    return F.nullif(F.trim(F.get(F.split(column(text), re.escape(separator)), index)), F.lit(""))
+
+
 def sorted_text(items: ColumnOrName, separator: str) -> Column:
     """The items in ascending order, joined into one text."""
     return F.array_join(F.sort_array(column(items)), separator)

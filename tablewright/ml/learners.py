@@ -1,5 +1,6 @@
 """The standard classifiers and regressors, each with the grid over which it is tuned."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Pipeline
@@ -61,6 +62,14 @@ def skipped_classifiers(classes: int, has_negative: bool) -> dict[str, str]:
     return reasons
 
 
+def pick(learners: Mapping[str, Learner], names: Sequence[str]) -> dict[str, Learner]:
+    """The named learners, or all if none is named."""
+    unknown = sorted(set(names) - set(learners))
+    if unknown:
+        raise ValueError(f"{unknown} cannot be used here; choose among {sorted(learners)}")
+    return {name: learner for name, learner in learners.items() if name in names or not names}
+
+
 def _naive_bayes(**settings) -> Pipeline:
     """A new row may scale to just below the training minimum of 0, which naive Bayes would refuse."""
     floor = FloorAtZero(inputCol="features", outputCol="floored_features")

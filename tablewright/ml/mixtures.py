@@ -2,7 +2,7 @@
 
 Spark's `GaussianMixture` needs its own passes for every size, adds a constant to each density, which overstates
 the likelihood of outliers, and fails once a component closes in on repeated rows. Here one pass serves all sizes,
-densities stay in logarithms, and a tiny ridge keeps every covariance invertible.
+densities stay in logarithms, and a floor on the variance keeps every covariance invertible.
 """
 
 import math
@@ -13,17 +13,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions.arrays import argmax, as_array
-from tablewright.functions.names import column
 from tablewright.ml.batches import Sums, map_matrix, sum_over_rows
-from tablewright.ml.pinning import pinned, task_count
-from tablewright.operators.summaries import describe
+from tablewright.ml.points import Points
 from tablewright.sources.tables import literal_table
 
 SEED = 10
-# Added to every variance, as a share of the feature's overall variance.
-_RIDGE = 1e-6
-# Starting points are picked from a sample of about this many rows. The fit itself reads all rows.
-_SEEDING_ROWS = 4_000
+# No component gets thinner than this in any direction, as a share of the overall variance.
+_LEAST_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -36,12 +32,11 @@ class Mixture:
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
-    rows: int = 0
     log_likelihood: float = 0.0
 
     def assign(self, df: DataFrame) -> DataFrame:
         """`df` with each row's membership `probabilities` and its most probable component as `cluster`."""
-        form, centre, scale = self._quadratic_form(), self.centre, self.scale
+        form, centre, scale = _quadratic_form(self), self.centre, self.scale
         shares = map_matrix(as_array(self.features), lambda x: _memberships(_products(x, centre, scale), form)[0].T)
         return df.withColumn("probabilities", shares).withColumn("cluster", argmax("probabilities"))
 
@@ -59,68 +54,29 @@ class Mixture:
         rows = [(n, self.features[a], self.features[b], value) for (n, a, b), value in entries]
         return literal_table(spark, rows, "cluster int, feature_a string, feature_b string, covariance double")
 
-    def _quadratic_form(self) -> np.ndarray:
-        """Per component, the factors that turn a row's `_products` into the log of weight times density."""
-        size, width = self.means.shape
-        offset = np.concatenate([-self.means[:, :, None], np.broadcast_to(np.eye(width), (size, width, width))], axis=2)
-        form = -0.5 * offset.transpose(0, 2, 1) @ np.linalg.solve(self.covariances, offset)
-        volume = 0.5 * np.linalg.slogdet(2 * math.pi * self.covariances)[1] + np.log(self.scale).sum()
-        form[:, 0, 0] += np.log(self.weights) - volume
-        return form.reshape(size, -1)
-
-    def _refitted(self, moments: np.ndarray) -> "Mixture":
-        """The mixture that best fits the membership-weighted sums of the rows' `_products`."""
-        width = len(self.features)
-        moments = moments.reshape(-1, width + 1, width + 1)
-        mass = np.maximum(moments[:, 0, 0], 1e-100)
-        means = moments[:, 0, 1:] / mass[:, None]
-        covariances = moments[:, 1:, 1:] / mass[:, None, None] - means[:, :, None] * means[:, None, :]
-        return replace(self, weights=mass / mass.sum(), means=means, covariances=covariances + _RIDGE * np.eye(width))
-
-
-def fit_mixtures(
-    df: DataFrame, key: str | None, features: Sequence[str], sizes: Sequence[int], iterations: int = 10
-) -> dict[int, Mixture]:
-    """A mixture of each size over the complete `features`, with its exact log-likelihood. `key` is as in `pinned`."""
-    stats = {row.feature: row for row in describe(df, features).collect()}
-    count = stats[features[0]].value_count
-    centre = np.array([stats[name].mean_value or 0.0 for name in features])
-    scale = np.array([stats[name].stddev_value or 1.0 for name in features])
-    if not count:
-        return {size: _starting_mixture(features, centre, scale, centre[None, :], size) for size in sizes}
-
-    points = df.select(as_array(features).alias("point"), *([column(key)] if key else []))
-    with pinned(points, key, task_count(df.sparkSession, count * max(len(features), *sizes))) as rows:
-        sample = rows.sample(min(1.0, _SEEDING_ROWS / count), SEED).take(2 * _SEEDING_ROWS)
-        seeds = np.array(sorted(row.point for row in sample))
-        mixtures = [_starting_mixture(features, centre, scale, seeds, size) for size in sizes]
+
+def fit_mixtures(points: Points, sizes: Sequence[int], iterations: int = 10) -> dict[int, Mixture]:
+    """A mixture of each size, with its exact log-likelihood. Each starts as equal spheres around spread-out rows."""
+    scale = np.sqrt(np.where(points.variance > 0, points.variance, 1.0))
+    picks, costs = points.starting_points(max(sizes), SEED, scale)
+    width = len(points.features)
+    mixtures = []
+    for size in sizes:
+        spheres = np.tile(np.eye(width) * (costs[size - 1] / width + _LEAST_VARIANCE), (size, 1, 1))
+        means = (picks[:size] - points.mean) / scale
+        mixtures.append(Mixture(points.features, points.mean, scale, np.full(size, 1 / size), means, spheres))
+    if points.count:
         for _ in range(iterations):
-            *moments, _likelihoods = _expectation(rows, mixtures)
-            mixtures = [mixture._refitted(each) for mixture, each in zip(mixtures, moments, strict=True)]
-        likelihoods = _expectation(rows, mixtures)[-1].tolist()
-    return {
-        size: replace(mixture, rows=count, log_likelihood=likelihood)
-        for size, mixture, likelihood in zip(sizes, mixtures, likelihoods, strict=True)
-    }
-
-
-def _starting_mixture(
-    features: Sequence[str], centre: np.ndarray, scale: np.ndarray, sample: np.ndarray, size: int
-) -> Mixture:
-    """Equal spheres around sampled rows, each drawn with odds that grow with its distance from those before."""
-    random, points, width = np.random.default_rng(SEED), (sample - centre) / scale, len(features)
-    means, gaps = [], np.full(len(points), np.inf)
-    for _ in range(size):
-        odds = gaps / gaps.sum() if 0 < gaps.sum() < np.inf else None
-        means.append(points[random.choice(len(points), p=odds)])
-        gaps = np.minimum(gaps, ((points - means[-1]) ** 2).sum(axis=1))
-    sphere = np.eye(width) * (gaps.mean() / width + _RIDGE)
-    return Mixture(features, centre, scale, np.full(size, 1 / size), np.array(means), np.tile(sphere, (size, 1, 1)))
+            moments = _expectation(points.rows, mixtures)[:-1]
+            mixtures = [_maximization(mixture, each) for mixture, each in zip(mixtures, moments, strict=True)]
+        likelihoods = _expectation(points.rows, mixtures)[-1].tolist()
+        mixtures = [replace(mixture, log_likelihood=each) for mixture, each in zip(mixtures, likelihoods, strict=True)]
+    return dict(zip(sizes, mixtures, strict=True))
 
 
 def _expectation(rows: DataFrame, mixtures: Sequence[Mixture]) -> Sums:
     """One pass: the membership-weighted moments for each mixture, followed by all their log-likelihoods."""
-    forms, centre, scale = [mixture._quadratic_form() for mixture in mixtures], mixtures[0].centre, mixtures[0].scale
+    forms, centre, scale = list(map(_quadratic_form, mixtures)), mixtures[0].centre, mixtures[0].scale
 
     def statistic(points: np.ndarray) -> Sums:
         products, moments, likelihoods = _products(points, centre, scale), [], []
@@ -133,6 +89,28 @@ def _expectation(rows: DataFrame, mixtures: Sequence[Mixture]) -> Sums:
     return sum_over_rows(rows, statistic)
 
 
+def _maximization(mixture: Mixture, moments: np.ndarray) -> Mixture:
+    """The mixture that best fits the membership-weighted sums of the rows' `_products`."""
+    width = len(mixture.features)
+    moments = moments.reshape(-1, width + 1, width + 1)
+    mass = np.maximum(moments[:, 0, 0], 1e-100)
+    means = moments[:, 0, 1:] / mass[:, None]
+    covariances = moments[:, 1:, 1:] / mass[:, None, None] - means[:, :, None] * means[:, None, :]
+    shortfall = np.maximum(0, _LEAST_VARIANCE - np.linalg.eigvalsh(covariances)[:, 0])
+    covariances += shortfall[:, None, None] * np.eye(width)
+    return replace(mixture, weights=mass / mass.sum(), means=means, covariances=covariances)
+
+
+def _quadratic_form(mixture: Mixture) -> np.ndarray:
+    """Per component, the factors that turn a row's `_products` into the log of weight times density."""
+    size, width = mixture.means.shape
+    offset = np.concatenate([-mixture.means[:, :, None], np.tile(np.eye(width), (size, 1, 1))], axis=2)
+    form = -0.5 * offset.transpose(0, 2, 1) @ np.linalg.solve(mixture.covariances, offset)
+    volume = 0.5 * np.linalg.slogdet(2 * math.pi * mixture.covariances)[1] + np.log(mixture.scale).sum()
+    form[:, 0, 0] += np.log(mixture.weights) - volume
+    return form.reshape(size, -1)
+
+
 def _products(points: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
     """Per row, the pairwise products of 1 and its standardized features. Log-densities are linear in these."""
     extended = np.column_stack([np.ones(len(points)), (points - centre) / scale])

@@ -14,7 +14,7 @@ from tablewright.functions.names import column
 from tablewright.ml import metrics
 from tablewright.ml.categories import Classes
 from tablewright.ml.inspection import weights_of
-from tablewright.ml.learners import PENALTIES, classifiers, regressors
+from tablewright.ml.learners import PENALTIES, classifiers, pick, regressors
 from tablewright.ml.metrics import Measure, Objective
 from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.preparation import Preparation
@@ -168,13 +168,12 @@ def train_classifiers(
 ) -> Trained:
     """Tune the named standard classifiers, by default all that can take on the task."""
     standard = classifiers(len(preparation.features), task.classes.count, preparation.has_negative)
-    return train(task, preparation, {name: standard[name] for name in names or standard}, objective)
+    return train(task, preparation, pick(standard, names), objective)
 
 
 def train_regressors(task: Task, preparation: Preparation, names: Sequence[str] = ()) -> Trained:
     """Tune the named standard regressors, by default all, for the least squared error."""
-    standard = regressors()
-    return train(task, preparation, {name: standard[name] for name in names or standard}, metrics.LEAST_RMSE)
+    return train(task, preparation, pick(regressors(), names), metrics.LEAST_RMSE)
 
 
 def train_on_subsets(task: Task, preparation: Preparation, subsets: Mapping[str, Sequence[str]]) -> Trained:

@@ -77,13 +77,13 @@ def representations(key: str, vector_size: int) -> dict[str, Callable[[DataFrame
 
 
 def compare_representations(
-    task: Task, vector_size: int, objective: Objective, measures: Mapping[str, Measure]
+    task: Task, vector_size: int, objective: Objective, measures: Mapping[str, Measure], models: Sequence[str] = ()
 ) -> DataFrame:
-    """The held-out measures of every standard `representation` under every standard classifier."""
+    """The held-out measures of every standard `representation` under every standard classifier, or those named."""
     fitters = representations(task.key, vector_size)
 
     def score(name: str) -> DataFrame:
-        trained = train_classifiers(task, fitters[name](task.training), objective=objective)
+        trained = train_classifiers(task, fitters[name](task.training), models, objective)
         return trained.held_out_scores(**measures).select(F.lit(name).alias("representation"), "*")
 
     return append(*run_concurrently(task.rows.sparkSession, score, fitters))

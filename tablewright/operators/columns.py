@@ -1,9 +1,10 @@
 """Choosing columns by type, repairing their types and stacking them into rows."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, NumericType
 
@@ -11,6 +12,13 @@ from tablewright.functions.dates import parse_date, parse_utc_time
 from tablewright.functions.names import column, quoted, text_array
 from tablewright.functions.numbers import decimal_number, is_finite, whole_number
 
+_PARSERS = {
+    "double": decimal_number,
+    "float": decimal_number,
+    "date": partial(parse_date, layout="yyyy-M-d"),
+    "timestamp": parse_utc_time,
+}
+
 
 def columns_of_type(df: DataFrame, *types: type[DataType]) -> list[str]:
     """The names of the columns whose type is one of `types`, in table order."""
@@ -24,13 +32,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def repair_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns to the SQL types given by name. Text that does not spell such a value becomes null."""
-    parsers = {"double": decimal_number, "float": decimal_number, "date": parse_date, "timestamp": parse_utc_time}
-
-    def repaired(name: str, target: DataType):
-        parse = whole_number if isinstance(target, IntegralType) else parsers.get(target.typeName(), column)
-        return parse(name).try_cast(target)
-
-    return df.withColumns({name: repaired(name, DataType.fromDDL(ddl)) for name, ddl in types.items()})
+    return df.withColumns({name: _parsed(name, DataType.fromDDL(ddl)) for name, ddl in types.items()})
 
 
 def stack(df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -63,3 +65,8 @@ def stack_date_gaps(df: DataFrame, keep: Sequence[str], milestones: Sequence[str
         for number, (start, end) in enumerate(pairwise(milestones), start=1)
     ]
     return df.select(*map(column, keep), F.inline(F.array(*gaps)))
+
+
+def _parsed(name: str, target: DataType) -> Column:
+    parse = whole_number if isinstance(target, IntegralType) else _PARSERS.get(target.typeName(), column)
+    return parse(name).try_cast(target)

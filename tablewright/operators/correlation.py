@@ -3,9 +3,12 @@
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.arrays import as_vector
 from tablewright.functions.names import column, quoted, text_array
 from tablewright.functions.recode import first_match
 from tablewright.operators.columns import stack
@@ -13,9 +16,12 @@ from tablewright.operators.joins import lookup
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.quantiles import ranked_counts
 from tablewright.runtime.workspace import materialize
+from tablewright.sources.tables import literal_table
 
 # The strength of a correlation, by the absolute value from which it applies.
 STRENGTHS = {"very weak": 0.0, "weak": 0.2, "moderate": 0.4, "strong": 0.6, "very strong": 0.8}
+# Beyond this many columns, an aggregate per pair makes more code than the JVM will compile.
+MAX_AGGREGATED_COLUMNS = 12
 
 
 def strength(correlation: Column) -> Column:
@@ -24,21 +30,14 @@ def strength(correlation: Column) -> Column:
 
 
 def pearson_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Covariances and Pearson's correlation, with `feature_a` before `feature_b` by name, from one pass.
+    """Covariances and Pearson's correlation, with `feature_a` before `feature_b` by name.
 
     The correlation is null where either column is constant.
     """
     names = sorted(columns)
-    variances = ", ".join(f"var_pop({quoted(name)})" for name in names)
-    pairs = ", ".join(
-        f"struct({a} AS a, {b} AS b, covar_pop({quoted(names[a])}, {quoted(names[b])}) AS covariance)"
-        for a, b in combinations(range(len(names)), 2)
-    )
-    moments = complete_rows(df, names).selectExpr(
-        "count(*) AS used_rows", f"array({variances}) AS variances", f"array({pairs}) AS pairs"
-    )
-    pearson = F.expr("try_divide(covariance, sqrt(variances[a]) * sqrt(variances[b]))")
-    return moments.select("used_rows", "variances", F.inline("pairs")).select(
+    moments = _aggregated_moments if len(names) <= MAX_AGGREGATED_COLUMNS else _matrix_moments
+    pearson = F.expr("try_divide(covariance, sqrt(variance_a) * sqrt(variance_b))")
+    return moments(complete_rows(df, names), names).select(
         text_array(names)[F.col("a")].alias("feature_a"),
         text_array(names)[F.col("b")].alias("feature_b"),
         "used_rows",
@@ -62,3 +61,33 @@ def spearman_pairs(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame
     """Spearman's correlation of every pair: that of Pearson between the columns' `mean_ranks`."""
     pairs = pearson_pairs(mean_ranks(complete_rows(df, columns), key, columns), columns)
     return pairs.select("feature_a", "feature_b", "used_rows", F.col("pearson").alias("spearman"))
+
+
+def _aggregated_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The population moments of each pair of positions `a` and `b`, from one lazy aggregation."""
+    variances = ", ".join(f"var_pop({quoted(name)})" for name in names)
+    pairs = ", ".join(
+        f"struct({a} AS a, {b} AS b, covar_pop({quoted(names[a])}, {quoted(names[b])}) AS covariance)"
+        for a, b in combinations(range(len(names)), 2)
+    )
+    return (
+        rows.selectExpr("count(*) AS used_rows", f"array({variances}) AS variances", f"array({pairs}) AS pairs")
+        .selectExpr("used_rows", "variances", "inline(pairs)")
+        .selectExpr("a", "b", "used_rows", "covariance", "variances[a] AS variance_a", "variances[b] AS variance_b")
+    )
+
+
+def _matrix_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The same from MLlib's matrix routines, which take more passes but no code per pair."""
+    vectors = rows.select(as_vector(names).alias("vector"))
+    count = vectors.count()
+    matrix = np.full((len(names), len(names)), 0.0 if count else None)
+    if count > 1:
+        deviations = vectors.select(Summarizer.std(vectors.vector)).first()[0].toArray()
+        correlations = np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
+        matrix = correlations * np.outer(deviations, deviations) * (count - 1) / count
+    return literal_table(
+        rows.sparkSession,
+        [(a, b, count, matrix[a, b], matrix[a, a], matrix[b, b]) for a, b in combinations(range(len(names)), 2)],
+        "a int, b int, used_rows bigint, covariance double, variance_a double, variance_b double",
+    )

@@ -19,8 +19,8 @@ def fuzzy_join(rows: DataFrame, text: str, dictionary: DataFrame, entry: str, ma
     A row without a match stays, with null in both. Each distinct spelling is matched once, however many rows
     use it.
     """
-    spellings = rows.select(column(text).alias("spelling")).dropna().distinct()
-    entries = dictionary.select(column(entry).alias("entry")).dropna().distinct()
+    spellings = materialize(rows.select(column(text).alias("spelling")).dropna().distinct(), "spellings")
+    entries = materialize(dictionary.select(column(entry).alias("entry")).dropna().distinct(), "dictionary")
     edits = F.levenshtein("spelling", "entry", max_edits)
     matches = (
         balanced_join(_probes(spellings, max_edits), _segments(entries, max_edits), ["length", "number", "segment"])

@@ -7,12 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import constant, double_map
-from tablewright.ml.clustering import Clusters, cluster_profiles, elbow, points_of
+from tablewright.ml.clustering import (
+    Clusters,
+    bisecting_costs,
+    bisecting_kmeans,
+    cluster_profiles,
+    elbow,
+    kmeans,
+    kmeans_costs,
+)
 from tablewright.ml.mixtures import fit_mixtures
+from tablewright.ml.points import points_of
 from tablewright.ml.silhouette import silhouettes
 from tablewright.operators.missing import column_means, fill_mean, fill_numbers, missing_profile
 from tablewright.operators.sampling import sample
 from tablewright.plans.cards.fields import KEY, TABLE, USAGE
+from tablewright.runtime.concurrency import run_concurrently
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import literal_table, load_table
 
@@ -49,7 +59,7 @@ def card_bisecting_segments(spark: SparkSession, data_dir: str, *, k: int = 15)
     """The segment of every holder, and its size, when segments are found top-down by splitting in two."""
     holders = _filled(load_table(spark, data_dir, TABLE))
     with points_of(holders, KEY, USAGE) as points:
-        assigned = points.bisecting(k).assign(holders)
+        assigned = bisecting_kmeans(points, k).assign(holders)
     sizes = dict(assigned.groupBy("cluster").count().collect())
     size = constant([sizes.get(segment, 0) for segment in range(k)], "array<bigint>")[F.col("cluster")]
     return assigned.select(KEY, F.col("cluster").alias("segment"), size.alias("segment_size"))
@@ -58,11 +68,11 @@ def card_bisecting_segments(spark: SparkSession, data_dir: str, *, k: int = 15)
 def card_cost_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> DataFrame:
     """The cost of k-means and of bisecting k-means for every number of segments, to choose a method and a number."""
     ks = range(2, max_k + 1)
-    with points_of(_filled(load_table(spark, data_dir, TABLE)), KEY, USAGE) as points:
-        plain, bisected, total = points.kmeans_costs(ks), points.bisecting_costs(ks), points.total_cost()
+    with points_of(_filled(load_table(spark, data_dir, TABLE)), KEY, USAGE, clusters=max_k) as points:
+        plain, bisected = run_concurrently(spark, lambda sweep: sweep(points, ks), [kmeans_costs, bisecting_costs])
     return literal_table(
         spark,
-        [(k, plain[k], bisected[k], plain[k] - bisected[k], total) for k in ks],
+        [(k, plain[k], bisected[k], plain[k] - bisected[k], points.total_cost) for k in ks],
         "k int, kmeans_cost double, bisecting_cost double, difference double, total_cost double",
     )
 
@@ -74,10 +84,10 @@ def auto_k_clusters(
     raw = load_table(spark, data_dir, TABLE)
     holders = _filled(raw.withColumn("original", F.struct("*")))
     with points_of(sample(holders, KEY, fraction, seed=1), KEY, USAGE) as points:
-        costs = points.kmeans_costs(range(2, max_k + 1))
+        costs = kmeans_costs(points, range(2, max_k + 1))
     chosen = elbow(costs)
     with points_of(holders, KEY, USAGE) as points:
-        clusters, whole = points.kmeans(chosen), (points.count, points.total_cost())
+        clusters, whole = kmeans(points, chosen), (points.count, points.total_cost)
 
     assigned = clusters.assign(holders)
     groups = silhouettes(assigned, "cluster", USAGE)
@@ -95,11 +105,13 @@ def auto_k_clusters(
 def card_mixture_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> DataFrame:
     """The log-likelihood of Gaussian mixtures of balance, limit and payments, for every number of components."""
     holders = fill_mean(load_table(spark, data_dir, TABLE), MIXTURE_FEATURES, if_empty=0.0)
-    mixtures = fit_mixtures(holders, KEY, MIXTURE_FEATURES, range(1, max_k + 1))
+    sizes = range(1, max_k + 1)
+    with points_of(holders, KEY, MIXTURE_FEATURES, clusters=sum(sizes)) as points:
+        mixtures = fit_mixtures(points, sizes)
     single = mixtures.pop(1)
     return literal_table(
         spark,
-        [(k, mixture.log_likelihood, mixture.rows, single.log_likelihood) for k, mixture in mixtures.items()],
+        [(k, mixture.log_likelihood, points.count, single.log_likelihood) for k, mixture in mixtures.items()],
         "k int, log_likelihood double, holders bigint, single_log_likelihood double",
     )
 
@@ -110,4 +122,4 @@ def _filled(holders: DataFrame) -> DataFrame:
 
 def _kmeans(holders: DataFrame, k: int) -> Clusters:
     with points_of(holders, KEY, USAGE) as points:
-        return points.kmeans(k)
+        return kmeans(points, k)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.columns import numeric_columns
 from tablewright.operators.correlation import spearman_pairs
 from tablewright.operators.quantiles import approximate_quantiles
+from tablewright.operators.summaries import describe
 from tablewright.plans.cards.fields import KEY, TABLE, USAGE
 from tablewright.sources.tables import load_table
 
@@ -12,6 +14,12 @@ _PERCENTS = (1, 25, 50, 75, 99)
 _MONEY = ("balance", "purchases", "cash_advance", "credit_limit", "payments", "minimum_payments")
 
 
+def card_column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and skewness of every numeric column, found by its type, from one pass."""
+    holders = load_table(spark, data_dir, TABLE)
+    return describe(holders, numeric_columns(holders))
+
+
 def approx_card_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated outlier bounds and quartiles of every usage column, from one pass."""
     sketches = approximate_quantiles(load_table(spark, data_dir, TABLE), USAGE, [each / 100 for each in _PERCENTS])

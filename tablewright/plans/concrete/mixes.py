@@ -1,15 +1,17 @@
-"""Estimating the strength of mixes that were not tested, with a linear model of the ingredients and ln(age + 1)."""
+"""Estimating the strength of mixes that were not tested. The linear model uses the ingredients and ln(age + 1)."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.linear import LinearFormula, fit_formula
+from tablewright.ml.preparation import fit_preparation
+from tablewright.ml.supervised import regression_task, train_regressors
 from tablewright.ml.what_if import best_trials
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
 from tablewright.plans.concrete.fields import INGREDIENTS, INPUTS, KEY, STRENGTH, TABLE
 from tablewright.runtime.reporting import Reporter, log_report
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import load_table, spread
 
 _TERMS = (*INGREDIENTS, "log_age")
 _CEMENT_AMOUNTS = range(50, 700, 10)
@@ -37,6 +39,18 @@ def concrete_cement_what_if(
     return trials.withColumnRenamed("prediction", "predicted_csmpa")
 
 
+def concrete_forest_what_if(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """`concrete_cement_what_if` under a random forest.
+
+    A straight line always asks for the most cement. A forest levels off, so this shows where more stops helping.
+    """
+    mixes = complete_rows(load_table(spark, data_dir, TABLE), INPUTS)
+    task = regression_task(complete_rows(mixes, [STRENGTH]), KEY, STRENGTH, test_share=0.0)
+    forest = train_regressors(task, fit_preparation(task.training, INPUTS), ["random_forest"]).pipeline("random_forest")
+    trials = best_trials(spread(mixes), KEY, forest, "cement", _CEMENT_AMOUNTS, count)
+    return trials.withColumnRenamed("prediction", "predicted_csmpa")
+
+
 def _usable(mixes: DataFrame) -> DataFrame:
     """Fitting and scoring both pass through here, so they cannot disagree on how age enters."""
     return complete_rows(mixes.withColumn("log_age", F.log1p("age")), _TERMS)

@@ -1,5 +1,7 @@
 """Telling English documents from the others by their words."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,21 @@ _NEEDED = ("text", "lang")
 
 
 def text_model_grid(
-    spark: SparkSession, data_dir: str, *, vector_size: int = 3, report: Reporter = log_report
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vector_size: int = 3,
+    models: Sequence[str] = (),
+    report: Reporter = log_report,
 ) -> DataFrame:
-    """The held-out accuracy of three text representations under eight classifiers."""
+    """The held-out accuracy of three text representations under eight classifiers, or the `models` named."""
     documents = load_table(spark, data_dir, "documents")
     task = _task(documents)
     report("missing_values", lambda: missing_profile(documents))
     report("dropped", lambda: drop_impact(documents, {"without_text_or_lang": DropPolicy(_NEEDED)}))
     report("labels", lambda: task.classes.balance(task.rows))
     measures = {"test_rows": metrics.row_count, "correct": metrics.correct, "accuracy": metrics.accuracy}
-    return compare_representations(task, vector_size, metrics.BEST_ACCURACY, measures)
+    return compare_representations(task, vector_size, metrics.BEST_ACCURACY, measures, models)
 
 
 def text_outcome_predictions(spark: SparkSession, data_dir: str, *, vector_size: int = 3) -> DataFrame:

@@ -1 +1 @@
-"""Jobs that start from folders of CSV or Parquet files instead of a table."""
+"""Jobs that start from folders of CSV, JSON or Parquet files instead of a table."""

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import text_array
 from tablewright.operators.columns import stack
 from tablewright.operators.joins import append
+from tablewright.operators.missing import missing_profile
 from tablewright.operators.summaries import shapes, validate_columns, value_counts
 from tablewright.operators.views import publish_view
 from tablewright.plans.personality.fields import ITEMS, valid_answer
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.delimited import read_csv, read_csv_catalog, write_csv
+from tablewright.sources.json_lines import read_json
 from tablewright.sources.parquet import read_parquet, read_partitions, write_parquet
 
 _SEASON_VIEWS = "channel_title string, season int, views bigint"
@@ -25,6 +27,15 @@ def validate_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     return validate_columns(table)
 
 
+def convert_json(spark: SparkSession, input_dir: str, output_dir: str, *, schema: str | None = None) -> DataFrame:
+    """Store the complete records of JSON-lines files as Parquet, and show how often each field is missing.
+
+    Without a `schema`, such as 'Name string, Published date', the fields and their types are found from the data.
+    """
+    records = read_json(spark, input_dir, schema).where("parsed").drop("parsed")
+    return missing_profile(read_parquet(spark, write_parquet(records, output_dir)))
+
+
 def load_catalog(spark: SparkSession, input_dir: str, *, publish: bool = False) -> DataFrame:
     """The shape of every table `NAME.csv` in a folder. With `publish`, each also becomes the view NAME.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import double_map
 from tablewright.ml.clustering import cluster_profiles
 from tablewright.ml.mixtures import fit_mixtures
+from tablewright.ml.points import points_of
 from tablewright.operators.joins import Link, follow
 from tablewright.operators.missing import column_means, fill_numbers
 from tablewright.operators.pivots import pivot
@@ -48,7 +49,8 @@ def order_line_mixture(
     features = ["quantity", "amount", "unit_price"]
     means = column_means(raw, features, if_empty=0.0)
     lines = fill_numbers(raw, means)
-    mixture = fit_mixtures(lines, None, features, [components])[components]
+    with points_of(lines, None, features, clusters=components) as points:
+        mixture = fit_mixtures(points, [components])[components]
     assigned = mixture.assign(lines)
     report("lines", lambda: assigned.withColumnRenamed("cluster", "component"))
     report("covariances", lambda: mixture.covariance_table(spark))
@@ -58,5 +60,5 @@ def order_line_mixture(
         .join(cluster_profiles(assigned, features), ["cluster", "feature"], "left")
         .fillna(0, "members")
         .withColumnRenamed("cluster", "component")
-        .withColumns({"overall_mean": double_map(means)[F.col("feature")], "total_lines": F.lit(mixture.rows).cast("bigint")})
+        .withColumns({"overall_mean": double_map(means)[F.col("feature")], "total_lines": F.lit(points.count).cast("bigint")})
     )

@@ -4,6 +4,7 @@ Fraud is rare, so models are tuned for the F1 of that class, and learn from all
 a share of the genuine ones. Held-out rows are never thinned out.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel
@@ -52,15 +53,22 @@ def posting_undersample(
     return kept
 
 
-def fraud_model_grid(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
-    """The held-out confusion counts and F1 of three text representations under eight classifiers."""
+def fraud_model_grid(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    vector_size: int = 30,
+    models: Sequence[str] = (),
+    report: Reporter = log_report,
+) -> DataFrame:
+    """Held-out outcomes and F1 of three text representations under eight classifiers, or the `models` named."""
     postings = load_table(spark, data_dir, "job_postings")
     task = _task(postings.where(_is_labelled()))
     report("missing_values", lambda: missing_profile(postings))
     report("labels_raw", lambda: value_counts(postings, "fraudulent"))
     report("labels_valid", lambda: value_counts(task.rows, "fraudulent"))
     report("labels_undersampled", lambda: value_counts(task.training, "fraudulent"))
-    return compare_representations(task, 30, metrics.BEST_POSITIVE_F1, _OUTCOMES)
+    return compare_representations(task, vector_size, metrics.BEST_POSITIVE_F1, _OUTCOMES, models)
 
 
 def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The descriptions of postings as words, term weights and vectors, and their export."""
+"""The text of postings as fields, words, term weights and vectors, and its export."""
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.arrays import pieces
+from tablewright.functions.arrays import field_at, pieces
+from tablewright.functions.numbers import whole_number
 from tablewright.functions.words import normalize, without_stop_words, words
 from tablewright.ml.terms import Vocabulary, term_counts
 from tablewright.ml.text import BUCKETS, fit_tfidf
@@ -52,6 +53,13 @@ def hashed_term_vectors(spark: SparkSession, data_dir: str, *, buckets: int = BU
     )
 
 
+def posting_places_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location of every posting split into country, region and city, and its salary range into two numbers."""
+    place = [field_at("job_location", ",", at).alias(name) for at, name in enumerate(("country", "region", "city"))]
+    pay = [whole_number(field_at("salary_range", "-", at)).alias(f"salary_{end}") for at, end in enumerate(("from", "to"))]
+    return load_table(spark, data_dir, "job_postings").select("job_id", *place, *pay)
+
+
 def posting_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export all postings as CSV to `output_dir`, replacing an earlier export, and show their texts as read back."""
     postings = load_table(spark, data_dir, "job_postings")

@@ -8,10 +8,14 @@ from tablewright.operators import missing
 from tablewright.operators.columns import repair_types
 from tablewright.operators.fuzzy import fuzzy_join
 from tablewright.operators.missing import DropPolicy
+from tablewright.plans.rentals.fields import MEASURES, typed_listings
+from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import load_table
 
 ROOM_TYPES = ("Entire home", "Private room", "Shared room")
 
+_DECORATIONS = "$,+"
+
 
 def missing_profile(spark: SparkSession, data_dir: str, *, table: str = "rental_listings") -> DataFrame:
     """For every column, how many values are null, and how many are null or NaN."""
@@ -49,6 +53,19 @@ def listing_repair(spark: SparkSession, data_dir: str, *, min_present: int = 8)
     return missing.fill_mean(filled, ["price", "latitude", "longitude"])
 
 
+def listing_typed(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+    """The listings' numbers and dates in real types, with those written like '$1,200' or '12+' recovered.
+
+    The report shows what is missing afterwards; compare it with `missing_profile` to see what was unreadable.
+    """
+    listings = load_table(spark, data_dir, "rental_listings")
+    undecorated = listings.withColumns({name: F.translate(name, _DECORATIONS, "") for name in MEASURES})
+    others = {"last_review": "date", "reviews_per_month": "double"}
+    typed = repair_types(typed_listings(undecorated), others).select("listing_id", *MEASURES, *others)
+    report("missing_values", lambda: missing.missing_profile(typed))
+    return typed
+
+
 def area_typo_match(spark: SparkSession, data_dir: str, *, one_in: int = 1000, max_edits: int = 4) -> DataFrame:
     """Every listing with each common neighbourhood spelling that its own may be a mistyping of.
 

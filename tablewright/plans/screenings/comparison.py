@@ -1,6 +1,7 @@
 """Which kind of classifier best predicts the outcome of a questionnaire."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.ml import metrics
 from tablewright.ml.inspection import settings_of
-from tablewright.ml.learners import LOGISTIC_ITERATIONS, PENALTIES, classifiers
+from tablewright.ml.learners import LOGISTIC_ITERATIONS, PENALTIES, classifiers, pick
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.supervised import classification_task, train, train_classifiers
 from tablewright.ml.tracking import RunStore
@@ -21,11 +22,13 @@ from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import load_table
 
 
-def screening_leaderboard(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
-    """The held-out accuracy of eight kinds of classifier, each tuned by cross-validation and refitted."""
+def screening_leaderboard(
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = (), report: Reporter = log_report
+) -> DataFrame:
+    """The held-out accuracy of eight kinds of classifier, or of the `models` named, each tuned and refitted."""
     task = classification_task(complete_rows(load_table(spark, data_dir, TABLE)), KEY, TARGET)
     report("classes", lambda: task.classes.balance(task.rows))
-    trained = train_classifiers(task, fit_preparation(task.training, INPUTS))
+    trained = train_classifiers(task, fit_preparation(task.training, INPUTS), models)
     report("trials", trained.trials)
     report("weights", trained.weights)
     return trained.held_out_scores(test_rows=metrics.row_count, correct=metrics.correct, accuracy=metrics.accuracy)
@@ -39,18 +42,20 @@ def screening_tracked_runs(
     store_dir: str | None = None,
     seed: int = SPLIT_SEED,
     train_share: float = 0.7,
+    models: Sequence[str] = (),
 ) -> DataFrame:
-    """Nine classifiers trained as recorded runs of an experiment, and compared from the stored records.
+    """Nine classifiers, or the `models` named, trained as recorded runs and compared from the stored records.
 
     The store in `store_dir` keeps the runs of earlier executions; only those of this one are returned.
     """
     screenings = complete_rows(load_table(spark, data_dir, TABLE))
     task = classification_task(screenings, KEY, TARGET, test_share=1 - train_share, seed=seed)
-    learners = {
+    offered = {
         **classifiers(len(INPUTS), task.classes.count),
         "logistic": Learner(LogisticRegression, grid(regParam=PENALTIES, maxIter=LOGISTIC_ITERATIONS)),
         "logistic_plain": Learner(LogisticRegression),
     }
+    learners = pick(offered, models)
     store = RunStore(spark, store_dir)
     with store.record(experiment, list(learners), {"seed": str(seed), "train_share": str(train_share)}) as runs:
         trained = train(task, fit_preparation(task.training, INPUTS), learners, metrics.BEST_ACCURACY)

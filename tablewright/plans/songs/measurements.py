@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tablewright.ml.metrics import area_under_roc
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.silhouette import silhouettes
+from tablewright.operators.correlation import pearson_pairs
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import skew_profile
-from tablewright.plans.songs.fields import FEATURES, TABLE, TARGET
+from tablewright.plans.songs.fields import FEATURES, KEY, TABLE, TARGET
 from tablewright.sources.tables import load_table
 
 
@@ -18,6 +19,18 @@ def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("feature", "value_count", "skewness", "calls_for", "min_value", "has_negative")
 
 
+def song_features_treated(spark: SparkSession, data_dir: str, *, low: float = 0.0, high: float = 1.0) -> DataFrame:
+    """Every complete song with its measurements treated for skew and scaled, as the genre models see them."""
+    songs = complete_rows(load_table(spark, data_dir, TABLE), [TARGET, *FEATURES])
+    return fit_preparation(songs, FEATURES, scale=(low, high)).as_columns(songs, keep=[KEY, TARGET])
+
+
+def song_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of measurements, to find those that say nearly the same."""
+    pairs = pearson_pairs(load_table(spark, data_dir, TABLE), FEATURES)
+    return pairs.select("feature_a", "feature_b", "used_rows", "pearson", "strength")
+
+
 def score_auc(spark: SparkSession, data_dir: str, *, score: str = "f09", genre: str = "BigRoom") -> DataFrame:
     """How well the measurement `score` alone separates one genre from the rest: the exact area under the ROC curve."""
     return area_under_roc(load_table(spark, data_dir, TABLE), F.col(TARGET) == genre, score)

@@ -5,25 +5,28 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.patterns import baskets_from_pairs, frequent_itemsets, recommend
 from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list
-from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import load_table
 
 
+def tag_rules(spark: SparkSession, data_dir: str, *, min_support: float = 0.05, min_confidence: float = 0.1) -> DataFrame:
+    """Rules from a set of tags to one more tag that videos with that set often have."""
+    rules = frequent_itemsets(_baskets(spark, data_dir, min_support), min_support).rules(min_confidence)
+    return rules.withColumn("antecedent", F.array_join("antecedent", TAG_SEPARATOR))
+
+
 def tag_recommendations(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_support: float = 0.05,
-    min_confidence: float = 0.1,
-    report: Reporter = log_report,
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.05, min_confidence: float = 0.1
 ) -> DataFrame:
-    """Further tags for every tagged video: those that often go with tags that it already has."""
-    tags = load_table(spark, data_dir, TABLE).select("video_id", F.explode(tag_list()).alias("item"))
-    baskets = baskets_from_pairs(tags, "video_id", min_support)
+    """Further tags for every tagged video: those that `tag_rules` lead to from the tags that it already has."""
+    baskets = _baskets(spark, data_dir, min_support)
     rules = frequent_itemsets(baskets, min_support).rules(min_confidence)
-    report("rules", lambda: rules)
     return recommend(baskets, "video_id", rules).select(
         "video_id",
         F.col("item_count").cast("int").alias("tag_count"),
         F.array_join("recommended", TAG_SEPARATOR).alias("recommended"),
     )
+
+
+def _baskets(spark: SparkSession, data_dir: str, min_support: float) -> DataFrame:
+    tags = load_table(spark, data_dir, TABLE).select("video_id", F.explode(tag_list()).alias("item"))
+    return baskets_from_pairs(tags, "video_id", min_support)
