@@ -62,7 +62,7 @@ class Preparation:
 
 def unchanged(inputs: Sequence[str], *, has_negative: bool) -> Preparation:
     """Numeric inputs taken as they are, for which nothing has to be learned."""
-    return Preparation((VectorAssembler(inputCols=list(inputs), outputCol="features"),), tuple(inputs), has_negative)
+    return Preparation(_assemble([quoted(name) for name in inputs]), tuple(inputs), has_negative)
 
 
 def fit_preparation(
@@ -89,16 +89,19 @@ def fit_preparation(
     if negative:
         _log.warning("negative values in %s: naive Bayes can use them only once scaled", ", ".join(negative))
 
-    features = (*numeric, *categorical)
-    formulas = (_feature_sql(profile[source], percentiles.get(source), scale) for source in sources)
-    outputs = [f"{feature}_prepared" for feature in features]
-    selected = ", ".join(f"{formula} AS {quoted(name)}" for formula, name in zip(formulas, outputs, strict=True))
-    stages = (
-        *indexers,
+    assembly = _assemble([_feature_sql(profile[source], percentiles.get(source), scale) for source in sources])
+    has_negative = bool(negative) if scale is None else scale[0] < 0
+    return Preparation((*indexers, *assembly), (*numeric, *categorical), has_negative)
+
+
+def _assemble(formulas: Sequence[str]) -> tuple[Transformer, ...]:
+    """Stock stages that compute SQL formulas, with all that was learned written into them, and join them up."""
+    names = [f"_feature_{at}" for at in range(len(formulas))]
+    selected = ", ".join(f"{formula} AS {name}" for formula, name in zip(formulas, names, strict=True))
+    return (
         SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        VectorAssembler(inputCols=outputs, outputCol="features"),
+        VectorAssembler(inputCols=names, outputCol="features"),
     )
-    return Preparation(stages, features, has_negative=bool(negative) if scale is None else scale[0] < 0)
 
 
 def _feature_sql(profile: Row, percentiles: Sequence[float] | None, scale: tuple[float, float] | None) -> str:

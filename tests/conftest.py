@@ -29,18 +29,6 @@ def table(spark):
     return build
 
 
-@pytest.fixture
-def folder_of(tmp_path):
-    """Store DataFrames as the named tables of a data folder, and return that folder."""
-
-    def store(**tables):
-        for name, df in tables.items():
-            df.write.parquet(f"{tmp_path}/data/{name}.parquet")
-        return f"{tmp_path}/data"
-
-    return store
-
-
 @pytest.fixture
 def setting(spark):
     """Change settings of the session until the test ends."""
