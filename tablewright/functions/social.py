@@ -8,7 +8,7 @@ from tablewright.functions.names import ColumnOrName, column
 # What counts as a link, a mention and a hashtag. The host part of a link repeats possessively (++): it
 # matches the same text, and a host with thousands of dots cannot overflow the stack of Java's matcher.
 LINK = r"(https?|ftp)://[\w-]+([.][\w-]+)++([\w.,@?^=%&:/~+#-]*[\w@?^=%&/~+#-])?"
-MENTION = r"(?<!\w)@\w+"
+MENTION = r"@(?<!\w@)\w+"
 HASHTAG = r"#\w+"
 
 

@@ -58,7 +58,8 @@ def coefficient_tests(df: DataFrame, inputs: Sequence[str], target: str) -> Data
     return literal_table(
         df.sparkSession,
         [(*test, *quality) for test in zip(names, estimates, errors, p_values, strict=True)],
-        "feature string, coefficient double, std_error double, p_value double, used_rows bigint, rmse double, r2 double",
+        "feature string, coefficient double, std_error double, p_value double, "
+        "used_rows bigint, rmse double, r2 double",
     )
 
 

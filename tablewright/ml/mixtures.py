@@ -44,7 +44,10 @@ class Mixture:
         """The `weight` of every `cluster`, with its `model_mean` and `model_variance` per `feature`."""
         means = self.centre + self.means * self.scale
         variances = np.diagonal(self.covariances, axis1=1, axis2=2) * self.scale**2
-        rows = [(n, self.features[at], self.weights[n], mean, variances[n, at]) for (n, at), mean in np.ndenumerate(means)]
+        rows = [
+            (cluster, self.features[at], self.weights[cluster], mean, variances[cluster, at])
+            for (cluster, at), mean in np.ndenumerate(means)
+        ]
         schema = "cluster int, feature string, weight double, model_mean double, model_variance double"
         return literal_table(spark, rows, schema)
 

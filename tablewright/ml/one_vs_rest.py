@@ -48,7 +48,8 @@ class OneVsRestLearner(Learner):
     estimator: type = LogisticRegression
 
     def fit_each(self, rows: DataFrame, chosen: Sequence[Settings], at_once: int = 1) -> list[Transformer]:
-        count, mean, deviation = rows.select(Summarizer.metrics("count", "mean", "std").summary(rows.features)).first()[0]
+        moments = Summarizer.metrics("count", "mean", "std").summary(F.col("features"))
+        count, mean, deviation = rows.select(moments).first()[0]
         subsets = [list(settings.get("indices", range(mean.size))) for settings in chosen]
         penalties = [settings["regParam"] for settings in chosen]
         if self.classes * mean.size**2 <= MAX_HESSIAN_ENTRIES:

@@ -52,9 +52,10 @@ class Preparation:
 
     def keeping(self, features: Sequence[str]) -> "Preparation":
         """A preparation whose vector is cut down to these features."""
+        indices = [self.features.index(feature) for feature in features]
         stages = (
             SQLTransformer(statement="SELECT * EXCEPT (features), features AS all_features FROM __THIS__"),
-            VectorSlicer(inputCol="all_features", outputCol="features", indices=list(map(self.features.index, features))),
+            VectorSlicer(inputCol="all_features", outputCol="features", indices=indices),
             SQLTransformer(statement="SELECT * EXCEPT (all_features) FROM __THIS__"),
         )
         return replace(self, stages=self.stages + stages, features=tuple(features))

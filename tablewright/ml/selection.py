@@ -44,7 +44,8 @@ def rank_by_chi_square(df: DataFrame, features: Sequence[str], label: str) -> li
         .groupBy("position", "value")
         .agg(F.sum("count").alias("rows"), F.sum(F.pow("count", 2) / F.col("label_rows")).alias("squares"))
     )
-    sums = categories.groupBy("position").agg(F.sum(F.col("squares") * total / F.col("rows") - F.col("rows")), F.count("*"))
+    contribution = F.col("squares") * total / F.col("rows") - F.col("rows")
+    sums = categories.groupBy("position").agg(F.sum(contribution), F.count("*"))
     found = {position: (statistic, (values - 1) * (labels - 1)) for position, statistic, values in sums.collect()}
 
     tests = []

@@ -44,7 +44,8 @@ def silhouettes(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame
     own, nearest = F.col("_own"), F.col("_nearest")
     larger = F.greatest(own, nearest)
     score = F.when(larger < float("inf"), ratio_or_zero(nearest - own, larger)).otherwise(0.0)
-    groups = checkpoint(rows.groupBy(column(group)).agg(F.count("*").alias("members"), F.avg(score).alias("silhouette")))
+    per_group = [F.count("*").alias("members"), F.avg(score).alias("silhouette")]
+    groups = checkpoint(rows.groupBy(column(group)).agg(*per_group))
     overall = groups.select(F.sum(F.col("members") * F.col("silhouette")) / F.sum("members")).scalar()
     return groups.withColumn("overall", overall)
 

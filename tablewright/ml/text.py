@@ -44,7 +44,8 @@ def with_words(task: Task, splitter: Transformer) -> Task:
 
 def hashed_counts(buckets: int = BUCKETS) -> Preparation:
     """Counts of `words` in hashed buckets. There is nothing to learn."""
-    return Preparation((HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),), _names("bucket_", buckets))
+    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=buckets)
+    return Preparation((counter,), _names("bucket_", buckets))
 
 
 def fit_tfidf(texts: DataFrame, buckets: int = BUCKETS) -> Preparation:

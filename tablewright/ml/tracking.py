@@ -65,7 +65,8 @@ class RunStore:
         runs = {name: Run(name) for name in names}
 
         def store(status: str) -> None:
-            self._append("runs", [(experiment, r.run_id, r.name, status, tags, r.params, r.metrics) for r in runs.values()])
+            rows = [(experiment, run.run_id, run.name, status, tags, run.params, run.metrics) for run in runs.values()]
+            self._append("runs", rows)
 
         store("RUNNING")
         try:

@@ -91,7 +91,8 @@ def examples_of(df: DataFrame, key: str, width: int, classes: int | None, folds:
     fold = fold_of(key, folds).alias("fold")
     sizes = dict(df.groupBy(fold).count().collect())
     # Told the number of classes, a classifier skips a pass and still provides for a class that its fold lacks.
-    label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {})
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}} if classes else {}
+    label = F.col("label").alias("label", metadata=metadata)
     tasks = task_count(df.sparkSession, sum(sizes.values()) * width)
     with pinned(df.select(column(key), label, "features", fold), key, tasks) as rows:
         yield Examples(rows, tuple(sizes.get(number, 0) for number in range(folds)))

@@ -94,10 +94,8 @@ def validate_columns(df: DataFrame) -> DataFrame:
     The quartiles are estimates; the extremes are exact.
     """
     numeric = set(numeric_columns(df))
-    cells = ", ".join(
-        f"struct({quoted(name)} IS NOT NULL AS filled, CAST({quoted(name) if name in numeric else 'NULL'} AS DOUBLE) AS value)"
-        for name in df.columns
-    )
+    values = {quoted(name): quoted(name) if name in numeric else "NULL" for name in df.columns}
+    cells = ", ".join(f"struct({name} IS NOT NULL AS filled, double({each}) AS value)" for name, each in values.items())
     value = F.col("cell.value")
     whole = F.bool_and(value % 1 == 0)
     quartiles = sketch(value, [0.25, 0.75])

@@ -50,7 +50,8 @@ def card_segment_profiles(spark: SparkSession, data_dir: str, *, k: int = 15) ->
     return (
         cluster_profiles(clusters.assign(holders), USAGE)
         .join(clusters.centre_table(spark), ["cluster", "feature"])
-        .selectExpr("cluster AS segment", "feature", "members AS holders", "centre", "min_value", "mean_value", "max_value")
+        .withColumnsRenamed({"cluster": "segment", "members": "holders"})
+        .select("segment", "feature", "holders", "centre", "min_value", "mean_value", "max_value")
         .withColumn("overall_mean", double_map(means)[F.col("feature")])
     )
 
@@ -98,7 +99,8 @@ def auto_k_clusters(
     return literal_table(
         spark,
         [(k, cost, k == chosen, *outcome.get(k, (None, None)), *whole) for k, cost in costs.items()],
-        "k int, sample_cost double, chosen boolean, full_cost double, silhouette double, holders bigint, total_cost double",
+        "k int, sample_cost double, chosen boolean, full_cost double, silhouette double, "
+        "holders bigint, total_cost double",
     )
 
 

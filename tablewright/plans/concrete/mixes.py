@@ -20,7 +20,8 @@ _CEMENT_AMOUNTS = range(50, 700, 10)
 def concrete_estimates(spark: SparkSession, data_dir: str, *, entered: DataFrame | None = None) -> DataFrame:
     """The estimated strength of every untested mix, and of any `entered` ones (`mix_id` and the eight inputs)."""
     mixes = load_table(spark, data_dir, TABLE)
-    wanted = mixes.where(F.col(STRENGTH).isNull() | F.isnan(STRENGTH)).select(F.lit("untested").alias("origin"), KEY, *INPUTS)
+    untested = mixes.where(F.col(STRENGTH).isNull() | F.isnan(STRENGTH))
+    wanted = untested.select(F.lit("untested").alias("origin"), KEY, *INPUTS)
     if entered is not None:
         wanted = wanted.unionByName(entered.select(F.lit("entered").alias("origin"), KEY, *INPUTS))
     return _usable(wanted).select("origin", KEY, _fit(mixes).predict().alias("predicted_csmpa"))

@@ -94,7 +94,8 @@ def section_grade_reconcile(spark: SparkSession, data_dir: str, *, how: str = "f
     `how` may also be 'inner' for the pairs alone, 'left' to keep all sections or 'right' to keep all grade rows.
     """
     sections = load_table(spark, data_dir, "course_sections").select(*_SECTION, "section_uuid")
-    grades = load_table(spark, data_dir, "grade_distributions").select(*_SECTION, "f_count", F.lit(True).alias("graded"))
+    graded = F.lit(True).alias("graded")
+    grades = load_table(spark, data_dir, "grade_distributions").select(*_SECTION, "f_count", graded)
     leftovers = [(F.col("graded").isNull(), "section_only"), (F.col("section_uuid").isNull(), "grade_only")]
     return balanced_join(sections, grades, _SECTION, how).select(
         *_SECTION, "section_uuid", "f_count", first_match(leftovers, "matched").alias("status")

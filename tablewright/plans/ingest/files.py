@@ -28,12 +28,13 @@ def validate_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
 
 
 def convert_json(spark: SparkSession, input_dir: str, output_dir: str, *, schema: str | None = None) -> DataFrame:
-    """Store the complete records of JSON-lines files as Parquet, and show how often each field is missing.
+    """Store JSON-lines files as Parquet, and show how often each field is missing from the complete records.
 
     Without a `schema`, such as 'Name string, Published date', the fields and their types are found from the data.
+    A broken line is stored as a row that is not `parsed`.
     """
-    records = read_json(spark, input_dir, schema).where("parsed").drop("parsed")
-    return missing_profile(read_parquet(spark, write_parquet(records, output_dir)))
+    stored = read_parquet(spark, write_parquet(read_json(spark, input_dir, schema), output_dir))
+    return missing_profile(stored.where("parsed").drop("parsed"))
 
 
 def load_catalog(spark: SparkSession, input_dir: str, *, publish: bool = False) -> DataFrame:
@@ -105,4 +106,5 @@ def consolidate_batches(
         groups = holders.groupBy(F.lit(selection).alias("selection"), F.expr("nullif(gender, '') AS gender"))
         return groups.agg(F.count("*").alias("holders"), F.sum("income").alias("total_income"))
 
-    return append(by_gender("all", everything), by_gender("listed", read_parquet(spark, partitioned, schema=listed.schema)))
+    read_back = read_parquet(spark, partitioned, schema=listed.schema)
+    return append(by_gender("all", everything), by_gender("listed", read_back))

@@ -32,7 +32,8 @@ def order_value_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         Link(load_table(spark, data_dir, "nation"), key="n_nationkey", via="c_nationkey"),
         Link(load_table(spark, data_dir, "region"), key="r_regionkey", via="n_regionkey", how="left"),
     ).withColumnsRenamed({"n_name": "nation_name", "r_name": "region_name"})
-    return pivot(located, ["nation_name", "region_name"], "o_orderpriority", _PRIORITIES, {"mean": F.avg("o_totalprice")})
+    mean_value = {"mean": F.avg("o_totalprice")}
+    return pivot(located, ["nation_name", "region_name"], "o_orderpriority", _PRIORITIES, mean_value)
 
 
 def order_line_mixture(
@@ -60,5 +61,6 @@ def order_line_mixture(
         .join(cluster_profiles(assigned, features), ["cluster", "feature"], "left")
         .fillna(0, "members")
         .withColumnRenamed("cluster", "component")
-        .withColumns({"overall_mean": double_map(means)[F.col("feature")], "total_lines": F.lit(points.count).cast("bigint")})
+        .withColumn("overall_mean", double_map(means)[F.col("feature")])
+        .withColumn("total_lines", F.lit(points.count).cast("bigint"))
     )

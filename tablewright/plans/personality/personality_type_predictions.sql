@@ -5,7 +5,10 @@ WITH types AS (
                 WHEN list_has_any([ext1, ext5, ext7, ext9], ['1', '2']) THEN 'introvert'
                 ELSE 'neutrovert'
            END AS vert,
-           CASE WHEN est2 IN ('4', '5') THEN 'chill' WHEN est2 IN ('1', '2') THEN 'highstrung' ELSE 'neutral' END AS mood
+           CASE WHEN est2 IN ('4', '5') THEN 'chill'
+                WHEN est2 IN ('1', '2') THEN 'highstrung'
+                ELSE 'neutral'
+           END AS mood
     FROM survey_responses
 ), pairs AS (
     -- A pair in 30% of the baskets always passes a confidence of 10%, in both directions.

@@ -44,7 +44,8 @@ def term_weights(spark: SparkSession, data_dir: str, *, report: Reporter = log_r
 def hashed_term_vectors(spark: SparkSession, data_dir: str, *, buckets: int = BUCKETS) -> DataFrame:
     """Every description as counts and TF-IDF weights in hashed buckets, which need no vocabulary."""
     texts = materialize(_descriptions(spark, data_dir).select("job_id", words("description").alias("words")), "words")
-    cells = F.arrays_zip(vector_to_array(F.col("counts")).alias("count"), vector_to_array(F.col("features")).alias("tfidf"))
+    counts, weights = vector_to_array(F.col("counts")), vector_to_array(F.col("features"))
+    cells = F.arrays_zip(counts.alias("count"), weights.alias("tfidf"))
     return (
         fit_tfidf(texts, buckets)
         .transform(texts)
@@ -55,9 +56,14 @@ def hashed_term_vectors(spark: SparkSession, data_dir: str, *, buckets: int = BU
 
 def posting_places_and_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location of every posting split into country, region and city, and its salary range into two numbers."""
-    place = [field_at("job_location", ",", at).alias(name) for at, name in enumerate(("country", "region", "city"))]
-    pay = [whole_number(field_at("salary_range", "-", at)).alias(f"salary_{end}") for at, end in enumerate(("from", "to"))]
-    return load_table(spark, data_dir, "job_postings").select("job_id", *place, *pay)
+    return load_table(spark, data_dir, "job_postings").select(
+        "job_id",
+        field_at("job_location", ",", 0).alias("country"),
+        field_at("job_location", ",", 1).alias("region"),
+        field_at("job_location", ",", 2).alias("city"),
+        whole_number(field_at("salary_range", "-", 0)).alias("salary_from"),
+        whole_number(field_at("salary_range", "-", 1)).alias("salary_to"),
+    )
 
 
 def posting_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

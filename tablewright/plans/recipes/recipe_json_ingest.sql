@@ -1,6 +1,6 @@
 -- The declared fields of every non-blank line.
 WITH lines AS (
-    SELECT line_no, CASE WHEN json_valid(json_text) AND regexp_matches(json_text, '^\s*[{]') THEN json_text END AS record
+    SELECT line_no, if(json_valid(json_text) AND regexp_matches(json_text, '^\s*[{]'), json_text, NULL) AS record
     FROM recipe_lines
     WHERE regexp_matches(json_text, '\S')
 )

@@ -28,8 +28,8 @@ def recipe_topic_terms(
     with corpus_of(_described_recipes(spark, data_dir, report), "line_no") as corpus:
         themes = corpus.fit(topics)
         report("bounds", lambda: corpus.bounds(themes))
-    sizes = {"recipes": corpus.texts, "vocabulary": corpus.vocabulary}
-    return themes.top_terms(spark, terms).withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
+    sizes = {"recipes": F.lit(corpus.texts).cast("bigint"), "vocabulary": F.lit(corpus.vocabulary).cast("bigint")}
+    return themes.top_terms(spark, terms).withColumns(sizes)
 
 
 def recipe_topic_tags(

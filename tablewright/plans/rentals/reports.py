@@ -53,8 +53,8 @@ def listing_price_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_sample(spark: SparkSession, data_dir: str, *, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A repeatable random sample of the listings, without replacement."""
-    listings = load_table(spark, data_dir, "rental_listings")
-    return sample(listings, "listing_id", fraction, seed).select("listing_id", "neighbourhood_group", "room_type", "price")
+    kept = sample(load_table(spark, data_dir, "rental_listings"), "listing_id", fraction, seed)
+    return kept.select("listing_id", "neighbourhood_group", "room_type", "price")
 
 
 def area_share_sql_report(

@@ -27,7 +27,9 @@ WITH complete AS (
     SELECT * FROM indexed
 ), scaled AS (
     SELECT case_no, name,
-           if(name = 'asd_traits', x, coalesce((x - min(x) OVER w) / nullif(max(x) OVER w - min(x) OVER w, 0), 0.5)) AS x
+           CASE WHEN name = 'asd_traits' THEN x
+                ELSE coalesce((x - min(x) OVER w) / nullif(max(x) OVER w - min(x) OVER w, 0), 0.5)
+           END AS x
     FROM treated
     WINDOW w AS (PARTITION BY name)
 )

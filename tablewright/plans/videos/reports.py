@@ -37,7 +37,8 @@ def category_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_videos(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
     """The most viewed trending entries, with their views also in readable form."""
-    entries = load_table(spark, data_dir, TABLE).select("video_id", "trending_date", whole_number("views").alias("views"))
+    views = whole_number("views").alias("views")
+    entries = load_table(spark, data_dir, TABLE).select("video_id", "trending_date", views)
     # Entries without a number sort last. Dropping them afterwards spares parsing every row a second time.
     best = top_k(entries, [F.desc("views"), F.col("video_id"), F.col("trending_date")], count)
     return best.where(F.col("views").isNotNull()).withColumn("views_text", F.format_number("views", 0))

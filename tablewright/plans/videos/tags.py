@@ -8,7 +8,9 @@ from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list
 from tablewright.sources.tables import load_table
 
 
-def tag_rules(spark: SparkSession, data_dir: str, *, min_support: float = 0.05, min_confidence: float = 0.1) -> DataFrame:
+def tag_rules(
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.05, min_confidence: float = 0.1
+) -> DataFrame:
     """Rules from a set of tags to one more tag that videos with that set often have."""
     rules = frequent_itemsets(_baskets(spark, data_dir, min_support), min_support).rules(min_confidence)
     return rules.withColumn("antecedent", F.array_join("antecedent", TAG_SEPARATOR))

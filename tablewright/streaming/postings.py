@@ -34,4 +34,5 @@ def score_postings(postings: DataFrame, model: PipelineModel) -> DataFrame:
     """The fraud flags of a table or stream of postings. One without a description is not `scored`."""
     scored = model.transform(postings)
     described = F.col("description").isNotNull()
-    return scored.select("job_id", described.alias("scored"), *fraud_flags(F.when(described, positive_probability(scored))))
+    probability = F.when(described, positive_probability(scored))
+    return scored.select("job_id", described.alias("scored"), *fraud_flags(probability))

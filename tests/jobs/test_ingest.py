@@ -46,7 +46,8 @@ def test_invalid_answers_are_counted(spark, tmp_path):
     assert_same_rows(files.count_answers(spark, str(tmp_path)), expected)
 
 
-def test_json_is_converted_without_its_broken_lines(spark, tmp_path):
+def test_json_is_converted_with_its_broken_lines_marked(spark, tmp_path):
     (tmp_path / "in.json").write_text('{"day": "2020-01-31"}\n{"day": "never"}\n{"day": "20\n')
     profile = files.convert_json(spark, f"{tmp_path}/in.json", f"{tmp_path}/out", schema="day date")
     assert_same_rows(profile, [("day", 1, 50.0, 1, 50.0)])
+    assert read_parquet(spark, f"{tmp_path}/out").where("NOT parsed").count() == 1

@@ -51,7 +51,8 @@ def test_the_listing_sample_is_a_tenth(spark, data):
 
 
 def test_the_category_step_applies_to_any_table(table):
-    entries = table("category_id string, title string, comment_count string", [("a", "updating", "101"), ("b", None, "?")])
+    schema = "category_id string, title string, comment_count string"
+    entries = table(schema, [("a", "updating", "101"), ("b", None, "?")])
     assert rows_of(videos.category_ranking().transform(entries)) == [("a", 1, 101, 1, 1), ("b", 1, None, 0, 0)]
 
 

@@ -43,7 +43,8 @@ def test_inference_follows_the_textbook(spark, rough, usable):
     found = strength.linear_inference(spark, rough).toPandas()
     np.testing.assert_allclose(found[["coefficient", "std_error"]].T, [coefficients, errors], rtol=1e-7)
     np.testing.assert_allclose(found.p_value, np.maximum(tails[:-1] / tails[-1], 1e-6), rtol=1e-5)
-    np.testing.assert_allclose(found.iloc[0, 4:].tolist(), [len(y), (squares / len(y)) ** 0.5, 1 - squares / len(y) / y.var(ddof=0)])
+    quality = [len(y), (squares / len(y)) ** 0.5, 1 - squares / len(y) / y.var(ddof=0)]
+    np.testing.assert_allclose(found[["used_rows", "rmse", "r2"]], [quality] * 9)
 
 
 def test_untested_and_entered_mixes_share_one_model(spark, rough, usable, predict):
@@ -53,7 +54,8 @@ def test_untested_and_entered_mixes_share_one_model(spark, rough, usable, predic
         for origin, rows in (("untested", untested), ("entered", entered))
         for pair in zip(rows.index, predict(rows), strict=True)
     ]
-    assert_same_rows(mixes.concrete_estimates(spark, rough, entered=spark.createDataFrame(entered.reset_index())), expected)
+    estimates = mixes.concrete_estimates(spark, rough, entered=spark.createDataFrame(entered.reset_index()))
+    assert_same_rows(estimates, expected)
 
 
 def test_a_line_asks_for_the_most_cement(spark, rough, usable, predict, reports):

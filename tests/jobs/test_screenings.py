@@ -48,7 +48,8 @@ def test_logistic_scores_and_their_diagnostics(spark, data, complete, reports):
     scores = logistic.screening_logistic_scores(spark, data, report=reports).toPandas()
     assert sorted(scores.case_no) == sorted(complete.case_no)
     held_out = scores[scores.held_out]
-    accuracy, auc = (held_out.actual == held_out.predicted).mean(), brute_force.auc(held_out.actual == "Yes", held_out.p_yes)
+    accuracy = (held_out.actual == held_out.predicted).mean()
+    auc = brute_force.auc(held_out.actual == "Yes", held_out.p_yes)
     assert accuracy >= 0.8 and auc >= 0.88
     assert reports["held_out_auc"].auc[0] == pytest.approx(auc)
     assert reports["held_out_classes"].accuracy[0] == pytest.approx(accuracy)

@@ -81,7 +81,8 @@ def test_the_mixture_of_order_lines_accounts_for_every_line(spark, rough, report
     for feature, rows in order_line_mixture(spark, rough, report=reports).toPandas().groupby("feature"):
         assert len(rows) == 5 and rows.weight.sum() == pytest.approx(1) and (rows.members > 0).sum() >= 2
         assert {rows.members.sum()} == set(rows.total_lines) == {len(lines)}
-        found = [rows.overall_mean.max(), rows.weight @ rows.model_mean, (rows.members * rows.mean_value).sum() / len(lines)]
+        by_members = (rows.members * rows.mean_value).sum() / len(lines)
+        found = [rows.overall_mean.max(), rows.weight @ rows.model_mean, by_members]
         np.testing.assert_allclose(found, means[feature].mean())
     assert (len(reports["lines"]), len(reports["covariances"]), len(reports["fit"])) == (len(lines), 45, 1)
 

@@ -52,7 +52,8 @@ def test_complete_rows_are_finite(table):
 
 
 def test_repairing_types(table):
-    raw = table("a string, b string, c string, d string", [("0.21", "4.5", "2019-5-1", "true"), ("3000000000", "x", "2019-2-30", "?")])
+    rows = [("0.21", "4.5", "2019-5-1", "true"), ("3000000000", "x", "2019-2-30", "?")]
+    raw = table("a string, b string, c string, d string", rows)
     typed = columns.repair_types(raw, {"a": "int", "b": "float", "c": "date", "d": "boolean"})
     assert rows_of(typed) == [(0, 4.5, date(2019, 5, 1), True), (None, None, None, None)]
     assert columns.numeric_columns(typed) == ["a", "b"]

@@ -46,7 +46,8 @@ def test_recommendations(baskets, table, monkeypatch, shipped_rules):
 
 
 def test_a_huge_basket_lists_only_its_frequent_items(table):
-    pairs = table("id int, item string", [(0, f"rare{n}") for n in range(500)] + [(0, "x"), (0, "x"), (1, "x"), (2, "y")])
+    rare = [(0, f"rare{number}") for number in range(500)]
+    pairs = table("id int, item string", [*rare, (0, "x"), (0, "x"), (1, "x"), (2, "y")])
     assert_same_rows(patterns.baskets_from_pairs(pairs, "id", 0.5), [(0, 501, ["x"]), (1, 1, ["x"]), (2, 1, [])])
 
 

@@ -11,14 +11,16 @@ ROWS = 40_000
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     rows = spark.range(ROWS)
-    first, moved, other = (set(rows_of(sample(df, "id", 0.1, seed))) for df, seed in [(rows, 1), (rows.repartition(3), 1), (rows, 2)])
+    draws = [(rows, 1), (rows.repartition(3), 1), (rows, 2)]
+    first, moved, other = (set(rows_of(sample(df, "id", 0.1, seed))) for df, seed in draws)
     assert first == moved
     assert len(first) == pytest.approx(0.1 * ROWS, rel=0.05)
     assert len(first & other) == pytest.approx(0.01 * ROWS, rel=0.2)
 
 
 def test_split_fold_and_sample_are_independent_under_one_seed(spark):
-    cells = sample(spark.range(ROWS), "id", 0.5, seed=7).groupBy(is_held_out("id", 0.3, seed=7), fold_of("id", 2, seed=7))
+    half = sample(spark.range(ROWS), "id", 0.5, seed=7)
+    cells = half.groupBy(is_held_out("id", 0.3, seed=7), fold_of("id", 2, seed=7))
     counts = rows_of(cells.count())
     assert len(counts) == 4
     for held_out, _, count in counts:
@@ -27,7 +29,8 @@ def test_split_fold_and_sample_are_independent_under_one_seed(spark):
 
 def test_sampling_by_label_keeps_the_rare_class_whole(spark):
     rows = spark.range(ROWS).withColumn("label", F.expr("array('common', 'rare', 'junk', NULL)[id % 4]"))
-    kept = dict(rows_of(sample_by_label(rows, "id", "label", {"common": 0.4, "rare": 1}, seed=1).groupBy("label").count()))
+    sampled = sample_by_label(rows, "id", "label", {"common": 0.4, "rare": 1}, seed=1)
+    kept = dict(rows_of(sampled.groupBy("label").count()))
     assert kept == {"common": pytest.approx(0.1 * ROWS, rel=0.05), "rare": ROWS / 4}
 
 

@@ -17,13 +17,15 @@ def frame():
     random = np.random.default_rng(1)
     tail = random.lognormal(0, 2, 30_000)
     zeros = np.where(random.random(tail.size) < 0.4, 0, tail + random.normal(size=tail.size))
-    return pd.DataFrame({"flat": 0.1, "steps": np.floor(random.random(tail.size) * 4) - tail.clip(0, 2).round(), "tail": tail, "zeros": zeros})
+    steps = np.floor(random.random(tail.size) * 4) - tail.clip(0, 2).round()
+    return pd.DataFrame({"flat": 0.1, "steps": steps, "tail": tail, "zeros": zeros})
 
 
 @pytest.fixture
 def numbers(spark, table, frame):
     """`frame` with ids, and with further rows that every statistic has to ignore."""
-    unusable = table("id bigint, a double, b double, c double, d double", [(-1, None, NAN, INF, -INF), (-2, NAN, None, None, NAN)])
+    rows = [(-1, None, NAN, INF, -INF), (-2, NAN, None, None, NAN)]
+    unusable = table("id bigint, a double, b double, c double, d double", rows)
     return spark.createDataFrame(frame.reset_index(names="id")).union(unusable)
 
 
@@ -42,15 +44,18 @@ def test_approximate_quantiles_keep_their_rank_error(numbers, frame):
         assert count == len(frame)
         slack = count * quantiles.RANK_ERROR + 1
         for probability, estimate in zip(probabilities, estimates, strict=True):
-            assert (frame[name] < estimate).sum() + 1 - slack <= probability * count <= (frame[name] <= estimate).sum() + slack
+            first, last = (frame[name] < estimate).sum() + 1, (frame[name] <= estimate).sum()
+            assert first - slack <= probability * count <= last + slack
 
 
 def test_describe_and_skew(numbers, frame):
-    found = summaries.skew_profile(numbers.selectExpr("*", "-tail AS left", "double(NULL) AS empty"), [*frame, "left", "empty"])
+    extended = numbers.selectExpr("*", "-tail AS left", "double(NULL) AS empty")
+    found = summaries.skew_profile(extended, [*frame, "left", "empty"])
     found = found.toPandas().set_index("feature")
     tail = frame["tail"]
     skewness = ((tail - tail.mean()) ** 3).mean() / tail.std(ddof=0) ** 3
-    assert found.loc["tail"].tolist()[:6] == pytest.approx([len(tail), tail.mean(), tail.std(), tail.min(), tail.max(), skewness])
+    expected = [len(tail), tail.mean(), tail.std(), tail.min(), tail.max(), skewness]
+    assert found.loc["tail"].tolist()[:6] == pytest.approx(expected)
     assert found.loc[["tail", "left", "flat", "empty"], "calls_for"].tolist() == ["log", "exp", "none", "none"]
     assert found.loc[["flat", "empty"], "skewness"].isna().all()
     assert found.loc["empty", ["value_count", "has_negative"]].tolist() == [0, False]
@@ -91,7 +96,8 @@ def test_pearson(numbers, frame, monkeypatch, aggregated_columns):
     pairs = correlation.pearson_pairs(numbers, list(frame)).collect()
     assert len(pairs) == 6
     for a, b, rows, population, sample, pearson, strength in pairs:
-        assert (rows, population, sample) == pytest.approx((len(frame), frame[a].cov(frame[b], ddof=0), frame[a].cov(frame[b])))
+        assert rows == len(frame)
+        assert (population, sample) == pytest.approx((frame[a].cov(frame[b], ddof=0), frame[a].cov(frame[b])))
         if a == "flat":
             assert (pearson, strength) == (None, None)
         else:

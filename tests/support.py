@@ -32,15 +32,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as plain tuples, with instants as UTC times without a zone."""
-    columns = [column.to_pylist() for column in df.toArrow().columns]
-    return [tuple(v.replace(tzinfo=None) if isinstance(v, datetime) else v for v in row) for row in zip(*columns, strict=True)]
+    columns = [map(_without_zone, column.to_pylist()) for column in df.toArrow().columns]
+    return list(zip(*columns, strict=True))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """The same rows, as often each, in any order. Doubles may differ from the ninth digit on."""
-    found, wanted = (
-        sorted(rows_of(side) if isinstance(side, DataFrame) else map(tuple, side), key=_order) for side in (actual, expected)
-    )
+    sides = (rows_of(side) if isinstance(side, DataFrame) else map(tuple, side) for side in (actual, expected))
+    found, wanted = (sorted(side, key=_order) for side in sides)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for got, want in zip(found, wanted, strict=True):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} instead of {want}"
@@ -65,7 +64,12 @@ class Reports(dict):
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) if not isinstance(value, float) else "float" for value in row]
-    return exact, [-math.inf if math.isnan(value) else float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    doubles = [value for value in row if isinstance(value, float)]
+    return exact, [-math.inf if math.isnan(value) else float(f"{value:.7g}") for value in doubles]
+
+
+def _without_zone(value):
+    return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def _same(a, b) -> bool:

@@ -30,7 +30,8 @@ def check(table):
 def test_whole_numbers_are_read_strictly(check, setting, ansi):
     setting("spark.sql.ansi.enabled", ansi)
     valid = {" 12 ": 12, "+7": 7, "-0.9": 0, "012": 12, "12.75": 12, "9" * 18: 10**18 - 1}
-    invalid = dict.fromkeys(["", None, "n/a", "$12", "1,234", "12+", "12.", ".5", "1e3", "12\n", "\t12", "١٢", "9" * 19])
+    not_numbers = ["", None, "n/a", "$12", "1,234", "12+", "12.", ".5", "1e3", "12\n", "\t12", "١٢", "9" * 19]
+    invalid = dict.fromkeys(not_numbers)
     check(numbers.whole_number("x"), valid | invalid)
     check(F.expr(numbers.whole_number_sql("x")), valid | invalid)
 
@@ -44,7 +45,8 @@ def test_only_finite_numbers_are_finite(check):
 
 
 def test_rounded_percent_takes_exact_halves_away_from_zero(check):
-    check(F.expr(numbers.rounded_percent_sql("x", "20000")), {201: 1.01, -201: -1.01, 200: 1.0, 0: 0.0, None: None}, "bigint")
+    cases = {201: 1.01, -201: -1.01, 200: 1.0, 0: 0.0, None: None}
+    check(F.expr(numbers.rounded_percent_sql("x", "20000")), cases, "bigint")
     check(F.expr(numbers.rounded_percent_sql(str(2**62), "x")), {0: None, 2**62: 100.0, -(2**63): -50.0}, "bigint")
 
 
@@ -64,7 +66,8 @@ def test_utc_times_ignore_the_session_zone(check, setting):
     late = "2015-03-04T23:06:07.250Z"
     invalid = dict.fromkeys(["2015-03-04T24:00:00.000Z", "2015-03-04T05:06:07Z", "2015-03-04T05:06:07.000+01", "soon"])
     check(dates.parse_utc_time("x"), {late: datetime(2015, 3, 4, 23, 6, 7, 250_000)} | invalid)
-    check(dates.utc_date(dates.parse_utc_time("x")), {late: date(2015, 3, 4), "1969-12-31T23:59:59.500Z": date(1969, 12, 31)})
+    days = {late: date(2015, 3, 4), "1969-12-31T23:59:59.500Z": date(1969, 12, 31)}
+    check(dates.utc_date(dates.parse_utc_time("x")), days)
 
 
 def test_links_go_and_the_punctuation_after_them_stays(check):
@@ -79,7 +82,7 @@ def test_mentions_and_hashtags_count_at_the_edges(check):
 
 
 def test_words_are_split_before_they_are_lower_cased(check):
-    check(words.words("x"), {"The 5K Café-Bar's": ["caf", "bar"], " 42 ": [], None: None})
+    check(words.words("x"), {"The 5\u212a Café-Bar's": ["caf", "bar"], " 42 ": [], None: None})
     check(words.words("x", words.UNICODE_LETTERS), {"The CAFÉ-Bar": ["café", "bar"]})
     check(words.words("x", words.ASCII_LETTERS_AND_DIGITS, stop_words=[]), {"a 2kg": ["a", "2kg"]})
     check(words.normalize("x"), {"  One,two\n THREE! ": "one two three", "?": ""})
@@ -112,7 +115,8 @@ def test_custom_functions_are_safe_for_nulls_and_large_results(check):
     def square(number):
         return number * number
 
-    check(apply_function("x", square, LongType()), {3_037_000_499: 3_037_000_499**2, 3_037_000_500: None, None: None}, "bigint")
+    cases = {3_037_000_499: 3_037_000_499**2, 3_037_000_500: None, None: None}
+    check(apply_function("x", square, LongType()), cases, "bigint")
     check(apply_function("x", square, IntegerType()), {46_340: 46_340**2, 46_341: None}, "int")
     check(apply_function("x", str.title, StringType()), {"ab cd": "Ab Cd", None: None})
 

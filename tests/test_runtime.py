@@ -33,7 +33,8 @@ def test_a_result_that_must_be_small_is_never_truncated(spark):
 def test_threads_keep_order_inherit_properties_and_pass_on_errors(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "test")
-    assert run_concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), [1, 2]) == [(1, "test"), (2, "test")]
+    seen = run_concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), [1, 2])
+    assert seen == [(1, "test"), (2, "test")]
     with pytest.raises(ZeroDivisionError):
         run_concurrently(spark, lambda n: 1 / n, [1, 0])
 

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, physical_plan, rows_of
 
 @pytest.mark.parametrize("separator", [",", "\t"])
 def test_any_text_survives_csv(spark, table, tmp_path, separator):
-    parts = ['"', '""', "\\", '\\"', ",", "\t", "\n", "\r", "\r\n", " ", "#", "a", "é😀", " ", "﻿", "null", "id"]
+    parts = ['"', '""', "\\", '\\"', ",", "\t", "\n", "\r", "\r\n", " ", "#"]
+    parts += ["a", "é😀", "\u2028", "\ufeff", "null", "id"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 5))) for _ in range(3_000)] + ["x" * 100_000, None]
     rows = [(text, str(number), draw.choice(texts)) for number, text in enumerate(texts)] + [("a", "id", "b")]
@@ -95,7 +96,7 @@ def test_only_small_inputs_are_spread(spark, tmp_path):
 
 
 def test_only_one_complete_object_is_parsed(table):
-    broken = ['{"a": "x", "b": [1', '{"a": "x"} tail', '{"a": "x"}{}', '{"a": "x"},{}', "{'a': 'x'}", '[{"a": "x"}]', "null", "7"]
+    broken = ['{"a": "x", "b": [1', '{"a": 1} tail', '{"a": 1}{}', '{"a": 1},{}', "{'a': 1}", '[{"a": 1}]', "null", "7"]
     records = json_lines.parse_records(table("json_text string", [*broken, "", " \t"]), "a string, b array<string>")
     assert rows_of(records) == [(False, None, None)] * len(broken)
 
@@ -114,7 +115,7 @@ def test_a_bad_value_spares_the_rest_of_its_record(table):
 def test_fields_are_discovered_by_their_spelling(table):
     lines = [
         '{"whole": 1, "real": 1, "mixed": 1, "quoted": "1", "list": [], "never": null, "twice": 1, "twice": null}',
-        '{"whole": 123456789012345678901234567890, "real": 2.0, "mixed": true, "Whole": {}, "flag": false, "power": 1e2}',
+        '{"whole": 1234567890123456789012345, "real": 2.0, "mixed": true, "Whole": {}, "flag": false, "power": 1e2}',
         "{}",
         "{}",
         '{"torn": 1',
