@@ -1,7 +1,8 @@
 """Column names and constants made safe for expressions and SQL text."""
 
 import json
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ def column(value: ColumnOrName) -> Column:
 
 
 def sql_double(value: float) -> str:
-    """A finite number as an SQL literal that keeps every bit."""
-    return f"({float(value)!r}D)"
+    """A number as an SQL constant that keeps every bit."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def sql_doubles(values: Iterable[float]) -> str:
-    """Finite numbers as an SQL array literal."""
+    """Numbers as a constant SQL array."""
     return f"array({', '.join(map(sql_double, values))})"
 
 
@@ -37,8 +38,3 @@ def constant(value: list | dict, sql_type: str) -> Column:
 def text_array(values: Iterable[str]) -> Column:
     """Texts as a constant array."""
     return constant(list(values), "array<string>")
-
-
-def double_map(values: Mapping[str, float]) -> Column:
-    """Named numbers as a constant map."""
-    return constant(dict(values), "map<string, double>")

@@ -18,7 +18,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearReg
 from tablewright.ml.boosting import BoostedLearner
 from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.stages import FloorAtZero
-from tablewright.ml.tuning import Learner, grid
+from tablewright.ml.tuning import Learner, Unsuitable, grid
 
 SEED = 1234
 PENALTIES = (0.1, 0.01)
@@ -26,7 +26,7 @@ LOGISTIC_ITERATIONS = (10, 15, 20)
 
 
 def classifiers(features: int, classes: int, has_negative: bool = False) -> dict[str, Learner]:
-    """Those of the eight classifiers that can take on a problem. The slowest comes first, to be started first."""
+    """The eight classifiers, the slowest first. One that cannot take on the problem described is `Unsuitable`."""
     layers = [features, features + 1, features, classes]
     learners = {
         "boosted_trees": BoostedLearner(partial(GBTClassifier, seed=SEED), grid(maxIter=(10, 15, 50, 100))),
@@ -40,33 +40,38 @@ def classifiers(features: int, classes: int, has_negative: bool = False) -> dict
             partial(MultilayerPerceptronClassifier, layers=layers, maxIter=100, blockSize=128, seed=SEED)
         ),
     }
-    skipped = skipped_classifiers(classes, has_negative)
-    return {name: learner for name, learner in learners.items() if name not in skipped}
+    if classes != 2:
+        learners |= dict.fromkeys(("linear_svm", "boosted_trees"), Unsuitable(reason="binary_only"))
+    if has_negative:
+        learners["naive_bayes"] = Unsuitable(reason="negative_values")
+    return learners
 
 
-def regressors() -> dict[str, Learner]:
-    """The four regressors, the slowest first."""
+def regressors(thorough: bool = False) -> dict[str, Learner]:
+    """The four regressors, the slowest first. The `thorough` grids also vary the depth, at four times the fits."""
+    boosted, tree, forest = (
+        partial(kind, seed=SEED) for kind in (GBTRegressor, DecisionTreeRegressor, RandomForestRegressor)
+    )
+    if thorough:
+        return {
+            "boosted_trees": Learner(boosted, grid(maxDepth=(2, 5, 10), maxBins=(5, 10, 20))),
+            "linear": Learner(LinearRegression, grid(maxIter=(10, 15), regParam=PENALTIES)),
+            "decision_tree": Learner(tree, grid(maxDepth=(2, 5, 10, 20, 30), maxBins=(10, 20, 40))),
+            "random_forest": Learner(forest, grid(maxDepth=(2, 5, 10), maxBins=(5, 10, 20), numTrees=(5, 20))),
+        }
     return {
-        "boosted_trees": BoostedLearner(partial(GBTRegressor, seed=SEED), grid(maxBins=(10, 20), maxIter=(10, 15))),
+        "boosted_trees": BoostedLearner(boosted, grid(maxBins=(10, 20), maxIter=(10, 15))),
         "linear": Learner(LinearRegression, grid(regParam=PENALTIES)),
-        "decision_tree": Learner(partial(DecisionTreeRegressor, seed=SEED), grid(maxBins=(10, 20, 40))),
-        "random_forest": Learner(partial(RandomForestRegressor, seed=SEED), grid(numTrees=(5, 20))),
+        "decision_tree": Learner(tree, grid(maxBins=(10, 20, 40))),
+        "random_forest": Learner(forest, grid(numTrees=(5, 20))),
     }
 
 
-def skipped_classifiers(classes: int, has_negative: bool) -> dict[str, str]:
-    """The classifiers that cannot take on a problem, each with the reason."""
-    reasons = dict.fromkeys(("linear_svm", "boosted_trees"), "binary_only") if classes != 2 else {}
-    if has_negative:
-        reasons["naive_bayes"] = "negative_values"
-    return reasons
-
-
 def pick(learners: Mapping[str, Learner], names: Sequence[str]) -> dict[str, Learner]:
     """The named learners, or all if none is named."""
     unknown = sorted(set(names) - set(learners))
     if unknown:
-        raise ValueError(f"{unknown} cannot be used here; choose among {sorted(learners)}")
+        raise ValueError(f"unknown models {unknown}; choose among {sorted(learners)}")
     return {name: learner for name, learner in learners.items() if name in names or not names}
 
 

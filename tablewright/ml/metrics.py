@@ -29,12 +29,12 @@ def row_count(label: Column, prediction: Column) -> Column:
 
 
 def correct(label: Column, prediction: Column) -> Column:
-    """The right predictions."""
-    return F.count_if(label == prediction)
+    """The right predictions; null if there is no prediction."""
+    return F.sum((label == prediction).cast("int"))
 
 
 def accuracy(label: Column, prediction: Column) -> Column:
-    """The percentage of right predictions; null without rows."""
+    """The percentage of right predictions; null if there is no prediction."""
     return percent(correct(label, prediction), F.count(label))
 
 

@@ -18,7 +18,7 @@ _MAX_VALUES_PER_TASK = 16_000_000
 def task_count(spark: SparkSession, values: int) -> int:
     """How many tasks should share a pass over this many values."""
     worth_scheduling = min(values // _MIN_VALUES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return max(1, worth_scheduling, math.ceil(values / _MAX_VALUES_PER_TASK))
+    return max(2, worth_scheduling, math.ceil(values / _MAX_VALUES_PER_TASK))
 
 
 @contextmanager

@@ -5,12 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_array
-from tablewright.functions.names import column, sql_double
+from tablewright.functions.names import column, constant, sql_double
 from tablewright.ml.pinning import pinned, task_count
+from tablewright.operators.missing import fill_mean, without_infinities
 from tablewright.operators.summaries import describe
 from tablewright.runtime.bounds import collect_at_most
 
@@ -34,6 +35,10 @@ class Points:
         """The summed squared distance to the overall mean, which is the cost of a single cluster."""
         return float(self.variance.sum()) * self.count
 
+    def mean_of(self, feature: Column) -> Column:
+        """The overall mean of the feature that a column names."""
+        return constant(dict(zip(self.features, self.mean.tolist(), strict=True)), "map<string, double>")[feature]
+
     def starting_points(self, k: int, seed: int, scale: np.ndarray | None = None) -> tuple[np.ndarray, list[float]]:
         """`k` rows picked by greedy k-means++, and the mean squared distance to the nearest after each pick.
 
@@ -71,6 +76,11 @@ class Points:
         return np.array([row.point for row in rows]), np.array([1 / row.chance for row in rows])
 
 
+def mean_filled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """`df` with every null, NaN and infinity in `features` replaced by the mean of that column's other values."""
+    return fill_mean(without_infinities(df, features), features, if_empty=0.0)
+
+
 @contextmanager
 def points_of(df: DataFrame, key: str | None, features: Sequence[str], clusters: int = 0) -> Iterator[Points]:
     """The complete numeric `features` of `df`, cached until the block ends. `key` is as in `pinned`.

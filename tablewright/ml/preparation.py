@@ -26,7 +26,10 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fitted stages that add `features` to any rows, and the names of that vector's elements."""
+    """Fitted stages that add `features` to any rows, and the names of that vector's elements.
+
+    `has_negative` tells that a feature is known to go below zero in the training rows.
+    """
 
     stages: tuple[Transformer, ...]
     features: tuple[str, ...]
@@ -61,9 +64,9 @@ class Preparation:
         return replace(self, stages=self.stages + stages, features=tuple(features))
 
 
-def unchanged(inputs: Sequence[str], *, has_negative: bool) -> Preparation:
+def unchanged(inputs: Sequence[str]) -> Preparation:
     """Numeric inputs taken as they are, for which nothing has to be learned."""
-    return Preparation(_assemble([quoted(name) for name in inputs]), tuple(inputs), has_negative)
+    return Preparation(_assemble([quoted(name) for name in inputs]), tuple(inputs))
 
 
 def fit_preparation(

@@ -93,7 +93,7 @@ class ConstantVector(Stage):
 
 
 class Untrained(Stage):
-    """Stands in for a model that had no training rows. Every prediction is null."""
+    """Stands in for a model that could not be fitted, as without training rows. Every prediction is null."""
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn("prediction", F.lit(None).cast("double"))

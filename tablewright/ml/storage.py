@@ -1,15 +1,21 @@
 """Fitted pipelines in folders. As with datasets, saving again adds a version and deletes nothing."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from tablewright.runtime.workspace import new_folder
 from tablewright.sources.folders import current_data, replace
 
+_log = logging.getLogger(__name__)
+
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str | None = None) -> str:
     """Save `model` in `folder`, by default a new one in the shared folder, and return the path of this version."""
-    return replace(spark, folder or new_folder(spark, "model"), model.save)
+    version = replace(spark, folder or new_folder(spark, "model"), model.save)
+    _log.info("saved the model in %s", version)
+    return version
 
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -63,21 +63,27 @@ class Task:
 
 
 def classification_task(
-    df: DataFrame, key: str, target: str | Classes, *, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+    df: DataFrame,
+    key: str,
+    target: str | Classes,
+    *,
+    test_share: float = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+    folds: int = FOLDS,
 ) -> Task:
     """Predict a column's classes: those given, or those found among the training rows."""
     rows = df.withColumn("held_out", is_held_out(key, test_share, seed))
     classes = target if isinstance(target, Classes) else Classes.fit(rows.where("NOT held_out"), target)
     rows = classes.indexer().transform(rows)
-    return Task(rows, key, rows.where("NOT held_out"), classes)
+    return Task(rows, key, rows.where("NOT held_out"), classes, folds)
 
 
 def regression_task(
-    df: DataFrame, key: str, target: str, *, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED
+    df: DataFrame, key: str, target: str, *, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, folds: int = FOLDS
 ) -> Task:
     """Predict a numeric column."""
     rows = df.withColumns({"held_out": is_held_out(key, test_share, seed), "label": column(target).cast("double")})
-    return Task(rows, key, rows.where("NOT held_out"))
+    return Task(rows, key, rows.where("NOT held_out"), folds=folds)
 
 
 @dataclass(frozen=True)
@@ -166,14 +172,16 @@ def train(task: Task, preparation: Preparation, learners: Mapping[str, Learner],
 def train_classifiers(
     task: Task, preparation: Preparation, names: Sequence[str] = (), objective: Objective = metrics.BEST_ACCURACY
 ) -> Trained:
-    """Tune the named standard classifiers, by default all that can take on the task."""
+    """Tune the named standard classifiers, by default all."""
     standard = classifiers(len(preparation.features), task.classes.count, preparation.has_negative)
     return train(task, preparation, pick(standard, names), objective)
 
 
-def train_regressors(task: Task, preparation: Preparation, names: Sequence[str] = ()) -> Trained:
+def train_regressors(
+    task: Task, preparation: Preparation, names: Sequence[str] = (), *, thorough: bool = False
+) -> Trained:
     """Tune the named standard regressors, by default all, for the least squared error."""
-    return train(task, preparation, pick(regressors(), names), metrics.LEAST_RMSE)
+    return train(task, preparation, pick(regressors(thorough), names), metrics.LEAST_RMSE)
 
 
 def train_on_subsets(task: Task, preparation: Preparation, subsets: Mapping[str, Sequence[str]]) -> Trained:

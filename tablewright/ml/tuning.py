@@ -50,6 +50,17 @@ class Learner:
         return with_predictions(validation, self.fit_each(training, self.grid, at_once))
 
 
+@dataclass(frozen=True, kw_only=True)
+class Unsuitable(Learner):
+    """Stands in for a learner that cannot take on a problem, so that it is still listed, without scores."""
+
+    reason: str
+    estimator: None = None
+
+    def fit_each(self, rows: DataFrame, chosen: Sequence[Settings], at_once: int = 1) -> list[Transformer]:
+        return [Untrained()] * len(chosen)
+
+
 @dataclass(frozen=True)
 class Examples:
     """Cached rows of `label`, `features` and `fold`."""

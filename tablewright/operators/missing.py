@@ -77,28 +77,34 @@ def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.where(is_complete(df, df.columns if columns is None else columns))
 
 
+def without_infinities(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the infinities in numeric columns into nulls, so that they are filled like any other gap."""
+    return df.withColumns({name: F.expr(f"if({is_finite_sql(name)}, {quoted(name)}, NULL)") for name in columns})
+
+
 def column_means(df: DataFrame, columns: Sequence[str], if_empty: float | None = None) -> dict[str, float | None]:
-    """The mean of the finite values of each column, from one pass; `if_empty` for a column without any."""
-    means = (f"avg(CAST({quoted(name)} AS DOUBLE)) FILTER (WHERE {is_finite_sql(name)})" for name in columns)
-    found = df.selectExpr(*means).first()
+    """The mean of the present values of each column, from one pass; `if_empty` for a column without any."""
+    found = df.selectExpr(*(f"avg({_number_or_null_sql(name)})" for name in columns)).first()
     return {name: if_empty if mean is None else mean for name, mean in zip(columns, found, strict=True)}
 
 
 def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    """Widen the named columns to double and put the given value wherever they hold no finite number."""
-
-    def filled(name: str, value: float | None) -> Column:
-        substitute = "NULL" if value is None else sql_double(value)
-        return F.expr(f"if({is_finite_sql(name)}, CAST({quoted(name)} AS DOUBLE), {substitute})")
-
-    return df.withColumns({name: filled(name, value) for name, value in values.items()})
+    """Widen the named columns to double and put the given value wherever they are missing."""
+    substitutes = {name: "NULL" if value is None else sql_double(value) for name, value in values.items()}
+    return df.withColumns(
+        {name: F.expr(f"coalesce({_number_or_null_sql(name)}, {value})") for name, value in substitutes.items()}
+    )
 
 
 def fill_mean(df: DataFrame, columns: Sequence[str], if_empty: float | None = None) -> DataFrame:
-    """Fill each column with the unrounded mean of its finite values, or with `if_empty` if it has none."""
+    """Fill each column with the unrounded mean of its present values, or with `if_empty` if it has none."""
     return fill_numbers(df, column_means(df, columns, if_empty))
 
 
+def _number_or_null_sql(name: str) -> str:
+    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+
+
 def _present_sql(df: DataFrame, columns: Sequence[str]) -> list[str]:
     floating = set(columns_of_type(df, FloatType, DoubleType))
     return [

@@ -59,8 +59,10 @@ def total_before(
         .select("_range", *groups, _sum_before(F.col("_total"), groups, [F.col("_range")]).alias("_lift"))
     )
     inside = _sum_before(weight, [F.col("_range"), *groups], order)
+    # Left to itself, the window would hash the ranges to tasks and give some tasks several.
+    one_task_each = ranged.repartitionById(max(1, ranged.rdd.getNumPartitions()), F.col("_range"))
     return (
-        ranged.withColumn(name, inside)
+        one_task_each.withColumn(name, inside)
         .join(lifts, ["_range", *within])
         .select(*map(column, df.columns), (column(name) + F.col("_lift")).alias(name))
     )

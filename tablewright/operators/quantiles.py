@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import sql_doubles
@@ -12,20 +12,27 @@ from tablewright.operators.ordering import total_before
 RANK_ERROR = 1e-4
 # Spark's `percentile` gathers a column's distinct values in one task, so it serves only up to this many rows.
 MAX_ROWS_IN_ONE_TASK = 100_000
+_MAX_SKETCHES = 8_192
 
 
 def approximate_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """Per `feature`: `value_count`, and `quantiles`, which are values within `rank_error` of the asked ranks."""
-    sketches = (
-        finite_values(df, columns)
-        .groupBy("position")
-        .agg(F.count("*").alias("value_count"), sketch(F.col("value"), probabilities, rank_error).alias("quantiles"))
+    sketches = group_for_sketching(finite_values(df, columns)).agg(
+        F.count("*").alias("value_count"), sketch(F.col("value"), probabilities, rank_error).alias("quantiles")
     )
     return name_positions(sketches, columns, "feature").fillna(0, "value_count")
 
 
+def group_for_sketching(values: DataFrame) -> GroupedData:
+    """Stacked columns grouped by `position`.
+
+    One task merges all sketches of a column, so their number is bounded by letting a task read several splits.
+    """
+    return values.coalesce(_MAX_SKETCHES).groupBy("position")
+
+
 def sketch(value: Column, probabilities: Sequence[float], rank_error: float = RANK_ERROR) -> Column:
     """The aggregate behind `approximate_quantiles`. Half of the error is held back for merging tasks' sketches."""
     return F.percentile_approx(value, F.expr(sql_doubles(probabilities)), round(2 / rank_error))
@@ -75,7 +82,7 @@ def exact_quantiles(
 
 def _snap_to_brackets(values: DataFrame, probabilities: Sequence[float], margin: float) -> DataFrame:
     ranks = [min(1.0, max(0.0, each + side * margin)) for each in sorted(probabilities) for side in (-1, 1)]
-    found = sorted(values.groupBy("position").agg(sketch(F.col("value"), ranks)).collect())
+    found = sorted(group_for_sketching(values).agg(sketch(F.col("value"), ranks)).collect())
     edges = [f"{sql_doubles(edge)}[position]" for edge in zip(*(row[1] for row in found), strict=True)]
     brackets = zip(edges[::2], edges[1::2], strict=True)
     cases = " ".join(f"WHEN value <= {high} THEN greatest(value, {low})" for low, high in brackets)

@@ -1,7 +1,6 @@
 """Typed summaries of tables and columns. The number of passes never grows with the number of columns."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import column, quoted
 from tablewright.functions.numbers import finite_or_null
 from tablewright.operators.columns import finite_values, name_positions, numeric_columns, stack
-from tablewright.operators.quantiles import interpolated_quantile, ranked_counts, sketch
+from tablewright.operators.joins import append
+from tablewright.operators.quantiles import group_for_sketching, interpolated_quantile, ranked_counts, sketch
 from tablewright.sources.tables import literal_table
 
 # Beyond this population skewness, to either side, a column calls for treatment.
@@ -18,11 +18,9 @@ SKEW_LIMIT = 1.0
 
 def shapes(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The `row_count` and `column_count` of every table, by `table_name`."""
-    counts = (
-        table.agg(F.lit(name), F.count("*"), F.lit(len(table.columns))) for name, table in tables.items()
-    )
+    counts = (table.agg(F.lit(name), F.count("*"), F.lit(len(table.columns))) for name, table in tables.items())
     none = literal_table(spark, [], "table_name string, row_count bigint, column_count int")
-    return reduce(lambda whole, part: whole.union(part), counts, none)
+    return append(none, *counts)
 
 
 def value_counts(df: DataFrame, *columns: str) -> DataFrame:
@@ -66,13 +64,15 @@ def summarize_integers(df: DataFrame, columns: Sequence[str], percents: Sequence
     """
     counts = ranked_counts(stack(df, columns, "bigint").dropna())
     value, count = F.col("value"), F.col("count")
+    exact_sum = F.sum(value.cast("decimal(19, 0)") * count.cast("decimal(18, 0)"))
+    totals = counts.groupBy("position").agg(
+        F.sum(count).alias("total"), F.min(value).cast("decimal(19, 0)").alias("least"), exact_sum.alias("sum")
+    )
+    total, least = F.col("total"), F.col("least")
     # Measuring from the least value keeps the deviation precise where large values lie close together.
-    totals = counts.groupBy("position").agg(F.sum(count).alias("total"), F.min(value).alias("least"),
-        F.sum(value.cast("decimal(19, 0)") * count.cast("decimal(18, 0)")).alias("sum"))
-    total, least = F.col("total"), F.col("least").cast("decimal(19, 0)")
     deviation = (value - least).cast("double") - (F.col("sum") - least * total).cast("double") / total
     summary = (
-        counts.join(F.broadcast(totals), "position")
+        counts.join(F.broadcast(totals), "position")  # One row per column.
         .groupBy("position")
         .agg(
             F.sum(count).alias("value_count"),
@@ -99,17 +99,13 @@ def validate_columns(df: DataFrame) -> DataFrame:
     value = F.col("cell.value")
     whole = F.bool_and(value % 1 == 0)
     quartiles = sketch(value, [0.25, 0.75])
-    checks = (
-        df.selectExpr(f"posexplode(array({cells})) AS (position, cell)")
-        .groupBy("position")
-        .agg(
-            F.when(whole, "integer").when(~whole, "number").alias("kind"),
-            F.count("*").alias("row_count"),
-            F.count_if("cell.filled").alias("filled"),
-            F.min(value).alias("min_value"),
-            quartiles[0].alias("p25"),
-            quartiles[1].alias("p75"),
-            F.max(value).alias("max_value"),
-        )
+    checks = group_for_sketching(df.selectExpr(f"posexplode(array({cells})) AS (position, cell)")).agg(
+        F.when(whole, "integer").when(~whole, "number").alias("kind"),
+        F.count("*").alias("row_count"),
+        F.count_if("cell.filled").alias("filled"),
+        F.min(value).alias("min_value"),
+        quartiles[0].alias("p25"),
+        quartiles[1].alias("p75"),
+        F.max(value).alias("max_value"),
     )
     return name_positions(checks, df.columns, "column_name").fillna({"kind": "text", "row_count": 0, "filled": 0})

@@ -6,20 +6,12 @@ Usage is left unscaled, so money outweighs frequencies, and a missing value coun
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import constant, double_map
-from tablewright.ml.clustering import (
-    Clusters,
-    bisecting_costs,
-    bisecting_kmeans,
-    cluster_profiles,
-    elbow,
-    kmeans,
-    kmeans_costs,
-)
+from tablewright.functions.names import constant
+from tablewright.ml.clustering import bisecting_costs, bisecting_kmeans, cluster_profiles, elbow, kmeans, kmeans_costs
 from tablewright.ml.mixtures import fit_mixtures
-from tablewright.ml.points import points_of
+from tablewright.ml.points import mean_filled, points_of
 from tablewright.ml.silhouette import silhouettes
-from tablewright.operators.missing import column_means, fill_mean, fill_numbers, missing_profile
+from tablewright.operators.missing import missing_profile
 from tablewright.operators.sampling import sample
 from tablewright.plans.cards.fields import KEY, TABLE, USAGE
 from tablewright.runtime.concurrency import run_concurrently
@@ -33,8 +25,9 @@ def card_segments(spark: SparkSession, data_dir: str, *, k: int = 15, report: Re
     """The k-means segment of every holder, with the squared distance to its centre."""
     raw = load_table(spark, data_dir, TABLE)
     report("missing_values", lambda: missing_profile(raw))
-    holders = _filled(raw)
-    clusters = _kmeans(holders, k)
+    holders = mean_filled(raw, USAGE)
+    with points_of(holders, KEY, USAGE) as points:
+        clusters = kmeans(points, k)
     assigned = clusters.assign(holders)
     report("centres", lambda: clusters.centre_table(spark))
     report("silhouette", lambda: silhouettes(assigned, "cluster", USAGE))
@@ -43,22 +36,21 @@ def card_segments(spark: SparkSession, data_dir: str, *, k: int = 15, report: Re
 
 def card_segment_profiles(spark: SparkSession, data_dir: str, *, k: int = 15) -> DataFrame:
     """Each segment of `card_segments` described: its size, its centre and its range in every usage column."""
-    raw = load_table(spark, data_dir, TABLE)
-    means = column_means(raw, USAGE, if_empty=0.0)
-    holders = fill_numbers(raw, means)
-    clusters = _kmeans(holders, k)
+    holders = mean_filled(load_table(spark, data_dir, TABLE), USAGE)
+    with points_of(holders, KEY, USAGE) as points:
+        clusters = kmeans(points, k)
     return (
         cluster_profiles(clusters.assign(holders), USAGE)
         .join(clusters.centre_table(spark), ["cluster", "feature"])
         .withColumnsRenamed({"cluster": "segment", "members": "holders"})
         .select("segment", "feature", "holders", "centre", "min_value", "mean_value", "max_value")
-        .withColumn("overall_mean", double_map(means)[F.col("feature")])
+        .withColumn("overall_mean", points.mean_of(F.col("feature")))
     )
 
 
 def card_bisecting_segments(spark: SparkSession, data_dir: str, *, k: int = 15) -> DataFrame:
     """The segment of every holder, and its size, when segments are found top-down by splitting in two."""
-    holders = _filled(load_table(spark, data_dir, TABLE))
+    holders = mean_filled(load_table(spark, data_dir, TABLE), USAGE)
     with points_of(holders, KEY, USAGE) as points:
         assigned = bisecting_kmeans(points, k).assign(holders)
     sizes = dict(assigned.groupBy("cluster").count().collect())
@@ -69,7 +61,7 @@ def card_bisecting_segments(spark: SparkSession, data_dir: str, *, k: int = 15)
 def card_cost_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> DataFrame:
     """The cost of k-means and of bisecting k-means for every number of segments, to choose a method and a number."""
     ks = range(2, max_k + 1)
-    with points_of(_filled(load_table(spark, data_dir, TABLE)), KEY, USAGE, clusters=max_k) as points:
+    with points_of(mean_filled(load_table(spark, data_dir, TABLE), USAGE), KEY, USAGE, clusters=max_k) as points:
         plain, bisected = run_concurrently(spark, lambda sweep: sweep(points, ks), [kmeans_costs, bisecting_costs])
     return literal_table(
         spark,
@@ -83,7 +75,7 @@ def auto_k_clusters(
 ) -> DataFrame:
     """Choose the number of segments at the elbow of a sweep over a sample, then cluster all holders with it."""
     raw = load_table(spark, data_dir, TABLE)
-    holders = _filled(raw.withColumn("original", F.struct("*")))
+    holders = mean_filled(raw.withColumn("original", F.struct("*")), USAGE)
     with points_of(sample(holders, KEY, fraction, seed=1), KEY, USAGE) as points:
         costs = kmeans_costs(points, range(2, max_k + 1))
     chosen = elbow(costs)
@@ -106,7 +98,7 @@ def auto_k_clusters(
 
 def card_mixture_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> DataFrame:
     """The log-likelihood of Gaussian mixtures of balance, limit and payments, for every number of components."""
-    holders = fill_mean(load_table(spark, data_dir, TABLE), MIXTURE_FEATURES, if_empty=0.0)
+    holders = mean_filled(load_table(spark, data_dir, TABLE), MIXTURE_FEATURES)
     sizes = range(1, max_k + 1)
     with points_of(holders, KEY, MIXTURE_FEATURES, clusters=sum(sizes)) as points:
         mixtures = fit_mixtures(points, sizes)
@@ -116,12 +108,3 @@ def card_mixture_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -
         [(k, mixture.log_likelihood, points.count, single.log_likelihood) for k, mixture in mixtures.items()],
         "k int, log_likelihood double, holders bigint, single_log_likelihood double",
     )
-
-
-def _filled(holders: DataFrame) -> DataFrame:
-    return fill_mean(holders, USAGE, if_empty=0.0)
-
-
-def _kmeans(holders: DataFrame, k: int) -> Clusters:
-    with points_of(holders, KEY, USAGE) as points:
-        return kmeans(points, k)

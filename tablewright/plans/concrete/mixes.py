@@ -11,7 +11,7 @@ from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
 from tablewright.plans.concrete.fields import INGREDIENTS, INPUTS, KEY, STRENGTH, TABLE
 from tablewright.runtime.reporting import Reporter, log_report
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread, load_table
 
 _TERMS = (*INGREDIENTS, "log_age")
 _CEMENT_AMOUNTS = range(50, 700, 10)
@@ -34,7 +34,7 @@ def concrete_cement_what_if(
 
     The amounts tried go beyond those observed, so read the result beside the report of observed ranges.
     """
-    mixes = load_table(spark, data_dir, TABLE)
+    mixes = load_spread(spark, data_dir, TABLE)
     report("observed_ranges", lambda: describe(mixes, ["cement", STRENGTH]).select("feature", "min_value", "max_value"))
     trials = best_trials(_usable(mixes), KEY, _fit(mixes), "cement", _CEMENT_AMOUNTS, count)
     return trials.withColumnRenamed("prediction", "predicted_csmpa")
@@ -45,10 +45,10 @@ def concrete_forest_what_if(spark: SparkSession, data_dir: str, *, count: int =
 
     A straight line always asks for the most cement. A forest levels off, so this shows where more stops helping.
     """
-    mixes = complete_rows(load_table(spark, data_dir, TABLE), INPUTS)
+    mixes = complete_rows(load_spread(spark, data_dir, TABLE), INPUTS)
     task = regression_task(complete_rows(mixes, [STRENGTH]), KEY, STRENGTH, test_share=0.0)
     forest = train_regressors(task, fit_preparation(task.training, INPUTS), ["random_forest"]).pipeline("random_forest")
-    trials = best_trials(spread(mixes), KEY, forest, "cement", _CEMENT_AMOUNTS, count)
+    trials = best_trials(mixes, KEY, forest, "cement", _CEMENT_AMOUNTS, count)
     return trials.withColumnRenamed("prediction", "predicted_csmpa")
 
 

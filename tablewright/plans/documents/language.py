@@ -12,7 +12,7 @@ from tablewright.ml.supervised import Task, classification_task, train_classifie
 from tablewright.ml.text import compare_representations, fit_scaled_word_vectors, with_words, word_splitter
 from tablewright.operators.missing import DropPolicy, complete_rows, drop_impact, missing_profile
 from tablewright.runtime.reporting import Reporter, log_report
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread
 
 _NEEDED = ("text", "lang")
 
@@ -26,7 +26,7 @@ def text_model_grid(
     report: Reporter = log_report,
 ) -> DataFrame:
     """The held-out accuracy of three text representations under eight classifiers, or the `models` named."""
-    documents = load_table(spark, data_dir, "documents")
+    documents = load_spread(spark, data_dir, "documents")
     task = _task(documents)
     report("missing_values", lambda: missing_profile(documents))
     report("dropped", lambda: drop_impact(documents, {"without_text_or_lang": DropPolicy(_NEEDED)}))
@@ -40,7 +40,7 @@ def text_outcome_predictions(spark: SparkSession, data_dir: str, *, vector_size:
 
     A document is `confirmed` if it is English and was recognized as such without having been trained on.
     """
-    task = _task(load_table(spark, data_dir, "documents"))
+    task = _task(load_spread(spark, data_dir, "documents"))
     preparation = fit_scaled_word_vectors(task.training, task.key, vector_size)
     return (
         train_classifiers(task, preparation, ["decision_tree"])
@@ -52,5 +52,5 @@ def text_outcome_predictions(spark: SparkSession, data_dir: str, *, vector_size:
 
 def _task(documents: DataFrame) -> Task:
     labelled = complete_rows(documents, _NEEDED).select("doc_id", "text", (F.col("lang") == "en").alias("is_english"))
-    task = classification_task(spread(labelled), "doc_id", Classes.of_flag("is_english"))
+    task = classification_task(labelled, "doc_id", Classes.of_flag("is_english"))
     return with_words(task, word_splitter("text", UNICODE_LETTERS))

@@ -7,12 +7,12 @@ from tablewright.functions.arrays import argmax, without_nan
 from tablewright.functions.words import UNICODE_LETTERS, words
 from tablewright.ml.text import fit_scaled_word_vectors
 from tablewright.runtime.workspace import materialize
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread, load_table
 
 
 def document_word_vectors(spark: SparkSession, data_dir: str, *, size: int = 3) -> DataFrame:
     """Every document as the mean of its words' learned vectors, each coordinate (`v0`, ...) scaled to 0..1."""
-    documents = spread(load_table(spark, data_dir, "documents").select("doc_id", "text").where("text IS NOT NULL"))
+    documents = load_spread(spark, data_dir, "documents").where(F.col("text").isNotNull())
     texts = materialize(documents.select("doc_id", words("text", UNICODE_LETTERS).alias("words")), "words")
     counted = texts.withColumn("word_count", F.size("words"))
     return fit_scaled_word_vectors(texts, "doc_id", size).as_columns(counted, keep=["doc_id", "word_count"])

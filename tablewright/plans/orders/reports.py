@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import double_map
 from tablewright.ml.clustering import cluster_profiles
 from tablewright.ml.mixtures import fit_mixtures
-from tablewright.ml.points import points_of
+from tablewright.ml.points import mean_filled, points_of
 from tablewright.operators.joins import Link, follow
-from tablewright.operators.missing import column_means, fill_numbers
 from tablewright.operators.pivots import pivot
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import literal_table, load_table
@@ -48,8 +46,7 @@ def order_line_mixture(
         "try_divide(l_extendedprice, l_quantity) AS unit_price",
     )
     features = ["quantity", "amount", "unit_price"]
-    means = column_means(raw, features, if_empty=0.0)
-    lines = fill_numbers(raw, means)
+    lines = mean_filled(raw, features)
     with points_of(lines, None, features, clusters=components) as points:
         mixture = fit_mixtures(points, [components])[components]
     assigned = mixture.assign(lines)
@@ -61,6 +58,6 @@ def order_line_mixture(
         .join(cluster_profiles(assigned, features), ["cluster", "feature"], "left")
         .fillna(0, "members")
         .withColumnRenamed("cluster", "component")
-        .withColumn("overall_mean", double_map(means)[F.col("feature")])
+        .withColumn("overall_mean", points.mean_of(F.col("feature")))
         .withColumn("total_lines", F.lit(points.count).cast("bigint"))
     )

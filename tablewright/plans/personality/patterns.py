@@ -7,7 +7,7 @@ from tablewright.functions.recode import any_in, first_match
 from tablewright.operators.patterns import attribute_itemsets, basket, frequent_sequences, recommend, tagged_item
 from tablewright.plans.personality.fields import TABLE, valid_answer
 from tablewright.runtime.reporting import Reporter, log_report
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread, load_table
 
 _AGREE = ("4", "5")
 _DISAGREE = ("1", "2")
@@ -50,7 +50,7 @@ def personality_sequences(
         basket([tagged_item("o", valid_answer(f"ext{odd}")), tagged_item("e", valid_answer(f"ext{odd + 1}"))])
         for odd in range(1, 10, 2)
     ]
-    sequences = spread(load_table(spark, data_dir, TABLE).select(F.array(*pairs).alias("sequence")))
+    sequences = load_spread(spark, data_dir, TABLE).select(F.array(*pairs).alias("sequence"))
     return frequent_sequences(sequences, min_support, max_items).select(
         F.array_join(F.transform("sequence", lambda items: F.array_join(items, ",")), ">").alias("pattern"),
         "freq",

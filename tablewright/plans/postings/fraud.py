@@ -21,7 +21,7 @@ from tablewright.operators.ordering import number_rows
 from tablewright.operators.sampling import sample_by_label
 from tablewright.operators.summaries import value_counts
 from tablewright.runtime.reporting import Reporter, log_report
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread, load_table
 
 _CLASSES = Classes("fraudulent", ("0", "1"))
 _GENUINE_SHARE = 0.4
@@ -62,7 +62,7 @@ def fraud_model_grid(
     report: Reporter = log_report,
 ) -> DataFrame:
     """Held-out outcomes and F1 of three text representations under eight classifiers, or the `models` named."""
-    postings = load_table(spark, data_dir, "job_postings")
+    postings = load_spread(spark, data_dir, "job_postings")
     task = _task(postings.where(_is_labelled()))
     report("missing_values", lambda: missing_profile(postings))
     report("labels_raw", lambda: value_counts(postings, "fraudulent"))
@@ -76,7 +76,7 @@ def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter =
 
     Postings without a valid label are ranked too. They are never trained on, so they count as held out.
     """
-    trained = _train_forest(load_table(spark, data_dir, "job_postings"))
+    trained = _train_forest(load_spread(spark, data_dir, "job_postings"))
     report("invalid_labels", lambda: value_counts(trained.task.rows.where(~_is_labelled()), "fraudulent"))
     report("held_out_f1", lambda: _held_out_outcomes(trained))
     scored = trained.scored(_FOREST)
@@ -91,7 +91,7 @@ def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter =
 
 def fraud_model_release(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Save the review queue's model in `model_dir`, ready to score raw postings, and show its held-out outcomes."""
-    trained = _train_forest(load_table(spark, data_dir, "job_postings").where(_is_labelled()))
+    trained = _train_forest(load_spread(spark, data_dir, "job_postings").where(_is_labelled()))
     save_model(spark, PipelineModel([word_splitter("description"), *trained.pipeline(_FOREST).stages]), model_dir)
     return _held_out_outcomes(trained)
 
@@ -110,7 +110,7 @@ def _undersample(postings: DataFrame, genuine_share: float = _GENUINE_SHARE, see
 
 
 def _task(postings: DataFrame) -> Task:
-    described = spread(postings.where(F.col("description").isNotNull()).select("job_id", "description", "fraudulent"))
+    described = postings.where(F.col("description").isNotNull())
     task = with_words(classification_task(described, "job_id", _CLASSES), word_splitter("description"))
     return replace(task, training=_undersample(task.training))
 

@@ -12,7 +12,7 @@ from tablewright.ml.text import BUCKETS, fit_tfidf
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.runtime.workspace import materialize, new_folder
 from tablewright.sources.delimited import read_csv, write_csv
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread, load_table
 
 
 def posting_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +74,4 @@ def posting_csv_export(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    postings = load_table(spark, data_dir, "job_postings").select("job_id", "description")
-    return spread(postings.where(F.col("description").isNotNull()))
+    return load_spread(spark, data_dir, "job_postings").where(F.col("description").isNotNull())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.json_lines import discover_fields, infer_schema, parse_records
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread
 
 TABLE = "recipe_lines"
 SCHEMA = (
@@ -15,7 +15,7 @@ SCHEMA = (
 
 def recipe_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line under the declared recipe schema. A broken line stays, marked as not `parsed`."""
-    return parse_records(load_table(spark, data_dir, TABLE), SCHEMA).selectExpr(
+    return parse_records(load_spread(spark, data_dir, TABLE), SCHEMA).selectExpr(
         "line_no",
         "parsed",
         "Name AS recipe_name",
@@ -29,6 +29,6 @@ def recipe_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recipe_schema_discovery(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
     """The fields that the lines really have, with their types and how often they are missing."""
-    lines = spread(load_table(spark, data_dir, TABLE))
+    lines = load_spread(spark, data_dir, TABLE)
     report("records", lambda: parse_records(lines, infer_schema(lines)))
     return discover_fields(lines)

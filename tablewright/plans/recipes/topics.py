@@ -10,7 +10,7 @@ from tablewright.plans.recipes.records import SCHEMA, TABLE
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.runtime.workspace import materialize
 from tablewright.sources.json_lines import parse_records
-from tablewright.sources.tables import load_table, spread
+from tablewright.sources.tables import load_spread
 
 
 def recipe_topic_sweep(
@@ -45,7 +45,7 @@ def recipe_topic_tags(
 
 def _described_recipes(spark: SparkSession, data_dir: str, report: Reporter) -> DataFrame:
     """The `words` of the complete records whose description has any."""
-    records = parse_records(spread(load_table(spark, data_dir, TABLE)), SCHEMA)
+    records = parse_records(load_spread(spark, data_dir, TABLE), SCHEMA)
     lines = materialize(records.select("line_no", "parsed", words("Description").alias("words")), "words")
     has_words = F.array_size("words") > 0
     report("missing_fields", lambda: missing_profile(records.where("parsed").drop("line_no", "parsed")))

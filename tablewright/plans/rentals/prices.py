@@ -17,12 +17,20 @@ INPUTS = ("minimum_nights", "number_of_reviews", "availability_365", "room_type"
 
 
 def home_price_leaderboard(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, report: Reporter = log_report
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    thorough: bool = False,
+    model_dir: str | None = None,
+    report: Reporter = log_report,
 ) -> DataFrame:
-    """The training and held-out error of four tuned regressors of price. The linear one is saved in `model_dir`."""
+    """The training and held-out error of four tuned regressors of price. The linear one is saved in `model_dir`.
+
+    `thorough` searches wider grids, which include the depth of the trees.
+    """
     task, preparation = _prepared_task(spark, data_dir)
     report("input_correlations", lambda: preparation.correlations(task.training))
-    trained = train_regressors(task, preparation)
+    trained = train_regressors(task, preparation, thorough=thorough)
     report("weights", trained.weights)
     save_model(spark, trained.pipeline("linear"), model_dir)
     return trained.errors()

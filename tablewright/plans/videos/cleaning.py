@@ -12,12 +12,12 @@ from tablewright.functions.recode import first_match
 from tablewright.functions.social import first_mention, hashtags, strip_links
 from tablewright.functions.words import has_word, strip_punctuation
 from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list, trending_day
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import load_spread, load_table
 
 
 def video_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trending entry with real types, a tidy title, its reception and the time it took to trend."""
-    typed = load_table(spark, data_dir, TABLE).select(
+    typed = load_spread(spark, data_dir, TABLE).select(
         "video_id",
         F.col("channel_title").alias("channel"),
         trending_day(),
@@ -39,7 +39,7 @@ def video_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description without its links, with its first mention and all of its hashtags."""
     return (
-        load_table(spark, data_dir, TABLE)
+        load_spread(spark, data_dir, TABLE)
         .where(F.col("description").isNotNull())
         .select("video_id", "trending_date", F.trim(strip_links("description")).alias("cleaned"))
         .withColumns({"first_mention": first_mention("cleaned"), "hashtags": F.array_join(hashtags("cleaned"), ",")})
@@ -58,7 +58,7 @@ def keyword_flag(spark: SparkSession, data_dir: str, *, word: str = "epic") -> D
 def title_tag_arrays(spark: SparkSession, data_dir: str, *, dropped_word: str = "we") -> DataFrame:
     """How the words of each title relate to its tags: which are tagged, which are not, and where the first tag is."""
     entries = (
-        load_table(spark, data_dir, TABLE)
+        load_spread(spark, data_dir, TABLE)
         .where(F.col("title").isNotNull() & F.col("tags").isNotNull())
         .select("video_id", pieces("title", " ").alias("words"), tag_list().alias("tags"))
     )

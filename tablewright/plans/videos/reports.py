@@ -10,7 +10,7 @@ from tablewright.functions.social import hashtags, strip_links
 from tablewright.operators.columns import stack_date_gaps
 from tablewright.operators.ordering import number_rows, top_k
 from tablewright.plans.videos.fields import TABLE, trending_day
-from tablewright.sources.tables import load_table
+from tablewright.sources.tables import load_spread, load_table
 
 _CATEGORY_RANKING = f"""
     SELECT category_id,
@@ -70,7 +70,7 @@ def milestone_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, in how many videos and on how many channels each hashtag is used, whatever its case."""
     return (
-        load_table(spark, data_dir, TABLE)
+        load_spread(spark, data_dir, TABLE)
         .where(F.col("description").contains("#"))
         .select("video_id", "channel_title", F.explode(hashtags(strip_links("description"))).alias("written"))
         .groupBy(F.lower("written").alias("hashtag"))

@@ -23,6 +23,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    files, path = _locate(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def newest_versions(spark: SparkSession, pattern: str) -> list[str]:
     """The folder of the latest finished write to every dataset that matches a path or glob pattern."""
     files, markers = _locate(spark, f"{pattern}/v{'[0-9]' * 6}/{_COMPLETE}")

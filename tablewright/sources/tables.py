@@ -4,24 +4,32 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.sources.folders import stored_bytes
+
+# Below this many bytes, one task is done before a shuffle would be.
+_WORTH_SPREADING = 2**20
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as the file or folder `name.parquet` in `data_dir`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores, ahead of costly work on every row.
+def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`load_table` for costly work on every row.
 
-    An input that is large enough to occupy the cluster by itself is returned as it is, without a shuffle.
+    Parquet splits only between row groups, so a table of a few of them would leave most cores idle. Such a table is
+    dealt out to all cores. One that occupies them by itself, as any large table does, is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores)
+    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if table.rdd.getNumPartitions() > cores or stored_bytes(spark, f"{data_dir}/{name}.parquet") < _WORTH_SPREADING:
+        return table
+    busy = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores) if 2 * busy < cores else table
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

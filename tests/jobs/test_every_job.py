@@ -6,6 +6,7 @@ import pytest
 
 from tablewright.jobs import all_jobs
 from tablewright.plans import sql_of
+from tablewright.runtime.concurrency import run_concurrently
 from tests.support import assert_matches_sql, physical_plan
 
 TABLE_JOBS = [job for job in all_jobs().values() if "data_dir" in inspect.signature(job).parameters]
@@ -27,9 +28,8 @@ def test_matches_its_sql_on_rough_tables_in_a_foreign_session(spark, rough, no_b
 
 
 @pytest.mark.slow
-@pytest.mark.parametrize("job", TABLE_JOBS)
-def test_copes_with_empty_tables(spark, empty, job):
-    job(spark, empty).collect()
+def test_all_cope_with_empty_tables_and_with_sharing_a_session(spark, empty):
+    run_concurrently(spark, lambda job: job(spark, empty).collect(), TABLE_JOBS)
 
 
 @pytest.mark.parametrize("name", ["video_clean", "post_text_clean", "listing_search", "concrete_cement_what_if"])

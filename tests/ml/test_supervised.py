@@ -20,7 +20,7 @@ from tablewright.ml.linear import LinearFormula, coefficient_tests
 from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.storage import load_model, save_model
-from tablewright.ml.supervised import classification_task, train_classifiers
+from tablewright.ml.supervised import classification_task, regression_task, train_classifiers, train_regressors
 from tablewright.ml.tuning import Learner, grid, tune
 from tablewright.ml.what_if import best_trials
 from tests.support import assert_same_rows, rows_of
@@ -117,10 +117,23 @@ def test_neither_held_out_rows_nor_the_layout_shape_a_model(planted):
     assert_same_rows(weights(tampered.select(planted.columns).repartition(5)), weights(planted))
 
 
-def test_a_binary_classifier_is_refused_for_three_classes(planted):
+def test_a_binary_classifier_is_listed_without_a_score_for_three_classes(planted):
     task = classification_task(planted, "id", "grade")
-    with pytest.raises(ValueError, match="linear_svm"):
-        train_classifiers(task, fit_preparation(task.training, INPUTS), ["linear_svm"])
+    preparation = fit_preparation(task.training, INPUTS)
+    board = train_classifiers(task, preparation, ["linear_svm"]).held_out_scores(accuracy=metrics.accuracy)
+    assert rows_of(board) == [("linear_svm", 600, None)]
+    with pytest.raises(ValueError, match="unknown models"):
+        train_classifiers(task, preparation, ["svm"])
+
+
+@pytest.mark.slow
+def test_a_thorough_search_over_three_folds_picks_the_least_error(planted):
+    task = regression_task(planted, "id", "grade", folds=3)
+    trained = train_regressors(task, fit_preparation(task.training, INPUTS), ["decision_tree"], thorough=True)
+    tuned = trained.tuned["decision_tree"]
+    assert [len(trial.scores) for trial in tuned.trials] == [3] * 15
+    assert tuned.settings == min(tuned.trials, key=lambda trial: trial.mean).settings
+    assert trained.errors().first().test_r2 > 0.5
 
 
 def test_dependent_inputs_have_no_standard_errors(planted):

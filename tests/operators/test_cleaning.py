@@ -46,6 +46,12 @@ def test_mean_filling_widens_integers_and_skips_nan(holes):
     assert_same_rows(filled, [(None, 1.0, 1.0), (None, 2.5, 2.0), (None, 2.5, 1.5), (None, 4.0, 1.5)])
 
 
+def test_an_infinity_is_filled_only_on_request(table):
+    values = table("x double", [1.0, INF, None])
+    assert rows_of(missing.fill_mean(values, ["x"])) == [(1.0,), (INF,), (INF,)]
+    assert rows_of(missing.fill_mean(missing.without_infinities(values, ["x"]), ["x"])) == [(1.0,)] * 3
+
+
 def test_complete_rows_are_finite(table):
     rows = table("a double, b string", [(1.0, ""), (INF, "x"), (NAN, "x"), (1.0, None)])
     assert rows_of(missing.complete_rows(rows)) == [(1.0, "")]

@@ -9,7 +9,7 @@ from tablewright.sources import json_lines
 from tablewright.sources.delimited import read_csv, read_csv_catalog, write_csv
 from tablewright.sources.folders import replace
 from tablewright.sources.parquet import read_parquet, read_partitions, write_parquet
-from tablewright.sources.tables import spread
+from tablewright.sources.tables import load_spread
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -86,13 +86,11 @@ def test_partitions_are_pruned_and_keep_their_key(spark, table, tmp_path):
     assert "PartitionFilters: [isnotnull(facility" in physical_plan(chosen)
 
 
-def test_only_small_inputs_are_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(0, 100, numPartitions=1).write.parquet(f"{tmp_path}/one")
-    spark.range(0, 100 * cores, numPartitions=cores).write.parquet(f"{tmp_path}/many")
-    many = spark.read.parquet(f"{tmp_path}/many")
-    assert spread(many) is many
-    assert spread(spark.read.parquet(f"{tmp_path}/one")).rdd.getNumPartitions() == cores
+@pytest.mark.parametrize(("rows", "files", "is_spread"), [(100, 1, False), (200_000, 1, True), (200_000, 64, False)])
+def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path, rows, files, is_spread):
+    spark.range(0, rows, numPartitions=files).selectExpr("xxhash64(id) AS x").write.parquet(f"{tmp_path}/t.parquet")
+    shuffled = "Exchange" in physical_plan(load_spread(spark, str(tmp_path), "t"))
+    assert shuffled == (is_spread and spark.sparkContext.defaultParallelism > 2)
 
 
 def test_only_one_complete_object_is_parsed(table):
