@@ -30,6 +30,11 @@ def sql_doubles(values: Iterable[float]) -> str:
     return f"array({', '.join(map(sql_double, values))})"
 
 
+def bigint(value: int) -> Column:
+    """A count as a constant whose type does not depend on its size."""
+    return F.lit(value).cast("bigint")
+
+
 def constant(value: list | dict, sql_type: str) -> Column:
     """A list or dictionary as a constant. It reaches the JVM in one call, where `F.lit` makes one per element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type)

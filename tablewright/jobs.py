@@ -13,12 +13,22 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `plans` and `streaming` whose first parameter is `spark`, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                takes_session = list(inspect.signature(function).parameters)[:1] == ["spark"]
-                if function.__module__ == found.name and takes_session and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    """Every public function of `plans` and `streaming` that takes `spark` and then a folder, by name."""
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    match list(inspect.signature(function).parameters):
+        case ["spark", "data_dir" | "input_dir", *_]:
+            return not function.__name__.startswith("_")
+    return False

@@ -1,6 +1,6 @@
 """Numbering of categories and class labels: from 0 by falling frequency, ties by code point."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
@@ -13,7 +13,7 @@ from tablewright.operators.columns import stack
 from tablewright.operators.joins import lookup
 from tablewright.operators.ordering import total_before
 from tablewright.operators.summaries import value_counts
-from tablewright.runtime.bounds import collect_at_most, rows_if_few
+from tablewright.runtime.bounds import rows_if_few
 from tablewright.runtime.workspace import new_folder
 
 MAX_CLASSES = 1_000
@@ -28,12 +28,6 @@ class Classes:
     target: str
     names: tuple[str, ...]
 
-    @classmethod
-    def fit(cls, df: DataFrame, target: str) -> "Classes":
-        """The classes that occur in `df`, the commonest first."""
-        counts = collect_at_most(_category_counts(df, [target]), MAX_CLASSES, f"classes of {target}")
-        return cls(target, tuple(_by_frequency(counts, 0)))
-
     @classmethod
     def of_flag(cls, target: str) -> "Classes":
         """The classes of a boolean column: false has label 0 and true label 1."""
@@ -71,6 +65,11 @@ class JoinedIndex(TableStage):
         return found.withColumn(self.getOutputCol(), index).drop("_category", "_index")
 
 
+def by_frequency(counts: Mapping[str | None, int]) -> list[str]:
+    """The counted values other than null, in the order of their indices."""
+    return sorted((value for value in counts if value is not None), key=lambda value: (-counts[value], value))
+
+
 def category_index(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null `category` of every `column_name`, with its `row_count` and `category_index`."""
     order = [F.desc("count"), F.col("value")]
@@ -88,9 +87,11 @@ def fit_category_indexers(df: DataFrame, columns: Sequence[str]) -> list[Transfo
         return []
     counts = rows_if_few(_category_counts(df, columns), MAX_LISTED_CATEGORIES)
     if counts is not None:
+        found = {name: {} for name in columns}
+        for position, value, count in counts:
+            found[columns[position]][value] = count
         return [
-            ListedIndex(inputCol=name, outputCol=f"{name}_index", values=_by_frequency(counts, position))
-            for position, name in enumerate(columns)
+            ListedIndex(inputCol=name, outputCol=f"{name}_index", values=by_frequency(found[name])) for name in columns
         ]
     table = new_folder(df.sparkSession, "categories")
     category_index(df, columns).write.parquet(table)
@@ -99,7 +100,3 @@ def fit_category_indexers(df: DataFrame, columns: Sequence[str]) -> list[Transfo
 
 def _category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack(df, columns, "string").dropna().groupBy("position", "value").count()
-
-
-def _by_frequency(counts: Sequence[tuple[int, str, int]], position: int) -> list[str]:
-    return [value for _, value in sorted((-count, value) for at, value, count in counts if at == position)]

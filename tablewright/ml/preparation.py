@@ -3,17 +3,20 @@
 import logging
 import math
 import sys
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted, sql_double
+from tablewright.functions.arrays import as_array
+from tablewright.functions.names import constant, quoted
 from tablewright.ml.categories import fit_category_indexers
+from tablewright.ml.stages import Stage, param
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.correlation import pearson_pairs
 from tablewright.operators.quantiles import exact_quantiles
@@ -45,7 +48,7 @@ class Preparation:
 
     def as_columns(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The `keep` columns of `df`, and every element of its `features` as a column under the feature's name."""
-        elements = (f"_elements[{at}] AS {quoted(name)}" for at, name in enumerate(self.features))
+        elements = (f"get(_elements, {at}) AS {quoted(name)}" for at, name in enumerate(self.features))
         unpacked = self.transform(df).withColumn("_elements", vector_to_array(F.col("features")))
         return unpacked.selectExpr(*map(quoted, keep), *elements)
 
@@ -64,9 +67,54 @@ class Preparation:
         return replace(self, stages=self.stages + stages, features=tuple(features))
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """How one input becomes a feature.
+
+    Under the `treatment` 'log' or 'exp', it is first clipped to `floor` and `cap`. `least` and `greatest` are its
+    extremes in the training rows after any treatment.
+    """
+
+    least: float | None = None
+    greatest: float | None = None
+    treatment: str = "none"
+    floor: float | None = None
+    cap: float | None = None
+
+
+class AssembleFeatures(Stage, HasInputCols):
+    """The vector of the input columns, each put through its recipe.
+
+    The recipes are data that one expression walks over, so the plan stays small for any number of inputs.
+    """
+
+    recipes = param("recipes", "the fields of a `Recipe` for every input")
+    scale = param("scale", "the range onto which every feature is mapped, or None")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        fields = "least: double, greatest: double, treatment: string, floor: double, cap: double"
+        recipes = constant(self.getOrDefault("recipes"), f"array<struct<{fields}>>")
+        features = F.zip_with(as_array(self.getInputCols()), recipes, self._feature)
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(features))
+
+    def _feature(self, value: Column, recipe: Column) -> Column:
+        treated = (
+            F.when(value <= recipe["floor"], recipe["least"])
+            .when(value >= recipe["cap"], recipe["greatest"])
+            .when(recipe["treatment"] == "log", F.log1p(value))
+            .when(recipe["treatment"] == "exp", F.exp(value))
+            .otherwise(value)
+        )
+        if self.getOrDefault("scale") is None:
+            return treated
+        low, high = self.getOrDefault("scale")
+        span = recipe["greatest"] - recipe["least"]
+        return low + (high - low) * F.when(span > 0, (treated - recipe["least"]) / span).otherwise(0.5)
+
+
 def unchanged(inputs: Sequence[str]) -> Preparation:
     """Numeric inputs taken as they are, for which nothing has to be learned."""
-    return Preparation(_assemble([quoted(name) for name in inputs]), tuple(inputs))
+    return Preparation((_assembler(dict.fromkeys(inputs, Recipe()), scale=None),), tuple(inputs))
 
 
 def fit_preparation(
@@ -93,41 +141,22 @@ def fit_preparation(
     if negative:
         _log.warning("negative values in %s: naive Bayes can use them only once scaled", ", ".join(negative))
 
-    assembly = _assemble([_feature_sql(profile[source], percentiles.get(source), scale) for source in sources])
+    recipes = {source: _recipe(profile[source], percentiles.get(source)) for source in sources}
     has_negative = bool(negative) if scale is None else scale[0] < 0
-    return Preparation((*indexers, *assembly), (*numeric, *categorical), has_negative)
-
-
-def _assemble(formulas: Sequence[str]) -> tuple[Transformer, ...]:
-    """Stock stages that compute SQL formulas, with all that was learned written into them, and join them up."""
-    names = [f"_feature_{at}" for at in range(len(formulas))]
-    selected = ", ".join(f"{formula} AS {name}" for formula, name in zip(formulas, names, strict=True))
-    return (
-        SQLTransformer(statement=f"SELECT *, {selected} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features"),
-    )
-
-
-def _feature_sql(profile: Row, percentiles: Sequence[float] | None, scale: tuple[float, float] | None) -> str:
-    value = _treated_sql(f"CAST({quoted(profile.feature)} AS DOUBLE)", profile.calls_for, percentiles)
-    if scale is None or not profile.value_count:
-        return value
-    # Treatment keeps the order of values, so the treated extremes follow from the raw ones without another pass.
-    least, greatest = (
-        _treated_sql(sql_double(extreme), profile.calls_for, percentiles)
-        for extreme in (profile.min_value, profile.max_value)
-    )
-    unit = f"if({greatest} > {least}, ({value} - {least}) / ({greatest} - {least}), 0.5D)"
-    low, high = scale
-    return unit if scale == (0, 1) else f"{sql_double(low)} + {sql_double(high - low)} * {unit}"
-
-
-def _treated_sql(value: str, treatment: str, percentiles: Sequence[float] | None) -> str:
-    if percentiles is None:
-        return value
-    low, high = percentiles
-    floor, cap = sql_double(low), sql_double(high)
-    clipped = f"CASE WHEN {value} < {floor} THEN {floor} WHEN {value} > {cap} THEN {cap} ELSE {value} END"
-    if treatment == "log":
-        return f"ln({clipped} + 1)" if low > -1 else value
-    return f"exp({clipped})" if high <= _LARGEST_EXPONENT else value
+    return Preparation((*indexers, _assembler(recipes, scale)), (*numeric, *categorical), has_negative)
+
+
+def _recipe(profile: Row, percentiles: Sequence[float] | None) -> Recipe:
+    """Treatment keeps the order of values, so the treated extremes follow from the percentiles without a pass."""
+    if percentiles is not None:
+        floor, cap = percentiles
+        if profile.calls_for == "log" and floor > -1:
+            return Recipe(math.log1p(floor), math.log1p(cap), "log", floor, cap)
+        if profile.calls_for == "exp" and cap < _LARGEST_EXPONENT:
+            return Recipe(math.exp(floor), math.exp(cap), "exp", floor, cap)
+    return Recipe(profile.min_value, profile.max_value)
+
+
+def _assembler(recipes: Mapping[str, Recipe], scale: tuple[float, float] | None) -> Transformer:
+    listed = [asdict(recipe) for recipe in recipes.values()]
+    return AssembleFeatures(inputCols=list(recipes), outputCol="features", recipes=listed, scale=scale)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, quoted, sql_double
+from tablewright.functions.names import column, constant
 from tablewright.operators.columns import stack
 from tablewright.operators.joins import lookup
 from tablewright.operators.quantiles import approximate_quantiles
@@ -28,15 +28,19 @@ class Dependence(NamedTuple):
     p_value: float
 
 
-def rank_by_chi_square(df: DataFrame, features: Sequence[str], label: str) -> list[Dependence]:
-    """Test features without nulls, each distinct value being a category. The most dependent comes first.
+def rank_by_chi_square(df: DataFrame, features: Sequence[str], label: str, bins: int | None = None) -> list[Dependence]:
+    """Test features without nulls against the label. The most dependent comes first.
 
-    Contingency tables stay distributed, so a feature may have any number of values.
+    Each distinct value is a category, and since the contingency tables stay distributed there may be any number of
+    them. For continuous features, give a number of about equally filled `bins` to use instead.
     """
     labelled = df.withColumn("_label", column(label))
     label_rows = materialize(labelled.groupBy("_label").agg(F.count("*").alias("label_rows")), "labels")
     labels, total = label_rows.agg(F.count("*"), F.coalesce(F.sum("label_rows"), F.lit(0))).first()
-    cells = stack(labelled, features, "string", keep=["_label"]).groupBy("position", "value", "_label").count()
+    values = stack(labelled, features, "double" if bins else "string", keep=["_label"])
+    if bins:
+        values = values.withColumn("value", _bin_number(df, features, bins))
+    cells = values.groupBy("position", "value", "_label").count()
     # The sum of (O - E)^2 / E over a category's cells equals the sum of O^2 / E minus its rows, to which empty
     # cells add nothing.
     categories = (
@@ -57,16 +61,6 @@ def rank_by_chi_square(df: DataFrame, features: Sequence[str], label: str) -> li
     return sorted(tests, key=lambda t: (float(f"{t.p_value:.9g}"), -float(f"{t.statistic:.9g}"), t.feature))
 
 
-def quantile_bins(df: DataFrame, features: Sequence[str], bins: int, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, and each continuous feature as its number among `bins` about equally filled bins."""
-    found = approximate_quantiles(df, features, [n / bins for n in range(1, bins)], rank_error=0.01 / bins).collect()
-    numbers = []
-    for feature, _, edges in found:
-        passed = [f"int({quoted(feature)} > {sql_double(edge)})" for edge in sorted(set(edges or []))]
-        numbers.append(f"{' + '.join(['0', *passed])} AS {quoted(feature)}")
-    return df.selectExpr(*map(quoted, keep), *numbers)
-
-
 def chi_square_tail(statistic: float, degrees: int) -> float:
     """The probability that a chi-square variable exceeds `statistic`."""
     if statistic <= 0 or degrees <= 0:
@@ -79,3 +73,11 @@ def chi_square_tail(statistic: float, degrees: int) -> float:
     powers = (n + odd / 2 for n in range(degrees // 2))
     series = math.fsum(math.exp(power * math.log(half) - half - math.lgamma(power + 1)) for power in powers)
     return min(1.0, series + odd * math.erfc(math.sqrt(half)))
+
+
+def _bin_number(df: DataFrame, features: Sequence[str], bins: int) -> Column:
+    """For stacked features, how many of its feature's bin edges a `value` exceeds."""
+    found = approximate_quantiles(df, features, [n / bins for n in range(1, bins)], rank_error=0.01 / bins)
+    edges = {row.feature: row.quantiles for row in found.collect()}
+    own = constant([edges[feature] for feature in features], "array<array<double>>")[F.col("position")]
+    return sum((F.col("value") > own[at]).cast("int") for at in range(bins - 1))

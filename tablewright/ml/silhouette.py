@@ -12,7 +12,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.arrays import as_array
 from tablewright.functions.names import column, text_array
 from tablewright.functions.numbers import ratio_or_zero
 from tablewright.ml.batches import map_matrix
@@ -23,13 +22,14 @@ from tablewright.runtime.workspace import checkpoint
 GROUPS_PER_PASS = 2_000
 
 
-def silhouettes(df: DataFrame, group: str, features: Sequence[str]) -> DataFrame:
+def silhouettes(df: DataFrame, group: str, point: Column) -> DataFrame:
     """Per non-null `group`: its `members`, their mean `silhouette`, and the mean over all rows as `overall`.
 
-    A row scores 0 if it is alone in its group or there is no other group. `features` must be complete.
+    A row scores 0 if it is alone in its group or there is no other group. `point` is the row's place, as an
+    array of finite doubles.
     """
     name = column(group).cast("string")
-    rows = df.where(name.isNotNull()).select(column(group), as_array(features).alias("_point"))
+    rows = df.where(name.isNotNull()).select(column(group), point.alias("_point"))
     moments = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.col("_point")))
     summaries = number_rows(rows.groupBy(name.alias("name")).agg(moments.alias("moments")).orderBy("name"))
 

@@ -1,8 +1,8 @@
-"""Supervised learning from end to end: split the rows, tune models on one side and score them on the other."""
+"""Tuning models on the training side of a task, and scoring them on its held-out side."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
@@ -10,82 +10,29 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column
+from tablewright.functions.names import bigint
 from tablewright.ml import metrics
-from tablewright.ml.categories import Classes
 from tablewright.ml.inspection import weights_of
 from tablewright.ml.learners import PENALTIES, classifiers, pick, regressors
 from tablewright.ml.metrics import Measure, Objective
 from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.preparation import Preparation
+from tablewright.ml.tasks import Task
 from tablewright.ml.tuning import (
     FITS_AT_ONCE,
-    FOLDS,
-    Examples,
     Learner,
     Tuned,
     best_trial,
     cross_validate,
-    examples_of,
     grid,
     tune,
     tune_each,
     with_predictions,
 )
-from tablewright.operators.sampling import SPLIT_SEED, TEST_SHARE, fold_of, is_held_out
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.sources.tables import literal_table
 
 
-@dataclass(frozen=True)
-class Task:
-    """What is to be learned: `rows` with a unique `key`, a `label` and a `held_out` flag.
-
-    Preparations and models learn from `training` alone. `classes` is None for a numeric label.
-    """
-
-    rows: DataFrame
-    key: str
-    training: DataFrame
-    classes: Classes | None = None
-    folds: int = FOLDS
-
-    @contextmanager
-    def examples(self, preparation: Preparation) -> Iterator[Examples]:
-        """The prepared training rows, cached until the block ends."""
-        width, classes = len(preparation.features), self.classes and self.classes.count
-        with examples_of(preparation.transform(self.training), self.key, width, classes, self.folds) as examples:
-            yield examples
-
-    def used_rows(self) -> Column:
-        """The number of rows on both sides of the split."""
-        return self.rows.select(F.count("*")).scalar().alias("used_rows")
-
-
-def classification_task(
-    df: DataFrame,
-    key: str,
-    target: str | Classes,
-    *,
-    test_share: float = TEST_SHARE,
-    seed: int = SPLIT_SEED,
-    folds: int = FOLDS,
-) -> Task:
-    """Predict a column's classes: those given, or those found among the training rows."""
-    rows = df.withColumn("held_out", is_held_out(key, test_share, seed))
-    classes = target if isinstance(target, Classes) else Classes.fit(rows.where("NOT held_out"), target)
-    rows = classes.indexer().transform(rows)
-    return Task(rows, key, rows.where("NOT held_out"), classes, folds)
-
-
-def regression_task(
-    df: DataFrame, key: str, target: str, *, test_share: float = TEST_SHARE, seed: int = SPLIT_SEED, folds: int = FOLDS
-) -> Task:
-    """Predict a numeric column."""
-    rows = df.withColumns({"held_out": is_held_out(key, test_share, seed), "label": column(target).cast("double")})
-    return Task(rows, key, rows.where("NOT held_out"), folds=folds)
-
-
 @dataclass(frozen=True)
 class Trained:
     """Tuned models of one task, by name, and the preparation that they share."""
@@ -142,7 +89,7 @@ class Trained:
     def _scores(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         models = {name: self.model(name) for name in self.tuned}
         board = scoreboard(self.preparation.transform(rows), models, measures)
-        return board.select("model", self.task.used_rows(), *measures)
+        return board.select("model", bigint(self.task.row_count).alias("used_rows"), *measures)
 
 
 def scoreboard(prepared: DataFrame, models: Mapping[str, Transformer], measures: Mapping[str, Measure]) -> DataFrame:
@@ -158,7 +105,7 @@ def scoreboard(prepared: DataFrame, models: Mapping[str, Transformer], measures:
 
 def train(task: Task, preparation: Preparation, learners: Mapping[str, Learner], objective: Objective) -> Trained:
     """Tune every learner on one cached copy of the prepared training rows, several at a time."""
-    side_by_side = max(1, min(len(learners), FITS_AT_ONCE // task.folds))
+    side_by_side = max(1, min(len(learners), FITS_AT_ONCE // task.split.folds))
     with task.examples(preparation) as examples:
         tuned = run_concurrently(
             task.rows.sparkSession,
@@ -203,9 +150,9 @@ def search_grid(
     """
 
     def prepare_outside(number: int | None) -> Preparation:
-        return prepare(task.training.where(~fold_of(task.key, task.folds).eqNullSafe(number)))
+        return prepare(task.training.where(~F.col("fold").eqNullSafe(number)))
 
-    *by_fold, overall = run_concurrently(task.rows.sparkSession, prepare_outside, [*range(task.folds), None])
+    *by_fold, overall = run_concurrently(task.rows.sparkSession, prepare_outside, [*range(task.split.folds), None])
     with ExitStack() as cached:
         copies = [cached.enter_context(task.examples(preparation)) for preparation in by_fold]
         splits = [examples.splits()[number] for number, examples in enumerate(copies)]

@@ -1,7 +1,6 @@
 """Texts as feature vectors: hashed counts, TF-IDF and word vectors, and their comparison across classifiers."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
@@ -15,7 +14,8 @@ from tablewright.ml.categories import Classes
 from tablewright.ml.metrics import Measure, Objective
 from tablewright.ml.preparation import Preparation
 from tablewright.ml.stages import ConstantVector, SplitWords
-from tablewright.ml.supervised import Task, train_classifiers
+from tablewright.ml.supervised import train_classifiers
+from tablewright.ml.tasks import STANDARD_SPLIT, Split, Task, labelled_task
 from tablewright.ml.word_vectors import MEAN_VECTOR, fit_word_vectors
 from tablewright.operators.joins import append
 from tablewright.runtime.concurrency import run_concurrently
@@ -35,11 +35,11 @@ def text_encoder(splitter: Transformer, classes: Classes) -> PipelineModel:
     return PipelineModel([splitter, classes.indexer()])
 
 
-def with_words(task: Task, splitter: Transformer) -> Task:
-    """The task over a stored table of its encoded texts, so that each text is split once however often it is read."""
-    kept = map(column, [task.key, task.classes.target, "held_out", "label", "words"])
-    rows = materialize(text_encoder(splitter, task.classes).transform(task.rows).select(*kept), "words")
-    return replace(task, rows=rows, training=rows.where("NOT held_out"))
+def text_task(df: DataFrame, key: str, splitter: Transformer, classes: Classes, split: Split = STANDARD_SPLIT) -> Task:
+    """Predict `classes` from `words`. The encoded texts are stored, so each is split once however often it is read."""
+    encoded = text_encoder(splitter, classes).transform(df)
+    stored = materialize(encoded.select(column(key), column(classes.target), "label", "words"), "words")
+    return labelled_task(stored, key, classes, split)
 
 
 def hashed_counts(buckets: int = BUCKETS) -> Preparation:

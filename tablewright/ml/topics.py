@@ -108,21 +108,22 @@ def corpus_of(texts: DataFrame, key: str) -> Iterator[Corpus]:
         return
     # Ties go by name. CountVectorizer leaves them to chance, and with them the outcome of a seeded fit.
     terms = [row.term for row in uses.orderBy(F.desc("count"), "term").take(min(vocabulary, MAX_NAMED_TERMS))]
-    counter = _counter(terms, complete=vocabulary == len(terms))
+    counter = _counter(terms, rare_words=vocabulary - len(terms))
     vectors = counter.transform(texts).select(column(key), "features")
     with pinned(vectors, key, task_count(spark, tokens * _WORK_PER_WORD)) as rows:
         yield Corpus(spark, rows.count(), tokens, vocabulary, terms, counter, rows)
 
 
-def _counter(terms: list[str], complete: bool) -> PipelineModel:
-    named = CountVectorizerModel.from_vocabulary(terms, "words", "features" if complete else "named_counts")
-    if complete:
+def _counter(terms: list[str], rare_words: int) -> PipelineModel:
+    named = CountVectorizerModel.from_vocabulary(terms, "words", "named_counts" if rare_words else "features")
+    if not rare_words:
         return PipelineModel([named])
     return PipelineModel(
         [
             named,
             StopWordsRemover(inputCol="words", outputCol="rare_words", stopWords=terms, caseSensitive=True),
-            HashingTF(inputCol="rare_words", outputCol="rare_counts", numFeatures=_SHARED_COLUMNS),
+            # Every column takes a share of each topic's prior, so columns that no word uses would drown the data.
+            HashingTF(inputCol="rare_words", outputCol="rare_counts", numFeatures=min(rare_words, _SHARED_COLUMNS)),
             VectorAssembler(inputCols=["named_counts", "rare_counts"], outputCol="features"),
         ]
     )

@@ -1,17 +1,19 @@
-"""Frequent item sets, association rules, recommendations and frequent sequences."""
+"""Frequent item sets, association rules, recommendations and frequent sequences. Items are text."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column
+from tablewright.functions.names import column, constant
 from tablewright.functions.numbers import rounded_percent_sql
 from tablewright.operators.joins import balanced_join, lookup
+from tablewright.runtime.bounds import rows_if_few
 from tablewright.runtime.workspace import checkpoint, materialize
 
 # Up to this many rules are sent to every task; more are joined to the baskets.
@@ -107,11 +109,9 @@ def recommend(baskets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
 
     Rules are filed under the first item of their antecedent, so a basket meets only those that may apply.
     """
-    filed = materialize(rules.selectExpr("antecedent[0] AS item", "antecedent", "consequent"), "rules")
-    if filed.count() <= MAX_SHIPPED_RULES:
-        reached = _apply_shipped_rules(baskets, filed)
-    else:
-        reached = _apply_joined_rules(baskets, key, filed)
+    filed = rules.selectExpr("antecedent[0] AS item", "antecedent", "consequent")
+    few = rows_if_few(filed, MAX_SHIPPED_RULES)
+    reached = _apply_joined_rules(baskets, key, filed) if few is None else _apply_shipped_rules(baskets, few)
     return reached.withColumn("recommended", F.sort_array(F.array_except("recommended", "items")))
 
 
@@ -130,16 +130,14 @@ def frequent_sequences(sequences: DataFrame, min_support: float, max_items: int)
     )
 
 
-def _apply_shipped_rules(baskets: DataFrame, filed: DataFrame) -> DataFrame:
-    by_item = filed.groupBy("item").agg(F.collect_list(F.struct("antecedent", "consequent")).alias("rules"))
-    index = by_item.select(F.map_from_entries(F.collect_list(F.struct("item", "rules")))).scalar()
-    reached = """
-        filter(
-            flatten(array_compact(transform(items, item -> try_element_at(_rules, item)))),
-            rule -> forall(rule.antecedent, item -> array_contains(items, item))
-        ).consequent
-    """
-    return baskets.withColumn("_rules", index).withColumn("recommended", F.expr(reached)).drop("_rules")
+def _apply_shipped_rules(baskets: DataFrame, filed: Sequence[Row]) -> DataFrame:
+    by_item = defaultdict(list)
+    for item, antecedent, consequent in filed:
+        by_item[item].append({"rest": antecedent[1:], "consequent": consequent})
+    index = constant(by_item, "map<string, array<struct<rest: array<string>, consequent: string>>>")
+    candidates = F.flatten(F.array_compact(F.transform("items", lambda item: F.try_element_at(index, item))))
+    applying = F.filter(candidates, lambda rule: F.forall(rule["rest"], lambda item: F.array_contains("items", item)))
+    return baskets.withColumn("recommended", applying["consequent"])
 
 
 def _apply_joined_rules(baskets: DataFrame, key: str, filed: DataFrame) -> DataFrame:

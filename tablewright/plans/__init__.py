@@ -1,6 +1,6 @@
 """Ready-made jobs, by subject.
 
-A job is a public function whose first parameter is `spark`. Most take a `data_dir` of Parquet tables next. It
+A job is a public function that takes `spark` and then a `data_dir` of Parquet tables or an `input_dir` of files. It
 returns its main table and hands any others to `report` (see `runtime.reporting`).
 
 Where SQL can state a job's result, `NAME.sql` beside it does so independently, for DuckDB, and the tests compare

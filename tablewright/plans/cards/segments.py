@@ -6,6 +6,7 @@ Usage is left unscaled, so money outweighs frequencies, and a missing value coun
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.arrays import as_array
 from tablewright.functions.names import constant
 from tablewright.ml.clustering import bisecting_costs, bisecting_kmeans, cluster_profiles, elbow, kmeans, kmeans_costs
 from tablewright.ml.mixtures import fit_mixtures
@@ -30,7 +31,7 @@ def card_segments(spark: SparkSession, data_dir: str, *, k: int = 15, report: Re
         clusters = kmeans(points, k)
     assigned = clusters.assign(holders)
     report("centres", lambda: clusters.centre_table(spark))
-    report("silhouette", lambda: silhouettes(assigned, "cluster", USAGE))
+    report("silhouette", lambda: silhouettes(assigned, "cluster", as_array(USAGE)))
     return assigned.selectExpr(KEY, "minimum_payments", "cluster AS segment", "distance")
 
 
@@ -83,7 +84,7 @@ def auto_k_clusters(
         clusters, whole = kmeans(points, chosen), (points.count, points.total_cost)
 
     assigned = clusters.assign(holders)
-    groups = silhouettes(assigned, "cluster", USAGE)
+    groups = silhouettes(assigned, "cluster", as_array(USAGE))
     report("holders", lambda: assigned.select("original.*", "cluster"))
     report("centres", lambda: clusters.centre_table(spark))
     report("sizes", lambda: groups.select("cluster", "members"))

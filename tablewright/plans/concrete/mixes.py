@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tablewright.ml.linear import LinearFormula, fit_formula
 from tablewright.ml.preparation import fit_preparation
-from tablewright.ml.supervised import regression_task, train_regressors
+from tablewright.ml.supervised import train_regressors
+from tablewright.ml.tasks import NOTHING_HELD_OUT, regression_task
 from tablewright.ml.what_if import best_trials
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
@@ -46,7 +47,7 @@ def concrete_forest_what_if(spark: SparkSession, data_dir: str, *, count: int =
     A straight line always asks for the most cement. A forest levels off, so this shows where more stops helping.
     """
     mixes = complete_rows(load_spread(spark, data_dir, TABLE), INPUTS)
-    task = regression_task(complete_rows(mixes, [STRENGTH]), KEY, STRENGTH, test_share=0.0)
+    task = regression_task(complete_rows(mixes, [STRENGTH]), KEY, STRENGTH, NOTHING_HELD_OUT)
     forest = train_regressors(task, fit_preparation(task.training, INPUTS), ["random_forest"]).pipeline("random_forest")
     trials = best_trials(mixes, KEY, forest, "cement", _CEMENT_AMOUNTS, count)
     return trials.withColumnRenamed("prediction", "predicted_csmpa")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.ml.inspection import ranked_importances
 from tablewright.ml.linear import coefficient_tests
 from tablewright.ml.preparation import fit_preparation
-from tablewright.ml.supervised import Trained, regression_task, train_regressors
+from tablewright.ml.supervised import Trained, train_regressors
+from tablewright.ml.tasks import regression_task
 from tablewright.operators.correlation import pearson_pairs
 from tablewright.operators.missing import complete_rows, drop_impact, is_complete
 from tablewright.plans.concrete.fields import INPUTS, KEY, STRENGTH, TABLE

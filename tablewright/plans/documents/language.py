@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablewright.functions.words import UNICODE_LETTERS
 from tablewright.ml import metrics
 from tablewright.ml.categories import Classes
-from tablewright.ml.supervised import Task, classification_task, train_classifiers
-from tablewright.ml.text import compare_representations, fit_scaled_word_vectors, with_words, word_splitter
+from tablewright.ml.supervised import train_classifiers
+from tablewright.ml.tasks import Task
+from tablewright.ml.text import compare_representations, fit_scaled_word_vectors, text_task, word_splitter
 from tablewright.operators.missing import DropPolicy, complete_rows, drop_impact, missing_profile
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import load_spread
@@ -52,5 +53,4 @@ def text_outcome_predictions(spark: SparkSession, data_dir: str, *, vector_size:
 
 def _task(documents: DataFrame) -> Task:
     labelled = complete_rows(documents, _NEEDED).select("doc_id", "text", (F.col("lang") == "en").alias("is_english"))
-    task = classification_task(labelled, "doc_id", Classes.of_flag("is_english"))
-    return with_words(task, word_splitter("text", UNICODE_LETTERS))
+    return text_task(labelled, "doc_id", word_splitter("text", UNICODE_LETTERS), Classes.of_flag("is_english"))

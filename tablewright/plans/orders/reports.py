@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import bigint
 from tablewright.ml.clustering import cluster_profiles
 from tablewright.ml.mixtures import fit_mixtures
 from tablewright.ml.points import mean_filled, points_of
@@ -59,5 +60,5 @@ def order_line_mixture(
         .fillna(0, "members")
         .withColumnRenamed("cluster", "component")
         .withColumn("overall_mean", points.mean_of(F.col("feature")))
-        .withColumn("total_lines", F.lit(points.count).cast("bigint"))
+        .withColumn("total_lines", bigint(points.count))
     )

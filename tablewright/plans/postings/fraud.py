@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tablewright.ml import metrics
 from tablewright.ml.categories import Classes
 from tablewright.ml.storage import save_model
-from tablewright.ml.supervised import Task, Trained, classification_task, positive_probability, train_classifiers
-from tablewright.ml.text import compare_representations, hashed_counts, with_words, word_splitter
+from tablewright.ml.supervised import Trained, positive_probability, train_classifiers
+from tablewright.ml.tasks import Task
+from tablewright.ml.text import compare_representations, hashed_counts, text_task, word_splitter
 from tablewright.operators.missing import missing_profile
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.sampling import sample_by_label
@@ -78,8 +79,9 @@ def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter =
     """
     trained = _train_forest(load_spread(spark, data_dir, "job_postings"))
     report("invalid_labels", lambda: value_counts(trained.task.rows.where(~_is_labelled()), "fraudulent"))
-    report("held_out_f1", lambda: _held_out_outcomes(trained))
     scored = trained.scored(_FOREST)
+    f1 = metrics.positive_f1(F.col("label"), F.col("prediction")).alias("f1")
+    report("held_out_f1", lambda: scored.where(F.col("held_out") & _is_labelled()).agg(f1))
     queue = scored.select(
         "job_id",
         F.when(_is_labelled(), F.col("label").cast("int")).alias("actual"),
@@ -93,7 +95,7 @@ def fraud_model_release(spark: SparkSession, data_dir: str, *, model_dir: str |
     """Save the review queue's model in `model_dir`, ready to score raw postings, and show its held-out outcomes."""
     trained = _train_forest(load_spread(spark, data_dir, "job_postings").where(_is_labelled()))
     save_model(spark, PipelineModel([word_splitter("description"), *trained.pipeline(_FOREST).stages]), model_dir)
-    return _held_out_outcomes(trained)
+    return trained.held_out_scores(**_OUTCOMES)
 
 
 def fraud_flags(probability: Column) -> list[Column]:
@@ -111,14 +113,9 @@ def _undersample(postings: DataFrame, genuine_share: float = _GENUINE_SHARE, see
 
 def _task(postings: DataFrame) -> Task:
     described = postings.where(F.col("description").isNotNull())
-    task = with_words(classification_task(described, "job_id", _CLASSES), word_splitter("description"))
+    task = text_task(described, "job_id", word_splitter("description"), _CLASSES)
     return replace(task, training=_undersample(task.training))
 
 
 def _train_forest(postings: DataFrame) -> Trained:
     return train_classifiers(_task(postings), hashed_counts(), [_FOREST], metrics.BEST_POSITIVE_F1)
-
-
-def _held_out_outcomes(trained: Trained) -> DataFrame:
-    labelled = replace(trained.task, rows=trained.task.rows.where(_is_labelled()))
-    return replace(trained, task=labelled).held_out_scores(**_OUTCOMES)

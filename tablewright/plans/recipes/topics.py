@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import bigint
 from tablewright.functions.words import words
 from tablewright.ml.topics import corpus_of
 from tablewright.operators.missing import drop_impact, missing_profile
@@ -28,7 +29,7 @@ def recipe_topic_terms(
     with corpus_of(_described_recipes(spark, data_dir, report), "line_no") as corpus:
         themes = corpus.fit(topics)
         report("bounds", lambda: corpus.bounds(themes))
-    sizes = {"recipes": F.lit(corpus.texts).cast("bigint"), "vocabulary": F.lit(corpus.vocabulary).cast("bigint")}
+    sizes = {"recipes": bigint(corpus.texts), "vocabulary": bigint(corpus.vocabulary)}
     return themes.top_terms(spark, terms).withColumns(sizes)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.ml.metrics import residuals
 from tablewright.ml.preparation import Preparation, fit_preparation
 from tablewright.ml.storage import load_model, save_model
-from tablewright.ml.supervised import Task, regression_task, train_regressors
+from tablewright.ml.supervised import train_regressors
+from tablewright.ml.tasks import Task, regression_task
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
 from tablewright.plans.rentals.fields import typed_listings

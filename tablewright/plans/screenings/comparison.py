@@ -11,7 +11,8 @@ from tablewright.ml import metrics
 from tablewright.ml.inspection import settings_of
 from tablewright.ml.learners import LOGISTIC_ITERATIONS, PENALTIES, classifiers, pick
 from tablewright.ml.preparation import fit_preparation
-from tablewright.ml.supervised import classification_task, train, train_classifiers
+from tablewright.ml.supervised import train, train_classifiers
+from tablewright.ml.tasks import Split, classification_task
 from tablewright.ml.tracking import RunStore
 from tablewright.ml.tuning import Learner, grid
 from tablewright.operators.missing import complete_rows
@@ -49,7 +50,7 @@ def screening_tracked_runs(
     The store in `store_dir` keeps the runs of earlier executions; only those of this one are returned.
     """
     screenings = complete_rows(load_table(spark, data_dir, TABLE))
-    task = classification_task(screenings, KEY, TARGET, test_share=1 - train_share, seed=seed)
+    task = classification_task(screenings, KEY, TARGET, Split(test_share=1 - train_share, seed=seed))
     offered = {
         **classifiers(len(INPUTS), task.classes.count),
         "logistic": Learner(LogisticRegression, grid(regParam=PENALTIES, maxIter=LOGISTIC_ITERATIONS)),

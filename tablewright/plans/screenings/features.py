@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml import categories
-from tablewright.ml.categories import Classes
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.selection import rank_by_chi_square
 from tablewright.ml.storage import save_model
+from tablewright.ml.tasks import NOTHING_HELD_OUT, classification_task
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.sampling import SPLIT_SEED, TEST_SHARE, is_held_out
 from tablewright.plans.screenings.fields import INPUTS, KEY, TABLE, TARGET, TEXT_INPUTS
@@ -22,13 +22,12 @@ def screening_features(
 
     With `model_dir`, the fitted preparation is saved there, to be applied to new rows.
     """
-    screenings = complete_rows(load_table(spark, data_dir, TABLE))
-    classes = Classes.fit(screenings, TARGET)
-    preparation = fit_preparation(screenings, INPUTS)
+    task = classification_task(complete_rows(load_table(spark, data_dir, TABLE)), KEY, TARGET, NOTHING_HELD_OUT)
+    preparation = fit_preparation(task.rows, INPUTS)
     if model_dir:
         save_model(spark, preparation.pipeline(), model_dir)
-    labelled = classes.indexer().transform(screenings).withColumn("label", F.col("label").cast("int"))
-    report("classes", lambda: classes.balance(screenings))
+    labelled = task.rows.withColumn("label", F.col("label").cast("int"))
+    report("classes", lambda: task.classes.balance(task.rows))
     report("vectors", lambda: preparation.transform(labelled).select(KEY, "label", "features"))
     return preparation.as_columns(labelled, keep=[KEY, "label"])
 

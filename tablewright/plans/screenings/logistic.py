@@ -4,16 +4,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.names import bigint
 from tablewright.ml import metrics
 from tablewright.ml.categories import Classes
 from tablewright.ml.inspection import training_history
 from tablewright.ml.learners import LOGISTIC_ITERATIONS, PENALTIES
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.storage import save_model
-from tablewright.ml.supervised import Task, Trained, classification_task, positive_probability, search_grid, train
+from tablewright.ml.supervised import Trained, positive_probability, search_grid, train
+from tablewright.ml.tasks import NOTHING_HELD_OUT, STANDARD_SPLIT, Split, Task, classification_task
 from tablewright.ml.tuning import Learner, grid
 from tablewright.operators.missing import complete_rows
-from tablewright.operators.sampling import TEST_SHARE
 from tablewright.plans.screenings.fields import INPUTS, KEY, TABLE, TARGET
 from tablewright.runtime.reporting import Reporter, log_report
 from tablewright.sources.tables import literal_table, load_table
@@ -23,7 +24,7 @@ _MODEL = "logistic"
 
 def screening_logistic_scores(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
     """The probability of 'Yes' for every complete questionnaire, with diagnostics on the held-out ones."""
-    trained = _train_plain(_task(spark, data_dir, TEST_SHARE))
+    trained = _train_plain(_task(spark, data_dir, STANDARD_SPLIT))
     scored = trained.scored(_MODEL)
     scores = scored.select(KEY, F.col(TARGET).alias("actual"), "held_out", positive_probability(scored).alias("p_yes"))
     scores = scores.withColumn("predicted", F.when(F.col("p_yes") > 0.5, "Yes").otherwise("No"))
@@ -36,14 +37,14 @@ def screening_logistic_scores(spark: SparkSession, data_dir: str, *, report: Rep
 
 def logistic_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean log loss after each iteration of a fit on all complete questionnaires, to see it converge."""
-    task = _task(spark, data_dir, test_share=0.0)
+    task = _task(spark, data_dir, NOTHING_HELD_OUT)
     history = training_history(spark, _train_plain(task).model(_MODEL))
-    return history.select("iteration", task.used_rows(), "loss", "is_last")
+    return history.select("iteration", bigint(task.row_count).alias("used_rows"), "loss", "is_last")
 
 
 def logistic_grid_search(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """The accuracy of each penalty and iteration limit on two folds. The best is refitted and saved in `model_dir`."""
-    task = _task(spark, data_dir, test_share=0.0)
+    task = _task(spark, data_dir, NOTHING_HELD_OUT)
     learner = Learner(LogisticRegression, grid(regParam=PENALTIES, maxIter=LOGISTIC_ITERATIONS))
     preparation, tuned = search_grid(task, lambda rows: fit_preparation(rows, INPUTS), learner, metrics.BEST_ACCURACY)
     save_model(spark, preparation.pipeline(tuned.model), model_dir)
@@ -53,12 +54,12 @@ def logistic_grid_search(spark: SparkSession, data_dir: str, *, model_dir: str |
         "penalty double, max_iterations int, fold1_accuracy double, fold2_accuracy double, mean_accuracy double, "
         "is_best boolean",
     )
-    return trials.select(*trials.columns[:2], task.used_rows(), *trials.columns[2:])
+    return trials.select(*trials.columns[:2], bigint(task.row_count).alias("used_rows"), *trials.columns[2:])
 
 
-def _task(spark: SparkSession, data_dir: str, test_share: float) -> Task:
+def _task(spark: SparkSession, data_dir: str, split: Split) -> Task:
     screenings = complete_rows(load_table(spark, data_dir, TABLE)).withColumn("has_traits", F.col(TARGET) == "Yes")
-    return classification_task(screenings, KEY, Classes.of_flag("has_traits"), test_share=test_share)
+    return classification_task(screenings, KEY, Classes.of_flag("has_traits"), split)
 
 
 def _train_plain(task: Task) -> Trained:

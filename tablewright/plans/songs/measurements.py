@@ -1,5 +1,6 @@
 """What the audio measurements look like, and how well they set the genres apart before any model is fitted."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,5 +40,5 @@ def score_auc(spark: SparkSession, data_dir: str, *, score: str = "f09", genre:
 def genre_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """How compact and distinct each genre is among the measurements, scaled to 0..1."""
     songs = complete_rows(load_table(spark, data_dir, TABLE), [TARGET, *FEATURES])
-    scaled = fit_preparation(songs, FEATURES, treat_skew=False).as_columns(songs, keep=[TARGET])
-    return silhouettes(scaled, TARGET, FEATURES).withColumnRenamed("members", "genre_songs")
+    scaled = fit_preparation(songs, FEATURES, treat_skew=False).transform(songs)
+    return silhouettes(scaled, TARGET, vector_to_array(F.col("features"))).withColumnRenamed("members", "genre_songs")

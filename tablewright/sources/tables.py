@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablewright.sources.folders import stored_bytes
+from tablewright.sources.parquet import read_parquet
 
 # Below this many bytes, one task is done before a shuffle would be.
 _WORTH_SPREADING = 2**20
@@ -16,7 +17,7 @@ _WORTH_SPREADING = 2**20
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as the file or folder `name.parquet` in `data_dir`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
 
 
 def load_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

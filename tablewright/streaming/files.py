@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 FILES_PER_BATCH = 1_000
 
 
-def arriving_rows(session: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+def arriving_rows(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The rows of the Parquet files that arrive in `folder`, as a stream under a declared schema."""
-    return session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def catch_up(stream: DataFrame, output_dir: str, partition_by: Sequence[str] = ()) -> DataFrame:

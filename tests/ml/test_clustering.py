@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.functions.arrays import as_array
 from tablewright.ml import clustering, silhouette
 from tablewright.ml.mixtures import fit_mixtures
 from tablewright.ml.points import points_of
@@ -96,8 +97,8 @@ def test_silhouettes_equal_those_from_all_pairs(spark, frame, monkeypatch, group
     small = pd.concat([frame.head(200).assign(group=lambda f: np.where(f.id % 9, f.group, 0)), alone_and_coinciding])
     scores = pd.Series(brute_force.silhouettes(small[XY], small.group), index=small.group)
     expected = [(int(g), len(own), float(own.mean()), float(scores.mean())) for g, own in scores.groupby(level=0)]
-    assert_same_rows(silhouette.silhouettes(spark.createDataFrame(small), "group", XY), expected)
+    assert_same_rows(silhouette.silhouettes(spark.createDataFrame(small), "group", as_array(XY)), expected)
 
 
 def test_a_single_group_scores_zero(blobs):
-    assert silhouette.silhouettes(blobs.where("group = 0"), "group", XY).first().overall == 0
+    assert silhouette.silhouettes(blobs.where("group = 0"), "group", as_array(XY)).first().overall == 0

@@ -5,10 +5,10 @@ import pandas as pd
 import pytest
 
 from tablewright.ml import categories
-from tablewright.ml.categories import Classes
 from tablewright.ml.preparation import fit_preparation
-from tablewright.ml.selection import chi_square_tail, quantile_bins, rank_by_chi_square
+from tablewright.ml.selection import chi_square_tail, rank_by_chi_square
 from tablewright.ml.storage import load_model, save_model
+from tablewright.ml.tasks import NOTHING_HELD_OUT, classification_task
 from tablewright.runtime.bounds import TooManyRows
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -58,10 +58,10 @@ def test_a_preparation_can_be_cut_down(table):
 
 def test_classes_go_by_frequency_then_name(spark, table):
     df = table("y string", ["b", "c", "c", "B", None])
-    classes = Classes.fit(df, "y")
+    classes = classification_task(df, "y", "y", NOTHING_HELD_OUT).classes
     assert_same_rows(classes.balance(df), [("c", 2, 0.0), ("B", 1, 1.0), ("b", 1, 2.0), (None, 1, 3.0)])
     with pytest.raises(TooManyRows):
-        Classes.fit(spark.range(5_000), "id")
+        classification_task(spark.range(5_000), "id", "id")
 
 
 def test_chi_square_counts_empty_cells(spark):
@@ -79,6 +79,8 @@ def test_chi_square_tail_matches_the_tables():
     assert [chi_square_tail(*point) for point in points] == pytest.approx([0.05, 0.01, 0.5, 0.05, 0.5], rel=1e-7)
 
 
-def test_bins_are_equally_filled(spark):
-    binned = quantile_bins(spark.range(20_000).selectExpr("exp(id / 1000) AS x"), ["x"], 4, keep=[])
-    assert dict(binned.groupBy("x").count().collect()) == pytest.approx(dict.fromkeys(range(4), 5_000), rel=0.02)
+def test_continuous_features_are_tested_in_equally_filled_bins(spark):
+    rows = spark.range(20_000).selectExpr("id DIV 5000 AS quarter", "double(hash(id)) AS noise", "exp(id / 1000) AS x")
+    signal, noise = rank_by_chi_square(rows, ["noise", "x"], "quarter", bins=4)
+    assert (signal.feature, signal.degrees, signal.statistic) == ("x", 9, pytest.approx(3 * 20_000, rel=0.02))
+    assert noise.p_value > 0.001

@@ -20,7 +20,8 @@ from tablewright.ml.linear import LinearFormula, coefficient_tests
 from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.storage import load_model, save_model
-from tablewright.ml.supervised import classification_task, regression_task, train_classifiers, train_regressors
+from tablewright.ml.supervised import train_classifiers, train_regressors
+from tablewright.ml.tasks import Split, classification_task, regression_task
 from tablewright.ml.tuning import Learner, grid, tune
 from tablewright.ml.what_if import best_trials
 from tests.support import assert_same_rows, rows_of
@@ -128,7 +129,7 @@ def test_a_binary_classifier_is_listed_without_a_score_for_three_classes(planted
 
 @pytest.mark.slow
 def test_a_thorough_search_over_three_folds_picks_the_least_error(planted):
-    task = regression_task(planted, "id", "grade", folds=3)
+    task = regression_task(planted, "id", "grade", Split(folds=3))
     trained = train_regressors(task, fit_preparation(task.training, INPUTS), ["decision_tree"], thorough=True)
     tuned = trained.tuned["decision_tree"]
     assert [len(trial.scores) for trial in tuned.trials] == [3] * 15
