@@ -52,7 +52,8 @@ class Clusters:
 
 def kmeans(points: Points, k: int) -> Clusters:
     """At most `k` clusters by k-means."""
-    return _fit(points, KMeans(k=k, maxIter=ITERATIONS, seed=SEED))
+    # Spark's other solver, which it picks for wide rows, fails where there are fewer than k distinct rows.
+    return _fit(points, KMeans(k=k, maxIter=ITERATIONS, seed=SEED, solver="row"))
 
 
 def bisecting_kmeans(points: Points, k: int) -> Clusters:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_array
-from tablewright.functions.names import column, constant, sql_double
+from tablewright.functions.names import column, constant, quoted, sql_double
 from tablewright.ml.pinning import pinned, task_count
 from tablewright.operators.missing import fill_mean, without_infinities
 from tablewright.operators.summaries import describe
@@ -35,6 +35,10 @@ class Points:
         """The summed squared distance to the overall mean, which is the cost of a single cluster."""
         return float(self.variance.sum()) * self.count
 
+    def as_columns(self) -> DataFrame:
+        """The evenly laid out rows, with a column per feature."""
+        return self.rows.selectExpr(*(f"point[{at}] AS {quoted(name)}" for at, name in enumerate(self.features)))
+
     def mean_of(self, feature: Column) -> Column:
         """The overall mean of the feature that a column names."""
         return constant(dict(zip(self.features, self.mean.tolist(), strict=True)), "map<string, double>")[feature]

@@ -26,6 +26,7 @@ MAX_NAMED_TERMS = 2**17
 _SHARED_COLUMNS = 2**14
 # Inferring a text's topics takes dozens of sweeps over its words.
 _WORK_PER_WORD = 10
+_MIN_BATCH_TEXTS = 1_000
 
 
 @dataclass(frozen=True)
@@ -70,13 +71,13 @@ class Corpus:
     counter: PipelineModel | None = None
     rows: DataFrame | None = None
 
-    def fit(self, k: int, iterations: int = 10) -> Topics:
-        """Find `k` topics.
+    def fit(self, k: int, iterations: int = 10, batch_share: float = 1.0) -> Topics:
+        """Find `k` topics by online variational Bayes, which draws a batch of texts for every iteration.
 
-        By default Spark reads 5% of the texts per iteration and takes small steps, which leaves ten iterations
-        close to their random start. Here each iteration is as large as the corpus and takes a large step.
+        Spark's default of 5% per batch and small steps leaves ten iterations close to their random start, so by
+        default a batch is as large as the corpus, and the steps are large.
         """
-        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=1.0, learningOffset=1.0)
+        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=batch_share, learningOffset=1.0)
         return Topics(k, self.terms, self.counter, trainer.fit(self.rows) if self.tokens else None)
 
     def bounds(self, *fitted: Topics) -> DataFrame:
@@ -84,8 +85,13 @@ class Corpus:
         return self._bounds_table(run_concurrently(self.spark, self._bounds, fitted))
 
     def sweep(self, ks: Sequence[int], iterations: int = 10) -> DataFrame:
-        """`bounds` for a fit of every number of topics. Each model is released once it has been scored."""
-        return self._bounds_table(run_concurrently(self.spark, lambda k: self._bounds(self.fit(k, iterations)), ks))
+        """`bounds`, over all texts, for a fit of every number of topics.
+
+        These models are only compared, not kept, so the batches of each add up to about one pass over the corpus.
+        """
+        share = min(1.0, max(1 / iterations, _MIN_BATCH_TEXTS / max(self.texts, 1)))
+        scores = run_concurrently(self.spark, lambda k: self._bounds(self.fit(k, iterations, share)), ks)
+        return self._bounds_table(scores)
 
     def _bounds(self, topics: Topics) -> tuple:
         if topics.model is None:

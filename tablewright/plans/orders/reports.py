@@ -50,13 +50,12 @@ def order_line_mixture(
     lines = mean_filled(raw, features)
     with points_of(lines, None, features, clusters=components) as points:
         mixture = fit_mixtures(points, [components])[components]
-    assigned = mixture.assign(lines)
-    report("lines", lambda: assigned.withColumnRenamed("cluster", "component"))
+    report("lines", lambda: mixture.assign(lines).withColumnRenamed("cluster", "component"))
     report("covariances", lambda: mixture.covariance_table(spark))
     report("fit", lambda: literal_table(spark, [(mixture.log_likelihood,)], "log_likelihood double"))
     return (
         mixture.components(spark)
-        .join(cluster_profiles(assigned, features), ["cluster", "feature"], "left")
+        .join(cluster_profiles(mixture.assign(points.as_columns()), features), ["cluster", "feature"], "left")
         .fillna(0, "members")
         .withColumnRenamed("cluster", "component")
         .withColumn("overall_mean", points.mean_of(F.col("feature")))

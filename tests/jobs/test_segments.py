@@ -34,6 +34,12 @@ def test_segments_and_their_profiles_agree(spark, data, holders, reports):
         np.testing.assert_allclose(profiles[f"{statistic}_value"][holders.columns], expected)
 
 
+def test_fewer_holders_than_segments(spark, data, tmp_path):
+    read_pandas(data, "card_holders").head(2).to_parquet(tmp_path / "card_holders.parquet")
+    found = segments.card_segments(spark, str(tmp_path))
+    assert_same_rows(found.select("segment", "distance"), [(0, 0.0), (1, 0.0)])
+
+
 def test_bisecting_segments(spark, data, holders):
     found = segments.card_bisecting_segments(spark, data).toPandas().set_index("cust_id").loc[holders.index]
     assert set(found.segment) == set(range(15))
