@@ -43,7 +43,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A 'left' or 'inner' join to a `table` with one row per key. Only `rows` is searched for common keys."""
+    """A 'left' or 'inner' join to a `table` with few rows per key. Only `rows` is searched for common keys."""
     return _join(rows, table, list(keys), how, right_may_repeat=False)
 
 

@@ -27,13 +27,14 @@ def rules(frequent, total, min_confidence):
 def sequence_patterns(sequences, least):
     def occurs(pattern, sequence):
         rest = iter(sequence)
-        return all(any(set(wanted) <= set(found) for found in rest) for wanted in pattern)
+        return all(any(found.issuperset(wanted) for found in rest) for wanted in pattern)
 
-    steps = {subset for sequence in sequences for items in sequence for subset in subsets(items)}
+    copies = Counter(tuple(map(frozenset, sequence)) for sequence in sequences)
+    steps = {subset for sequence in copies for items in sequence for subset in subsets(items)}
     found, frontier = {}, [()]
     while frontier:
         grown = [(*start, step) for start in frontier for step in steps]
-        counts = {pattern: sum(occurs(pattern, each) for each in sequences) for pattern in grown}
+        counts = {pattern: sum(n for each, n in copies.items() if occurs(pattern, each)) for pattern in grown}
         frontier = [pattern for pattern in grown if counts[pattern] >= least]
         found.update((pattern, counts[pattern]) for pattern in frontier)
     return found

@@ -91,21 +91,31 @@ def test_cement_and_age_matter_to_every_tree_model(spark, data, reports):
         assert reports[f"{model}_selection"].columns.tolist() == ["mix_id", "csmpa", *selected]
 
 
+@pytest.fixture(scope="module")
+def model_dir(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("model"))
+
+
+@pytest.fixture(scope="module")
+def board(spark, data, model_dir):
+    return prices.home_price_leaderboard(spark, data, model_dir=model_dir).toPandas().set_index("model")
+
+
 @pytest.mark.slow
-def test_prices_can_be_predicted_and_the_linear_model_is_saved(spark, data, tmp_path):
-    board = prices.home_price_leaderboard(spark, data, model_dir=str(tmp_path)).toPandas().set_index("model")
+def test_prices_can_be_predicted_and_the_linear_model_is_saved(spark, data, board, model_dir):
     assert len(board) == 4 and board.test_r2.max() > 0.2
     listings = typed_listings(load_table(spark, data, "rental_listings")).select("price", *prices.INPUTS).dropna()
-    squares = load_model(spark, str(tmp_path)).transform(listings).selectExpr("sum(pow(prediction - price, 2))").first()
+    squares = load_model(spark, model_dir).transform(listings).selectExpr("sum(pow(prediction - price, 2))").first()
     used, held_out, train_rmse, test_rmse, _ = board.loc["linear"]
     assert squares[0] == pytest.approx((used - held_out) * train_rmse**2 + held_out * test_rmse**2)
 
 
 @pytest.mark.slow
-def test_price_residuals_beat_the_mean(spark, data, reports):
+def test_the_reloaded_price_model_scores_like_the_fitted_one_and_beats_the_mean(spark, data, board, reports):
     rows = prices.home_price_residuals(spark, data, report=reports).toPandas()
     np.testing.assert_allclose(rows.difference, rows.predicted - rows.price)
     held_out = rows[rows.held_out]
+    assert (held_out.difference**2).mean() ** 0.5 == pytest.approx(board.test_rmse["boosted_trees"])
     assert held_out.difference.abs().mean() < (held_out.price - rows.price.mean()).abs().mean()
     summary = reports["held_out_errors"].set_index("feature").mean_value
     assert summary["difference_percent"] == pytest.approx(held_out.difference_percent.mean())

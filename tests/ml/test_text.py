@@ -6,10 +6,12 @@ from collections import Counter
 
 import pytest
 
+from tablewright.functions.words import UNICODE_LETTERS
 from tablewright.ml import topics, word_vectors
+from tablewright.ml.categories import Classes
 from tablewright.ml.storage import load_model, save_model
 from tablewright.ml.terms import Vocabulary, term_counts
-from tablewright.ml.text import fit_scaled_word_vectors
+from tablewright.ml.text import fit_scaled_word_vectors, text_encoder, word_splitter
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
 
@@ -25,6 +27,13 @@ def texts(table):
     return table(SCHEMA, list(enumerate(TEXTS)))
 
 
+def test_a_saved_encoder_splits_words_and_indexes_labels(spark, table, tmp_path):
+    encoder = text_encoder(word_splitter("text", UNICODE_LETTERS, ["le"]), Classes("lang", ("en", "fr")))
+    reloaded = load_model(spark, save_model(spark, encoder, str(tmp_path)))
+    encoded = reloaded.transform(table("text string, lang string", [("Le café, 2 thés", "fr"), (None, "de")]))
+    assert_same_rows(encoded.select("words", "label"), [(["café", "thés"], 1.0), ([], 2.0)])
+
+
 def test_terms_are_counted_without_a_shuffle(texts):
     counts = term_counts(texts, "id")
     assert_same_rows(counts, [(key, *pair) for key, words in enumerate(TEXTS) for pair in Counter(words).items()])
