@@ -9,8 +9,9 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from tablewright.jobs import Job, all_jobs
-from tablewright.runtime.session import build_session
+from tablewright.runtime.session import build_session, size_shuffles
 from tablewright.sources.delimited import read_csv
+from tablewright.sources.folders import stored_bytes
 from tablewright.sources.parquet import write_parquet
 
 _PREVIEW_ROWS = 20
@@ -20,6 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result and its reports."""
     options = _parser().parse_args(argv)
     spark = build_session(options.master)
+    size_shuffles(spark, stored_bytes(spark, options.data_dir if "data_dir" in options else options.input_dir))
 
     def deliver(name: str, build: Callable[[], DataFrame]) -> None:
         if options.save_to:

@@ -1,8 +1,8 @@
 """Gaussian mixtures of several sizes, fitted by expectation-maximization in shared passes.
 
-Spark's `GaussianMixture` needs its own passes for every size, adds a constant to each density, which overstates
-the likelihood of outliers, and fails once a component closes in on repeated rows. Here one pass serves all sizes,
-densities stay in logarithms, and a floor on the variance keeps every covariance invertible.
+Spark's `GaussianMixture` needs its own passes for every size, and it adds a constant to each density, which
+overstates the likelihood of outliers. Here one pass serves all sizes and densities stay in logarithms. A floor on the
+variance keeps a component that closes in on repeated rows from collapsing.
 """
 
 import math

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.arrays import argmax
 from tablewright.functions.names import column
 from tablewright.ml.pinning import pinned, task_count
+from tablewright.ml.terms import term_uses, uses_at_rank
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.runtime.workspace import checkpoint
 from tablewright.sources.tables import literal_table
@@ -107,13 +108,15 @@ class Corpus:
 def corpus_of(texts: DataFrame, key: str) -> Iterator[Corpus]:
     """The `words` of `texts` as count vectors, cached until the block ends."""
     spark = texts.sparkSession
-    uses = checkpoint(texts.select(F.explode("words").alias("term")).groupBy("term").count())
-    vocabulary, tokens = uses.agg(F.count("*"), F.sum("count")).first()
+    uses = checkpoint(term_uses(texts))
+    vocabulary, tokens = uses.agg(F.count("*"), F.sum("uses")).first()
     if not tokens:
         yield Corpus(spark, texts.count())
         return
+    if vocabulary > MAX_NAMED_TERMS:
+        uses = uses.where(F.col("uses") >= uses_at_rank(uses, MAX_NAMED_TERMS))
     # Ties go by name. CountVectorizer leaves them to chance, and with them the outcome of a seeded fit.
-    terms = [row.term for row in uses.orderBy(F.desc("count"), "term").take(min(vocabulary, MAX_NAMED_TERMS))]
+    terms = [row.term for row in uses.orderBy(F.desc("uses"), "term").take(min(vocabulary, MAX_NAMED_TERMS))]
     counter = _counter(terms, rare_words=vocabulary - len(terms))
     vectors = counter.transform(texts).select(column(key), "features")
     with pinned(vectors, key, task_count(spark, tokens * _WORK_PER_WORD)) as rows:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.names import column
 from tablewright.ml.pinning import pinned, task_count
 from tablewright.ml.stages import ConstantVector, TableStage, param
-from tablewright.ml.terms import term_counts
+from tablewright.ml.terms import term_counts, term_uses, uses_at_rank
 from tablewright.operators.joins import lookup
 from tablewright.runtime.workspace import new_folder
 
@@ -49,7 +49,7 @@ def fit_word_vectors(texts: DataFrame, key: str, size: int) -> list[Transformer]
         return [ConstantVector(inputCol="words", outputCol=MEAN_VECTOR, values=[0.0] * size)]
     tasks = task_count(spark, tokens)
     with pinned(texts.select(column(key), "words"), key, tasks) as rows:
-        least = 1 if tokens <= MAX_TRAINED_WORDS else _least_trained_count(rows)
+        least = 1 if tokens <= MAX_TRAINED_WORDS else 1 + uses_at_rank(term_uses(rows), MAX_TRAINED_WORDS + 1)
         trainer = Word2Vec(vectorSize=size, minCount=least, numPartitions=tasks, seed=SEED)
         model = trainer.setInputCol("words").setOutputCol(MEAN_VECTOR).fit(rows)
         if least == 1:
@@ -61,17 +61,6 @@ def fit_word_vectors(texts: DataFrame, key: str, size: int) -> list[Transformer]
     return [JoinedWordVectors(inputCol="words", outputCol=MEAN_VECTOR, keyCol=key, size=size, table=table)]
 
 
-def _least_trained_count(rows: DataFrame) -> int:
-    """The lowest number of occurrences that at most `MAX_TRAINED_WORDS` words reach."""
-    occurrences = rows.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    kept = 0
-    for uses, terms in occurrences.groupBy("uses").count().orderBy(F.desc("uses")).take(MAX_TRAINED_WORDS + 1):
-        kept += terms
-        if kept > MAX_TRAINED_WORDS:
-            return uses + 1
-    return 1
-
-
 def _all_vectors(rows: DataFrame, model: Word2VecModel, size: int) -> DataFrame:
     trained = model.getVectors().select(F.col("word").alias("term"), vector_to_array(F.col("vector")).alias("trained"))
     contexts = (

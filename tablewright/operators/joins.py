@@ -14,14 +14,16 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablewright.functions.names import column
 from tablewright.runtime.concurrency import run_concurrently
 
 _SAMPLE_FRACTION = 0.01
 _SAMPLE_SEED = 1
-# A key seen fewer times than this in the sample is too small to hold a task up.
-_MIN_SAMPLED_ROWS = 20
+# A key with fewer rows is too small to hold a task up.
+_MIN_SALTED_ROWS = 2_000
+# This bounds the broadcast list of salted keys. Any further ones are joined without salt.
 _MAX_SALTED_KEYS = 10_000
 
 
@@ -114,33 +116,37 @@ def _pieces_per_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False).alias("_left")))
     counts = (
         sides.sample(_SAMPLE_FRACTION, _SAMPLE_SEED)
-        .rollup("_key")
-        .agg(F.count("*").alias("rows"), F.count_if("_left").alias("left_rows"))
+        .groupBy("_key")
+        .agg(F.count_if("_left").alias("left"), F.count_if(~F.col("_left")).alias("right"))
     )
-    commonest = counts.where(F.col("rows") >= _MIN_SAMPLED_ROWS).orderBy(F.desc("rows")).take(_MAX_SALTED_KEYS)
-    # The rollup's grand total is the one row without a key.
-    share = sum(row.rows for row in commonest if row["_key"] is None) / _SAMPLE_FRACTION / tasks
-    plan = []
-    for found, rows, left_rows in commonest:
-        grid = _grid(left_rows / _SAMPLE_FRACTION, (rows - left_rows) / _SAMPLE_FRACTION, share, tasks)
-        if found is not None and grid != (1, 1):
-            plan.append((found, *grid))
-    if not plan:
+    left_rows, right_rows = F.col("left") / _SAMPLE_FRACTION, F.col("right") / _SAMPLE_FRACTION
+    fair_share = counts.select(F.sum(left_rows + right_rows) / tasks).scalar()
+    # A key's work is the rows that it reads or the pairs that it makes, whichever are more.
+    shares = F.greatest(left_rows + right_rows, left_rows * right_rows) / fair_share
+    heavy = (
+        counts.where(left_rows + right_rows >= _MIN_SALTED_ROWS)
+        .withColumn("shares", shares)
+        .where(F.col("shares") > 1)
+        .orderBy(F.desc("shares"))
+        .take(_MAX_SALTED_KEYS)
+    )
+    if not heavy:
         return None
-    return spark.createDataFrame(plan, counts.schema).toDF("_key", "_left_pieces", "_right_pieces")
+    plan = [(row["_key"], *_grid(row.left, row.right, min(tasks, math.ceil(row.shares)))) for row in heavy]
+    schema = StructType([counts.schema["_key"]]).add("_left_pieces", "long").add("_right_pieces", "long")
+    return spark.createDataFrame(plan, schema)
 
 
-def _grid(left_rows: float, right_rows: float, share: float, tasks: int) -> tuple[int, int]:
+def _grid(left_size: int, right_size: int, tasks: int) -> tuple[int, int]:
     """Pieces per side, in proportion to the sides' sizes, which keeps the copying least.
 
-    There are four cells for every share of work, since hashing deals cells to tasks unevenly.
+    There are four cells for every task that the key should fill, since hashing deals cells to tasks unevenly.
     """
-    work = max(left_rows + right_rows, left_rows * right_rows)
-    if work <= share:
-        return 1, 1
-    cells = 4 * min(tasks, math.ceil(work / share))
-    left_pieces = min(cells, max(1, round(math.sqrt(cells * left_rows / max(right_rows, 1)))))
-    return left_pieces, max(1, cells // left_pieces) if right_rows else 1
+    cells = 4 * tasks
+    if not right_size:
+        return cells, 1
+    left_pieces = min(cells, max(1, round(math.sqrt(cells * left_size / right_size))))
+    return left_pieces, cells // left_pieces
 
 
 def _salt(side: DataFrame, pieces: DataFrame, keys: list[str], own: str, other: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tablewright.operators.ordering import number_rows
 from tablewright.operators.sampling import sample_by_label
 from tablewright.operators.summaries import value_counts
 from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.workspace import checkpoint
 from tablewright.sources.tables import load_spread, load_table
 
 _CLASSES = Classes("fraudulent", ("0", "1"))
@@ -79,23 +80,23 @@ def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter =
     """
     trained = _train_forest(load_spread(spark, data_dir, "job_postings"))
     report("invalid_labels", lambda: value_counts(trained.task.rows.where(~_is_labelled()), "fraudulent"))
+    report("held_out_f1", lambda: _held_out_outcomes(trained))
     scored = trained.scored(_FOREST)
-    f1 = metrics.positive_f1(F.col("label"), F.col("prediction")).alias("f1")
-    report("held_out_f1", lambda: scored.where(F.col("held_out") & _is_labelled()).agg(f1))
     queue = scored.select(
         "job_id",
         F.when(_is_labelled(), F.col("label").cast("int")).alias("actual"),
         (F.col("held_out") | ~_is_labelled()).alias("held_out"),
         *fraud_flags(positive_probability(scored)),
     )
-    return number_rows(queue.orderBy(F.desc("p_fraud"), "job_id"), "review_rank")
+    # A sort reads its input twice, first to choose its ranges; the checkpoint spares scoring twice.
+    return number_rows(checkpoint(queue).orderBy(F.desc("p_fraud"), "job_id"), "review_rank")
 
 
 def fraud_model_release(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Save the review queue's model in `model_dir`, ready to score raw postings, and show its held-out outcomes."""
-    trained = _train_forest(load_spread(spark, data_dir, "job_postings").where(_is_labelled()))
+    trained = _train_forest(load_spread(spark, data_dir, "job_postings"))
     save_model(spark, PipelineModel([word_splitter("description"), *trained.pipeline(_FOREST).stages]), model_dir)
-    return trained.held_out_scores(**_OUTCOMES)
+    return _held_out_outcomes(trained)
 
 
 def fraud_flags(probability: Column) -> list[Column]:
@@ -119,3 +120,8 @@ def _task(postings: DataFrame) -> Task:
 
 def _train_forest(postings: DataFrame) -> Trained:
     return train_classifiers(_task(postings), hashed_counts(), [_FOREST], metrics.BEST_POSITIVE_F1)
+
+
+def _held_out_outcomes(trained: Trained) -> DataFrame:
+    tested = trained.scored(_FOREST).where(F.col("held_out") & _is_labelled())
+    return tested.agg(*(each(F.col("label"), F.col("prediction")).alias(name) for name, each in _OUTCOMES.items()))

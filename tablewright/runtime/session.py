@@ -1,25 +1,43 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""The Spark session of the command line. Library functions work with any session and change none of its settings."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM only interprets longer methods; past this size Spark does better to split the stage.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, so past this size Spark should split a stage's code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+# Compressed input per shuffle partition. It grows several times in memory, and adaptive execution merges
+# partitions that turn out small.
+_INPUT_BYTES_PER_PARTITION = 128 * 2**20
+_MAX_SHUFFLE_PARTITIONS = 200_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName("tablewright").config(map={**_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    builder = SparkSession.builder.appName("tablewright").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        _set_unless_given(spark, name, value)
+    return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to a job's input, unless the user has chosen one."""
+    needed = min(math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION), _MAX_SHUFFLE_PARTITIONS)
+    _set_unless_given(spark, "spark.sql.shuffle.partitions", str(max(needed, spark.sparkContext.defaultParallelism)))
+
+
+def _set_unless_given(spark: SparkSession, name: str, value: str) -> None:
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

@@ -23,10 +23,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files under a folder."""
-    files, path = _locate(spark, location)
-    return files.getContentSummary(path).getLength()
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match a path or glob pattern."""
+    files, path = _locate(spark, pattern)
+    return sum(files.getContentSummary(entry.getPath()).getLength() for entry in files.globStatus(path) or [])
 
 
 def newest_versions(spark: SparkSession, pattern: str) -> list[str]:

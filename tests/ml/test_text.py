@@ -10,7 +10,7 @@ from tablewright.functions.words import UNICODE_LETTERS
 from tablewright.ml import topics, word_vectors
 from tablewright.ml.categories import Classes
 from tablewright.ml.storage import load_model, save_model
-from tablewright.ml.terms import Vocabulary, term_counts
+from tablewright.ml.terms import Vocabulary, term_counts, term_uses, uses_at_rank
 from tablewright.ml.text import fit_scaled_word_vectors, text_encoder, word_splitter
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
@@ -40,6 +40,11 @@ def test_terms_are_counted_without_a_shuffle(texts):
     assert "Exchange" not in physical_plan(counts)
 
 
+def test_uses_by_rank(table):
+    terms = term_uses(table(SCHEMA, [(1, list("aaabbc")), (2, list("cd"))]))
+    assert [uses_at_rank(terms, rank) for rank in range(1, 6)] == [3, 2, 2, 1, 0]
+
+
 def test_learned_weights_apply_to_new_texts(table):
     known = table(SCHEMA, [(1, ["a", "a", "b"]), (2, ["a"]), (3, [])])
     vocabulary = Vocabulary.fit(term_counts(known, "id"), texts=3)

@@ -8,6 +8,7 @@ import pytest
 from tablewright.runtime.bounds import TooManyRows, collect_at_most
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.runtime.reporting import log_report
+from tablewright.runtime.session import size_shuffles
 from tablewright.runtime.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -24,6 +25,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(session)
 
 
+def test_shuffles_grow_with_the_input_unless_the_user_chose(spark):
+    session, name = spark.newSession(), "spark.sql.shuffle.partitions"
+    size_shuffles(session, 2**40)
+    assert session.conf.get(name) == "8"
+    session.conf.unset(name)
+    size_shuffles(session, 2**40)
+    assert session.conf.get(name) == "8192"
+
+
 def test_a_result_that_must_be_small_is_never_truncated(spark):
     assert len(collect_at_most(spark.range(5), 5, "numbers")) == 5
     with pytest.raises(TooManyRows, match="more than 4 numbers"):

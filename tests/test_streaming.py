@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tablewright.ml.storage import load_model, save_model
 from tablewright.ml.text import hashed_counts
-from tablewright.plans.postings.fraud import fraud_model_release
+from tablewright.plans.postings.fraud import fraud_model_release, fraud_review_queue
 from tablewright.plans.videos.cleaning import video_clean
 from tablewright.sources.tables import load_table
 from tablewright.streaming.postings import flag_postings, score_postings
@@ -63,6 +63,8 @@ def test_postings_are_scored_by_the_model_that_the_stream_began_with(spark, tmp_
         save_model(spark, hashed_counts().pipeline(), model_dir)
 
     assert_same_rows(stored, at_once)
+    queue = fraud_review_queue(spark, data)
+    assert_same_rows(stored.where("scored").drop("scored"), queue.select("job_id", "p_fraud", "flagged"))
     scores = stored.join(postings, "job_id").toPandas()
     assert scores.scored.equals(scores.description.notna()) and scores.scored.equals(scores.p_fraud.notna())
     labelled = scores[scores.scored & scores.fraudulent.isin(["0", "1"])]
