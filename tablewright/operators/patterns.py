@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, constant
 from tablewright.functions.numbers import rounded_percent_sql
-from tablewright.operators.joins import balanced_join, lookup
+from tablewright.operators.joins import append, balanced_join, lookup
 from tablewright.runtime.bounds import rows_if_few
 from tablewright.runtime.workspace import checkpoint, materialize
 
@@ -104,6 +104,38 @@ def attribute_itemsets(df: DataFrame, items: Mapping[str, Column], min_support:
     return Itemsets(subsets.where(frequent), total)
 
 
+def shortest_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """Those of the association rules that `recommend` needs to give the same result as with all of them.
+
+    A longer antecedent can add a recommendation only where its start has the support but lacks the confidence, so
+    only such antecedents are extended. Mining all rules instead takes 2^n steps once n items often occur together.
+    """
+    least = _least_count(min_support, baskets.count())
+    kinds = checkpoint(baskets.groupBy("items").count())
+    held = kinds.select("*", F.explode("items").alias("last")).withColumn("antecedent", F.array("last"))
+    found = []
+    while True:
+        # The null consequent counts the baskets that hold the antecedent at all.
+        counts = checkpoint(
+            held.withColumn("consequent", F.explode(F.array_append(F.array_except("items", "antecedent"), F.lit(None))))
+            .groupBy("antecedent", "consequent")
+            .agg(F.sum("count").alias("freq"))
+            .where(F.col("freq") >= least)
+        )
+        premises = counts.where("consequent IS NULL").selectExpr("antecedent", "freq AS antecedent_freq")
+        rules = counts.where("consequent IS NOT NULL").join(premises, "antecedent")
+        confident = F.col("freq") / F.col("antecedent_freq") >= min_confidence
+        found.append(rules.where(confident).select("antecedent", "consequent"))
+        weak = rules.where(~confident).select("antecedent").distinct()
+        if weak.isEmpty():
+            return append(*found)
+        held = (
+            lookup(held, materialize(weak, "antecedents"), ["antecedent"], "inner")
+            .withColumn("last", F.explode(F.filter("items", lambda item: item > F.col("last"))))
+            .withColumn("antecedent", F.array_append("antecedent", F.col("last")))
+        )
+
+
 def recommend(baskets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     """Add `recommended`: the sorted items that a basket lacks and that a rule leads to from its `items`.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.patterns import baskets_from_pairs, frequent_itemsets, recommend
+from tablewright.operators.patterns import baskets_from_pairs, frequent_itemsets, recommend, shortest_rules
 from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list
 from tablewright.sources.tables import load_table
 
@@ -21,8 +21,7 @@ def tag_recommendations(
 ) -> DataFrame:
     """Further tags for every tagged video: those that `tag_rules` lead to from the tags that it already has."""
     baskets = _baskets(spark, data_dir, min_support)
-    rules = frequent_itemsets(baskets, min_support).rules(min_confidence)
-    return recommend(baskets, "video_id", rules).select(
+    return recommend(baskets, "video_id", shortest_rules(baskets, min_support, min_confidence)).select(
         "video_id",
         F.col("item_count").cast("int").alias("tag_count"),
         F.array_join("recommended", TAG_SEPARATOR).alias("recommended"),

@@ -45,6 +45,25 @@ def test_recommendations(baskets, table, monkeypatch, shipped_rules):
     assert_same_rows(patterns.recommend(baskets, "id", rules.limit(0)), [(*row[:2], []) for row in expected])
 
 
+@pytest.mark.parametrize(("min_confidence", "needed_for_g"), [(0.1, 1), (0.7, 2), (0.95, 3)])
+def test_the_shortest_rules_imply_all_others(table, min_confidence, needed_for_g):
+    with_g = [items + ["g"] * set("abc").issubset(items) for items in BASKETS]
+    rules = brute_force.rules(brute_force.itemsets(with_g, least=7), len(with_g), min_confidence)
+    everything = {(frozenset(rule[0]), rule[1]) for rule in rules}
+    found = patterns.shortest_rules(table("items array<string>", with_g), 0.07, min_confidence)
+    shortest = {(frozenset(antecedent), consequent) for antecedent, consequent in rows_of(found)}
+    assert shortest <= everything
+    assert all(any(part <= whole and item == other for part, other in shortest) for whole, item in everything)
+    assert min(len(part) for part, item in shortest if item == "g") == needed_for_g
+
+
+def test_many_copies_of_a_long_basket_cost_little(table):
+    long = [f"tag{number:02d}" for number in range(60)]
+    baskets = table("id int, items array<string>", list(enumerate([long] * 10 + [["other"]] * 19 + [long[:1]])))
+    advice = patterns.recommend(baskets, "id", patterns.shortest_rules(baskets, 0.05, 0.1))
+    assert rows_of(advice.where("size(recommended) > 0")) == [(29, long[:1], long[1:])]
+
+
 def test_a_huge_basket_lists_only_its_frequent_items(table):
     rare = [(0, f"rare{number}") for number in range(500)]
     pairs = table("id int, item string", [*rare, (0, "x"), (0, "x"), (1, "x"), (2, "y")])
