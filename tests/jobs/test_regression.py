@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.ml.storage import load_model
 from tablewright.plans.concrete import mixes, strength
@@ -119,3 +120,13 @@ def test_the_reloaded_price_model_scores_like_the_fitted_one_and_beats_the_mean(
     assert held_out.difference.abs().mean() < (held_out.price - rows.price.mean()).abs().mean()
     summary = reports["held_out_errors"].set_index("feature").mean_value
     assert summary["difference_percent"] == pytest.approx(held_out.difference_percent.mean())
+
+
+@pytest.mark.slow
+def test_thousands_of_categories_lose_no_listing(spark, data, tmp_path):
+    own_district = F.col("listing_id").cast("string")
+    listings = load_table(spark, data, "rental_listings").withColumn("neighbourhood_group", own_district)
+    listings.write.parquet(f"{tmp_path}/rental_listings.parquet")
+    scored = prices.home_price_residuals(spark, str(tmp_path)).where("abs(predicted) < 1e6")
+    usable = typed_listings(listings).dropna(subset=["price", *prices.INPUTS])
+    assert_same_rows(scored.select("listing_id"), usable.select("listing_id"))
