@@ -5,10 +5,9 @@ tokens' bytes by themselves gives those two tokens. So the encoder guesses every
 tests all adjacent pairs of a batch at once, and runs the merges only for words with a pair that fails.
 """
 
-import heapq
 import json
 from collections.abc import Callable
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,14 +17,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, column
 from tablewright.llm.columns import map_bytes, valid_utf8
+from tablewright.llm.memo import ID_TYPE, WordMemo
+from tablewright.llm.merges import SIDE_BY_SIDE_BYTES, Merges, byte_characters, is_plain_bpe
 from tablewright.llm.pretokenizer import Pretokenizer
-from tablewright.llm.ragged import Ragged, run_starts, spread
-from tablewright.llm.tokens import ID_TYPE, WordMemo
-
-_NEVER = 2**30
-# Words are worked on side by side, one token or merge per step. Longer ones would hold the others up.
-_SIDE_BY_SIDE_BYTES = 256
-_UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+from tablewright.llm.ragged import Ragged, spread
 
 
 def encode(text: ColumnOrName, tokenizer: str) -> Column:
@@ -60,22 +55,28 @@ def round_trip(text: ColumnOrName, tokenizer: str) -> Column:
     return _apply(valid_utf8(text), tokenizer, work, "struct<ids:binary,decoded:string>")
 
 
+def is_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer is byte-level BPE with the usual splitting and no further options."""
+    match settings:
+        case {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}}:
+            return is_plain_bpe(settings) and not settings["model"].get("end_of_word_suffix")
+    return False
+
+
 class BytePairCodec:
     """The encoder and decoder within a task."""
 
     def __init__(self, definition: str):
-        settings = _byte_level_settings(definition)
-        vocabulary, byte_of = settings["model"]["vocab"], _alphabet()
+        settings = json.loads(definition)
+        vocabulary, characters = settings["model"]["vocab"], byte_characters()
+        byte_of = {ord(character): byte for byte, character in enumerate(characters)}
         special = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         plain = {id_: token for token, id_ in vocabulary.items() if id_ not in special}
         spelled = {id_: token.translate(byte_of).encode("latin-1") for id_, token in plain.items()} | special
         # The last row is empty and stands for all unknown ids.
         self._spelling = Ragged.from_binary(pa.array(map(spelled.get, range(max(spelled) + 2)), pa.binary()))
-        self._byte_ids = np.array([vocabulary[chr(point)] for point in sorted(byte_of, key=byte_of.get)])
-
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in settings["model"]["merges"]]
-        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        self._merges = _Merges(np.array(merges, np.int64).reshape(-1, 3), len(self._spelling))
+        self._byte_ids = np.array([vocabulary[character] for character in characters])
+        self._merges = Merges(settings["model"])
         self._trie = _Trie(self._spelling, np.array([*self._byte_ids, *self._merges.reachable(), *special]))
         self._pretokenizer = Pretokenizer(list(special.values()))
         self._memo = WordMemo(self._encode_words)
@@ -103,7 +104,7 @@ class BytePairCodec:
     def _encode_words(self, distinct: pa.Array) -> Ragged:
         words = Ragged.from_binary(distinct)
         ids, right = self.speculate(words)
-        source, short = np.arange(len(words)), words.lengths <= _SIDE_BY_SIDE_BYTES
+        source, short = np.arange(len(words)), words.lengths <= SIDE_BY_SIDE_BYTES
         for failed, merge in ((~right & short, self._merges.apply_side_by_side), (~right & ~short, self._merges.apply)):
             if failed.any():
                 raw = words.take(np.flatnonzero(failed))
@@ -134,9 +135,9 @@ class _Trie:
 
     def longest_matches(self, words: Ragged) -> Ragged:
         """Every word cut greedily into the longest tokens. A very long word is cut in sections, side by side."""
-        sections = -(-words.lengths // _SIDE_BY_SIDE_BYTES)
-        at = spread(words.offsets[:-1], sections, _SIDE_BY_SIDE_BYTES)
-        end = np.minimum(at + _SIDE_BY_SIDE_BYTES, np.repeat(words.offsets[1:], sections))
+        sections = -(-words.lengths // SIDE_BY_SIDE_BYTES)
+        at = spread(words.offsets[:-1], sections, SIDE_BY_SIDE_BYTES)
+        end = np.minimum(at + SIDE_BY_SIDE_BYTES, np.repeat(words.offsets[1:], sections))
         token_from = np.full(len(words.values), -1, np.int32)
         while len(at):
             token_from[at] = token = self._longest(words.values, at, end)
@@ -156,119 +157,7 @@ class _Trie:
         return best
 
 
-class _Merges:
-    """The merge rules, as rows of (left, right, result) in the order of their ranks."""
-
-    def __init__(self, rules: np.ndarray, tokens: int):
-        self._left, self._right, self._result = rules.T
-        self._tokens = tokens
-        self._pairs = pd.Index(self._left * tokens + self._right)
-        self._made_at = np.full(tokens, -1)
-        self._made_at[self._result] = ranks = np.arange(len(rules))
-        parts_first = np.maximum(self._made_at[self._left], self._made_at[self._right]) < ranks
-        if not (parts_first & (self._made_at[self._result] == ranks)).all():
-            raise ValueError("every token must come from one merge, which ranks after those of its parts")
-
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        found = self._pairs.get_indexer(left * self._tokens + right)
-        return np.where(found < 0, _NEVER, found)
-
-    def reachable(self) -> np.ndarray:
-        """The merged tokens that are the encoding of their own bytes. No other can be part of an encoding."""
-        good = np.ones(self._tokens, bool)
-        good[self._result] = self.compatible(self._left, self._right, np.arange(len(self._result)))
-        while not (whole := good[self._left] & good[self._right])[good[self._result]].all():
-            good[self._result] &= whole
-        return self._result[good[self._result]]
-
-    def compatible(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = _NEVER) -> np.ndarray:
-        """Whether no merge of a rank below `until` would reach across the seam of each pair.
-
-        The merges that built the two tokens are undone, latest first. At each stage the two pieces at the seam must
-        not have a rule that ranks before the merge just undone. Of equal rules the leftmost is applied first.
-        """
-        fits, live, limit = np.ones(len(left), bool), np.arange(len(left)), until
-        while len(live):
-            crosses = self.rank(left, right) < limit
-            fits[live[crosses]] = False
-            go_on = ~crosses & (np.maximum(self._made_at[left], self._made_at[right]) >= 0)
-            live, left, right = live[go_on], left[go_on], right[go_on]
-            left_made, right_made = self._made_at[left], self._made_at[right]
-            undo_left = left_made > right_made
-            limit = np.where(undo_left, left_made, right_made + 1)
-            left = np.where(undo_left, self._right[left_made], left)
-            right = np.where(undo_left, right, self._left[right_made])
-        return fits
-
-    def apply_side_by_side(self, words: Ragged) -> Ragged:
-        """Exact BPE for many short words: in each step, every word makes its first merge of the lowest rank."""
-        ids, word, done = words.values.copy(), words.owners, []
-        rank = np.append(np.where(word[1:] == word[:-1], self.rank(ids[:-1], ids[1:]), _NEVER), _NEVER)
-        while len(ids):
-            starts = np.flatnonzero(run_starts(word))
-            lowest, at = np.divmod(np.minimum.reduceat(rank << 32 | np.arange(len(ids)), starts), 2**32)
-            stays = np.repeat(lowest < _NEVER, np.diff(starts, append=len(ids)))
-            done.append((ids[~stays], word[~stays]))
-            at = at[lowest < _NEVER]
-            ids[at], stays[at + 1] = self._result[rank[at]], False
-            before, after = np.maximum(at - 1, 0), np.minimum(at + 2, len(ids) - 1)
-            has_before = (before < at) & (word[before] == word[at])
-            has_after = (after > at + 1) & (word[after] == word[at])
-            rank[before[has_before]] = self.rank(ids[before[has_before]], ids[at[has_before]])
-            rank[at] = np.where(has_after, self.rank(ids[at], ids[after]), _NEVER)
-            ids, word, rank = ids[stays], word[stays], rank[stays]
-        ids, word = map(np.concatenate, zip(*done, strict=True))
-        return Ragged.of_lengths(ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words)))
-
-    def apply(self, words: Ragged) -> Ragged:
-        """Exact BPE for words of any length, one at a time, with a heap of the possible merges."""
-        merged = [self._merge_word(word.tolist()) for word in np.split(words.values, words.offsets[1:-1])]
-        return Ragged.of_lengths(np.concatenate(merged), list(map(len, merged)))
-
-    @cached_property
-    def _rules(self) -> dict[tuple[int, int], tuple[int, int]]:
-        pairs = zip(self._left.tolist(), self._right.tolist(), strict=True)
-        return dict(zip(pairs, enumerate(self._result.tolist()), strict=True))
-
-    def _merge_word(self, word: list[int]) -> list[int]:
-        ids, rules = [None, *word, None], self._rules
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
-        heap = [(rule, at) for at in range(len(word)) if (rule := rules.get((ids[at], ids[at + 1])))]
-        heapq.heapify(heap)
-        while heap:
-            rule, at = heapq.heappop(heap)
-            gone = after[at]
-            if rules.get((ids[at], ids[gone])) != rule:
-                continue
-            ids[at], ids[gone] = rule[1], None
-            after[at], before[after[gone]] = after[gone], at
-            for start in (before[at], at):
-                if new := rules.get((ids[start], ids[after[start]])):
-                    heapq.heappush(heap, (new, start))
-        return [id_ for id_ in ids if id_ is not None]
-
-
 def _apply(data: Column, tokenizer: str, work: Callable[[BytePairCodec, Ragged], pa.Array], result_type: str) -> Column:
-    _byte_level_settings(tokenizer)
+    if not is_byte_level(json.loads(tokenizer)):
+        raise ValueError("expected a plain byte-level BPE tokenizer; tokens.token_ids takes any kind")
     return map_bytes(data, lambda: partial(work, BytePairCodec(tokenizer)), result_type)
-
-
-def _byte_level_settings(definition: str) -> dict:
-    match settings := json.loads(definition):
-        case {
-            "normalizer": None,
-            "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-            "model": {"type": "BPE", **model},
-            "added_tokens": added,
-        }:
-            options = [model.get(name) for name in _UNSUPPORTED_MODEL_OPTIONS]
-            if not any(options + [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]):
-                return settings
-    raise ValueError("expected a plain byte-level BPE tokenizer; tokens.token_ids takes any kind")
-
-
-def _alphabet() -> dict[int, int]:
-    """The byte for which each character of a vocabulary stands: visible ones for themselves, others from U+0100."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = sorted(set(range(256)).difference(visible))
-    return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))

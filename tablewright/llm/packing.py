@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import column, constant
 from tablewright.llm.columns import boxed, map_bytes, unboxed, valid_utf8
+from tablewright.llm.memo import ID_BYTES
 from tablewright.llm.ragged import Ragged, spread
-from tablewright.llm.tokens import ID_BYTES, LibraryEncoder, id_count
+from tablewright.llm.tokens import encoder_of, id_count
 from tablewright.runtime.workspace import materialize
 from tablewright.sources.tables import literal_table
 
@@ -43,8 +44,8 @@ def cut_into_pieces(
     """
 
     def prepare():
-        encoder = LibraryEncoder(tokenizer)
-        return lambda texts: _pieces(encoder.encode(texts), capacity, end_id)
+        encode = encoder_of(tokenizer)
+        return lambda texts: _pieces(encode(texts), capacity, end_id)
 
     cut = map_bytes(valid_utf8(text), prepare, "struct<tokens:bigint,pieces:array<binary>>")
     whole = docs.select(column(id_column).alias("id"), cut.alias("cut"))

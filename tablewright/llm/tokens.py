@@ -1,36 +1,38 @@
-"""Token ids from any file of the `tokenizers` library, with each distinct word encoded only once per task.
+"""Token ids from any file of the `tokenizers` library.
 
 Ids are held in binary columns as little-endian unsigned 32-bit integers, the form that trainers map into memory.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.functions.names import ColumnOrName, column
+from tablewright.llm.bpe import BytePairCodec, is_byte_level
 from tablewright.llm.columns import map_bytes, valid_utf8
-from tablewright.llm.ragged import Ragged, slices
+from tablewright.llm.memo import ID_BYTES, ID_TYPE, WordMemo
+from tablewright.llm.merges import SIDE_BY_SIDE_BYTES, Merges, byte_characters, is_plain_bpe
+from tablewright.llm.ragged import Ragged
 
-ID_TYPE = "<u4"
-ID_BYTES = 4
-_REMEMBERED_WORDS = 2**19
-_BYTES_PER_CALL = 2**12
-# The pattern by which tokenizers with word ends split a text. Like the byte-level one, it respects `_word_starts`.
-_WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LOCAL_NORMALIZERS = (
+# How lower-case tokenizers with word ends normalize and split a text.
+_WORD_END_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
+    {"type": "Lowercase"},
+]
+_WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Such a tokenizer only lower-cases a run of Latin-1 letters, and never splits it.
+_PLAIN_WORD = r"\A[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+\z"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -59,111 +61,80 @@ def id_count(ids: ColumnOrName) -> Column:
     return F.floor(F.length(column(ids)) / ID_BYTES)
 
 
-class WordMemo:
-    """Encodes texts word by word. Only words that are new go to `encode_words`; the commonest are remembered."""
-
-    def __init__(self, encode_words: Callable[[pa.Array], Ragged], capacity: int = _REMEMBERED_WORDS):
-        self._encode_words, self._capacity = encode_words, capacity
-        self._words = pa.array([], pa.binary())
-        self._ids = Ragged(np.empty(0, ID_TYPE), np.zeros(1, np.int64))
-        self._uses = np.empty(0, np.int64)
-
-    def encode(self, texts: Ragged, starts_word: np.ndarray) -> Ragged:
-        """The ids of every text, given for each byte whether a word starts there."""
-        starts = np.append(np.flatnonzero(starts_word), len(texts.values))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(texts.values, starts).to_binary()]).dictionary_encode()
-        self._words, rows = coded.dictionary, coded.indices.to_numpy()[known:]
-        if len(self._words) > known:
-            self._ids = self._ids.followed_by(self._encode_words(self._words[known:]))
-        ids = self._ids.take(rows)
-        self._count_and_forget(rows)
-        return Ragged(ids.values, ids.offsets[np.searchsorted(starts, texts.offsets)])
-
-    def _count_and_forget(self, rows: np.ndarray) -> None:
-        uses = np.bincount(rows, minlength=len(self._words))
-        uses[: len(self._uses)] += self._uses
-        self._uses = uses
-        # A long word takes the room of several.
-        room = 1 + self._ids.lengths // 8
-        if room.sum() > self._capacity:
-            commonest = np.argsort(-uses, kind="stable")
-            kept = commonest[np.cumsum(room[commonest]) <= self._capacity * 3 // 4]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept]
-
-
-class LibraryEncoder:
-    """The library's encoder within a task. Tokenizers that are not known to work word by word get whole texts."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._tokenizer.post_processor = None
-        self._memo = WordMemo(self._encode_words) if _works_by_word(json.loads(definition)) else None
-
-    def encode(self, texts: Ragged) -> Ragged:
-        if self._memo:
-            return self._memo.encode(texts, _word_starts(texts))
-        whole = texts.to_binary().cast(pa.string()).to_pylist()
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in whole]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), ID_TYPE), list(map(len, ids)))
-
-    def _encode_words(self, words: pa.Array) -> Ragged:
-        """A call to the library costs more than a word, so words that follow a space are encoded in lines."""
-        raw = Ragged.from_binary(words)
-        chained = (raw.values[raw.offsets[:-1]] == ord(" ")) & _solid(raw.values[raw.offsets[1:] - 1])
-        order = np.argsort(~chained, kind="stable")
-        texts, alone = words.take(order).cast(pa.string()).to_pylist(), int(chained.sum())
-        ids, lengths = [], []
-        for line in slices(raw.lengths[chained], _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode("".join(texts[line]), add_special_tokens=False)
-            word_ends = np.cumsum(list(map(len, texts[line])))
-            lengths += np.diff(np.searchsorted([start for start, _ in encoded.offsets], word_ends), prepend=0).tolist()
-            ids += encoded.ids
-        for text in texts[alone:]:
-            found = self._tokenizer.encode(text, add_special_tokens=False).ids
-            lengths.append(len(found))
-            ids += found
-        return Ragged.of_lengths(np.array(ids, ID_TYPE), lengths).take(np.argsort(order))
-
-
-def _task_encoder(definition: str, present: Callable[[Ragged], pa.Array]) -> Callable[[Ragged], pa.Array]:
-    encoder = LibraryEncoder(definition)
-    return lambda texts: present(encoder.encode(texts))
+def encoder_of(tokenizer: str) -> Callable[[Ragged], Ragged]:
+    """The function from texts to ids within a task.
+
+    Two common kinds of BPE are encoded word by word, each distinct word only once, which is several times faster.
+    Any other kind of tokenizer is given whole texts.
+    """
+    settings = json.loads(tokenizer)
+    if is_byte_level(settings):
+        return BytePairCodec(tokenizer).encode
+    library = Tokenizer.from_str(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+    if not _has_word_ends(settings):
+        return partial(_encode_whole, library)
+    memo = WordMemo(_WordEndEncoder(settings["model"], library).encode)
+    return lambda texts: memo.encode(texts, _word_starts(texts))
+
+
+class _WordEndEncoder:
+    """Merges plain words side by side, and leaves all that needs normalizing or splitting to the library."""
+
+    def __init__(self, model: dict, library: Tokenizer):
+        self._library, self._merges = library, Merges(model)
+        self._inner_ids = np.array([model["vocab"][each] for each in byte_characters()])
+        self._final_ids = np.array([model["vocab"][each + model["end_of_word_suffix"]] for each in byte_characters()])
+
+    def encode(self, distinct: pa.Array) -> Ragged:
+        words = distinct.cast(pa.string())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain &= Ragged.from_binary(words).lengths <= SIDE_BY_SIDE_BYTES
+        ids = _encode_whole(self._library, Ragged.from_binary(words.filter(~plain)))
+        if plain.any():
+            letters = Ragged.from_binary(pc.utf8_lower(pc.ascii_ltrim_whitespace(words.filter(plain))))
+            symbols, last = self._inner_ids[letters.values], letters.offsets[1:] - 1
+            symbols[last] = self._final_ids[letters.values[last]]
+            ids = ids.followed_by(self._merges.apply_side_by_side(Ragged(symbols, letters.offsets)))
+        source = np.where(plain, np.cumsum(plain) + (~plain).sum(), np.cumsum(~plain)) - 1
+        return Ragged(ids.values.astype(ID_TYPE), ids.offsets).take(source)
+
+
+def _task_encoder(tokenizer: str, present: Callable[[Ragged], pa.Array]) -> Callable[[Ragged], pa.Array]:
+    encode = encoder_of(tokenizer)
+    return lambda texts: present(encode(texts))
+
+
+def _encode_whole(library: Tokenizer, texts: Ragged) -> Ragged:
+    encoded = (library.encode(text.decode(), add_special_tokens=False) for text in texts.to_binary().to_pylist())
+    ids = [np.array(each.ids, ID_TYPE) for each in encoded]
+    return Ragged.of_lengths(np.concatenate([np.empty(0, ID_TYPE), *ids]), list(map(len, ids)))
 
 
 def _word_starts(texts: Ragged) -> np.ndarray:
-    """Places that no token spans: a space after a visible ASCII character, and '.' or ',' after a letter a-z."""
+    """Places that no token with word ends spans: a space, a line feed, and '.' or ',' after a letter a-z."""
     before, here = texts.values[:-1], texts.values[1:]
-    starts = np.zeros(len(texts.values) + 1, bool)
     ends_clause = ((here == ord(".")) | (here == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
-    starts[1:-1] = (here == ord(" ")) & _solid(before) | ends_clause
+    starts = np.zeros(len(texts.values) + 1, bool)
+    starts[1:-1] = (here == ord(" ")) | (here == ord("\n")) | ends_clause
     starts[texts.offsets] = True
     return starts[:-1]
 
 
-def _solid(data: np.ndarray) -> np.ndarray:
-    return (data >= ord("!")) & (data <= ord("~"))
-
-
-def _works_by_word(definition: dict) -> bool:
-    """Whether a text may be cut at `_word_starts` without changing its ids."""
-    normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
-    match splitter.get("pretokenizers", [splitter]):
-        case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            known_split = True
-        case [
-            {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
-            {"type": "ByteLevel", "add_prefix_space": False},
-        ]:
-            known_split = pattern == _WORD_END_PATTERN
-        case _:
-            known_split = False
-    reaches_out = any(
-        set(token["content"]) & set(" .,") or token["lstrip"] or token["rstrip"] or token["single_word"]
-        for token in definition["added_tokens"]
-    )
-    repeatable = not definition["model"].get("dropout")
-    return known_split and repeatable and not reaches_out and all(each in _LOCAL_NORMALIZERS for each in normalizers)
+def _has_word_ends(settings: dict) -> bool:
+    match settings:
+        case {
+            "normalizer": {"normalizers": normalizers},
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False},
+                ]
+            },
+            "model": {"end_of_word_suffix": str()},
+        }:
+            specials_stay_whole = all(re.fullmatch(r"<[\w|/]+>", each["content"]) for each in settings["added_tokens"])
+            usual = (normalizers, pattern) == (_WORD_END_NORMALIZERS, _WORD_END_PATTERN)
+            return usual and specials_stay_whole and is_plain_bpe(settings)
+    return False

@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 
 from tablewright.llm import bpe
 from tablewright.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
+from tablewright.llm.memo import WordMemo
 from tablewright.llm.ragged import Ragged
-from tablewright.llm.tokens import LibraryEncoder, WordMemo, read_tokenizer, token_ids
+from tablewright.llm.tokens import encoder_of, read_tokenizer, token_ids
 from tests.llm.corpus import ODD_TEXTS, given_texts, prose
 from tests.support import assert_same_rows, data_dir
 
@@ -31,18 +32,16 @@ def library():
     return Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
 
 
-@pytest.fixture(scope="module", params=["speculating", BYTE_TOKENIZER, WORD_TOKENIZER, "with a prefix space"])
-def encoders(request, codec, library):
+@pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER, "with a prefix space"])
+def encoders(request):
     """One of our encoders, and the library's for the same tokenizer."""
-    if request.param == "speculating":
-        return codec, library
     if request.param == "with a prefix space":
         changed = json.loads(read_tokenizer(BYTE_TOKENIZER))
         changed["pre_tokenizer"]["add_prefix_space"] = True
         definition = json.dumps(changed)
     else:
         definition = read_tokenizer(request.param)
-    return LibraryEncoder(definition), Tokenizer.from_str(definition)
+    return encoder_of(definition), Tokenizer.from_str(definition)
 
 
 def ragged(texts):
@@ -60,15 +59,16 @@ def library_ids(tokenizer, texts):
 @settings(database=None, deadline=None, max_examples=200)
 @given(TEXTS)
 def test_any_text_gets_the_ids_of_the_library(encoders, texts):
-    assert lists(encoders[0].encode(ragged(texts))) == library_ids(encoders[1], texts)
+    assert lists(encoders[0](ragged(texts))) == library_ids(encoders[1], texts)
 
 
 def test_odd_long_and_given_texts(encoders):
     draw = random.Random(0)
     long_word = "".join(draw.choices("abcdeé", k=20_000))
-    any_characters = "".join(chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x33000)])) for _ in range(9000))
-    texts = [*ODD_TEXTS, long_word, any_characters, *("=" * n for n in range(300)), *given_texts().values()]
-    assert lists(encoders[0].encode(ragged(texts))) == library_ids(encoders[1], texts)
+    any_characters = "".join(map(chr, draw.choices([*range(0xD800), *range(0xE000, 0x33000)], k=9000)))
+    latin = " ".join(f"{chr(point)} a{chr(point)}b" for point in range(0x180))
+    texts = [*ODD_TEXTS, long_word, any_characters, latin, *("=" * n for n in range(300)), *given_texts().values()]
+    assert lists(encoders[0](ragged(texts))) == library_ids(encoders[1], texts)
 
 
 def test_verification_accepts_exactly_the_right_guesses(codec, library):
@@ -97,7 +97,8 @@ def test_columns_encode_and_decode(table, library):
     definition = read_tokenizer(BYTE_TOKENIZER)
     broken = table("raw binary", [b"a\xffb"]).select(F.col("raw").cast("string"))
     docs = table("ids string", ODD_TEXTS * 2).union(broken).coalesce(1)
-    found = docs.select(ours := bpe.encode("ids", definition), token_ids("ids", definition), bpe.decode(ours, definition))
+    ours = bpe.encode("ids", definition)
+    found = docs.select(ours, token_ids("ids", definition), bpe.decode(ours, definition))
     texts = [text or "" for text in ODD_TEXTS * 2] + ["a\N{REPLACEMENT CHARACTER}b"]
     ids = [np.array(each, "<u4").tobytes() for each in library_ids(library, texts)]
     assert_same_rows(found, zip(ids, ids, texts, strict=True))
