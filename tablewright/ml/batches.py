@@ -1,9 +1,6 @@
-"""Matrix arithmetic on Arrow batches, for many small models that share their passes over the data."""
+"""Matrix arithmetic on Arrow batches."""
 
-import math
-import pickle
-from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,52 +13,12 @@ from tablewright import ml
 # The numerical functions of this package travel with their tasks, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(ml)
 
-Sums = list[np.ndarray]
-
-_FAN_IN = 16
-
-
-def sum_over_rows(rows: DataFrame, statistic: Callable[..., Sums]) -> Sums:
-    """Add up `statistic` over all batches of a non-empty table, in one pass.
-
-    `statistic` gets one argument per column: a matrix for an array column, else a vector. Every task yields one
-    partial sum, and these are merged in a tree, so no machine ever receives more than a few of them.
-    """
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(statistic(*map(_to_numpy, batch.columns)) for batch in batches if batch.num_rows)
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _packed(pickle.loads(each.as_py()) for batch in batches for each in batch["sums"])
-
-    partials, tasks = rows.mapInArrow(measure, "sums binary"), rows.rdd.getNumPartitions()
-    while tasks > _FAN_IN:
-        tasks = math.ceil(tasks / _FAN_IN)
-        partials = partials.repartition(tasks).mapInArrow(merge, "sums binary")
-    return reduce(_add, (pickle.loads(row.sums) for row in partials.collect()))
-
 
 def map_matrix(values: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a function from matrix to matrix to a column of equally long arrays of doubles."""
 
     def apply_to_batch(batch: pa.Array) -> pa.Array:
-        result = function(_to_numpy(batch))
+        result = function(batch.flatten().to_numpy().reshape(len(batch), -1))
         return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1], result.ravel())
 
     return F.arrow_udf(apply_to_batch, "array<double>")(values)
-
-
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    if pa.types.is_list(values.type):
-        return values.flatten().to_numpy().reshape(len(values), -1)
-    return values.to_numpy()
-
-
-def _add(total: Sums | None, more: Sums) -> Sums:
-    return more if total is None else [a + b for a, b in zip(total, more, strict=True)]
-
-
-def _packed(partials: Iterable[Sums]) -> Iterator[pa.RecordBatch]:
-    total = reduce(_add, partials, None)
-    if total is not None:
-        yield pa.record_batch({"sums": [pickle.dumps(total)]})

@@ -1,15 +1,13 @@
 """Choosing the length of a boosted ensemble from a single fit."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, constant
+from tablewright.functions.names import quoted, sql_double
 from tablewright.ml.tuning import Learner
 
 Ensemble = GBTClassificationModel | GBTRegressionModel
@@ -20,7 +18,7 @@ class BoostedLearner(Learner):
     """Boosted trees whose grid includes `maxIter`.
 
     Boosting adds trees one by one, so a shorter ensemble is the start of a longer one. Only the longest is
-    fitted, and each shorter one is scored from the leaves that a row reaches in the first trees.
+    fitted, and each shorter one is scored from the outputs of its first trees.
     """
 
     def try_grid(self, training: DataFrame, validation: DataFrame, at_once: int) -> tuple[DataFrame, list[Column]]:
@@ -41,15 +39,9 @@ class BoostedLearner(Learner):
 
 
 def _with_tree_outputs(rows: DataFrame, ensemble: Ensemble, name: str) -> DataFrame:
-    """Add the weighted output of every tree. PySpark shows leaf values only in the ensemble's description."""
-    trees = re.split(r"Tree \d+ \(weight", ensemble.toDebugString)[1:]
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees, ensemble.treeWeights, strict=True)
-    ]
-    outputs = F.zip_with(
-        constant(leaf_values, "array<array<double>>"),
-        vector_to_array(F.col("_leaves")),
-        lambda values, leaf: values[leaf.cast("int")],
-    )
-    return ensemble.setLeafCol("_leaves").transform(rows).select(*map(column, rows.columns), outputs.alias(name))
+    """Add the weighted output of every tree, as an array."""
+    own, outputs = list(map(quoted, rows.columns)), []
+    for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights, strict=True)):
+        rows = tree.setPredictionCol(f"_tree_{number}").transform(rows)
+        outputs.append(f"{sql_double(weight)} * _tree_{number}")
+    return rows.selectExpr(*own, f"array({', '.join(outputs)}) AS {name}")

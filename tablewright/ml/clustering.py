@@ -1,10 +1,8 @@
 """K-means and bisecting k-means: fits, sweeps over the number of clusters, and descriptions of the clusters."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
@@ -13,11 +11,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_vector
 from tablewright.functions.names import constant, quoted, text_array
-from tablewright.ml.batches import Sums, sum_over_rows
 from tablewright.ml.points import Points
 from tablewright.ml.stages import Untrained
 from tablewright.operators.columns import stack
-from tablewright.runtime.workspace import new_folder
+from tablewright.runtime.concurrency import run_concurrently
 from tablewright.sources.tables import literal_table
 
 SEED = 1
@@ -61,48 +58,10 @@ def bisecting_kmeans(points: Points, k: int) -> Clusters:
     return _fit(points, BisectingKMeans(k=k, maxIter=ITERATIONS, seed=SEED))
 
 
-def kmeans_costs(points: Points, ks: Sequence[int]) -> dict[int, float]:
-    """The summed squared distance to the nearest centre after k-means, for every k.
-
-    Each pass moves the centres of all k at once, so the sweep reads the rows no more often than a single fit.
-    """
-    if not points.count:
-        return dict.fromkeys(ks, 0.0)
-    picks, _ = points.starting_points(max(ks), SEED)
-    moving, costs = {k: picks[:k] - points.mean for k in ks}, {}
-    for _ in range(ITERATIONS + 1):
-        totals = sum_over_rows(points.rows, partial(_cluster_totals, points.mean, list(moving.values())))
-        for (k, centres), total in zip(list(moving.items()), totals, strict=True):
-            sums, sizes, squares = total[:, :-2], total[:, -2:-1], total[:, -1]
-            costs[k] = max(0.0, float(squares.sum() + ((sizes * centres - 2 * sums) * centres).sum()))
-            moving[k] = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
-            if np.allclose(moving[k], centres, rtol=1e-9, atol=0):
-                del moving[k]
-        if not moving:
-            break
-    return costs
-
-
-def bisecting_costs(points: Points, ks: Sequence[int]) -> dict[int, float]:
-    """The cost of bisecting k-means for every k, from one fit.
-
-    On its way to the largest k the method passes through every smaller one: it splits level by level, and within
-    a level the clusters with the most rows first. The saved model lists each cluster on that way.
-    """
-    if not points.count:
-        return dict.fromkeys(ks, 0.0)
-    spark = points.rows.sparkSession
-    folder = new_folder(spark, "cluster-tree")
-    bisecting_kmeans(points, max(ks)).model.save(folder)
-    nodes = {node["index"]: node for node in spark.read.parquet(f"{folder}/data/data").collect()}
-    (root,) = set(nodes) - {child for node in nodes.values() for child in node.children}
-    level, costs = [nodes[root]], [points.total_cost]
-    while level:
-        for node in sorted(level, key=lambda each: (-each.size, each["index"])):
-            if len(node.children) > 1:
-                costs.append(max(0.0, costs[-1] - node.cost + sum(nodes[child].cost for child in node.children)))
-        level = [nodes[child] for node in level for child in node.children]
-    return {k: costs[min(k, len(costs)) - 1] for k in ks}
+def cost_sweep(points: Points, method: Callable[[Points, int], Clusters], ks: Sequence[int]) -> dict[int, float]:
+    """The cost of `kmeans` or `bisecting_kmeans` for every k. Several fits run side by side on the cached rows."""
+    costs = run_concurrently(points.rows.sparkSession, lambda k: method(points, k).cost, ks)
+    return dict(zip(ks, costs, strict=True))
 
 
 def elbow(costs: Mapping[int, float]) -> int:
@@ -138,14 +97,3 @@ def _fit(points: Points, estimator: KMeans | BisectingKMeans) -> Clusters:
     model = estimator.fit(points.rows.select(array_to_vector(F.col("point")).alias("features")))
     centres = [centre.tolist() for centre in model.clusterCenters()]
     return Clusters(model, points.features, centres, model.summary.trainingCost)
-
-
-def _cluster_totals(mean: np.ndarray, models: Sequence[np.ndarray], batch: np.ndarray) -> Sums:
-    """Per model and centre, the nearest rows' summed coordinates, their number and their summed squared length."""
-    centred = batch - mean
-    terms = np.column_stack([centred, np.ones(len(batch)), (centred**2).sum(axis=1)])
-    totals = []
-    for centres in models:
-        nearest = np.argmin(terms[:, :-1] @ np.column_stack([-2 * centres, (centres**2).sum(axis=1)]).T, axis=1)
-        totals.append(np.eye(len(centres))[nearest].T @ terms)
-    return totals

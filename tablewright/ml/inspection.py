@@ -4,11 +4,15 @@ from collections.abc import Iterator, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel, MultilayerPerceptronClassificationModel
+from pyspark.ml.classification import (
+    LinearSVCModel,
+    LogisticRegressionModel,
+    MultilayerPerceptronClassificationModel,
+    OneVsRestModel,
+)
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.ml.one_vs_rest import LinearScores
 from tablewright.sources.tables import literal_table
 
 INTERCEPT = "intercept"
@@ -31,7 +35,7 @@ def weights_of(model: Transformer, features: Sequence[str], classes: Sequence[st
     elif isinstance(model, MultilayerPerceptronClassificationModel):
         yield Weight("weight_count", None, None, float(model.weights.size))
     else:
-        for class_name, slopes, intercept in _linear_parts(model, classes):
+        for class_name, slopes, intercept in _linear_parts(_last_stage(model), classes):
             for feature, value in zip([*features, INTERCEPT], [*slopes, intercept], strict=True):
                 yield Weight("coefficient", class_name, feature, float(value))
 
@@ -43,11 +47,11 @@ def ranked_importances(model: Transformer, features: Sequence[str]) -> list[tupl
 
 
 def settings_of(model: Transformer) -> dict[str, Any]:
-    """The settings under which a model was fitted, defaults included, without column names and learned values."""
-    fitted = model.stages[-1] if isinstance(model, PipelineModel) else model
+    """The settings under which a model was fitted, defaults included, without column names."""
+    fitted = _last_stage(model)
+    fitted = fitted.models[0] if isinstance(fitted, OneVsRestModel) else fitted
     values = {parameter.name: value for parameter, value in fitted.extractParamMap().items()}
-    learned = (LinearScores.coefficients.name, LinearScores.intercepts.name)
-    return {name: values[name] for name in sorted(values) if not name.endswith("Col") and name not in learned}
+    return {name: values[name] for name in sorted(values) if not name.endswith("Col")}
 
 
 def training_history(spark: SparkSession, model: Transformer) -> DataFrame:
@@ -59,9 +63,14 @@ def training_history(spark: SparkSession, model: Transformer) -> DataFrame:
 
 def _linear_parts(model: Transformer, classes: Sequence[str]) -> Iterator[tuple[str | None, Sequence[float], float]]:
     """Class, slopes and intercept of each linear function in a model. A binary model has one, for label 1."""
-    if isinstance(model, LinearScores):
-        yield from zip(classes, model.getOrDefault("coefficients"), model.getOrDefault("intercepts"), strict=False)
+    if isinstance(model, OneVsRestModel):
+        for class_name, binary in zip(classes, model.models, strict=False):
+            yield class_name, binary.coefficients.toArray(), binary.intercept
     elif isinstance(model, LogisticRegressionModel) and model.interceptVector.size > 1:
         yield from zip(classes, model.coefficientMatrix.toArray(), model.interceptVector.toArray(), strict=False)
     elif isinstance(model, LogisticRegressionModel | LinearSVCModel | LinearRegressionModel):
         yield (classes[1] if len(classes) > 1 else None), model.coefficients.toArray(), model.intercept
+
+
+def _last_stage(model: Transformer) -> Transformer:
+    return model.stages[-1] if isinstance(model, PipelineModel) else model

@@ -1,51 +1,76 @@
-"""Gaussian mixtures of several sizes, fitted by expectation-maximization in shared passes.
+"""Gaussian mixtures, fitted by Spark and scored by their exact likelihood.
 
-Spark's `GaussianMixture` needs its own passes for every size, and it adds a constant to each density, which
-overstates the likelihood of outliers. Here one pass serves all sizes and densities stay in logarithms. A floor on the
-variance keeps a component that closes in on repeated rows from collapsing.
+Spark adds a small constant to every density. Features are fitted in standard units, where that constant is too small
+to blur the memberships. It would still overstate the likelihood of outliers, so the likelihood is computed here.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Transformer
+from pyspark.ml.clustering import GaussianMixture
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import argmax, as_array
-from tablewright.ml.batches import Sums, map_matrix, sum_over_rows
+from tablewright.functions.names import column, constant, sql_double
 from tablewright.ml.points import Points
+from tablewright.ml.stages import ConstantVector
 from tablewright.sources.tables import literal_table
 
 SEED = 10
-# No component gets thinner than this in any direction, as a share of the overall variance.
+# A component that has closed in on repeated rows is scored as if it were this wide, in standard units.
 _LEAST_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Full-covariance Gaussians. `means` and `covariances` are in standard units, (x - centre) / scale."""
+    """Full-covariance Gaussians fitted to `points`. `means` and `covariances` are in standard units."""
 
-    features: Sequence[str]
-    centre: np.ndarray
-    scale: np.ndarray
+    points: Points
+    model: Transformer
     weights: np.ndarray
     means: np.ndarray
     covariances: np.ndarray
-    log_likelihood: float = 0.0
 
     def assign(self, df: DataFrame) -> DataFrame:
         """`df` with each row's membership `probabilities` and its most probable component as `cluster`."""
-        form, centre, scale = _quadratic_form(self), self.centre, self.scale
-        shares = map_matrix(as_array(self.features), lambda x: _memberships(_products(x, centre, scale), form)[0].T)
-        return df.withColumn("probabilities", shares).withColumn("cluster", argmax("probabilities"))
+        placed = df.withColumn("_point", as_array(self.points.features))
+        scored = self.model.transform(placed.withColumn("_standard", array_to_vector(_standard(self.points, "_point"))))
+        shares = vector_to_array(F.col("_shares")).alias("probabilities")
+        return scored.select(*map(column, df.columns), shares).withColumn("cluster", argmax("probabilities"))
+
+    def log_likelihood(self) -> float:
+        """The summed natural log of the points' densities, in their own units."""
+        variances, axes = np.linalg.eigh(self.covariances)
+        variances = np.maximum(variances, _LEAST_VARIANCE)
+        volumes = 0.5 * np.log(2 * math.pi * variances).sum(axis=1) + np.log(self.points.scale).sum()
+        peaks = np.log(np.maximum(self.weights, np.finfo(float).tiny)) - volumes
+        whitening = axes / np.sqrt(variances)[:, None, :]
+        components = [
+            {"peak": peak, "mean": mean, "axes": matrix}
+            for peak, mean, matrix in zip(peaks.tolist(), self.means.tolist(), whitening.tolist(), strict=True)
+        ]
+        listed = constant(components, "array<struct<peak:double,mean:array<double>,axes:array<array<double>>>>")
+        width = range(len(self.points.features))
+        along = (" + ".join(f"(x[{i}] - c.mean[{i}]) * c.axes[{i}][{axis}]" for i in width) for axis in width)
+        distance = " + ".join(f"pow({each}, 2)" for each in along)
+        densities = (
+            self.points.rows.select(_standard(self.points, "point").alias("x"), listed.alias("components"))
+            .selectExpr(f"transform(components, c -> c.peak - ({distance}) / 2) AS logs")
+            .selectExpr("logs", "array_max(logs) AS top")
+            .selectExpr("sum(top + ln(aggregate(logs, 0D, (total, each) -> total + exp(each - top))))")
+        )
+        return densities.first()[0] or 0.0
 
     def components(self, spark: SparkSession) -> DataFrame:
         """The `weight` of every `cluster`, with its `model_mean` and `model_variance` per `feature`."""
-        means = self.centre + self.means * self.scale
-        variances = np.diagonal(self.covariances, axis1=1, axis2=2) * self.scale**2
+        means = self.points.mean + self.means * self.points.scale
+        variances = np.maximum(np.diagonal(self.covariances, axis1=1, axis2=2), 0) * self.points.scale**2
         rows = [
-            (cluster, self.features[at], self.weights[cluster], mean, variances[cluster, at])
+            (cluster, self.points.features[at], self.weights[cluster], mean, variances[cluster, at])
             for (cluster, at), mean in np.ndenumerate(means)
         ]
         schema = "cluster int, feature string, weight double, model_mean double, model_variance double"
@@ -53,78 +78,28 @@ class Mixture:
 
     def covariance_table(self, spark: SparkSession) -> DataFrame:
         """Every entry of every component's covariance matrix."""
-        entries = np.ndenumerate(self.covariances * np.outer(self.scale, self.scale))
-        rows = [(n, self.features[a], self.features[b], value) for (n, a, b), value in entries]
+        features, scale = self.points.features, self.points.scale
+        entries = np.ndenumerate(self.covariances * np.outer(scale, scale))
+        rows = [(n, features[a], features[b], value) for (n, a, b), value in entries]
         return literal_table(spark, rows, "cluster int, feature_a string, feature_b string, covariance double")
 
 
-def fit_mixtures(points: Points, sizes: Sequence[int], iterations: int = 10) -> dict[int, Mixture]:
-    """A mixture of each size, with its exact log-likelihood. Each starts as equal spheres around spread-out rows."""
-    scale = np.sqrt(np.where(points.variance > 0, points.variance, 1.0))
-    picks, costs = points.starting_points(max(sizes), SEED, scale)
+def fit_mixture(points: Points, size: int, iterations: int = 10) -> Mixture:
+    """A mixture of `size` Gaussians. A single one is the points' mean and population covariance."""
+    standard = points.rows.select(_standard(points, "point").alias("x"))
+    if size > 1 and points.count:
+        names = {"featuresCol": "_standard", "probabilityCol": "_shares", "predictionCol": "_component"}
+        trainer = GaussianMixture(k=size, maxIter=iterations, seed=SEED, **names)
+        model = trainer.fit(standard.select(array_to_vector(F.col("x")).alias("_standard")))
+        means, covariances = ([each.toArray() for each in part] for part in zip(*model.gaussiansDF.collect()))
+        return Mixture(points, model, np.array(model.weights), np.array(means), np.array(covariances))
     width = len(points.features)
-    mixtures = []
-    for size in sizes:
-        spheres = np.tile(np.eye(width) * (costs[size - 1] / width + _LEAST_VARIANCE), (size, 1, 1))
-        means = (picks[:size] - points.mean) / scale
-        mixtures.append(Mixture(points.features, points.mean, scale, np.full(size, 1 / size), means, spheres))
-    if points.count:
-        for _ in range(iterations):
-            moments = _expectation(points.rows, mixtures)[:-1]
-            mixtures = [_maximization(mixture, each) for mixture, each in zip(mixtures, moments, strict=True)]
-        likelihoods = _expectation(points.rows, mixtures)[-1].tolist()
-        mixtures = [replace(mixture, log_likelihood=each) for mixture, each in zip(mixtures, likelihoods, strict=True)]
-    return dict(zip(sizes, mixtures, strict=True))
-
-
-def _expectation(rows: DataFrame, mixtures: Sequence[Mixture]) -> Sums:
-    """One pass: the membership-weighted moments for each mixture, followed by all their log-likelihoods."""
-    forms, centre, scale = list(map(_quadratic_form, mixtures)), mixtures[0].centre, mixtures[0].scale
-
-    def statistic(points: np.ndarray) -> Sums:
-        products, moments, likelihoods = _products(points, centre, scale), [], []
-        for form in forms:
-            shares, log_densities = _memberships(products, form)
-            moments.append(shares @ products)
-            likelihoods.append(log_densities.sum())
-        return [*moments, np.array(likelihoods)]
-
-    return sum_over_rows(rows, statistic)
-
-
-def _maximization(mixture: Mixture, moments: np.ndarray) -> Mixture:
-    """The mixture that best fits the membership-weighted sums of the rows' `_products`."""
-    width = len(mixture.features)
-    moments = moments.reshape(-1, width + 1, width + 1)
-    mass = np.maximum(moments[:, 0, 0], 1e-100)
-    means = moments[:, 0, 1:] / mass[:, None]
-    covariances = moments[:, 1:, 1:] / mass[:, None, None] - means[:, :, None] * means[:, None, :]
-    shortfall = np.maximum(0, _LEAST_VARIANCE - np.linalg.eigvalsh(covariances)[:, 0])
-    covariances += shortfall[:, None, None] * np.eye(width)
-    return replace(mixture, weights=mass / mass.sum(), means=means, covariances=covariances)
-
-
-def _quadratic_form(mixture: Mixture) -> np.ndarray:
-    """Per component, the factors that turn a row's `_products` into the log of weight times density."""
-    size, width = mixture.means.shape
-    offset = np.concatenate([-mixture.means[:, :, None], np.tile(np.eye(width), (size, 1, 1))], axis=2)
-    form = -0.5 * offset.transpose(0, 2, 1) @ np.linalg.solve(mixture.covariances, offset)
-    volume = 0.5 * np.linalg.slogdet(2 * math.pi * mixture.covariances)[1] + np.log(mixture.scale).sum()
-    form[:, 0, 0] += np.log(mixture.weights) - volume
-    return form.reshape(size, -1)
-
-
-def _products(points: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    """Per row, the pairwise products of 1 and its standardized features. Log-densities are linear in these."""
-    extended = np.column_stack([np.ones(len(points)), (points - centre) / scale])
-    return (extended[:, :, None] * extended[:, None, :]).reshape(len(points), -1)
-
-
-def _memberships(products: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of every component (down) for every row (across), and each row's log-density."""
-    logs = form @ products.T
-    peak = logs.max(axis=0)
-    # The floor changes no sum, and keeps the arithmetic out of the slow range of subnormal numbers.
-    odds = np.exp(np.maximum(logs - peak, -200))
-    total = odds.sum(axis=0)
-    return odds / total, peak + np.log(total)
+    moments = standard.selectExpr(*(f"nvl(covar_pop(x[{a}], x[{b}]), 0)" for a, b in np.ndindex(width, width))).first()
+    weights, covariances = np.full(size, 1 / size), np.tile(np.reshape(moments, (width, width)), (size, 1, 1))
+    alike = ConstantVector(inputCol="_standard", outputCol="_shares", values=weights.tolist())
+    return Mixture(points, alike, weights, np.zeros((size, width)), covariances)
+
+
+def _standard(points: Points, array: str) -> Column:
+    pairs = enumerate(zip(map(sql_double, points.mean), map(sql_double, points.scale), strict=True))
+    return F.array(*(F.expr(f"({array}[{at}] - {mean}) / {scale}") for at, (mean, scale) in pairs))

@@ -1,134 +1,18 @@
-"""One-vs-rest logistic models that share their passes over the data.
-
-Spark's `OneVsRest` reads the data once per class, setting and iteration: some 500 times for one setting of 23
-classes. Here each pass takes a Newton step for all classes and settings together, and about ten passes reach
-the optimum of the same objective.
-"""
+"""One logistic model per class, each against all other classes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tablewright.functions.arrays import argmax
-from tablewright.ml.batches import Sums, map_matrix, sum_over_rows
-from tablewright.ml.stages import Stage, param
-from tablewright.ml.tuning import Learner, Settings
-
-# A Newton step needs a square matrix per class. Beyond this many entries, Spark's own solver takes over.
-MAX_HESSIAN_ENTRIES = 1_000_000
-_MAX_PASSES = 100
-_TOLERANCE = 1e-7
-
-
-class LinearScores(Stage):
-    """Predicts the class with the highest linear score."""
-
-    coefficients = param("coefficients", "per class, the weight of every feature")
-    intercepts = param("intercepts", "per class, the constant term")
-    regParam = param("regParam", "the L2 penalty under which the weights were fitted")
-
-    def derive(self, source: Column) -> Column:
-        weights, intercepts = np.array(self.getOrDefault("coefficients")), np.array(self.getOrDefault("intercepts"))
-        return argmax(map_matrix(vector_to_array(source), lambda x: x @ weights.T + intercepts)).cast("double")
-
-
-@dataclass(frozen=True, kw_only=True)
-class OneVsRestLearner(Learner):
-    """Its settings are `regParam` and, to use only some of the features, their `indices`."""
-
-    classes: int
-    estimator: type = LogisticRegression
-
-    def fit_each(self, rows: DataFrame, chosen: Sequence[Settings], at_once: int = 1) -> list[Transformer]:
-        moments = Summarizer.metrics("count", "mean", "std").summary(F.col("features"))
-        count, mean, deviation = rows.select(moments).first()[0]
-        subsets = [list(settings.get("indices", range(mean.size))) for settings in chosen]
-        penalties = [settings["regParam"] for settings in chosen]
-        if self.classes * mean.size**2 <= MAX_HESSIAN_ENTRIES:
-            fits = [_Newton(self.classes, *each) for each in zip(subsets, penalties, strict=True)]
-            solutions = _solve_together(rows, fits, count, mean.toArray(), deviation.toArray())
-        else:
-            solutions = [self._solve_by_class(rows, *each, at_once) for each in zip(subsets, penalties, strict=True)]
-
-        models = []
-        for subset, penalty, (slopes, intercepts) in zip(subsets, penalties, solutions, strict=True):
-            coefficients = np.zeros((len(intercepts), mean.size))
-            coefficients[:, subset] = slopes
-            weights = {"coefficients": coefficients.tolist(), "intercepts": intercepts.tolist()}
-            models.append(LinearScores(inputCol="features", outputCol="prediction", regParam=penalty, **weights))
-        return models
-
-    def _solve_by_class(self, rows: DataFrame, subset: list[int], penalty: float, at_once: int) -> Sums:
-        sliced = VectorSlicer(inputCol="features", outputCol="sliced", indices=subset).transform(rows)
-        binary = self.estimator(regParam=penalty)
-        models = OneVsRest(classifier=binary, featuresCol="sliced", parallelism=max(1, at_once)).fit(sliced).models
-        return [np.array([m.coefficients.toArray() for m in models]), np.array([m.intercept for m in models])]
-
-
-class _Newton:
-    """Damped Newton iterations for all classes of one setting, on standardized features; the intercept is last."""
-
-    def __init__(self, classes: int, subset: list[int], penalty: float):
-        self.subset = subset
-        self.penalties = np.append(np.full(len(subset), penalty), 0.0)
-        self.weights = np.zeros((classes, len(subset) + 1))
-        self.accepted, self.step = self.weights, self.weights
-        self.least_loss = np.full(classes, np.inf)
-        self.converged = False
-
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
-        """Step on from the mean loss and its derivatives at `weights`; a class that got worse halves its step."""
-        loss = loss + (self.penalties * self.weights**2).sum(axis=1) / 2
-        gradient = gradient + self.penalties * self.weights
-        newton = np.linalg.solve(hessian + np.diag(self.penalties + _TOLERANCE), gradient[:, :, None])[:, :, 0]
-        better = loss <= self.least_loss + _TOLERANCE
-        self.least_loss = np.where(better, loss, self.least_loss)
-        self.accepted = np.where(better[:, None], self.weights, self.accepted)
-        self.step = np.where(better[:, None], newton, self.step / 2)
-        self.weights = self.accepted - self.step
-        self.converged = better.all() and (gradient * newton).sum(axis=1).max() < _TOLERANCE
-
-
-def _solve_together(rows: DataFrame, fits: list[_Newton], count: int, mean: np.ndarray, std: np.ndarray) -> list[Sums]:
-    """The slopes and intercepts of every fit, on the scale of the original features."""
-    scale = np.divide(1.0, std, out=np.zeros_like(std), where=std > 0)
-    matrix = rows.select(vector_to_array(rows.features).alias("features"), "label")
-    for _ in range(_MAX_PASSES):
-        running = [fit for fit in fits if not fit.converged]
-        if not running:
-            break
-        sums = sum_over_rows(matrix, _pass_over(running, mean, scale))
-        for at, fit in enumerate(running):
-            fit.advance(*(total / count for total in sums[3 * at : 3 * at + 3]))
-    slopes = [fit.weights[:, :-1] * scale[fit.subset] for fit in fits]
-    return [[each, fit.weights[:, -1] - each @ mean[fit.subset]] for fit, each in zip(fits, slopes, strict=True)]
-
-
-def _pass_over(fits: list[_Newton], mean: np.ndarray, scale: np.ndarray):
-    current = [([*fit.subset, -1], fit.weights) for fit in fits]
-
-    def statistic(features: np.ndarray, labels: np.ndarray) -> Sums:
-        design = np.column_stack([(features - mean) * scale, np.ones(len(labels))])
-        return [each for used, weights in current for each in _loss_and_derivatives(design[:, used], labels, weights)]
 
-    return statistic
+_CLASSES_AT_ONCE = 2
 
 
-def _loss_and_derivatives(design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Sums:
-    margins = weights @ design.T
-    is_class = np.arange(len(weights))[:, None] == labels
-    softplus = np.maximum(margins, 0) + np.log1p(np.exp(-np.abs(margins)))
-    probabilities = np.exp(margins - softplus)
-    # Curvature only aims the step and has no say in where it ends, so single precision is enough for it.
-    coarse = design.astype(np.float32)
-    roots = np.sqrt(np.maximum(probabilities * (1 - probabilities), 1e-12)).astype(np.float32)
-    hessian = np.stack([weighted.T @ weighted for weighted in (coarse * root[:, None] for root in roots)])
-    return [(softplus - margins * is_class).sum(axis=1), (probabilities - is_class) @ design, hessian.astype(float)]
+def one_vs_rest(indices: Sequence[int] | None = None, **settings) -> Estimator:
+    """Spark's `OneVsRest` over logistic regression with these settings, on all features or those at `indices`."""
+    estimator = OneVsRest(classifier=LogisticRegression(**settings), parallelism=_CLASSES_AT_ONCE)
+    if indices is None:
+        return estimator
+    slicer = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=list(indices))
+    return Pipeline(stages=[slicer, estimator.setFeaturesCol(slicer.getOutputCol())])

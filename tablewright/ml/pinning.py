@@ -15,24 +15,24 @@ _MIN_VALUES_PER_TASK = 150_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
-def task_count(spark: SparkSession, values: int) -> int:
-    """How many tasks should share a pass over this many values."""
-    worth_scheduling = min(values // _MIN_VALUES_PER_TASK, spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, values: int, work: int | None = None) -> int:
+    """How many tasks should share a pass over this many values.
+
+    A pass that is as costly as one over `work` values is spread over more cores, but never beyond the cluster's.
+    """
+    worth_scheduling = min((work or values) // _MIN_VALUES_PER_TASK, spark.sparkContext.defaultParallelism)
     return max(2, worth_scheduling, math.ceil(values / _MAX_VALUES_PER_TASK))
 
 
 @contextmanager
-def pinned(df: DataFrame, key: str | None, tasks: int) -> Iterator[DataFrame]:
+def pinned(df: DataFrame, key: str, tasks: int) -> Iterator[DataFrame]:
     """`df` without its `key`, cached in `tasks` even partitions until the block ends.
 
-    Seeded algorithms depend on where rows lie. Placing and ordering rows by a hash of their unique key makes a
-    fit independent of the input files; without a key, rows are dealt out in turn. The layout is checkpointed,
-    so a lost executor's share comes back exactly as it was.
+    Seeded algorithms depend on where rows lie. Placing and ordering rows by a hash of their key makes a fit
+    independent of the input files; only equal rows may share a key. The layout is checkpointed, so a lost
+    executor's share comes back exactly as it was.
     """
-    if key is None:
-        placed = df.repartition(tasks)
-    else:
-        placed = df.repartition(tasks, column(key)).sortWithinPartitions(F.xxhash64(column(key))).drop(key)
+    placed = df.repartition(tasks, column(key)).sortWithinPartitions(F.xxhash64(column(key))).drop(key)
     rows = checkpoint(placed).persist()
     try:
         yield rows

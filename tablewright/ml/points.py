@@ -1,4 +1,4 @@
-"""Numeric rows cached for clustering, and well-spread starting points among them."""
+"""Numeric rows cached for clustering."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,15 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_array
-from tablewright.functions.names import column, constant, quoted, sql_double
+from tablewright.functions.names import column, constant, quoted
 from tablewright.ml.pinning import pinned, task_count
 from tablewright.operators.missing import fill_mean, without_infinities
 from tablewright.operators.summaries import describe
-from tablewright.runtime.bounds import collect_at_most
-
-# Starting points are picked from a sample of at most about this many rows. The fits themselves read all rows.
-_SEEDING_ROWS = 4_000
-_CANDIDATES_PER_PICK = 6
 
 
 @dataclass(frozen=True)
@@ -35,6 +30,11 @@ class Points:
         """The summed squared distance to the overall mean, which is the cost of a single cluster."""
         return float(self.variance.sum()) * self.count
 
+    @property
+    def scale(self) -> np.ndarray:
+        """The standard unit of each feature: its deviation, or 1 if it is constant."""
+        return np.sqrt(np.where(self.variance > 0, self.variance, 1.0))
+
     def as_columns(self) -> DataFrame:
         """The evenly laid out rows, with a column per feature."""
         return self.rows.selectExpr(*(f"point[{at}] AS {quoted(name)}" for at, name in enumerate(self.features)))
@@ -43,42 +43,6 @@ class Points:
         """The overall mean of the feature that a column names."""
         return constant(dict(zip(self.features, self.mean.tolist(), strict=True)), "map<string, double>")[feature]
 
-    def starting_points(self, k: int, seed: int, scale: np.ndarray | None = None) -> tuple[np.ndarray, list[float]]:
-        """`k` rows picked by greedy k-means++, and the mean squared distance to the nearest after each pick.
-
-        The first picks serve any smaller k. Distances are measured in units of `scale`.
-        """
-        scale = np.ones_like(self.mean) if scale is None else scale
-        sample, weights = self._weighted_sample(scale, seed)
-        random, scaled = np.random.default_rng(seed), sample / scale
-        picks, costs, gaps, odds = [], [], np.full(len(sample), np.inf), weights
-        for _ in range(k):
-            candidates = random.choice(len(sample), _CANDIDATES_PER_PICK, p=odds / odds.sum())
-            narrowed = np.minimum(gaps, ((scaled - scaled[candidates, None]) ** 2).sum(axis=2))
-            best = np.argmin(narrowed @ weights)
-            gaps = narrowed[best]
-            picks.append(sample[candidates[best]])
-            costs.append(float(np.average(gaps, weights=weights)))
-            odds = weights * gaps if gaps.any() else weights
-        return np.array(picks), costs
-
-    def _weighted_sample(self, scale: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows, and how many each stands for. Outlying rows are likelier to be drawn, so no far group is missed.
-
-        See Bachem, Lucic and Krause, "Scalable k-Means Clustering via Lightweight Coresets", KDD 2018.
-        """
-        spread = float((self.variance / scale**2).sum())
-        if not spread:
-            return self.mean[None, :], np.ones(1)
-        distance = " + ".join(
-            f"pow((point[{at}] - {sql_double(mean)}) / {sql_double(unit)}, 2)"
-            for at, (mean, unit) in enumerate(zip(self.mean, scale, strict=True))
-        )
-        chance = F.least(F.lit(1.0), (1 + F.expr(distance) / spread) * (_SEEDING_ROWS / 2 / self.count))
-        drawn = self.rows.withColumn("chance", chance).where(F.rand(seed) < F.col("chance"))
-        rows = sorted(collect_at_most(drawn, 2 * _SEEDING_ROWS, "sampled rows"))
-        return np.array([row.point for row in rows]), np.array([1 / row.chance for row in rows])
-
 
 def mean_filled(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """`df` with every null, NaN and infinity in `features` replaced by the mean of that column's other values."""
@@ -86,15 +50,15 @@ def mean_filled(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def points_of(df: DataFrame, key: str | None, features: Sequence[str], clusters: int = 0) -> Iterator[Points]:
+def points_of(df: DataFrame, key: str, features: Sequence[str], clusters: int = 0) -> Iterator[Points]:
     """The complete numeric `features` of `df`, cached until the block ends. `key` is as in `pinned`.
 
-    `clusters` is how many centres a pass will compare each row with; more of them are worth more tasks.
+    `clusters` is how many centres a pass will compare each row with; more of them are worth more cores.
     """
     stats = {row.feature: row for row in describe(df, features).collect()}
     count = stats[features[0]].value_count
     mean = np.array([stats[name].mean_value or 0.0 for name in features])
     variance = np.array([stats[name].stddev_value or 0.0 for name in features]) ** 2 * (1 - 1 / max(count, 1))
-    tasks = task_count(df.sparkSession, count * (len(features) + clusters))
-    with pinned(df.select(as_array(features).alias("point"), *([column(key)] if key else [])), key, tasks) as rows:
+    tasks = task_count(df.sparkSession, count * len(features), work=count * (len(features) + clusters))
+    with pinned(df.select(as_array(features).alias("point"), column(key)), key, tasks) as rows:
         yield Points(rows, features, count, mean, variance)

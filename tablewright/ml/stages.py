@@ -66,6 +66,15 @@ class ListedIndex(Stage):
         return F.coalesce(position - 1, F.lit(len(known))).cast("double")
 
 
+class ListedValue(Stage):
+    """The value at a position of a short list, which undoes `ListedIndex`. Any other position gives null."""
+
+    values = param("values", "the known values, as text")
+
+    def derive(self, source: Column) -> Column:
+        return F.get(text_array(self.getOrDefault("values")), source.cast("int"))
+
+
 class SplitWords(Stage):
     """The words of a text, as `functions.words.words` finds them. A null text has none."""
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
@@ -15,20 +16,11 @@ from tablewright.ml import metrics
 from tablewright.ml.inspection import weights_of
 from tablewright.ml.learners import PENALTIES, classifiers, pick, regressors
 from tablewright.ml.metrics import Measure, Objective
-from tablewright.ml.one_vs_rest import OneVsRestLearner
+from tablewright.ml.one_vs_rest import one_vs_rest
 from tablewright.ml.preparation import Preparation
+from tablewright.ml.stages import ListedValue
 from tablewright.ml.tasks import Task
-from tablewright.ml.tuning import (
-    FITS_AT_ONCE,
-    Learner,
-    Tuned,
-    best_trial,
-    cross_validate,
-    grid,
-    tune,
-    tune_each,
-    with_predictions,
-)
+from tablewright.ml.tuning import FITS_AT_ONCE, Learner, Tuned, best_trial, cross_validate, grid, tune, with_predictions
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.sources.tables import literal_table
 
@@ -49,6 +41,11 @@ class Trained:
         """Preparation and model as one unit, which reads the raw inputs and can be saved."""
         return self.preparation.pipeline(self.model(name))
 
+    def labeller(self, name: str) -> PipelineModel:
+        """The `pipeline` of a classifier, with the class that it has `predicted` spelled out."""
+        naming = ListedValue(inputCol="prediction", outputCol="predicted", values=list(self.task.classes.names))
+        return self.preparation.pipeline(self.model(name), naming)
+
     def scored(self, name: str) -> DataFrame:
         """All rows of the task, held out or not, with the model's `prediction`."""
         return self.pipeline(name).transform(self.task.rows)
@@ -132,12 +129,10 @@ def train_regressors(
 
 
 def train_on_subsets(task: Task, preparation: Preparation, subsets: Mapping[str, Sequence[str]]) -> Trained:
-    """A one-vs-rest model, tuned for accuracy, on each named subset of the features. All share their passes."""
+    """A one-vs-rest model, tuned for accuracy, on each named subset of the features."""
     indices = {name: [preparation.features.index(each) for each in subset] for name, subset in subsets.items()}
-    learner = OneVsRestLearner(classes=task.classes.count, grid=grid(indices=indices.values(), regParam=PENALTIES))
-    with task.examples(preparation) as examples:
-        tuned = tune_each(learner, examples, metrics.BEST_ACCURACY, contests=len(subsets))
-    return Trained(task, preparation, dict(zip(subsets, tuned, strict=True)))
+    learners = {name: Learner(partial(one_vs_rest, indices[name]), grid(regParam=PENALTIES)) for name in subsets}
+    return train(task, preparation, learners, metrics.BEST_ACCURACY)
 
 
 def search_grid(

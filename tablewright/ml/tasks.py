@@ -56,14 +56,19 @@ class Task:
             yield Examples(rows, tuple(sizes.get(fold, 0) for fold in range(self.split.folds)))
 
 
-def classification_task(df: DataFrame, key: str, target: str | Classes, split: Split = STANDARD_SPLIT) -> Task:
-    """Predict a column's classes: those given, or those of the training rows. Rows without a class are left out."""
+def classification_task(
+    df: DataFrame, key: str, target: str | Classes, split: Split = STANDARD_SPLIT, max_classes: int = MAX_CLASSES
+) -> Task:
+    """Predict a column's classes: those given, or those of the training rows. Rows without a class are left out.
+
+    More than `max_classes` are an error, since such a column is more likely an id than a label.
+    """
     if isinstance(target, Classes):
         return labelled_task(target.indexer().transform(_having(df, target.target)), key, target, split)
     known = _having(df, target)
     # Held-out rows are counted under null, so that the same pass gives the classes and the number of all rows.
     seen = F.when(~is_held_out(key, split.test_share, split.seed), column(target).cast("string"))
-    counts = dict(collect_at_most(known.groupBy(seen).count(), MAX_CLASSES + 1, f"classes of {target}"))
+    counts = dict(collect_at_most(known.groupBy(seen).count(), max_classes + 1, f"classes of {target}"))
     classes = Classes(target, tuple(by_frequency(counts)))
     return labelled_task(classes.indexer().transform(known), key, classes, split, sum(counts.values()))
 

@@ -33,19 +33,6 @@ def term_uses(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode("words").alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
 
 
-def uses_at_rank(terms: DataFrame, rank: int) -> int:
-    """The uses of the term at this rank in `term_uses`, the commonest being first; 0 if there are fewer terms.
-
-    It reads how many terms have each number of uses, a short table even for billions of terms.
-    """
-    passed = 0
-    for uses, count in terms.groupBy("uses").count().orderBy(F.desc("uses")).take(rank):
-        passed += count
-        if passed >= rank:
-            return uses
-    return 0
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """A stored `table` of every `term` with the `doc_count` of texts that hold it, out of so many `texts`."""

@@ -1,7 +1,7 @@
 """Texts as feature vectors: hashed counts, TF-IDF and word vectors, and their comparison across classifiers."""
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler
@@ -50,44 +50,59 @@ def hashed_counts(buckets: int = BUCKETS) -> Preparation:
 
 def fit_tfidf(texts: DataFrame, buckets: int = BUCKETS) -> Preparation:
     """Hashed `counts`, each weighted by ln((N + 1) / (D + 1)), where D of the N `texts` use its bucket."""
-    counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets)
-    if texts.isEmpty():
-        weights = ConstantVector(inputCol="counts", outputCol="features", values=[0.0] * buckets)
-    else:
-        weights = IDF(inputCol="counts", outputCol="features").fit(counter.transform(texts))
-    return Preparation((counter, weights), _names("bucket_", buckets))
+    counter = _bucket_counter(buckets)
+    return Preparation((counter, _fit_idf(counter.transform(texts), buckets)), _names("bucket_", buckets))
 
 
 def fit_scaled_word_vectors(texts: DataFrame, key: str, size: int) -> Preparation:
     """The mean vector of `words`, each coordinate scaled over `texts` to 0..1, a constant one to 0.5."""
     stages = fit_word_vectors(texts, key, size)
-    if texts.isEmpty():
-        scaler = ConstantVector(inputCol=MEAN_VECTOR, outputCol="features", values=[0.5] * size)
-    else:
-        scaler = MinMaxScaler(inputCol=MEAN_VECTOR, outputCol="features").fit(PipelineModel(stages).transform(texts))
-    return Preparation((*stages, scaler), _names("v", size))
-
-
-def representations(key: str, vector_size: int) -> dict[str, Callable[[DataFrame], Preparation]]:
-    """The three standard representations, each as the function that learns it from texts with `words`."""
-    return {
-        "word_vectors": partial(fit_scaled_word_vectors, key=key, size=vector_size),
-        "hashed_counts": lambda texts: hashed_counts(),
-        "tfidf": fit_tfidf,
-    }
+    return Preparation((*stages, _fit_scaler(PipelineModel(stages).transform(texts), size)), _names("v", size))
 
 
 def compare_representations(
     task: Task, vector_size: int, objective: Objective, measures: Mapping[str, Measure], models: Sequence[str] = ()
 ) -> DataFrame:
-    """The held-out measures of every standard `representation` under every standard classifier, or those named."""
-    fitters = representations(task.key, vector_size)
+    """The held-out measures of three kinds of `representation` under every standard classifier, or those named.
+
+    The training texts are turned into vectors once. Weights, scales and models all learn from the stored vectors.
+    """
+    counted = _with_vectors(task, [_bucket_counter(BUCKETS)], "counts")
 
     def score(name: str) -> DataFrame:
-        trained = train_classifiers(task, fitters[name](task.training), models, objective)
+        if name == "word_vectors":
+            vectors = _with_vectors(task, fit_word_vectors(task.training, task.key, vector_size), MEAN_VECTOR)
+            last_step, names = _fit_scaler(vectors.training, vector_size), _names("v", vector_size)
+        else:
+            unweighted = SQLTransformer(statement="SELECT *, counts AS features FROM __THIS__")
+            last_step = _fit_idf(counted.training, BUCKETS) if name == "tfidf" else unweighted
+            vectors, names = counted, _names("bucket_", BUCKETS)
+        trained = train_classifiers(vectors, Preparation((last_step,), names), models, objective)
         return trained.held_out_scores(**measures).select(F.lit(name).alias("representation"), "*")
 
-    return append(*run_concurrently(task.rows.sparkSession, score, fitters))
+    return append(*run_concurrently(task.rows.sparkSession, score, ["word_vectors", "hashed_counts", "tfidf"]))
+
+
+def _with_vectors(task: Task, stages: list[Transformer], vector: str) -> Task:
+    encoder, kept = PipelineModel(stages), [column(task.key), "label", "held_out", "fold", vector]
+    training = materialize(encoder.transform(task.training).select(*kept), "text-vectors")
+    return replace(task, rows=encoder.transform(task.rows).select(*kept), training=training)
+
+
+def _bucket_counter(buckets: int) -> Transformer:
+    return HashingTF(inputCol="words", outputCol="counts", numFeatures=buckets)
+
+
+def _fit_idf(counted: DataFrame, buckets: int) -> Transformer:
+    if counted.isEmpty():
+        return ConstantVector(inputCol="counts", outputCol="features", values=[0.0] * buckets)
+    return IDF(inputCol="counts", outputCol="features").fit(counted)
+
+
+def _fit_scaler(vectors: DataFrame, size: int) -> Transformer:
+    if vectors.isEmpty():
+        return ConstantVector(inputCol=MEAN_VECTOR, outputCol="features", values=[0.5] * size)
+    return MinMaxScaler(inputCol=MEAN_VECTOR, outputCol="features").fit(vectors)
 
 
 def _names(prefix: str, count: int) -> tuple[str, ...]:

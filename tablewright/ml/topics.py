@@ -5,9 +5,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,19 +15,20 @@ from pyspark.sql import functions as F
 from tablewright.functions.arrays import argmax
 from tablewright.functions.names import column
 from tablewright.ml.pinning import pinned, task_count
-from tablewright.ml.terms import term_uses, uses_at_rank
+from tablewright.ml.stages import ConstantVector
+from tablewright.ml.terms import term_uses
+from tablewright.runtime.bounds import require_model_fits
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.runtime.workspace import checkpoint
 from tablewright.sources.tables import literal_table
 
 SEED = 1
-# Every executor holds the topic matrix. So only this many of the commonest words get a column of their own, and
-# any others share hashed columns; no word is left out.
-MAX_NAMED_TERMS = 2**17
-_SHARED_COLUMNS = 2**14
+# Every machine holds the vocabulary, and during a fit several matrices of words by topics.
+_BYTES_PER_TERM = 200
+_BYTES_PER_WEIGHT = 32
 # Inferring a text's topics takes dozens of sweeps over its words.
 _WORK_PER_WORD = 10
-_MIN_BATCH_TEXTS = 1_000
+_FITS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Topics:
 
     k: int
     terms: Sequence[str]
-    counter: PipelineModel | None
+    counter: CountVectorizerModel | None
     model: LDAModel | None
 
     def top_terms(self, spark: SparkSession, count: int) -> DataFrame:
@@ -51,13 +52,29 @@ class Topics:
 
     def assign(self, texts: DataFrame) -> DataFrame:
         """`texts` with the topic `shares` of their `words`, and the first `topic` with the greatest share."""
-        if self.model is None:
-            shared = texts.withColumn("shares", F.array_repeat(F.lit(1 / self.k), self.k))
-        else:
-            inferred = self.model.transform(self.counter.transform(texts))
-            shares = vector_to_array(F.col("topicDistribution")).alias("shares")
-            shared = inferred.select(*map(column, texts.columns), shares)
-        return shared.withColumn("topic", argmax("shares"))
+        return assign_topics(self.pipeline(), texts).drop("known_words")
+
+    def pipeline(self, *preparation: Transformer) -> PipelineModel:
+        """Stages that make `words`, the vocabulary and the model as one unit, to save and use in `assign_topics`."""
+        if self.model is not None:
+            return PipelineModel([*preparation, self.counter, self.model])
+        nothing_known = ConstantVector(inputCol="words", outputCol="features", values=[0.0])
+        even_shares = ConstantVector(inputCol="words", outputCol="topicDistribution", values=[1 / self.k] * self.k)
+        return PipelineModel([*preparation, nothing_known, even_shares])
+
+
+def assign_topics(pipeline: PipelineModel, texts: DataFrame) -> DataFrame:
+    """`texts` with their `words`, how many of them are `known_words`, the topic `shares` and the leading `topic`."""
+    counts = F.unwrap_udt("features")["values"]
+    return (
+        pipeline.transform(texts)
+        .select(
+            *map(column, dict.fromkeys([*texts.columns, "words"])),
+            F.aggregate(counts, F.lit(0.0), lambda total, count: total + count).cast("int").alias("known_words"),
+            vector_to_array(F.col("topicDistribution")).alias("shares"),
+        )
+        .withColumn("topic", argmax("shares"))
+    )
 
 
 @dataclass(frozen=True)
@@ -69,16 +86,17 @@ class Corpus:
     tokens: int = 0
     vocabulary: int = 0
     terms: Sequence[str] = ()
-    counter: PipelineModel | None = None
+    counter: CountVectorizerModel | None = None
     rows: DataFrame | None = None
 
-    def fit(self, k: int, iterations: int = 10, batch_share: float = 1.0) -> Topics:
+    def fit(self, k: int, iterations: int = 10) -> Topics:
         """Find `k` topics by online variational Bayes, which draws a batch of texts for every iteration.
 
-        Spark's default of 5% per batch and small steps leaves ten iterations close to their random start, so by
-        default a batch is as large as the corpus, and the steps are large.
+        Spark's default of 5% per batch and small steps leaves ten iterations close to their random start, so a
+        batch is as large as the corpus, and the steps are large.
         """
-        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=batch_share, learningOffset=1.0)
+        _require_room(self.spark, self.vocabulary, k)
+        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=1.0, learningOffset=1.0)
         return Topics(k, self.terms, self.counter, trainer.fit(self.rows) if self.tokens else None)
 
     def bounds(self, *fitted: Topics) -> DataFrame:
@@ -86,12 +104,9 @@ class Corpus:
         return self._bounds_table(run_concurrently(self.spark, self._bounds, fitted))
 
     def sweep(self, ks: Sequence[int], iterations: int = 10) -> DataFrame:
-        """`bounds`, over all texts, for a fit of every number of topics.
-
-        These models are only compared, not kept, so the batches of each add up to about one pass over the corpus.
-        """
-        share = min(1.0, max(1 / iterations, _MIN_BATCH_TEXTS / max(self.texts, 1)))
-        scores = run_concurrently(self.spark, lambda k: self._bounds(self.fit(k, iterations, share)), ks)
+        """`bounds` for a `fit` of every number of topics."""
+        _require_room(self.spark, self.vocabulary, sum(sorted(ks)[-_FITS_AT_ONCE:]))
+        scores = run_concurrently(self.spark, lambda k: self._bounds(self.fit(k, iterations)), ks, _FITS_AT_ONCE)
         return self._bounds_table(scores)
 
     def _bounds(self, topics: Topics) -> tuple:
@@ -106,33 +121,25 @@ class Corpus:
 
 @contextmanager
 def corpus_of(texts: DataFrame, key: str) -> Iterator[Corpus]:
-    """The `words` of `texts` as count vectors, cached until the block ends."""
+    """The `words` of `texts` as count vectors, cached until the block ends.
+
+    Every distinct word gets a column of its own. A vocabulary too large for one machine is an error.
+    """
     spark = texts.sparkSession
     uses = checkpoint(term_uses(texts))
     vocabulary, tokens = uses.agg(F.count("*"), F.sum("uses")).first()
     if not tokens:
         yield Corpus(spark, texts.count())
         return
-    if vocabulary > MAX_NAMED_TERMS:
-        uses = uses.where(F.col("uses") >= uses_at_rank(uses, MAX_NAMED_TERMS))
+    _require_room(spark, vocabulary, topics=0)
     # Ties go by name. CountVectorizer leaves them to chance, and with them the outcome of a seeded fit.
-    terms = [row.term for row in uses.orderBy(F.desc("uses"), "term").take(min(vocabulary, MAX_NAMED_TERMS))]
-    counter = _counter(terms, rare_words=vocabulary - len(terms))
+    terms = [row.term for row in uses.orderBy(F.desc("uses"), "term").collect()]
+    counter = CountVectorizerModel.from_vocabulary(terms, "words", "features")
     vectors = counter.transform(texts).select(column(key), "features")
-    with pinned(vectors, key, task_count(spark, tokens * _WORK_PER_WORD)) as rows:
+    with pinned(vectors, key, task_count(spark, tokens, work=tokens * _WORK_PER_WORD)) as rows:
         yield Corpus(spark, rows.count(), tokens, vocabulary, terms, counter, rows)
 
 
-def _counter(terms: list[str], rare_words: int) -> PipelineModel:
-    named = CountVectorizerModel.from_vocabulary(terms, "words", "named_counts" if rare_words else "features")
-    if not rare_words:
-        return PipelineModel([named])
-    return PipelineModel(
-        [
-            named,
-            StopWordsRemover(inputCol="words", outputCol="rare_words", stopWords=terms, caseSensitive=True),
-            # Every column takes a share of each topic's prior, so columns that no word uses would drown the data.
-            HashingTF(inputCol="rare_words", outputCol="rare_counts", numFeatures=min(rare_words, _SHARED_COLUMNS)),
-            VectorAssembler(inputCols=["named_counts", "rare_counts"], outputCol="features"),
-        ]
-    )
+def _require_room(spark: SparkSession, vocabulary: int, topics: int) -> None:
+    model_bytes = vocabulary * (_BYTES_PER_TERM + _BYTES_PER_WEIGHT * topics)
+    require_model_fits(spark, model_bytes, f"a topic model of {vocabulary:,} distinct words")

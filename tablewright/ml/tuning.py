@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from statistics import fmean
+from threading import BoundedSemaphore
 from typing import Any
 
 from pyspark.ml import Estimator, Transformer
@@ -23,6 +24,8 @@ Settings = Mapping[str, Any]
 
 # Every running fit caches its own copy of the rows, so this limits memory as well as threads.
 FITS_AT_ONCE = 8
+# Shared by all searches of the process, however many of them run side by side.
+_running_fits = BoundedSemaphore(FITS_AT_ONCE)
 
 
 def grid(**choices: Sequence) -> list[Settings]:
@@ -39,7 +42,12 @@ class Learner:
 
     def fit_each(self, rows: DataFrame, chosen: Sequence[Settings], at_once: int = 1) -> list[Transformer]:
         """A model for each of the settings."""
-        return run_concurrently(rows.sparkSession, lambda each: self.estimator(**each).fit(rows), chosen, at_once)
+
+        def fit(settings: Settings) -> Transformer:
+            with _running_fits:
+                return self.estimator(**settings).fit(rows)
+
+        return run_concurrently(rows.sparkSession, fit, chosen, at_once)
 
     def try_grid(self, training: DataFrame, validation: DataFrame, at_once: int) -> tuple[DataFrame, list[Column]]:
         """The validation rows, and their prediction under each setting of the grid."""
@@ -120,18 +128,8 @@ def best_trial(trials: Sequence[Trial], objective: Objective) -> Trial:
 
 def tune(learner: Learner, examples: Examples, objective: Objective, at_once: int = FITS_AT_ONCE) -> Tuned:
     """Choose the best setting and refit it on all examples. With too few to fill the folds, take the first."""
-    return tune_each(learner, examples, objective, 1, at_once)[0]
-
-
-def tune_each(
-    learner: Learner, examples: Examples, objective: Objective, contests: int, at_once: int = FITS_AT_ONCE
-) -> list[Tuned]:
-    """`tune` for a grid that lists several equally long `contests` one after another, each with its own winner."""
-    size = len(learner.grid) // contests
-    winners, trials = learner.grid[::size], [[]] * contests
-    if size > 1 and all(examples.fold_sizes):
-        everything = cross_validate(learner, examples.splits(), objective, at_once)
-        trials = [everything[start : start + size] for start in range(0, len(everything), size)]
-        winners = [best_trial(contest, objective).settings for contest in trials]
-    models = learner.fit_each(examples.rows, winners, at_once) if any(examples.fold_sizes) else [Untrained()] * contests
-    return [Tuned(*each) for each in zip(models, winners, trials, strict=True)]
+    has_choice = len(learner.grid) > 1 and all(examples.fold_sizes)
+    trials = cross_validate(learner, examples.splits(), objective, at_once) if has_choice else []
+    winner = best_trial(trials, objective).settings if trials else learner.grid[0]
+    (model,) = learner.fit_each(examples.rows, [winner], at_once) if any(examples.fold_sizes) else [Untrained()]
+    return Tuned(model, winner, trials)

@@ -1,73 +1,38 @@
-"""Texts as the mean of their words' word2vec vectors.
-
-Spark trains word2vec with the whole vocabulary in the memory of every executor. Where the vocabulary outgrows
-that, the commonest words are trained this way and each rarer word gets the mean vector of the texts around it
-(after Khodak et al., "A La Carte Embedding", ACL 2018). All vectors then live in a table and are joined.
-"""
+"""Texts as the mean of their words' word2vec vectors."""
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, Word2Vec, Word2VecModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import SQLTransformer, Word2Vec
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
 from tablewright.ml.pinning import pinned, task_count
-from tablewright.ml.stages import ConstantVector, TableStage, param
-from tablewright.ml.terms import term_counts, term_uses, uses_at_rank
-from tablewright.operators.joins import lookup
-from tablewright.runtime.workspace import new_folder
+from tablewright.ml.stages import ConstantVector
+from tablewright.ml.terms import term_uses
+from tablewright.runtime.bounds import require_model_fits
 
 MEAN_VECTOR = "mean_vector"
-MAX_TRAINED_WORDS = 500_000
 SEED = 1
-
-
-class JoinedWordVectors(TableStage):
-    """The mean vector of a text's words, from a table of `term` and `vector`. Unknown words count as zero."""
-
-    keyCol = param("keyCol", "the unique key of a text")
-    size = param("size", "the length of the vectors")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        key, axes = self.getOrDefault("keyCol"), range(self.getOrDefault("size"))
-        words = column(self.getInputCol())
-        counts = term_counts(dataset.select(column(key), words.alias("words")), key)
-        known = lookup(counts, self.read_table(dataset.sparkSession), ["term"], "inner")
-        # Decimal sums do not depend on their order, so texts with the same words get the same vector.
-        sums = [F.sum((F.col("vector")[at] * F.col("term_count")).cast("decimal(28, 12)")) for at in axes]
-        totals = known.groupBy(column(key)).agg(F.array(*sums).cast("array<double>").alias("_sums"))
-        mean = F.array(*(F.coalesce(F.try_divide(F.col("_sums")[at], F.size(words)), F.lit(0.0)) for at in axes))
-        return dataset.join(totals, key, "left").withColumn(self.getOutputCol(), array_to_vector(mean)).drop("_sums")
+# Spark keeps every word with its path in a code tree, and with two vectors of floats.
+_BYTES_PER_WORD = 500
+_BYTES_PER_COORDINATE = 8
 
 
 def fit_word_vectors(texts: DataFrame, key: str, size: int) -> list[Transformer]:
-    """Stages that add the `mean_vector` of `words`. Every word of `texts` gets a vector, however rare it is."""
+    """Stages that add the `mean_vector` of `words`. Every word of `texts` is trained, however rare it is.
+
+    Spark holds the whole vocabulary on every machine, so one that is too large is an error.
+    """
     spark = texts.sparkSession
-    tokens = texts.agg(F.sum(F.size("words"))).first()[0]
+    vocabulary, tokens = term_uses(texts).agg(F.count("*"), F.sum("uses")).first()
     if not tokens:
         return [ConstantVector(inputCol="words", outputCol=MEAN_VECTOR, values=[0.0] * size)]
+    model_bytes = vocabulary * (_BYTES_PER_WORD + _BYTES_PER_COORDINATE * size)
+    require_model_fits(spark, model_bytes, f"word2vec over {vocabulary:,} distinct words")
     tasks = task_count(spark, tokens)
     with pinned(texts.select(column(key), "words"), key, tasks) as rows:
-        least = 1 if tokens <= MAX_TRAINED_WORDS else 1 + uses_at_rank(term_uses(rows), MAX_TRAINED_WORDS + 1)
-        trainer = Word2Vec(vectorSize=size, minCount=least, numPartitions=tasks, seed=SEED)
+        trainer = Word2Vec(vectorSize=size, minCount=1, numPartitions=tasks, seed=SEED)
         model = trainer.setInputCol("words").setOutputCol(MEAN_VECTOR).fit(rows)
-        if least == 1:
-            # Adding a text's words in sorted order gives the same bits for the same words.
-            ordering = SQLTransformer(statement="SELECT *, sort_array(words) AS sorted_words FROM __THIS__")
-            return [ordering, model.setInputCol("sorted_words")]
-        table = new_folder(spark, "word-vectors")
-        _all_vectors(rows, model, size).write.parquet(table)
-    return [JoinedWordVectors(inputCol="words", outputCol=MEAN_VECTOR, keyCol=key, size=size, table=table)]
-
-
-def _all_vectors(rows: DataFrame, model: Word2VecModel, size: int) -> DataFrame:
-    trained = model.getVectors().select(F.col("word").alias("term"), vector_to_array(F.col("vector")).alias("trained"))
-    contexts = (
-        model.transform(rows)
-        .select(vector_to_array(F.col(MEAN_VECTOR)).alias("context"), "words")
-        .select("context", F.explode(F.array_distinct("words")).alias("term"))
-        .groupBy("term")
-        .agg(F.array(*(F.avg(F.col("context")[at]) for at in range(size))).alias("context"))
-    )
-    return contexts.join(trained, "term", "left").select("term", F.coalesce("trained", "context").alias("vector"))
+    # Adding a text's words in sorted order gives the same bits for the same words.
+    ordering = SQLTransformer(statement="SELECT *, sort_array(words) AS sorted_words FROM __THIS__")
+    return [ordering, model.setInputCol("sorted_words")]

@@ -102,10 +102,10 @@ def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, right_ma
 
 
 def _needs_no_shuffle(joined: DataFrame) -> bool:
-    """Whether Spark has found one side of the outermost join to be under its size limit for broadcasts."""
+    """Whether Spark plans to broadcast a side of the outermost join. A plan that does not say so may need a shuffle."""
     plan = joined._jdf.queryExecution().sparkPlan().toString()
     outermost = re.search(r"\b(BroadcastHash|SortMerge|ShuffledHash)Join\b", plan)
-    return outermost is None or outermost.group(1) == "BroadcastHash"
+    return outermost is not None and outermost.group(1) == "BroadcastHash"
 
 
 def _pieces_per_key(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame | None:

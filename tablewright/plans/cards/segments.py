@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_array
 from tablewright.functions.names import constant
-from tablewright.ml.clustering import bisecting_costs, bisecting_kmeans, cluster_profiles, elbow, kmeans, kmeans_costs
-from tablewright.ml.mixtures import fit_mixtures
+from tablewright.ml.clustering import bisecting_kmeans, cluster_profiles, cost_sweep, elbow, kmeans
+from tablewright.ml.mixtures import fit_mixture
 from tablewright.ml.points import mean_filled, points_of
 from tablewright.ml.silhouette import silhouettes
 from tablewright.operators.missing import missing_profile
@@ -62,8 +62,8 @@ def card_bisecting_segments(spark: SparkSession, data_dir: str, *, k: int = 15)
 def card_cost_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> DataFrame:
     """The cost of k-means and of bisecting k-means for every number of segments, to choose a method and a number."""
     ks = range(2, max_k + 1)
-    with points_of(mean_filled(load_table(spark, data_dir, TABLE), USAGE), KEY, USAGE, clusters=max_k) as points:
-        plain, bisected = run_concurrently(spark, lambda sweep: sweep(points, ks), [kmeans_costs, bisecting_costs])
+    with points_of(mean_filled(load_table(spark, data_dir, TABLE), USAGE), KEY, USAGE) as points:
+        plain, bisected = cost_sweep(points, kmeans, ks), cost_sweep(points, bisecting_kmeans, ks)
     return literal_table(
         spark,
         [(k, plain[k], bisected[k], plain[k] - bisected[k], points.total_cost) for k in ks],
@@ -78,7 +78,7 @@ def auto_k_clusters(
     raw = load_table(spark, data_dir, TABLE)
     holders = mean_filled(raw.withColumn("original", F.struct("*")), USAGE)
     with points_of(sample(holders, KEY, fraction, seed=1), KEY, USAGE) as points:
-        costs = kmeans_costs(points, range(2, max_k + 1))
+        costs = cost_sweep(points, kmeans, range(2, max_k + 1))
     chosen = elbow(costs)
     with points_of(holders, KEY, USAGE) as points:
         clusters, whole = kmeans(points, chosen), (points.count, points.total_cost)
@@ -101,11 +101,10 @@ def card_mixture_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -
     """The log-likelihood of Gaussian mixtures of balance, limit and payments, for every number of components."""
     holders = mean_filled(load_table(spark, data_dir, TABLE), MIXTURE_FEATURES)
     sizes = range(1, max_k + 1)
-    with points_of(holders, KEY, MIXTURE_FEATURES, clusters=sum(sizes)) as points:
-        mixtures = fit_mixtures(points, sizes)
-    single = mixtures.pop(1)
+    with points_of(holders, KEY, MIXTURE_FEATURES, clusters=max_k) as points:
+        single, *others = run_concurrently(spark, lambda size: fit_mixture(points, size).log_likelihood(), sizes)
     return literal_table(
         spark,
-        [(k, mixture.log_likelihood, points.count, single.log_likelihood) for k, mixture in mixtures.items()],
+        [(k, likelihood, points.count, single) for k, likelihood in enumerate(others, start=2)],
         "k int, log_likelihood double, holders bigint, single_log_likelihood double",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import bigint
 from tablewright.ml.clustering import cluster_profiles
-from tablewright.ml.mixtures import fit_mixtures
+from tablewright.ml.mixtures import fit_mixture
 from tablewright.ml.points import mean_filled, points_of
 from tablewright.operators.joins import Link, follow
 from tablewright.operators.pivots import pivot
@@ -22,17 +22,25 @@ _PRIORITIES = {
 
 
 def order_value_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean order value of every nation, with a column per order priority."""
-    orders = load_table(spark, data_dir, "orders").select("o_custkey", "o_orderpriority", "o_totalprice")
+    """The mean order value of every nation, with a column per order priority.
+
+    Orders are summed up per customer and priority before any join, so no customer is a hot key.
+    """
+    priority = F.when(F.col("o_orderpriority").isin(list(_PRIORITIES)), F.col("o_orderpriority")).alias("priority")
+    totals = (
+        load_table(spark, data_dir, "orders")
+        .groupBy(F.col("o_custkey").alias("c_custkey"), priority)
+        .agg(F.sum("o_totalprice").alias("value"), F.count("o_totalprice").alias("orders"))
+    )
     customers = load_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
+    sums = F.sum("value").alias("value"), F.sum("orders").alias("orders")
     located = follow(
-        orders,
-        Link(customers, key="c_custkey", via="o_custkey"),
+        totals.join(customers, "c_custkey").groupBy("c_nationkey", "priority").agg(*sums),
         Link(load_table(spark, data_dir, "nation"), key="n_nationkey", via="c_nationkey"),
         Link(load_table(spark, data_dir, "region"), key="r_regionkey", via="n_regionkey", how="left"),
     ).withColumnsRenamed({"n_name": "nation_name", "r_name": "region_name"})
-    mean_value = {"mean": F.avg("o_totalprice")}
-    return pivot(located, ["nation_name", "region_name"], "o_orderpriority", _PRIORITIES, mean_value)
+    mean_value = {"mean": F.try_divide(F.sum("value"), F.sum("orders"))}
+    return pivot(located, ["nation_name", "region_name"], "priority", _PRIORITIES, mean_value)
 
 
 def order_line_mixture(
@@ -48,8 +56,8 @@ def order_line_mixture(
     )
     features = ["quantity", "amount", "unit_price"]
     lines = mean_filled(raw, features)
-    with points_of(lines, None, features, clusters=components) as points:
-        mixture = fit_mixtures(points, [components])[components]
+    with points_of(lines.withColumn("line", F.xxhash64("*")), "line", features, clusters=components) as points:
+        mixture = fit_mixture(points, components)
     report("lines", lambda: mixture.assign(lines).withColumnRenamed("cluster", "component"))
     report("covariances", lambda: mixture.covariance_table(spark))
     report("fit", lambda: literal_table(spark, [(mixture.log_likelihood,)], "log_likelihood double"))

@@ -1,12 +1,19 @@
 """Checked ways to bring a small result into Python."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
+
+MODEL_MEMORY_SETTING = "spark.tablewright.maxModelMegabytes"
+_MODEL_MEGABYTES = 2048
 
 
 class TooManyRows(ValueError):
     """A result that has to be small, such as the classes of a label, is not."""
 
 
+class ModelTooLarge(ValueError):
+    """A model that every machine has to hold whole would not fit."""
+
+
 def rows_if_few(df: DataFrame, limit: int) -> list[Row] | None:
     """All rows of `df`, or None if it has more than `limit`."""
     rows = df.limit(limit + 1).collect()
@@ -19,3 +26,13 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     if rows is None:
         raise TooManyRows(f"found more than {limit:,} {what}")
     return rows
+
+
+def require_model_fits(spark: SparkSession, model_bytes: int, what: str) -> None:
+    """Fail before a fit whose model would take more memory than `spark.tablewright.maxModelMegabytes` allows."""
+    allowed = float(spark.conf.get(MODEL_MEMORY_SETTING, str(_MODEL_MEGABYTES)))
+    if model_bytes > allowed * 2**20:
+        raise ModelTooLarge(
+            f"{what} needs about {model_bytes / 2**20:,.1f} MB on every machine, but only {allowed:,g} MB are allowed. "
+            f"Give Spark more memory and raise {MODEL_MEMORY_SETTING}, or reduce the vocabulary first"
+        )

@@ -44,3 +44,8 @@ def test_a_grand_total_reuses_the_shuffle_of_its_parts(spark, data, name):
     result.collect()
     assert "ReusedExchange" in physical_plan(result)
     assert "listing_name" not in physical_plan(result)
+
+
+def test_orders_are_summed_up_before_they_are_joined(spark, data, no_broadcast):
+    below_the_joins = physical_plan(all_jobs()["order_value_pivot"](spark, data)).rpartition("Join")[2]
+    assert "partial_sum(o_totalprice" in below_the_joins

@@ -47,6 +47,7 @@ def test_bisecting_segments(spark, data, holders):
     assert brute_force.within_cost(holders, found.segment) < 0.35 * brute_force.within_cost(holders)
 
 
+@pytest.mark.slow
 def test_costs_fall_with_more_segments(spark, data, holders):
     sweep = segments.card_cost_sweep(spark, data).toPandas().set_index("k")
     np.testing.assert_allclose(sweep.total_cost, brute_force.within_cost(holders))
@@ -80,6 +81,11 @@ def test_reruns_agree_even_where_a_third_of_the_rows_coincide(spark, rough, job)
     assert_same_rows(job(spark, rough), job(spark, rough))
 
 
+def test_the_mixture_of_order_lines_does_not_depend_on_the_files(spark, rough, tmp_path):
+    spark.read.parquet(f"{rough}/lineitem.parquet").repartition(5).write.parquet(f"{tmp_path}/lineitem.parquet")
+    assert_same_rows(order_line_mixture(spark, str(tmp_path)), order_line_mixture(spark, rough))
+
+
 def test_the_mixture_of_order_lines_accounts_for_every_line(spark, rough, reports):
     lines = read_pandas(rough, "lineitem")
     means = {"quantity": lines.l_quantity, "amount": lines.l_extendedprice}

@@ -6,7 +6,7 @@ import pytest
 
 from tablewright.functions.arrays import as_array
 from tablewright.ml import clustering, silhouette
-from tablewright.ml.mixtures import fit_mixtures
+from tablewright.ml.mixtures import fit_mixture
 from tablewright.ml.points import points_of
 from tests import brute_force
 from tests.support import assert_same_rows
@@ -48,28 +48,23 @@ def test_the_planted_groups_are_found(points, blobs, method):
 
 
 def test_the_sweep_has_its_elbow_at_the_planted_number(points, frame):
-    costs = clustering.kmeans_costs(points, range(1, 10))
-    assert costs.pop(1) == pytest.approx(points.total_cost) == brute_force.within_cost(frame[XY])
+    costs = clustering.cost_sweep(points, clustering.kmeans, range(2, 10))
+    assert points.total_cost == pytest.approx(brute_force.within_cost(frame[XY]))
     assert costs[4] == pytest.approx(brute_force.within_cost(frame[XY], frame.group))
     assert clustering.elbow(costs) == 4
     assert clustering.elbow({2: 9.0, 3: 6.0, 4: 3.0}) == 2
 
 
-def test_one_bisecting_fit_gives_the_costs_of_separate_fits(points):
-    costs = clustering.bisecting_costs(points, [2, 3, 4])
-    assert costs == pytest.approx({k: clustering.bisecting_kmeans(points, k).cost for k in (2, 3, 4)})
-
-
 def test_mixtures_report_their_true_likelihood(points, blobs, frame):
-    mixtures = fit_mixtures(points, [1, 4])
+    mixtures = {size: fit_mixture(points, size, iterations=100) for size in (1, 4)}
     for mixture in mixtures.values():
         density = 0
         for weight, mean, covariance in zip(mixture.weights, mixture.means, mixture.covariances, strict=True):
-            offsets = frame[XY].to_numpy() - (mixture.centre + mean * mixture.scale)
-            unscaled = covariance * np.outer(mixture.scale, mixture.scale)
+            offsets = frame[XY].to_numpy() - (points.mean + mean * points.scale)
+            unscaled = covariance * np.outer(points.scale, points.scale)
             exponent = -0.5 * (offsets @ np.linalg.inv(unscaled) * offsets).sum(axis=1)
             density += weight * np.exp(exponent) / np.sqrt(np.linalg.det(2 * np.pi * unscaled))
-        assert mixture.log_likelihood == pytest.approx(np.log(density).sum(), rel=1e-10)
+        assert mixture.log_likelihood() == pytest.approx(np.log(density).sum(), rel=1e-10)
 
     single = mixtures[1].covariance_table(blobs.sparkSession).toPandas().covariance
     np.testing.assert_allclose(single, frame[XY].cov(ddof=0).to_numpy().ravel(), rtol=1e-9)
@@ -82,10 +77,10 @@ def test_mixtures_report_their_true_likelihood(points, blobs, frame):
 def test_fewer_distinct_rows_than_clusters(spark, distinct_rows):
     rows = spark.range(50 * distinct_rows).selectExpr("id", "double(id DIV 50) AS x", "7D AS y")
     with points_of(rows, "id", XY) as points:
-        assert clustering.kmeans_costs(points, [3]) == {3: pytest.approx(0)}
-        assert clustering.bisecting_costs(points, [3]) == {3: pytest.approx(0)}
-        mixture = fit_mixtures(points, [3])[3]
-        assert np.isfinite(mixture.log_likelihood)
+        for method in (clustering.kmeans, clustering.bisecting_kmeans):
+            assert clustering.cost_sweep(points, method, [3]) == {3: pytest.approx(0)}
+        mixture = fit_mixture(points, 3)
+        assert np.isfinite(mixture.log_likelihood())
         for model in (clustering.kmeans(points, 3), mixture):
             assert model.assign(rows).select("cluster").distinct().count() == distinct_rows
 

@@ -23,10 +23,11 @@ def test_rows_come_back_unchanged_after_losing_the_cache(spark, tmp_path):
 
 
 def test_the_cache_is_released(spark):
-    with pinned(spark.range(5), None, tasks=2) as rows:
+    with pinned(spark.range(5).withColumn("x", F.lit(1)), "id", tasks=2) as rows:
         assert rows.storageLevel.useMemory
     assert not rows.storageLevel.useMemory
 
 
 def test_tasks_stay_bounded_in_size(spark):
     assert 10**13 / task_count(spark, 10**13) <= 16_000_000
+    assert task_count(spark, 10**13, work=10**16) == task_count(spark, 10**13)

@@ -13,11 +13,11 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
-from tablewright.ml import metrics, one_vs_rest
-from tablewright.ml.batches import sum_over_rows
+from tablewright.ml import metrics
 from tablewright.ml.boosting import BoostedLearner
+from tablewright.ml.inspection import settings_of, weights_of
 from tablewright.ml.linear import LinearFormula, coefficient_tests
-from tablewright.ml.one_vs_rest import OneVsRestLearner
+from tablewright.ml.one_vs_rest import one_vs_rest
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.storage import load_model, save_model
 from tablewright.ml.supervised import train_classifiers, train_regressors
@@ -46,12 +46,6 @@ def examples(planted):
         yield cached
 
 
-def test_partial_sums_are_merged_in_a_tree(spark):
-    rows = spark.range(0, 30, numPartitions=40).selectExpr("array(double(id), 1D) AS x", "id")
-    columns, squares = sum_over_rows(rows, lambda x, ids: [x.sum(axis=0), ids @ ids])
-    assert (columns.tolist(), squares) == ([435, 30], 8_555)
-
-
 def test_cross_validation_agrees_with_spark(examples):
     tuned = tune(Learner(DecisionTreeClassifier, grid(maxDepth=(1, 3))), examples, metrics.BEST_ACCURACY)
     tree = DecisionTreeClassifier()
@@ -80,13 +74,13 @@ def test_a_shortened_ensemble_predicts_like_a_separate_fit(examples, booster):
     assert (shared[:, ::2] != shared[:, 1::2]).any()
 
 
-def test_one_vs_rest_reaches_the_optimum_of_sparks_own(examples, monkeypatch):
-    settings = [{"regParam": 0.01}, {"regParam": 0.1, "indices": [2, 1]}]
-    shared = OneVsRestLearner(classes=3).fit_each(examples.rows, settings)
-    monkeypatch.setattr(one_vs_rest, "MAX_HESSIAN_ENTRIES", 0)
-    for ours, stock in zip(shared, OneVsRestLearner(classes=3).fit_each(examples.rows, settings, 3), strict=True):
-        for name in ("coefficients", "intercepts"):
-            np.testing.assert_allclose(ours.getOrDefault(name), stock.getOrDefault(name), atol=2e-3)
+def test_one_vs_rest_on_a_subset_predicts_by_its_listed_weights(examples):
+    model = one_vs_rest([2, 1], regParam=0.1).fit(examples.rows)
+    weights = np.reshape([weight.value for weight in weights_of(model, ["a", "b"], "xyz")], (3, 3))
+    scored = model.transform(examples.rows).collect()
+    margins = np.array([[row.features[2], row.features[1], 1] for row in scored]) @ weights.T
+    assert margins.argmax(axis=1).tolist() == [row.prediction for row in scored]
+    assert settings_of(model)["regParam"] == 0.1
 
 
 def test_models_find_the_planted_signal_and_name_it(spark, planted, tmp_path):

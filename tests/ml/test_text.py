@@ -10,8 +10,9 @@ from tablewright.functions.words import UNICODE_LETTERS
 from tablewright.ml import topics, word_vectors
 from tablewright.ml.categories import Classes
 from tablewright.ml.storage import load_model, save_model
-from tablewright.ml.terms import Vocabulary, term_counts, term_uses, uses_at_rank
+from tablewright.ml.terms import Vocabulary, term_counts
 from tablewright.ml.text import fit_scaled_word_vectors, text_encoder, word_splitter
+from tablewright.runtime.bounds import MODEL_MEMORY_SETTING, ModelTooLarge
 from tests import brute_force
 from tests.support import assert_same_rows, physical_plan
 
@@ -40,11 +41,6 @@ def test_terms_are_counted_without_a_shuffle(texts):
     assert "Exchange" not in physical_plan(counts)
 
 
-def test_uses_by_rank(table):
-    terms = term_uses(table(SCHEMA, [(1, list("aaabbc")), (2, list("cd"))]))
-    assert [uses_at_rank(terms, rank) for rank in range(1, 6)] == [3, 2, 2, 1, 0]
-
-
 def test_learned_weights_apply_to_new_texts(table):
     known = table(SCHEMA, [(1, ["a", "a", "b"]), (2, ["a"]), (3, [])])
     vocabulary = Vocabulary.fit(term_counts(known, "id"), texts=3)
@@ -52,9 +48,20 @@ def test_learned_weights_apply_to_new_texts(table):
     assert_same_rows(weights, [(9, "a", 2, 2, 2 * math.log(4 / 3)), (9, "new", 1, 0, math.log(4))])
 
 
-@pytest.mark.parametrize("trained_words", [20, 500_000])
-def test_word_vectors_separate_the_subjects(spark, table, texts, tmp_path, monkeypatch, trained_words):
-    monkeypatch.setattr(word_vectors, "MAX_TRAINED_WORDS", trained_words)
+def test_every_word_is_trained_however_rare(texts):
+    model = word_vectors.fit_word_vectors(texts, "id", size=2)[-1]
+    assert {row.word for row in model.getVectors().collect()} == {word for text in TEXTS for word in text}
+
+
+def test_a_vocabulary_that_cannot_fit_is_an_error(texts, setting):
+    setting(MODEL_MEMORY_SETTING, "0.1")
+    with pytest.raises(ModelTooLarge, match="310 distinct words"):
+        word_vectors.fit_word_vectors(texts, "id", size=2)
+    with topics.corpus_of(texts, "id") as corpus, pytest.raises(ModelTooLarge, match=MODEL_MEMORY_SETTING):
+        corpus.fit(50)
+
+
+def test_word_vectors_separate_the_subjects(spark, table, texts, tmp_path):
     preparation = fit_scaled_word_vectors(texts, "id", size=3)
     vectors = preparation.as_columns(texts, keep=["id"]).toPandas().set_index("id")
     assert vectors.min().tolist() == [0] * 3 and vectors.max().tolist() == pytest.approx([1] * 3)
@@ -73,12 +80,11 @@ def test_wordless_texts_lie_in_the_middle(table):
     assert_same_rows(fit_scaled_word_vectors(texts, "id", size=2).as_columns(texts), [(0.5, 0.5)] * 2)
 
 
-@pytest.mark.parametrize("named_terms", [10, 2**17])
-def test_topics_are_the_subjects(spark, texts, monkeypatch, named_terms):
-    monkeypatch.setattr(topics, "MAX_NAMED_TERMS", named_terms)
+def test_topics_are_the_subjects(spark, texts):
     with topics.corpus_of(texts, "id") as corpus:
         assert (corpus.texts, corpus.tokens, corpus.vocabulary) == (300, 9_300, 310)
         assert sum(row.features.norm(1) for row in corpus.rows.collect()) == corpus.tokens
+        assert set(corpus.terms) == {word for text in TEXTS for word in text}
         fitted = corpus.fit(2)
         bounds = corpus.bounds(fitted).first()
         assert bounds.log_perplexity == pytest.approx(fitted.model.logPerplexity(corpus.rows))
