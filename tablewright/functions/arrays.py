@@ -25,6 +25,11 @@ def sorted_text(items: ColumnOrName, separator: str) -> Column:
     return F.array_join(F.sort_array(column(items)), separator)
 
 
+def padded(items: ColumnOrName, length: int, filler: Column) -> Column:
+    """The items, followed by as many fillers as make `length` in all. A longer list stays whole."""
+    return F.concat(column(items), F.array_repeat(filler, length - F.size(column(items))))
+
+
 def without_nan(values: ColumnOrName) -> Column:
     """The elements other than NaN, which Spark would otherwise rank above every number."""
     return F.array_remove(column(values), float("nan"))

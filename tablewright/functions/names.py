@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,17 @@ def column(value: ColumnOrName) -> Column:
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
+def distinct_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
+    """`names`, with '_2', '_3', ... after any that Spark, ignoring case, would confuse with an earlier or taken one."""
+    used, wanted, result = {name.lower() for name in taken}, {name.lower() for name in names}, []
+    for name in names:
+        if name.lower() in used:
+            name = next(each for number in count(2) if (each := f"{name}_{number}").lower() not in used | wanted)
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
 def sql_double(value: float) -> str:
     """A number as an SQL constant that keeps every bit."""
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"

@@ -5,15 +5,15 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from tablewright.runtime.workspace import new_folder
+from tablewright.runtime.workspace import output_folder, run_stamp
 from tablewright.sources.folders import current_data, replace
 
 _log = logging.getLogger(__name__)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str | None = None) -> str:
-    """Save `model` in `folder`, by default a new one in the shared folder, and return the path of this version."""
-    version = replace(spark, folder or new_folder(spark, "model"), model.save)
+    """Save `model` in `folder`, by default a new one in the output folder, and return the path of this version."""
+    version = replace(spark, folder or f"{output_folder(spark)}/models/{run_stamp()}", model.save)
     _log.info("saved the model in %s", version)
     return version
 

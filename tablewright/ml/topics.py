@@ -63,6 +63,12 @@ class Topics:
         return PipelineModel([*preparation, nothing_known, even_shares])
 
 
+def topic_count(pipeline: PipelineModel) -> int:
+    """The number of topics in a `Topics.pipeline`."""
+    last = pipeline.stages[-1]
+    return last.getK() if isinstance(last, LDAModel) else len(last.getOrDefault("values"))
+
+
 def assign_topics(pipeline: PipelineModel, texts: DataFrame) -> DataFrame:
     """`texts` with their `words`, how many of them are `known_words`, the topic `shares` and the leading `topic`."""
     counts = F.unwrap_udt("features")["values"]

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.runtime.workspace import shared_folder
+from tablewright.ml.storage import load_model, save_model
+from tablewright.runtime.concurrency import run_concurrently
+from tablewright.runtime.workspace import output_folder
 from tablewright.sources.folders import list_names
 from tablewright.sources.tables import literal_table
 
@@ -24,16 +27,17 @@ _SCHEMAS = {
 
 @dataclass
 class Run:
-    """One training of one model. Whoever trains it fills in `params`, as JSON, and `metrics`."""
+    """One training of one model. Whoever trains it fills in `params`, as JSON, `metrics` and the fitted `model`."""
 
     name: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     params: str | None = None
     metrics: dict[str, float] = field(default_factory=dict)
+    model: PipelineModel | None = None
 
 
 class RunStore:
-    """The experiments in a folder, by default `experiments` in the shared folder.
+    """The experiments in a folder, by default `experiments` in the output folder.
 
     Every write goes to a subfolder of its own, so applications can record at the same time and nothing recorded
     earlier is ever touched.
@@ -41,7 +45,7 @@ class RunStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
-        self._folder = folder or f"{shared_folder(spark)}/experiments"
+        self._folder = folder or f"{output_folder(spark)}/experiments"
 
     def experiments(self) -> DataFrame:
         """Every `experiment` with the time at which it was created."""
@@ -53,12 +57,25 @@ class RunStore:
         latest = F.max_by(F.struct(*records.columns), F.col("status") != "RUNNING")
         return records.groupBy("run_id").agg(latest.alias("latest")).select("latest.*")
 
+    def best_run(self, experiment: str, metric: str) -> Row:
+        """The finished run with the highest value of a metric. Ties go to the first name, then to the latest run."""
+        finished = self.runs(experiment).where("status = 'FINISHED'")
+        value = F.try_element_at("metrics", F.lit(metric))
+        best = finished.orderBy(value.desc(), "name", F.desc("recorded_at")).first()
+        if best is None:
+            raise LookupError(f"{self._folder} holds no finished run of {experiment!r}")
+        return best
+
+    def model(self, run_id: str) -> PipelineModel:
+        """The fitted model that was stored with a run."""
+        return load_model(self._spark, f"{self._folder}/models/{run_id}")
+
     @contextmanager
     def record(self, experiment: str, names: Sequence[str], tags: Mapping[str, str]) -> Iterator[dict[str, Run]]:
         """Open a run per name, creating the experiment if it is new.
 
-        The runs are RUNNING during the block. At its end they become FINISHED in the same record that stores
-        their results, or FAILED if it raised.
+        The runs are RUNNING during the block. At its end their models are saved, and they become FINISHED in the
+        same record that stores their results, or FAILED if anything raised.
         """
         if self._read("experiments").where(F.col("experiment") == experiment).isEmpty():
             self._append("experiments", [(experiment,)])
@@ -68,9 +85,13 @@ class RunStore:
             rows = [(experiment, run.run_id, run.name, status, tags, run.params, run.metrics) for run in runs.values()]
             self._append("runs", rows)
 
+        def save(run: Run) -> None:
+            save_model(self._spark, run.model, f"{self._folder}/models/{run.run_id}")
+
         store("RUNNING")
         try:
             yield runs
+            run_concurrently(self._spark, save, [run for run in runs.values() if run.model])
         except Exception:
             store("FAILED")
             raise

@@ -107,6 +107,8 @@ def attribute_itemsets(df: DataFrame, items: Mapping[str, Column], min_support:
 def shortest_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Those of the association rules that `recommend` needs to give the same result as with all of them.
 
+    Each has its `antecedent` and `consequent`, the `freq` of baskets with both, and the `antecedent_freq`.
+
     A longer antecedent can add a recommendation only where its start has the support but lacks the confidence, so
     only such antecedents are extended. Mining all rules instead takes 2^n steps once n items often occur together.
     """
@@ -125,7 +127,7 @@ def shortest_rules(baskets: DataFrame, min_support: float, min_confidence: float
         premises = counts.where("consequent IS NULL").selectExpr("antecedent", "freq AS antecedent_freq")
         rules = counts.where("consequent IS NOT NULL").join(premises, "antecedent")
         confident = F.col("freq") / F.col("antecedent_freq") >= min_confidence
-        found.append(rules.where(confident).select("antecedent", "consequent"))
+        found.append(rules.where(confident).select("antecedent", "consequent", "freq", "antecedent_freq"))
         weak = rules.where(~confident).select("antecedent").distinct()
         if weak.isEmpty():
             return append(*found)
@@ -136,6 +138,31 @@ def shortest_rules(baskets: DataFrame, min_support: float, min_confidence: float
         )
 
 
+def minimal_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+    """The association rules for which no part of the `antecedent` already leads to the same `consequent`.
+
+    They have the columns of `Itemsets.rules`. Where n items always occur together, they are n(n - 1) and not n 2^n.
+    """
+    rules, total = materialize(shortest_rules(baskets, min_support, min_confidence), "rules"), baskets.count()
+    longer = rules.where(F.size("antecedent") > 1).selectExpr("antecedent", "consequent", "explode(antecedent) AS item")
+    parts = rules.selectExpr("antecedent AS part", "consequent", "antecedent[0] AS item")
+    is_within = (F.col("part") != F.col("antecedent")) & (F.size(F.array_except("part", "antecedent")) == 0)
+    redundant = balanced_join(longer, parts, ["consequent", "item"]).where(is_within)
+    singles = baskets.select(F.explode("items").alias("consequent")).groupBy("consequent").count()
+    confidence = F.col("freq") / F.col("antecedent_freq")
+    return (
+        rules.join(redundant, ["antecedent", "consequent"], "left_anti")
+        .join(singles, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            (F.col("freq") / total).alias("support"),
+            confidence.alias("confidence"),
+            (confidence * total / F.col("count")).alias("lift"),
+        )
+    )
+
+
 def recommend(baskets: DataFrame, key: str, rules: DataFrame) -> DataFrame:
     """Add `recommended`: the sorted items that a basket lacks and that a rule leads to from its `items`.
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import column, text_array
+from tablewright.functions.names import column, distinct_names, text_array
 from tablewright.operators.columns import stack
 from tablewright.runtime.bounds import collect_at_most
 from tablewright.runtime.workspace import checkpoint
@@ -45,8 +45,10 @@ def pivot_discovered(df: DataFrame, rows: Sequence[str], across: str, metric: Co
 
 
 def unpivot(wide: DataFrame, rows: Sequence[str], across: str, cell: str, cell_type: str) -> DataFrame:
-    """One row per cell of a cross-table, empty cells included."""
-    headings = [name for name in wide.columns if name not in rows]
-    return stack(wide, headings, cell_type, keep=rows).select(
+    """One row per cell of a cross-table, empty cells included. The `rows` columns come first, as in a `pivot`."""
+    headings = wide.columns[len(rows) :]
+    # Headings come from the data and may differ only in case, so the columns are addressed by position.
+    names = distinct_names(headings, taken=rows)
+    return stack(wide.toDF(*rows, *names), names, cell_type, keep=rows).select(
         *map(column, rows), text_array(headings)[F.col("position")].alias(across), F.col("value").alias(cell)
     )

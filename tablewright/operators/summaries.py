@@ -4,16 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tablewright.functions.names import column, quoted
 from tablewright.functions.numbers import finite_or_null
-from tablewright.operators.columns import finite_values, name_positions, numeric_columns, stack
+from tablewright.operators.columns import columns_of_type, finite_values, name_positions, numeric_columns, stack
 from tablewright.operators.joins import append
 from tablewright.operators.quantiles import group_for_sketching, interpolated_quantile, ranked_counts, sketch
 from tablewright.sources.tables import literal_table
 
 # Beyond this population skewness, to either side, a column calls for treatment.
 SKEW_LIMIT = 1.0
+_NUMBER = r"\A *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def shapes(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,21 +93,21 @@ def validate_columns(df: DataFrame) -> DataFrame:
     """A check of freshly loaded data: each column's `kind`, its `filled` cells and, if numeric, its range.
 
     The kind is 'integer' where all values are whole numbers, 'number' for other numeric columns, else 'text'.
-    The quartiles are estimates; the extremes are exact.
+    A text counts as a number only if it spells one in decimal digits. The quartiles are estimates.
     """
-    numeric = set(numeric_columns(df))
-    values = {quoted(name): quoted(name) if name in numeric else "NULL" for name in df.columns}
+    texts, numbers = map(quoted, columns_of_type(df, StringType)), map(quoted, numeric_columns(df))
+    values = dict.fromkeys(map(quoted, df.columns), "NULL") | {name: name for name in numbers}
+    values |= {name: f"if({name} RLIKE r'{_NUMBER}', {name}, NULL)" for name in texts}
     cells = ", ".join(f"struct({name} IS NOT NULL AS filled, double({each}) AS value)" for name, each in values.items())
     value = F.col("cell.value")
-    whole = F.bool_and(value % 1 == 0)
+    is_numeric = F.count(value) == F.count_if("cell.filled")
+    whole = F.when(is_numeric, F.bool_and(value % 1 == 0))
     quartiles = sketch(value, [0.25, 0.75])
+    ranges = {"min_value": F.min(value), "p25": quartiles[0], "p75": quartiles[1], "max_value": F.max(value)}
     checks = group_for_sketching(df.selectExpr(f"posexplode(array({cells})) AS (position, cell)")).agg(
         F.when(whole, "integer").when(~whole, "number").alias("kind"),
         F.count("*").alias("row_count"),
         F.count_if("cell.filled").alias("filled"),
-        F.min(value).alias("min_value"),
-        quartiles[0].alias("p25"),
-        quartiles[1].alias("p75"),
-        F.max(value).alias("max_value"),
+        *(F.when(is_numeric, each).alias(name) for name, each in ranges.items()),
     )
     return name_positions(checks, df.columns, "column_name").fillna({"kind": "text", "row_count": 0, "filled": 0})

@@ -16,13 +16,13 @@ from tablewright.operators.missing import missing_profile
 from tablewright.operators.sampling import sample
 from tablewright.plans.cards.fields import KEY, TABLE, USAGE
 from tablewright.runtime.concurrency import run_concurrently
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import literal_table, load_table
 
 MIXTURE_FEATURES = ("balance", "credit_limit", "payments")
 
 
-def card_segments(spark: SparkSession, data_dir: str, *, k: int = 15, report: Reporter = log_report) -> DataFrame:
+def card_segments(spark: SparkSession, data_dir: str, *, k: int = 15, report: Reporter = store_report) -> DataFrame:
     """The k-means segment of every holder, with the squared distance to its centre."""
     raw = load_table(spark, data_dir, TABLE)
     report("missing_values", lambda: missing_profile(raw))
@@ -72,7 +72,7 @@ def card_cost_sweep(spark: SparkSession, data_dir: str, *, max_k: int = 49) -> D
 
 
 def auto_k_clusters(
-    spark: SparkSession, data_dir: str, *, max_k: int = 9, fraction: float = 0.1, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, max_k: int = 9, fraction: float = 0.1, report: Reporter = store_report
 ) -> DataFrame:
     """Choose the number of segments at the elbow of a sweep over a sample, then cluster all holders with it."""
     raw = load_table(spark, data_dir, TABLE)

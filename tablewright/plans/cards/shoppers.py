@@ -7,7 +7,7 @@ from tablewright.functions.recode import Band, band_of
 from tablewright.operators.patterns import attribute_itemsets, basket, tagged_item
 from tablewright.operators.summaries import value_counts
 from tablewright.plans.cards.fields import TABLE
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_table
 
 # Per trait: its whole-number column, and the first and last value of its middle band.
@@ -15,7 +15,7 @@ _MIDDLE_BANDS = {"age": ("age", 30, 55), "income": ("income", 40, 70), "spending
 
 
 def shopper_itemsets(
-    spark: SparkSession, data_dir: str, *, min_support: float = 0.2, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, min_support: float = 0.2, report: Reporter = store_report
 ) -> DataFrame:
     """The common combinations of gender and bands of age, income and spending."""
     shoppers = load_table(spark, data_dir, TABLE)

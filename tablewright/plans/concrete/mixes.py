@@ -11,7 +11,7 @@ from tablewright.ml.what_if import best_trials
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
 from tablewright.plans.concrete.fields import INGREDIENTS, INPUTS, KEY, STRENGTH, TABLE
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_spread, load_table
 
 _TERMS = (*INGREDIENTS, "log_age")
@@ -29,7 +29,7 @@ def concrete_estimates(spark: SparkSession, data_dir: str, *, entered: DataFrame
 
 
 def concrete_cement_what_if(
-    spark: SparkSession, data_dir: str, *, count: int = 5, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, count: int = 5, report: Reporter = store_report
 ) -> DataFrame:
     """For every mix, the cement amounts with the highest predicted strength if nothing else changes.
 

@@ -13,7 +13,7 @@ from tablewright.ml.tasks import regression_task
 from tablewright.operators.correlation import pearson_pairs
 from tablewright.operators.missing import complete_rows, drop_impact, is_complete
 from tablewright.plans.concrete.fields import INPUTS, KEY, STRENGTH, TABLE
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import literal_table, load_table
 
 _TREE_MODELS = ("boosted_trees", "decision_tree", "random_forest")
@@ -29,7 +29,7 @@ def linear_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_tests(load_table(spark, data_dir, TABLE), INPUTS, STRENGTH)
 
 
-def concrete_leaderboard(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def concrete_leaderboard(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """The training and held-out error of four tuned regressors of strength."""
     mixes = load_table(spark, data_dir, TABLE)
     report("dropped", lambda: drop_impact(mixes, {"incomplete": is_complete(mixes, [*INPUTS, STRENGTH])}))
@@ -40,7 +40,7 @@ def concrete_leaderboard(spark: SparkSession, data_dir: str, *, report: Reporter
 
 
 def concrete_top_factors(
-    spark: SparkSession, data_dir: str, *, count: int = 4, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, count: int = 4, report: Reporter = store_report
 ) -> DataFrame:
     """The inputs ranked by their importance to each of three tree models, with the first `count` selected.
 

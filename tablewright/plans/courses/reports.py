@@ -14,7 +14,7 @@ from tablewright.functions.recode import first_match
 from tablewright.operators.joins import balanced_join, lookup, unmatched
 from tablewright.operators.ordering import top_k
 from tablewright.operators.pivots import pivot_discovered, unpivot
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_table
 
 _OFFERING = ["offering_uuid"]
@@ -53,7 +53,7 @@ def subject_facility_pivot(
     data_dir: str,
     *,
     facilities: Sequence[str] = ("0140", "0545", "0469", "0031"),
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """The sections of every subject in each of the `facilities` that is in use, one row per cell."""
     section_counts = (

@@ -12,7 +12,7 @@ from tablewright.ml.supervised import train_classifiers
 from tablewright.ml.tasks import Task
 from tablewright.ml.text import compare_representations, fit_scaled_word_vectors, text_task, word_splitter
 from tablewright.operators.missing import DropPolicy, complete_rows, drop_impact, missing_profile
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_spread
 
 _NEEDED = ("text", "lang")
@@ -24,7 +24,7 @@ def text_model_grid(
     *,
     vector_size: int = 3,
     models: Sequence[str] = (),
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """The held-out accuracy of three text representations under eight classifiers, or the `models` named."""
     documents = load_spread(spark, data_dir, "documents")

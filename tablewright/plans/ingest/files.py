@@ -1,4 +1,8 @@
-"""Loading, checking and rewriting delivered files. Running a job again replaces what it wrote before."""
+"""Loading, checking and rewriting delivered files. Running a job again replaces what it wrote before.
+
+CSV values may hold line breaks, which forces Spark to read each file in one task. Where they hold none, turn
+`multiline` off, and large files are split among tasks.
+"""
 
 from collections.abc import Sequence
 
@@ -9,10 +13,11 @@ from tablewright.functions.names import text_array
 from tablewright.operators.columns import stack
 from tablewright.operators.joins import append
 from tablewright.operators.missing import missing_profile
+from tablewright.operators.nested import profile_paths
 from tablewright.operators.summaries import shapes, validate_columns, value_counts
 from tablewright.operators.views import publish_view
 from tablewright.plans.personality.fields import ITEMS, valid_answer
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.delimited import read_csv, read_csv_catalog, write_csv
 from tablewright.sources.json_lines import read_json
 from tablewright.sources.parquet import read_parquet, read_partitions, write_parquet
@@ -20,9 +25,9 @@ from tablewright.sources.parquet import read_parquet, read_partitions, write_par
 _SEASON_VIEWS = "channel_title string, season int, views bigint"
 
 
-def validate_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    """Load headed CSV files of unknown types, write them out again as CSV, and check every column."""
-    table = read_csv(spark, input_dir, infer_types=True)
+def validate_csv(spark: SparkSession, input_dir: str, output_dir: str, *, multiline: bool = True) -> DataFrame:
+    """Load headed CSV files of unknown types, write them out again with every cell unchanged, and check each column."""
+    table = read_csv(spark, input_dir, multiline=multiline)
     write_csv(table, output_dir)
     return validate_columns(table)
 
@@ -37,22 +42,28 @@ def convert_json(spark: SparkSession, input_dir: str, output_dir: str, *, schema
     return missing_profile(stored.where("parsed").drop("parsed"))
 
 
-def load_catalog(spark: SparkSession, input_dir: str, *, publish: bool = False) -> DataFrame:
-    """The shape of every table `NAME.csv` in a folder. With `publish`, each also becomes the view NAME.
+def profile_nested_json(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Store JSON-lines files of unknown layout as typed, nested Parquet, and profile the fields at every depth."""
+    stored = read_parquet(spark, write_parquet(read_json(spark, input_dir), output_dir))
+    return profile_paths(stored.drop("parsed"))
+
+
+def load_catalog(spark: SparkSession, input_dir: str, *, publish: bool = True, multiline: bool = True) -> DataFrame:
+    """The shape of every table `NAME.csv` in a folder. Unless `publish` is off, each also becomes the view NAME.
 
     `sources.delimited.read_csv_catalog` gives the same tables by name without touching the session's views.
     """
-    tables = read_csv_catalog(spark, input_dir)
+    tables = read_csv_catalog(spark, input_dir, multiline=multiline)
     if publish:
         for name, table in tables.items():
             publish_view(table, name)
     return shapes(spark, tables)
 
 
-def count_answers(spark: SparkSession, input_dir: str) -> DataFrame:
+def count_answers(spark: SparkSession, input_dir: str, *, multiline: bool = True) -> DataFrame:
     """How often each answer occurs per item in a tab-separated personality export; invalid answers count as null."""
     return (
-        stack(read_csv(spark, input_dir, separator="\t"), ITEMS, "string")
+        stack(read_csv(spark, input_dir, separator="\t", multiline=multiline), ITEMS, "string")
         .groupBy("position", valid_answer("value").cast("int").alias("answer"))
         .agg(F.count("*").alias("responses"))
         .select(text_array(ITEMS)[F.col("position")].alias("item"), "answer", "responses")
@@ -65,13 +76,14 @@ def store_by_season(
     output_dir: str,
     *,
     seasons: Sequence[int] = (2010, 2011, 2012),
-    report: Reporter = log_report,
+    multiline: bool = True,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """Store CSV rows of channel, season and views as Parquet, and summarize the views of chosen seasons.
 
     `output_dir` gets the datasets `plain` and `by_season`. The summary reads only the chosen seasons' files.
     """
-    typed = read_csv(spark, input_dir, _SEASON_VIEWS).select("season", "views")
+    typed = read_csv(spark, input_dir, _SEASON_VIEWS, multiline=multiline).select("season", "views")
     plain = read_parquet(spark, write_parquet(typed, f"{output_dir}/plain"), schema=typed.schema)
     partitioned = write_parquet(plain, f"{output_dir}/by_season", partition_by=["season"])
     report("stored_seasons", lambda: value_counts(read_parquet(spark, partitioned, schema=typed.schema), "season"))

@@ -9,7 +9,7 @@ from tablewright.ml.mixtures import fit_mixture
 from tablewright.ml.points import mean_filled, points_of
 from tablewright.operators.joins import Link, follow
 from tablewright.operators.pivots import pivot
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import literal_table, load_table
 
 _PRIORITIES = {
@@ -44,7 +44,7 @@ def order_value_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_mixture(
-    spark: SparkSession, data_dir: str, *, components: int = 5, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, components: int = 5, report: Reporter = store_report
 ) -> DataFrame:
     """Segments of order lines by quantity, amount and unit price: each fitted Gaussian beside its members' values."""
     raw = load_table(spark, data_dir, "lineitem").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.recode import any_in, first_match
 from tablewright.operators.patterns import attribute_itemsets, basket, frequent_sequences, recommend, tagged_item
 from tablewright.plans.personality.fields import TABLE, valid_answer
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_spread, load_table
 
 _AGREE = ("4", "5")
@@ -22,7 +22,7 @@ def personality_type_predictions(
     *,
     min_support: float = 0.3,
     min_confidence: float = 0.1,
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """The two personality types of every respondent, and the other types that association rules lead to."""
     vert = [(any_in(_OUTGOING, _AGREE), "extrovert"), (any_in(_OUTGOING, _DISAGREE), "introvert")]

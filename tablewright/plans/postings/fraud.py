@@ -21,7 +21,7 @@ from tablewright.operators.missing import missing_profile
 from tablewright.operators.ordering import number_rows
 from tablewright.operators.sampling import sample_by_label
 from tablewright.operators.summaries import value_counts
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.runtime.workspace import checkpoint
 from tablewright.sources.tables import load_spread, load_table
 
@@ -45,7 +45,7 @@ def posting_undersample(
     *,
     genuine_share: float = _GENUINE_SHARE,
     seed: int = _SAMPLE_SEED,
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """All fraudulent postings and a random share of the genuine ones. Invalid labels are dropped."""
     postings = load_table(spark, data_dir, "job_postings").select("job_id", "fraudulent", "title")
@@ -61,7 +61,7 @@ def fraud_model_grid(
     *,
     vector_size: int = 30,
     models: Sequence[str] = (),
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """Held-out outcomes and F1 of three text representations under eight classifiers, or the `models` named."""
     postings = load_spread(spark, data_dir, "job_postings")
@@ -73,7 +73,7 @@ def fraud_model_grid(
     return compare_representations(task, vector_size, metrics.BEST_POSITIVE_F1, _OUTCOMES, models)
 
 
-def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def fraud_review_queue(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """Every described posting ranked for human review, the likeliest fraud first.
 
     Postings without a valid label are ranked too. They are never trained on, so they count as held out.

@@ -9,7 +9,7 @@ from tablewright.functions.numbers import whole_number
 from tablewright.functions.words import normalize, without_stop_words, words
 from tablewright.ml.terms import Vocabulary, term_counts
 from tablewright.ml.text import BUCKETS, fit_tfidf
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.runtime.workspace import materialize, new_folder
 from tablewright.sources.delimited import read_csv, write_csv
 from tablewright.sources.tables import load_spread, load_table
@@ -32,7 +32,7 @@ def posting_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def term_weights(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def term_weights(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """The count and TF-IDF weight of every word in every description. No word is too rare or too common."""
     texts = _descriptions(spark, data_dir).select("job_id", words("description").alias("words"))
     counts = materialize(term_counts(texts, "job_id"), "term-counts")

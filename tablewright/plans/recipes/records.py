@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.json_lines import discover_fields, infer_schema, parse_records
 from tablewright.sources.tables import load_spread
 
@@ -27,7 +27,7 @@ def recipe_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recipe_schema_discovery(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def recipe_schema_discovery(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """The fields that the lines really have, with their types and how often they are missing."""
     lines = load_spread(spark, data_dir, TABLE)
     report("records", lambda: parse_records(lines, infer_schema(lines)))

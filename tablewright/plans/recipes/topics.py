@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import bigint
 from tablewright.functions.words import words
-from tablewright.ml.topics import corpus_of
+from tablewright.ml.storage import load_model, save_model
+from tablewright.ml.text import word_splitter
+from tablewright.ml.topics import assign_topics, corpus_of, topic_count
 from tablewright.operators.missing import drop_impact, missing_profile
 from tablewright.plans.recipes.records import SCHEMA, TABLE
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.runtime.workspace import materialize
 from tablewright.sources.json_lines import parse_records
 from tablewright.sources.tables import load_spread
 
 
 def recipe_topic_sweep(
-    spark: SparkSession, data_dir: str, *, max_topics: int = 29, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, max_topics: int = 29, report: Reporter = store_report
 ) -> DataFrame:
     """Bounds on the likelihood and perplexity of topic models of every size, to choose the number of topics."""
     with corpus_of(_described_recipes(spark, data_dir, report), "line_no") as corpus:
@@ -23,7 +25,7 @@ def recipe_topic_sweep(
 
 
 def recipe_topic_terms(
-    spark: SparkSession, data_dir: str, *, topics: int = 4, terms: int = 5, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, topics: int = 4, terms: int = 5, report: Reporter = store_report
 ) -> DataFrame:
     """The strongest words of each theme."""
     with corpus_of(_described_recipes(spark, data_dir, report), "line_no") as corpus:
@@ -34,7 +36,7 @@ def recipe_topic_terms(
 
 
 def recipe_topic_tags(
-    spark: SparkSession, data_dir: str, *, topics: int = 4, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, topics: int = 4, report: Reporter = store_report
 ) -> DataFrame:
     """Every recipe with its share of each theme (`p0`, ...) and the theme that dominates it."""
     recipes = _described_recipes(spark, data_dir, report)
@@ -44,6 +46,37 @@ def recipe_topic_tags(
     return themes.assign(recipes).select("line_no", F.size("words").alias("word_count"), *shares, "topic")
 
 
+def recipe_upload_tagging(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: int = 4,
+    first_upload_year: int = 2017,
+    model_dir: str | None = None,
+    report: Reporter = store_report,
+) -> DataFrame:
+    """Learn themes from the archive of older and undated recipes, save that model, and tag the newer ones with it."""
+    records = parse_records(load_spread(spark, data_dir, TABLE), SCHEMA).where("parsed")
+    is_upload = F.coalesce(F.year("Published") >= first_upload_year, F.lit(False)).alias("is_upload")
+    recipes = materialize(records.select("line_no", "Description", is_upload), "recipes")
+    splitter = word_splitter("Description")
+    archive = splitter.transform(recipes.where("NOT is_upload")).where(F.size("words") > 0)
+    with corpus_of(archive, "line_no") as corpus:
+        themes = corpus.fit(topics)
+    report("top_terms", lambda: themes.top_terms(spark, 5))
+    return tag_recipes(recipes.where("is_upload"), save_model(spark, themes.pipeline(splitter), model_dir))
+
+
+def tag_recipes(recipes: DataFrame, model_dir: str) -> DataFrame:
+    """The themes of every `Description` that has words, by a saved model. They are null if it knows none of them."""
+    model = load_model(recipes.sparkSession, model_dir)
+    is_known = F.col("known_words") > 0
+    shares = [F.when(is_known, F.col("shares")[topic]).alias(f"p{topic}") for topic in range(topic_count(model))]
+    tagged = assign_topics(model, recipes.select("line_no", "Description")).where(F.size("words") > 0)
+    counts = F.size("words").alias("word_count"), F.col("known_words").alias("known_count")
+    return tagged.select("line_no", *counts, *shares, F.when(is_known, F.col("topic")).alias("topic"))
+
+
 def _described_recipes(spark: SparkSession, data_dir: str, report: Reporter) -> DataFrame:
     """The `words` of the complete records whose description has any."""
     records = parse_records(load_spread(spark, data_dir, TABLE), SCHEMA)

@@ -10,7 +10,7 @@ from tablewright.ml.tasks import Task, regression_task
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.summaries import describe
 from tablewright.plans.rentals.fields import typed_listings
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.runtime.workspace import materialize
 from tablewright.sources.tables import load_table
 
@@ -23,7 +23,7 @@ def home_price_leaderboard(
     *,
     thorough: bool = False,
     model_dir: str | None = None,
-    report: Reporter = log_report,
+    report: Reporter = store_report,
 ) -> DataFrame:
     """The training and held-out error of four tuned regressors of price. The linear one is saved in `model_dir`.
 
@@ -38,7 +38,7 @@ def home_price_leaderboard(
 
 
 def home_price_residuals(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, report: Reporter = store_report
 ) -> DataFrame:
     """The price that boosted trees predict for every usable listing, with the error in money and in percent.
 

@@ -9,7 +9,7 @@ from tablewright.operators.columns import repair_types
 from tablewright.operators.fuzzy import fuzzy_join
 from tablewright.operators.missing import DropPolicy
 from tablewright.plans.rentals.fields import MEASURES, typed_listings
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_table
 
 ROOM_TYPES = ("Entire home", "Private room", "Shared room")
@@ -53,7 +53,7 @@ def listing_repair(spark: SparkSession, data_dir: str, *, min_present: int = 8)
     return missing.fill_mean(filled, ["price", "latitude", "longitude"])
 
 
-def listing_typed(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def listing_typed(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """The listings' numbers and dates in real types, with those written like '$1,200' or '12+' recovered.
 
     The report shows what is missing afterwards; compare it with `missing_profile` to see what was unreadable.

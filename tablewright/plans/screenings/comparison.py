@@ -17,14 +17,15 @@ from tablewright.ml.tracking import RunStore
 from tablewright.ml.tuning import Learner, grid
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.ordering import is_first
-from tablewright.operators.sampling import SPLIT_SEED
+from tablewright.operators.sampling import SPLIT_SEED, is_held_out
 from tablewright.plans.screenings.fields import INPUTS, KEY, TABLE, TARGET
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
+from tablewright.runtime.workspace import new_folder
 from tablewright.sources.tables import load_table
 
 
 def screening_leaderboard(
-    spark: SparkSession, data_dir: str, *, models: Sequence[str] = (), report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, models: Sequence[str] = (), report: Reporter = store_report
 ) -> DataFrame:
     """The held-out accuracy of eight kinds of classifier, or of the `models` named, each tuned and refitted."""
     task = classification_task(complete_rows(load_table(spark, data_dir, TABLE)), KEY, TARGET)
@@ -47,7 +48,7 @@ def screening_tracked_runs(
 ) -> DataFrame:
     """Nine classifiers, or the `models` named, trained as recorded runs and compared from the stored records.
 
-    The store in `store_dir` keeps the runs of earlier executions; only those of this one are returned.
+    The store in `store_dir` keeps all runs with their fitted models; only those of this execution are returned.
     """
     screenings = complete_rows(load_table(spark, data_dir, TABLE))
     task = classification_task(screenings, KEY, TARGET, Split(test_share=1 - train_share, seed=seed))
@@ -63,6 +64,7 @@ def screening_tracked_runs(
         for score in trained.held_out_scores(accuracy=metrics.accuracy).collect():
             runs[score.model].params = json.dumps(settings_of(trained.model(score.model)))
             runs[score.model].metrics["accuracy"] = score.accuracy
+            runs[score.model].model = trained.labeller(score.model)
 
     recorded = (
         store.runs(experiment)
@@ -78,3 +80,38 @@ def screening_tracked_runs(
         )
     )
     return recorded.withColumn("is_best", is_first(recorded, [F.desc("accuracy"), F.col("model")]))
+
+
+def screening_best_run_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    experiment: str = "Experiment-1",
+    store_dir: str | None = None,
+    record: bool = True,
+) -> DataFrame:
+    """Classify every questionnaire with complete inputs, labelled or not, by the best recorded run.
+
+    The runs of `screening_tracked_runs` are first recorded in `store_dir`, by default a new store. Without `record`,
+    the runs that are already there compete.
+    """
+    store_dir = store_dir or new_folder(spark, "runs")
+    if record:
+        screening_tracked_runs(spark, data_dir, experiment=experiment, store_dir=store_dir)
+    return classify_by_best_run(load_table(spark, data_dir, TABLE), store_dir, experiment)
+
+
+def classify_by_best_run(screenings: DataFrame, store_dir: str, experiment: str) -> DataFrame:
+    """Apply the stored model of an experiment's most accurate run. `side` tells what that run did with each row."""
+    store = RunStore(screenings.sparkSession, store_dir)
+    best = store.best_run(experiment, "accuracy")
+    held_out = is_held_out(KEY, 1 - float(best.tags["train_share"]), int(best.tags["seed"]))
+    scored = store.model(best.run_id).transform(complete_rows(screenings, INPUTS))
+    return scored.select(
+        KEY,
+        F.col(TARGET).alias("actual"),
+        F.when(F.col(TARGET).isNull(), "new").when(held_out, "test").otherwise("train").alias("side"),
+        "predicted",
+        F.lit(best.name).alias("model"),
+        F.lit(best.metrics["accuracy"]).cast("double").alias("accuracy"),
+    )

@@ -11,12 +11,12 @@ from tablewright.ml.tasks import NOTHING_HELD_OUT, classification_task
 from tablewright.operators.missing import complete_rows
 from tablewright.operators.sampling import SPLIT_SEED, TEST_SHARE, is_held_out
 from tablewright.plans.screenings.fields import INPUTS, KEY, TABLE, TARGET, TEXT_INPUTS
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import literal_table, load_table
 
 
 def screening_features(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, report: Reporter = log_report
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, report: Reporter = store_report
 ) -> DataFrame:
     """Every complete questionnaire as a label and 17 features: indexed, treated for skew and scaled to 0..1.
 

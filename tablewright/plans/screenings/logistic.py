@@ -16,13 +16,13 @@ from tablewright.ml.tasks import NOTHING_HELD_OUT, STANDARD_SPLIT, Split, Task,
 from tablewright.ml.tuning import Learner, grid
 from tablewright.operators.missing import complete_rows
 from tablewright.plans.screenings.fields import INPUTS, KEY, TABLE, TARGET
-from tablewright.runtime.reporting import Reporter, log_report
+from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import literal_table, load_table
 
 _MODEL = "logistic"
 
 
-def screening_logistic_scores(spark: SparkSession, data_dir: str, *, report: Reporter = log_report) -> DataFrame:
+def screening_logistic_scores(spark: SparkSession, data_dir: str, *, report: Reporter = store_report) -> DataFrame:
     """The probability of 'Yes' for every complete questionnaire, with diagnostics on the held-out ones."""
     trained = _train_plain(_task(spark, data_dir, STANDARD_SPLIT))
     scored = trained.scored(_MODEL)

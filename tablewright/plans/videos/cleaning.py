@@ -1,17 +1,20 @@
 """Row-by-row cleaning of trending entries. None of these jobs shuffles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tablewright.functions.arrays import pieces, sorted_text
+from tablewright.functions.arrays import padded, pieces, sorted_text
 from tablewright.functions.custom import apply_function
 from tablewright.functions.dates import parse_utc_time, utc_date, years_between
+from tablewright.functions.names import text_array
 from tablewright.functions.numbers import whole_number
 from tablewright.functions.recode import first_match
 from tablewright.functions.social import first_mention, hashtags, strip_links
 from tablewright.functions.words import has_word, strip_punctuation
-from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list, trending_day
+from tablewright.plans.videos.fields import NO_TAGS, TABLE, TAG_SEPARATOR, tag_list, trending_day
 from tablewright.sources.tables import load_spread, load_table
 
 
@@ -74,6 +77,22 @@ def title_tag_arrays(spark: SparkSession, data_dir: str, *, dropped_word: str =
     )
 
 
+def video_watch_list_export(
+    spark: SparkSession, data_dir: str, *, watch_list: Sequence[str] = ("dating", "marriage"), slots: int = 10
+) -> DataFrame:
+    """A review sheet: whether each entry has a tag on the watch list, its tags in `slots`, and its trimmed title."""
+    tags = F.coalesce(tag_list(), F.array()).alias("tags")
+    entries = load_table(spark, data_dir, TABLE).select("video_id", "trending_date", "title", tags)
+    return entries.select(
+        "video_id",
+        "trending_date",
+        F.arrays_overlap("tags", text_array(watch_list)).alias("watched"),
+        F.array_join(padded("tags", slots, F.lit(NO_TAGS)), TAG_SEPARATOR).alias("tag_slots"),
+        F.ltrim("title").alias("left_trimmed"),
+        F.rtrim("title").alias("right_trimmed"),
+    )
+
+
 def custom_function_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The square of every dislike count by a plain Python function: the pattern for a caller's own logic."""
     return (

@@ -13,8 +13,7 @@ SCHEMA = (
     "description string"
 )
 TAG_SEPARATOR = "|"
-
-_NO_TAGS = "[none]"
+NO_TAGS = "[none]"
 
 
 def trending_day() -> Column:
@@ -24,4 +23,4 @@ def trending_day() -> Column:
 
 def tag_list() -> Column:
     """The row's tags in order, without empty ones and the placeholder for none."""
-    return F.array_remove(pieces("tags", TAG_SEPARATOR), _NO_TAGS)
+    return F.array_remove(pieces("tags", TAG_SEPARATOR), NO_TAGS)

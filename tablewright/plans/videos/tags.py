@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.patterns import baskets_from_pairs, frequent_itemsets, recommend, shortest_rules
+from tablewright.operators.patterns import baskets_from_pairs, minimal_rules, recommend, shortest_rules
 from tablewright.plans.videos.fields import TABLE, TAG_SEPARATOR, tag_list
 from tablewright.sources.tables import load_table
 
@@ -11,8 +11,8 @@ from tablewright.sources.tables import load_table
 def tag_rules(
     spark: SparkSession, data_dir: str, *, min_support: float = 0.05, min_confidence: float = 0.1
 ) -> DataFrame:
-    """Rules from a set of tags to one more tag that videos with that set often have."""
-    rules = frequent_itemsets(_baskets(spark, data_dir, min_support), min_support).rules(min_confidence)
+    """Rules from a set of tags to one more tag that videos with that set often have, where no smaller set will do."""
+    rules = minimal_rules(_baskets(spark, data_dir, min_support), min_support, min_confidence)
     return rules.withColumn("antecedent", F.array_join("antecedent", TAG_SEPARATOR))
 
 

@@ -1,7 +1,7 @@
-"""Side reports of a job: class balance, coefficients, cluster centres and the like.
+"""The further tables of a job: class balance, coefficients, cluster centres, every row's cluster and the like.
 
-A job returns its main table and hands every other table to a `Reporter`, as a name and a function that
-builds it. The reporter calls that function at once or never, so a report nobody reads costs nothing.
+A job returns its main table and hands every other table to a `Reporter`, as a name and a function that builds it.
+The reporter calls that function at once or never.
 """
 
 import logging
@@ -9,14 +9,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tablewright.functions.names import distinct_names
+from tablewright.runtime.workspace import report_folder
+
 Reporter = Callable[[str, Callable[[], DataFrame]], None]
 
-_LOGGED_ROWS = 50
 _log = logging.getLogger(__name__)
 
 
-def log_report(name: str, build: Callable[[], DataFrame]) -> None:
-    """The default reporter: shows the start of each report in the log, at level INFO."""
-    if _log.isEnabledFor(logging.INFO):
-        lines = (str(row.asDict()) for row in build().take(_LOGGED_ROWS))
-        _log.info("%s:\n%s", name, "\n".join(lines))
+def store_report(name: str, build: Callable[[], DataFrame]) -> None:
+    """The default reporter: writes each table whole, as Parquet, to a new `report_folder`, and logs where."""
+    table = build()
+    folder = report_folder(table.sparkSession, name)
+    table.toDF(*distinct_names(table.columns)).write.parquet(folder)
+    _log.info("stored %s in %s", name, folder)
+
+
+def skip_report(name: str, build: Callable[[], DataFrame]) -> None:
+    """The reporter for callers that want only a job's main table."""

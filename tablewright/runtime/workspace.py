@@ -1,15 +1,18 @@
-"""Intermediate results that outlive a lost executor.
+"""Where jobs keep what they write.
 
-Everything is stored under the folder that the cluster names in `spark.checkpoint.dir`.
+Intermediate results, which have to outlive a lost executor but not the job, go to the folder that the cluster names in
+`spark.checkpoint.dir`. Reports, models and the record of experiments go to `spark.tablewright.output.dir`.
 """
 
 import tempfile
+import time
 import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.tablewright.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +39,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession) -> str:
+    """The folder for what later applications must find again. Unless it is set, it lies in Spark's warehouse."""
+    if configured := spark.conf.get(OUTPUT_FOLDER_SETTING, None):
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if urlparse(warehouse).scheme == "file" and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {OUTPUT_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"{warehouse}/tablewright"
+
+
+def report_folder(spark: SparkSession, name: str) -> str:
+    """A new path for a report: in the output folder if that is set, else among the intermediate results."""
+    root = output_folder(spark) if spark.conf.get(OUTPUT_FOLDER_SETTING, None) else shared_folder(spark)
+    return f"{root}/reports/{name}/{run_stamp()}"
+
+
+def run_stamp() -> str:
+    """A unique folder name that sorts by time."""
+    return f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` now and freeze its rows, its partitions and the order within them."""
     shared_folder(df.sparkSession)

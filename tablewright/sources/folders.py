@@ -2,14 +2,17 @@
 
 Spark's overwrite mode deletes the old output before it writes the new one, so a rerun that dies leaves
 nothing, and a mistyped path is wiped. Writers here add a numbered subfolder (`v000001`, `v000002`, ...) and
-readers take the newest one that is complete. A rerun thus replaces the dataset in one step, and no file is
-ever deleted. Folders written by other tools have no such subfolders and are read as they are.
+readers take the newest one that is complete. A rerun thus replaces the dataset in one step, and no file of an
+earlier run is ever deleted. Folders written by other tools have no such subfolders and are read as they are.
+
+For a folder that other tools can open by its own path, there is `Publication`.
 """
 
 import re
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 _VERSION = re.compile(r"v[0-9]{6}")
 _COMPLETE = "_SUCCESS"
@@ -56,6 +59,37 @@ def replace(spark: SparkSession, dataset: str, write: Callable[[str], None]) ->
     return folder
 
 
+class Publication:
+    """A new folder that holds one edition of a table as an ordinary dataset, without version subfolders.
+
+    Each edition takes the place of the one before: the data files that this object put there, and nothing else, are
+    deleted once the new ones are complete. A folder that already holds anything is refused.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} is not empty; publish to a new folder")
+        self._spark, self._folder = spark, folder
+        self._own_files = []
+
+    def publish(self, edition: DataFrameWriter) -> None:
+        """Write an edition where readers do not look, then exchange the files."""
+        draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
+        edition.save(draft)
+        files, root = _locate(self._spark, draft)
+        listing, prefix = files.listFiles(root, True), files.makeQualified(root).toString()
+        written = []
+        while listing.hasNext():
+            written.append(listing.next().getPath())
+        while self._own_files:
+            files.delete(self._own_files.pop(), False)
+        for path in (each for each in written if each.getName() != _COMPLETE):
+            _, target = _locate(self._spark, self._folder + path.toString().removeprefix(prefix))
+            if not (files.mkdirs(target.getParent()) and files.rename(path, target)):
+                raise OSError(f"could not publish {target}")
+            self._own_files.append(target)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path objects for a location; PySpark has no API of its own for listings."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

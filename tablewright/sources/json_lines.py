@@ -1,28 +1,30 @@
 """JSON lines, read under a declared schema or with fields found from the data. Broken lines never stop a job."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, StringType, StructField, StructType
 
 from tablewright.functions.dates import parse_date
-from tablewright.functions.names import column, quoted
+from tablewright.functions.names import column, distinct_names
 from tablewright.functions.numbers import percent
 from tablewright.runtime.bounds import collect_at_most
-from tablewright.runtime.workspace import checkpoint
+from tablewright.runtime.workspace import checkpoint, materialize
 
 LINE = "json_text"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MAX_FIELDS = 10_000
-# The column type that holds each kind of field. Nested values keep their JSON text.
+# The column type of each kind of field. Lists and objects get these only if nothing was ever found in them.
 _COLUMN_TYPES = {
-    "integer": "bigint",
     "number": "double",
     "boolean": "boolean",
     "list": "array<string>",
     "object": "map<string, string>",
     "text": "string",
 }
+_INTEGER_TYPES = ("bigint", "decimal(38, 0)", "string")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read JSON-lines files as `parse_records` does. Without `schema`, one more pass finds the fields."""
+    """Read JSON-lines files as `parse_records` does. Without `schema`, `infer_schema` first finds the fields."""
     lines = read_lines(spark, path)
     return parse_records(lines, schema or infer_schema(lines))
 
@@ -40,30 +42,35 @@ def is_json_object(text: Column) -> Column:
     """Whether `text` is one complete JSON object and nothing more.
 
     Spark's parser stops after the first value and overlooks what follows it. So the text is parsed as the first
-    element of a list, and the parser has to arrive at a marker in second place.
+    element of a list, and the parser has to arrive at a marker in second place. The marker is a hash of the text,
+    which therefore cannot bring its own.
     """
-    listed = F.concat(F.lit("["), text, F.lit(',{"end of line":"reached"}]'))
+    marker = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"end of line":"'), marker, F.lit('"}]'))
     elements = F.from_json(listed, "array<struct<`end of line`: string>>", _STRICT)
-    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1)["end of line"] == "reached"), F.lit(False))
+    return F.coalesce(text.rlike(r"\A\s*\{") & (F.get(elements, 1)["end of line"] == marker), F.lit(False))
 
 
-def parse_records(lines: DataFrame, schema: str) -> DataFrame:
+def parse_records(lines: DataFrame, schema: StructType | str) -> DataFrame:
     """Replace `json_text` by the flag `parsed` and the fields of `schema`. Blank lines are dropped.
 
     A broken line is not `parsed` and has only null fields, even where a part of it is readable. A value that
     does not fit its type, such as an impossible yyyy-MM-dd date, is null and leaves the other fields intact.
+    Fields whose names Spark would confuse with each other, or with another column, get `distinct_names`.
     """
-    fields = StructType.fromDDL(schema).fields
-    dates = {field.name for field in fields if field.dataType == DateType()}
-    dates_as_text = StructType([StructField(f.name, StringType()) if f.name in dates else f for f in fields])
-    others = [column(name) for name in lines.columns if name != LINE]
-    record = F.col("_record")
-    values = [(parse_date(record[f.name]) if f.name in dates else record[f.name]).alias(f.name) for f in fields]
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    is_date = [field.dataType == DateType() for field in declared]
+    as_read = StructType([StructField(f.name, StringType()) if f.dataType == DateType() else f for f in declared])
+    others = [name for name in lines.columns if name != LINE]
+    renamed = _with_distinct_names(as_read, taken=[*others, "parsed"])
+    record = F.from_json(F.when(F.col("parsed"), F.col(LINE)), as_read, _STRICT)
+    fields = {name: F.col("_record")[name] for name in renamed.names}
+    values = [(parse_date(fields[n]) if date else fields[n]).alias(n) for n, date in zip(fields, is_date, strict=True)]
     return (
         lines.where(F.col(LINE).rlike(r"\S"))
         .withColumn("parsed", is_json_object(F.col(LINE)))
-        .withColumn("_record", F.from_json(F.when(F.col("parsed"), F.col(LINE)), dates_as_text, _STRICT))
-        .select(*others, "parsed", *values)
+        .withColumn("_record", record.cast(renamed))
+        .select(*map(column, others), "parsed", *values)
     )
 
 
@@ -73,56 +80,103 @@ def discover_fields(lines: DataFrame) -> DataFrame:
     All lines are read, so no field is too rare to be found. A field whose values are of several kinds is
     'text', except that integers among other numbers are 'number'.
     """
-    text = F.col(LINE)
-    records = lines.where(is_json_object(text)).select(
-        F.from_json(text, "map<string, string>", _STRICT).alias("spelled"),
-        F.from_json(text, "map<string, variant>", _STRICT).alias("typed"),
-    )
-    names, spellings, values = F.map_keys("spelled"), F.map_values("spelled"), F.map_values("typed")
-    entries = records.select(
-        F.transform(
-            names,
-            lambda name, at: F.struct(
-                name.alias("field_name"),
-                # Where a record repeats a name, its last value counts.
-                F.when(
-                    F.array_position(F.reverse(names), name) == F.size(names) - at,
-                    _kind(F.get(values, at), F.get(spellings, at)),
-                ).alias("kind"),
-            ),
-        ).alias("entries")
-    )
+    records = lines.where(is_json_object(F.col(LINE)))
     # Each record also yields one nameless entry, so the same aggregation counts the records.
-    fields = (
-        entries.select(F.inline(F.array_append("entries", F.lit(None))))
-        .groupBy("field_name")
-        .agg(
-            F.count_if(F.col("kind").isNotNull() | F.col("field_name").isNull()).alias("present"),
-            F.min("kind").alias("first_kind"),
-            F.max("kind").alias("last_kind"),
-            F.bool_and(F.col("kind").isin("integer", "number")).alias("numeric"),
-        )
-    )
-    fields = checkpoint(fields)
+    entries = _with_members(records, F.col(LINE)).select(F.inline(F.array_append("members", F.lit(None))))
+    present = F.count_if(F.col("kind").isNotNull() | F.col("name").isNull()).alias("present")
+    fields = checkpoint(entries.groupBy("name").agg(present, _common_kind().alias("field_type")))
     total = fields.select(F.max("present")).scalar()
-    field_type = (
-        F.when(F.col("first_kind") == F.col("last_kind"), F.col("first_kind"))
-        .when(F.col("numeric"), "number")
-        .otherwise("text")
-    )
     missing = total - F.col("present")
-    return fields.where(F.col("field_name").isNotNull()).select(
-        "field_name",
-        field_type.alias("field_type"),
+    return fields.where(F.col("name").isNotNull()).select(
+        F.col("name").alias("field_name"),
+        "field_type",
         missing.alias("missing"),
         percent(missing, total).alias("missing_percent"),
     )
 
 
-def infer_schema(lines: DataFrame) -> str:
-    """A schema for `parse_records` with every field that `discover_fields` finds, in name order."""
-    fields = sorted(collect_at_most(discover_fields(lines), _MAX_FIELDS, "JSON fields"))
-    return "struct<" + ", ".join(f"{quoted(f.field_name)}: {_COLUMN_TYPES[f.field_type]}" for f in fields) + ">"
+def infer_schema(lines: DataFrame, max_fields: int = 10_000) -> StructType:
+    """A schema for `parse_records` with every field of the complete records, at any depth and in name order.
+
+    Kinds are decided as in `discover_fields`, in one pass for each level of nesting. Objects become structs and lists
+    typed arrays. Integers beyond 64 bits become decimals, and beyond 38 digits text, so that none is lost. More
+    than `max_fields` on one level are an error.
+    """
+    start = F.array().cast("array<string>").alias("path"), F.lit("object").alias("kind"), F.col(LINE).alias("spelling")
+    parents = lines.where(is_json_object(F.col(LINE))).select(*start)
+    spelling, fields_of = F.col("spelling"), defaultdict(list)
+    width = F.when(spelling.try_cast("bigint").isNotNull(), 0).when(spelling.rlike(r"\A-?[0-9]{1,38}\z"), 1)
+    widest = F.max(F.when(F.col("kind") == "integer", width.otherwise(2))).alias("width")
+    while True:
+        values = _contents(parents)
+        level = values.groupBy("path").agg(_common_kind().alias("kind"), widest)
+        found = collect_at_most(level, max_fields, "JSON fields")
+        for field in found:
+            fields_of[tuple(field.path[:-1])].append(field)
+        if not any(field.kind in ("object", "list") for field in found):
+            return _struct_of((), fields_of)
+        parents = materialize(values.where("kind IN ('object', 'list')"), "nested-values")
+
+
+def _struct_of(path: tuple, fields_of: dict[tuple, list[Row]]) -> StructType:
+    return StructType([StructField(field.path[-1], _type_of(field, fields_of)) for field in sorted(fields_of[path])])
+
+
+def _type_of(field: Row, fields_of: dict[tuple, list[Row]]) -> DataType:
+    inner = fields_of[tuple(field.path)]
+    if inner and field.kind == "object":
+        return _struct_of(tuple(field.path), fields_of)
+    if inner and field.kind == "list":
+        return ArrayType(_type_of(inner[0], fields_of))
+    return DataType.fromDDL(_INTEGER_TYPES[field.width] if field.kind == "integer" else _COLUMN_TYPES[field.kind])
+
+
+def _with_distinct_names(data_type: DataType, taken: Sequence[str] = ()) -> DataType:
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_with_distinct_names(data_type.elementType))
+    if isinstance(data_type, StructType):
+        names = zip(distinct_names(data_type.names, taken), data_type, strict=True)
+        return StructType([StructField(name, _with_distinct_names(field.dataType)) for name, field in names])
+    return data_type
+
+
+def _contents(parents: DataFrame) -> DataFrame:
+    """(path, kind, spelling) of the values directly inside objects and lists. A list's entries add null to the path."""
+    a_list, an_object = (F.when(F.col("kind") == kind, F.col("spelling")) for kind in ("list", "object"))
+    entries = F.zip_with(
+        F.from_json(a_list, "array<variant>", _STRICT),
+        F.from_json(a_list, "array<string>", _STRICT),
+        lambda value, spelling: _entry(F.lit(None).cast("string"), _kind(value, spelling), spelling),
+    )
+    inside = _with_members(parents, an_object).select("path", F.inline(F.coalesce("members", entries)))
+    return inside.select(F.array_append("path", F.col("name")).alias("path"), "kind", "spelling")
+
+
+def _with_members(rows: DataFrame, an_object: Column) -> DataFrame:
+    """Add the `members` of a JSON object, each with its `name`, `kind` and `spelling`."""
+    parsed = rows.withColumns(
+        {
+            "_spelled": F.from_json(an_object, "map<string, string>", _STRICT),
+            "_typed": F.from_json(an_object, "map<string, variant>", _STRICT),
+        }
+    )
+    names, spellings, values = F.map_keys("_spelled"), F.map_values("_spelled"), F.map_values("_typed")
+
+    def member(name: Column, at: Column) -> Column:
+        # Where an object repeats a name, its last value counts.
+        is_last = F.array_position(F.reverse(names), name) == F.size(names) - at
+        return _entry(name, F.when(is_last, _kind(F.get(values, at), F.get(spellings, at))), F.get(spellings, at))
+
+    return parsed.withColumn("members", F.transform(names, member))
+
+
+def _entry(name: Column, kind: Column, spelling: Column) -> Column:
+    return F.struct(name.alias("name"), kind.alias("kind"), spelling.alias("spelling"))
+
+
+def _common_kind() -> Column:
+    all_numeric = F.bool_and(F.col("kind").isin("integer", "number"))
+    return F.when(F.min("kind") == F.max("kind"), F.min("kind")).when(all_numeric, "number").otherwise("text")
 
 
 def _kind(value: Column, spelling: Column) -> Column:

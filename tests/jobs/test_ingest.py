@@ -16,6 +16,36 @@ def test_csv_is_validated_and_a_rerun_replaces_its_copy(spark, tmp_path):
     assert_same_rows(read_csv(spark, output), [("1", "0.5", "a\nb"), ("2", None, None)])
 
 
+def test_the_copy_of_a_csv_file_keeps_every_cell_as_it_was(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("size,time,code\n2d,10:30,0469\n3f,7,1e2\n")
+    checks = files.validate_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out")
+    kinds = [("size", "text", None), ("time", "text", None), ("code", "integer", 469.0)]
+    assert_same_rows(checks.select("column_name", "kind", "max_value"), kinds)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/out"), [("2d", "10:30", "0469"), ("3f", "7", "1e2")])
+
+
+def test_one_large_csv_file_can_be_read_by_several_tasks(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "4096")
+    (tmp_path / "in.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(3_000)))
+    checks = files.validate_csv(spark, f"{tmp_path}/in.csv", f"{tmp_path}/out", multiline=False)
+    assert checks.first().row_count == 3_000 and len(list((tmp_path / "out").rglob("part-*"))) > 2
+
+
+def test_nested_json_is_profiled_at_every_depth(spark, tmp_path):
+    lines = ['{"room": {"code": "04"}, "grid": [[1, 1], [], null]}', '{"room": {}, "grid": [[7]], "never": null}']
+    (tmp_path / "in.json").write_text("\n".join(lines))
+    assert_same_rows(
+        files.profile_nested_json(spark, f"{tmp_path}/in.json", f"{tmp_path}/out"),
+        [
+            ("room", "object", 2, None, None),
+            ("room.code", "text", 1, 1, None),
+            ("grid", "list", 2, None, None),
+            ("grid[]", "list", 3, None, None),
+            ("grid[][]", "integer", 3, 2, 7),
+        ],
+    )
+
+
 def test_seasons_are_stored_whole_and_summarized_in_part(spark, tmp_path, reports):
     source = tmp_path / "in.csv"
     source.write_text("channel_title,season,views\na,2010,4\na,2010,12.0\nb,2010,+8\nc,2015,1\nd,soon,2\n")
@@ -35,7 +65,7 @@ def test_chosen_batches_are_consolidated(spark, table, tmp_path):
 
 def test_a_catalog_can_be_queried_by_name(spark, tmp_path):
     (tmp_path / "lecture_halls.csv").write_text('code,name\n1,"Hall,\nnorth"\n')
-    assert_same_rows(files.load_catalog(spark, str(tmp_path), publish=True), [("lecture_halls", 1, 2)])
+    assert_same_rows(files.load_catalog(spark, str(tmp_path)), [("lecture_halls", 1, 2)])
     assert spark.sql("SELECT name FROM lecture_halls").first().name == "Hall,\nnorth"
 
 

@@ -73,6 +73,7 @@ def test_a_forest_stays_within_the_observed_cement(spark, rough, usable):
     trials = mixes.concrete_forest_what_if(spark, rough, count=2).toPandas()
     assert len(trials) == 2 * len(usable)
     assert trials[trials.place == 1].cement.max() <= usable.cement.max() + 10
+    assert trials[trials.place == 1].cement.median() > usable.cement.median()
 
 
 @pytest.mark.slow

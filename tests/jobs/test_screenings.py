@@ -44,6 +44,27 @@ def test_tracked_runs_come_from_the_store(spark, data, tmp_path):
     assert store.runs("Experiment-1").count() == 3
 
 
+@pytest.mark.slow
+def test_the_best_of_nine_stored_models_classifies_all_questionnaires(spark, data, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    with store.record("Experiment-10", ["other"], {}) as runs:
+        runs["other"].metrics["accuracy"] = 101.0
+    with pytest.raises(KeyError), store.record("Experiment-1", ["failed"], {}) as runs:
+        runs["failed"].metrics["accuracy"] = 101.0
+        raise KeyError
+    scores = comparison.screening_best_run_scores(spark, data, store_dir=str(tmp_path)).toPandas()
+    assert sorted(scores.case_no) == sorted(read_pandas(data, "screenings").dropna(subset=list(INPUTS)).case_no)
+    assert (scores.side == "new").equals(scores.actual.isna()) and scores.predicted.notna().all()
+
+    finished = store.runs("Experiment-1").where("status = 'FINISHED'").collect()
+    tested = load_table(spark, data, "screenings").where(f"case_no IN {tuple(scores.case_no[scores.side == 'test'])}")
+    for run in finished:
+        right = store.model(run.run_id).transform(tested).selectExpr("avg(int(predicted = asd_traits))").first()[0]
+        assert 100 * right == pytest.approx(run.metrics["accuracy"]) and json.loads(run.params)
+    best = min(finished, key=lambda run: (-run.metrics["accuracy"], run.name))
+    assert len(finished) == 9 and set(scores.model) == {best.name} and scores.accuracy.min() >= 80
+
+
 def test_logistic_scores_and_their_diagnostics(spark, data, complete, reports):
     scores = logistic.screening_logistic_scores(spark, data, report=reports).toPandas()
     assert sorted(scores.case_no) == sorted(complete.case_no)

@@ -49,9 +49,12 @@ def test_english_is_recognized_in_held_out_documents(spark, data):
 
 @pytest.mark.slow
 def test_representations_are_compared_on_one_split(spark, data, reports):
-    board = language.text_model_grid(spark, data, models=["linear_svm", "neural_network"], report=reports).toPandas()
-    assert len(board) == 6 and board.test_rows.nunique() == 1
-    assert board.accuracy.min() > 100 * reports["labels"].row_count.max() / board.used_rows[0]
+    board = language.text_model_grid(spark, data, report=reports).toPandas()
+    assert len(board) == board.accuracy.count() == 24 and board.test_rows.nunique() == 1
+    guessing = 100 * reports["labels"].row_count.max() / board.used_rows[0]
+    # Naive Bayes reads its inputs as counts, which three scaled coordinates are not.
+    is_misfit = (board.model == "naive_bayes") & (board.representation == "word_vectors")
+    assert board.accuracy[~is_misfit].min() > guessing and board.accuracy[is_misfit].min() > guessing - 10
 
 
 @pytest.mark.slow
@@ -100,11 +103,34 @@ def test_themes_are_told_by_common_words(spark, data, recipes, reports):
     assert terms.term.nunique() >= 7 and terms.term.isin(dict(uses.most_common(100))).sum() >= 15
     assert terms.groupby("topic").weight.is_monotonic_decreasing.all()
 
-    sweep = topics.recipe_topic_sweep(spark, data, max_topics=4).toPandas()
+
+def test_the_sweep_scores_the_very_model_that_is_then_used(spark, data, tmp_path, reports):
+    lines = pd.concat([read_pandas(data, "recipe_lines")] * 3)
+    lines.assign(line_no=range(len(lines))).to_parquet(tmp_path / "recipe_lines.parquet")
+    assert topics.recipe_topic_terms(spark, str(tmp_path), report=reports).first().recipes > 1_500
+    sweep = topics.recipe_topic_sweep(spark, str(tmp_path), max_topics=4).toPandas()
     assert sweep.topics.tolist() == [2, 3, 4]
     np.testing.assert_allclose(sweep.tail(1), reports["bounds"])
 
 
+def test_uploads_are_tagged_from_the_archives_words_alone(spark, data, recipes, table, tmp_path, reports):
+    lines = read_pandas(data, "recipe_lines").set_index("line_no").json_text[list(recipes)]
+    days = pd.to_datetime(lines.map(lambda line: json.loads(line).get("Published")), format="%Y-%m-%d", errors="coerce")
+    uploads = {number: recipes[number] for number in days.index[days.dt.year >= 2017]}
+    known = {word for number, words in recipes.items() if number not in uploads for word in words}
+    tags = topics.recipe_upload_tagging(spark, data, model_dir=str(tmp_path), report=reports).toPandas()
+    counts = [(number, len(words), sum(word in known for word in words)) for number, words in uploads.items()]
+    assert_same_rows(tags[["line_no", "word_count", "known_count"]].to_numpy().tolist(), counts)
+    tags = tags[tags.known_count > 0]
+    np.testing.assert_allclose(tags[["p0", "p1", "p2", "p3"]].sum(axis=1), 1)
+    holds = pd.DataFrame([dict.fromkeys(uploads[number], 1) for number in tags.line_no]).fillna(0).to_numpy()
+    same, different = brute_force.same_and_different(holds @ holds.T, tags.topic)
+    assert same > different and len(reports["top_terms"]) == 20
+
+    strange = topics.tag_recipes(table("line_no long, Description string", [(1, "zzzq"), (2, None)]), str(tmp_path))
+    assert_same_rows(strange, [(1, 1, 0, *[None] * 5)])
+
+
 def test_recipes_of_one_theme_share_more_words(spark, data, recipes, reports):
     tags = topics.recipe_topic_tags(spark, data, report=reports).toPandas().set_index("line_no").loc[list(recipes)]
     shares = tags[["p0", "p1", "p2", "p3"]].to_numpy()

@@ -51,12 +51,26 @@ def test_the_shortest_rules_imply_all_others(table, min_confidence, needed_for_g
     rules = brute_force.rules(brute_force.itemsets(with_g, least=7), len(with_g), min_confidence)
     everything = {(frozenset(rule[0]), rule[1]) for rule in rules}
     found = patterns.shortest_rules(table("items array<string>", with_g), 0.07, min_confidence)
-    shortest = {(frozenset(antecedent), consequent) for antecedent, consequent in rows_of(found)}
+    shortest = {(frozenset(antecedent), consequent) for antecedent, consequent, *_ in rows_of(found)}
     assert shortest <= everything
     assert all(any(part <= whole and item == other for part, other in shortest) for whole, item in everything)
     assert min(len(part) for part, item in shortest if item == "g") == needed_for_g
 
 
+def test_minimal_rules_are_those_without_a_shorter_one(table):
+    with_g = [items + ["g"] * set("ace").issubset(items) for items in BASKETS]
+    rules = list(brute_force.rules(brute_force.itemsets(with_g, least=4), len(with_g), 0.62))
+    minimal = [rule for rule in rules if not any(set(part) < set(rule[0]) and to == rule[1] for part, to, *_ in rules)]
+    assert 1 < max(len(rule[0]) for rule in minimal) and len(minimal) < len(rules)
+    assert_same_rows(patterns.minimal_rules(table("items array<string>", with_g), 0.04, 0.62), minimal)
+
+
+def test_thirty_items_that_always_occur_together_give_only_their_pairs(table):
+    baskets = table("items array<string>", [[f"tag{number:02d}" for number in range(30)]] * 20)
+    measures = patterns.minimal_rules(baskets, 0.05, 0.1).select("support", "confidence", "lift")
+    assert rows_of(measures) == [(1.0, 1.0, 1.0)] * (30 * 29)
+
+
 def test_many_copies_of_a_long_basket_cost_little(table):
     long = [f"tag{number:02d}" for number in range(60)]
     baskets = table("id int, items array<string>", list(enumerate([long] * 10 + [["other"]] * 19 + [long[:1]])))

@@ -1,15 +1,20 @@
 """Shared storage, bounded collection, threads and reports."""
 
-import logging
 from types import SimpleNamespace
 
 import pytest
 
 from tablewright.runtime.bounds import TooManyRows, collect_at_most
 from tablewright.runtime.concurrency import run_concurrently
-from tablewright.runtime.reporting import log_report
+from tablewright.runtime.reporting import store_report
 from tablewright.runtime.session import size_shuffles
-from tablewright.runtime.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tablewright.runtime.workspace import (
+    OUTPUT_FOLDER_SETTING,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    output_folder,
+    shared_folder,
+)
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -49,8 +54,17 @@ def test_threads_keep_order_inherit_properties_and_pass_on_errors(spark):
         run_concurrently(spark, lambda n: 1 / n, [1, 0])
 
 
-def test_a_report_is_built_only_if_the_log_wants_it(table, caplog):
-    log_report("unread", lambda: pytest.fail("built although nobody reads it"))
-    with caplog.at_level(logging.INFO, "tablewright"):
-        log_report("sizes", lambda: table("size int", [7]))
-    assert "'size': 7" in caplog.text
+def test_a_report_is_stored_whole_in_the_output_folder(spark, setting, tmp_path):
+    setting(OUTPUT_FOLDER_SETTING, str(tmp_path))
+    store_report("numbers", lambda: spark.range(500).selectExpr("id", "id AS ID"))
+    (folder,) = (tmp_path / "reports" / "numbers").iterdir()
+    stored = spark.read.parquet(str(folder))
+    assert (stored.columns, stored.count()) == (["id", "ID_2"], 500)
+
+
+def test_lasting_outputs_lie_in_the_warehouse_unless_that_is_local_to_one_machine_of_a_cluster(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    assert output_folder(spark) == f"{warehouse}/tablewright"
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match=OUTPUT_FOLDER_SETTING):
+        output_folder(session)

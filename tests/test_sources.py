@@ -2,12 +2,14 @@
 
 import random
 from datetime import date
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tablewright.sources import json_lines
 from tablewright.sources.delimited import read_csv, read_csv_catalog, write_csv
-from tablewright.sources.folders import replace
+from tablewright.sources.folders import Publication, replace
 from tablewright.sources.parquet import read_parquet, read_partitions, write_parquet
 from tablewright.sources.tables import load_spread
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -68,6 +70,17 @@ def test_a_failed_rerun_leaves_the_earlier_output_current(spark, tmp_path):
     assert read_parquet(spark, str(tmp_path)).count() == 4
 
 
+def test_a_publication_shows_any_reader_only_its_last_edition(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    for rows in (4, 2):
+        publication.publish(spark.range(rows).selectExpr("id", "concat('a:', id) AS key").write.partitionBy("key"))
+        (tmp_path / "_notes").write_text("someone else's")
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [(0, "a:0"), (1, "a:1")])
+    assert pq.read_table(tmp_path).num_rows == 2 and (tmp_path / "_notes").exists()
+    with pytest.raises(FileExistsError):
+        Publication(spark, str(tmp_path))
+
+
 def test_datasets_by_pattern_or_list_whoever_wrote_them(spark, tmp_path):
     for size in (5, 1):
         write_parquet(spark.range(size), f"{tmp_path}/batch_1")
@@ -95,6 +108,7 @@ def test_only_a_table_that_would_leave_cores_idle_is_spread(spark, tmp_path, row
 
 def test_only_one_complete_object_is_parsed(table):
     broken = ['{"a": "x", "b": [1', '{"a": 1} tail', '{"a": 1}{}', '{"a": 1},{}', "{'a': 1}", '[{"a": 1}]', "null", "7"]
+    broken.append('{"a": 1},{"end of line":"reached"}')
     records = json_lines.parse_records(table("json_text string", [*broken, "", " \t"]), "a string, b array<string>")
     assert rows_of(records) == [(False, None, None)] * len(broken)
 
@@ -139,3 +153,20 @@ def test_json_files_without_a_schema(spark, tmp_path):
     records = json_lines.read_json(spark, str(tmp_path))
     assert records.dtypes == [("parsed", "boolean"), ("n", "double"), ("odd name", "array<string>")]
     assert rows_of(records) == [(True, 1.0, ["x"]), (False, None, None), (True, 2.5, None)]
+
+
+def test_clashing_names_huge_integers_and_nested_values_load_without_loss(table):
+    lines = table(
+        "json_text string",
+        [
+            '{"Name": "a", "parsed": 1, "big": 123456789012345678901234, "deep": [{"k": [1], "K": "2"}, null]}',
+            f'{{"name": "b", "e": {{}}, "huge": {10**40}, "deep": [{{"k": [2.5, null]}}], "mix": [1, "x", [2]]}}',
+        ],
+    )
+    records = json_lines.parse_records(lines, json_lines.infer_schema(lines))
+    assert records.columns == ["parsed", "Name", "big", "deep", "e", "huge", "mix", "name_2", "parsed_2"]
+    assert dict(records.dtypes)["deep"] == "array<struct<K:string,k_2:array<double>>>"
+    assert list(map(tuple, records.collect())) == [
+        (True, "a", Decimal(123456789012345678901234), [("2", [1.0]), None], None, None, None, None, 1),
+        (True, None, None, [(None, [2.5, None])], {}, str(10**40), ["1", "x", "[2]"], "b", None),
+    ]
