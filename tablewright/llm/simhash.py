@@ -70,10 +70,13 @@ def drop_near_duplicates(
     """
     members = _members(docs, id_column, text, shingle_words, radius)
     rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "checksum")
-    leaders = members.groupBy("component").agg(F.min(rank).alias("rank")).select("rank")
-    rows = docs.select(boxed(docs), *_identity(id_column, text)).select("row", rank.alias("rank"))
-    copy = F.row_number().over(Window.partitionBy("rank").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return unboxed(rows.withColumn("copy", copy).where("copy = 1").join(leaders, "rank", "left_semi"))
+    leaders = members.groupBy("component").agg(F.min(rank).alias("rank")).select("rank.*")
+    # The window and the join have the same keys, which cannot be null, so the texts are shuffled only once.
+    keys, id_hash = ["id_hash", "checksum"], F.xxhash64("id")
+    rows = docs.select(boxed(docs), *_identity(id_column, text)).withColumn("id_hash", id_hash)
+    copy = F.row_number().over(Window.partitionBy(keys).orderBy(F.xxhash64(F.col("row").cast("string"))))
+    distinct = rows.withColumn("copy", copy).where("copy = 1")
+    return unboxed(distinct.join(leaders.withColumn("id_hash", id_hash), keys, "left_semi"))
 
 
 def covering_masks(radius: int, shown: int = 0) -> list[int]:
