@@ -6,6 +6,7 @@ repeat that pattern as often as the counts permit, and go on with what is left.
 numbered across the cluster, and a piece's number tells its sequence and offset.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -59,11 +60,11 @@ def cut_into_pieces(
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, *, length: str = "length", rows_per_cell: int = 2**14) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, *, length: str = "length", rows_per_cell: int = 4096) -> DataFrame:
     """Add every piece's `sequence_id`, gapless from 0, and its `offset` in that sequence, gapless from 0.
 
     Pieces of equal length take their places in the order of a hash of the row, so the result does not depend on the
-    layout of the input. A length of any frequency is numbered in cells of about `rows_per_cell` rows. Repeated rows
+    layout of the input. A length of any frequency is numbered in cells of up to `rows_per_cell` rows. Repeated rows
     get a place each. A piece whose length is null or below 1 needs no place and gets nulls; one longer than
     `capacity` is an error. Input columns with the two new names are replaced. An empty table gives an empty one.
     """
@@ -75,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length: str = "length", row
     if capacity + 1 in counts:
         raise ValueError(f"{counts[capacity + 1]} pieces are longer than {capacity}; cut them first")
 
-    cells = constant([1 + counts.get(each, 0) // rows_per_cell for each in range(capacity + 1)], "array<int>")
+    totals = (counts.get(each, 0) for each in range(capacity + 1))
+    cells = constant([1 + max(math.isqrt(total), total // rows_per_cell) for total in totals], "array<int>")
     dealt = rows.withColumn("cell", F.pmod("lot", cells[F.col("length").cast("int")]))
     earlier_cells = F.sum("count").over(Window.partitionBy("length").orderBy("cell")) - F.col("count")
     lifts = dealt.groupBy("length", "cell").count().select("length", "cell", earlier_cells.alias("lift"))
