@@ -10,7 +10,7 @@ from tablewright.functions.names import ColumnOrName, column, constant
 from tablewright.llm.ragged import Ragged, slices
 
 # Tasks work on this much text at a time, whatever the size of Spark's Arrow batches.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -32,6 +32,8 @@ def map_bytes(data: Column, prepare: Callable[[], Callable[[Ragged], pa.Array]],
             work = work or prepare()
             for rows in slices(Ragged.from_binary(batch).lengths, SLICE_BYTES):
                 yield work(Ragged.from_binary(batch[rows]))
+            # Arrow keeps freed memory for itself, where NumPy cannot reuse it and idle workers would sit on it.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(data)
 

@@ -9,7 +9,7 @@ from tablewright.llm.ragged import Ragged
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
-_REMEMBERED_WORDS = 2**19
+_REMEMBERED_WORDS = 2**18
 
 
 class WordMemo:

@@ -273,3 +273,4 @@ def _sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iter
     for batch in batches:
         for rows in slices(Ragged.from_binary(batch["bytes"]).lengths, limit):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
