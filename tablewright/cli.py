@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -17,9 +17,9 @@ from tablewright.sources.parquet import write_parquet
 _PREVIEW_ROWS = 20
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result and its reports."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default the standard ones, and show or save its result and its reports."""
+    options = _parser(jobs or all_jobs()).parse_args(argv)
     spark = build_session(options.master)
     size_shuffles(spark, stored_bytes(spark, options.data_dir if "data_dir" in options else options.input_dir))
 
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     deliver("result", lambda: result)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="where Spark runs, such as local[8]; by default spark-submit decides")
     common.add_argument("--save-to", metavar="FOLDER", help="write the result and the reports here, as Parquet")
@@ -49,7 +49,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="tablewright", description="Run one of Tablewright's jobs.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
