@@ -69,7 +69,8 @@ def test_sequences_hold_the_ids_of_odd_documents(table):
     rows = [*enumerate(ODD_TEXTS), (4, "one"), (None, prose(0, 9000))]
     docs = table("doc_id long, text string", rows).withColumns({"ids": F.lit(1), "cut": F.lit(2)}).coalesce(2)
     placed = pack_pieces(cut_into_pieces(docs, definition, capacity=64, end_id=2), 64)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed, 64, 70_000).collect()}
+    assembled = assemble_sequences(placed, 64, pad_id=70_000).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     for piece in placed.collect():
         assert sequences[piece.sequence_id][piece.offset :][: piece.length].tobytes() == piece.ids
     encoded = Tokenizer.from_str(definition).encode_batch([text or "" for _, text in rows], add_special_tokens=False)

@@ -58,7 +58,7 @@ def test_the_given_documents(spark):
 def test_overlaps_common_passages_and_odd_texts(table, width, max_group_windows):
     draw, passage = random.Random(3), prose(0, 60)
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 30_000) + passage + prose(1, 500), passage * 4, "z" * 101]
-    texts += [prose(seed, 9) + passage[draw.randrange(99) :][: draw.randrange(250)] + prose(-seed, 9) for seed in range(90)]
+    texts += [prose(n, 9) + passage[draw.randrange(99) :][: draw.randrange(250)] + prose(-n, 9) for n in range(90)]
     by_id = dict(zip(draw.sample(range(-50, 500), len(texts)), texts, strict=True))
     found = find_repeats(table(DOCS, by_id.items()).repartition(3), width=width, max_group_windows=max_group_windows)
     assert results(found) == plain_repeats(by_id, width)

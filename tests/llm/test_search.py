@@ -34,7 +34,8 @@ def test_many_blocks_ties_and_scores_beyond_double_precision(table, largest):
 
 def test_bounds_spare_most_products():
     draw = np.random.default_rng(1)
-    vectors = (1000 * draw.normal(size=(20_000, 32)) * 0.8 ** np.arange(32) * draw.lognormal(size=(20_000, 1))).astype(int)
+    spreads = 1000 * 0.8 ** np.arange(32) * draw.lognormal(size=(20_000, 1))
+    vectors = draw.normal(scale=spreads).astype(int)
     block = ItemBlock(np.arange(len(vectors)), vectors)
     _, _, scores = block.best(vectors[:50], 10, None)
     assert np.array_equal(scores.reshape(50, 10), -np.sort(-vectors[:50] @ vectors.T)[:, :10])
@@ -43,7 +44,8 @@ def test_bounds_spare_most_products():
 
 def test_odd_vectors(table):
     good = [(1, [0.5, -0.1]), (2, [1.0]), (2, [1.0]), (3, []), (4, [0.0, 0.0])]
-    bad = [(5, None), (6, [None, 1.0]), (7, [math.nan, 1.0]), (8, [math.inf, 0.0]), (9, [1e30]), (10, [1e12]), (None, [9.0])]
+    bad = [(5, None), (6, [None, 1.0]), (7, [math.nan, 1.0]), (8, [math.inf, 0.0])]
+    bad += [(9, [1e30]), (10, [1e12]), (None, [9.0])]
     vectors = table("vec_id long, embedding array<float>", good + bad).withColumns(
         {"embedding": quantized("embedding", 4), "id": F.lit("x"), "score": F.lit("y")}
     )

@@ -16,8 +16,8 @@ INSULTS = ["grobnik", "zarf", "quixle", "vumpy"]
 
 
 def insulting(seed, words):
-    draw = random.Random(seed)
-    return " ".join(draw.choice(INSULTS) if at % 25 == 7 else word for at, word in enumerate(prose(seed, words).split()))
+    draw, clean = random.Random(seed), prose(seed, words).split()
+    return " ".join(draw.choice(INSULTS) if at % 25 == 7 else word for at, word in enumerate(clean))
 
 
 @pytest.mark.parametrize("scale, least_f1", [("sf0.01", 0.8), ("sf0.1", 0.95)])

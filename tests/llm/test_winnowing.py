@@ -25,7 +25,8 @@ def test_rolling_hashes_and_rightmost_minima(table, gram, window, tokens):
     texts = [*ODD_TEXTS, "la " * 50, prose(0, 20_000), *(prose(1, words) for words in range(40))]
     docs = table("text string", texts).withColumn("fingerprint", F.lit("old"))
     found = add_fingerprints(docs, gram=gram, window=window, tokens=tokens).collect()
-    assert [list(map(tuple, row.fingerprint)) for row in found] == [plain_winnow(t, gram, window, tokens) for t in texts]
+    expected = [plain_winnow(text, gram, window, tokens) for text in texts]
+    assert [list(map(tuple, row.fingerprint)) for row in found] == expected
 
 
 def test_a_shared_run_of_eleven_words_is_always_found_and_one_of_three_never(table):
