@@ -2,17 +2,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline
+import numpy as np
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression, OneVsRest
 from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-_CLASSES_AT_ONCE = 2
+from tablewright.functions.arrays import argmax
+from tablewright.functions.names import column, constant
+from tablewright.ml.stages import Stage, param
 
+_CLASSES_AT_ONCE = 4
 
-def one_vs_rest(indices: Sequence[int] | None = None, **settings) -> Estimator:
-    """Spark's `OneVsRest` over logistic regression with these settings, on all features or those at `indices`."""
-    estimator = OneVsRest(classifier=LogisticRegression(**settings), parallelism=_CLASSES_AT_ONCE)
-    if indices is None:
-        return estimator
-    slicer = VectorSlicer(inputCol="features", outputCol="chosen_features", indices=list(indices))
-    return Pipeline(stages=[slicer, estimator.setFeaturesCol(slicer.getOutputCol())])
+
+class LinearScores(Stage):
+    """Predicts the class with the highest linear score.
+
+    `OneVsRestModel` predicts the same, but adds several steps per class to the plan. This is one expression.
+    """
+
+    coefficients = param("coefficients", "per class, the weight of every feature")
+    intercepts = param("intercepts", "per class, the constant term")
+    regParam = param("regParam", "the L2 penalty under which the weights were fitted")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        def score(weights: Column, intercept: Column) -> Column:
+            return F.aggregate(F.zip_with(weights, "_values", lambda w, x: w * x), intercept, lambda a, b: a + b)
+
+        coefficients = constant(self.getOrDefault("coefficients"), "array<array<double>>")
+        intercepts = constant(self.getOrDefault("intercepts"), "array<double>")
+        return (
+            dataset.withColumn("_values", vector_to_array(column(self.getInputCol())))
+            .withColumn("_scores", F.zip_with(coefficients, intercepts, score))
+            .withColumn(self.getOutputCol(), argmax("_scores").cast("double"))
+            .drop("_values", "_scores")
+        )
+
+
+class OneVsRestLogistic(Estimator):
+    """Spark's `OneVsRest` over logistic regression, on all features or those at `indices`."""
+
+    def __init__(self, indices: Sequence[int] | None = None, *, regParam: float):
+        super().__init__()
+        self._indices, self._penalty = indices, regParam
+
+    def _fit(self, dataset: DataFrame) -> LinearScores:
+        width = dataset.first().features.size
+        indices = list(self._indices or range(width))
+        sliced = VectorSlicer(inputCol="features", outputCol="sliced", indices=indices).transform(dataset)
+        binary = LogisticRegression(regParam=self._penalty)
+        models = OneVsRest(classifier=binary, featuresCol="sliced", parallelism=_CLASSES_AT_ONCE).fit(sliced).models
+        coefficients = np.zeros((len(models), width))
+        coefficients[:, indices] = [model.coefficients.toArray() for model in models]
+        weights = {"coefficients": coefficients.tolist(), "intercepts": [model.intercept for model in models]}
+        return LinearScores(inputCol="features", outputCol="prediction", regParam=self._penalty, **weights)

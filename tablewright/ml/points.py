@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_array
 from tablewright.functions.names import column, constant, quoted

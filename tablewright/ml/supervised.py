@@ -16,7 +16,7 @@ from tablewright.ml import metrics
 from tablewright.ml.inspection import weights_of
 from tablewright.ml.learners import PENALTIES, classifiers, pick, regressors
 from tablewright.ml.metrics import Measure, Objective
-from tablewright.ml.one_vs_rest import one_vs_rest
+from tablewright.ml.one_vs_rest import OneVsRestLogistic
 from tablewright.ml.preparation import Preparation
 from tablewright.ml.stages import ListedValue
 from tablewright.ml.tasks import Task
@@ -131,7 +131,7 @@ def train_regressors(
 def train_on_subsets(task: Task, preparation: Preparation, subsets: Mapping[str, Sequence[str]]) -> Trained:
     """A one-vs-rest model, tuned for accuracy, on each named subset of the features."""
     indices = {name: [preparation.features.index(each) for each in subset] for name, subset in subsets.items()}
-    learners = {name: Learner(partial(one_vs_rest, indices[name]), grid(regParam=PENALTIES)) for name in subsets}
+    learners = {name: Learner(partial(OneVsRestLogistic, indices[name]), grid(regParam=PENALTIES)) for name in subsets}
     return train(task, preparation, learners, metrics.BEST_ACCURACY)
 
 

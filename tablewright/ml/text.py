@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler
+from pyspark.ml.feature import IDF, HashingTF, MinMaxScaler, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

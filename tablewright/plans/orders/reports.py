@@ -55,12 +55,13 @@ def order_line_mixture(
         "try_divide(l_extendedprice, l_quantity) AS unit_price",
     )
     features = ["quantity", "amount", "unit_price"]
-    lines = mean_filled(raw, features)
-    with points_of(lines.withColumn("line", F.xxhash64("*")), "line", features, clusters=components) as points:
+    lines = mean_filled(raw.withColumn("line", F.xxhash64("*")), features)
+    with points_of(lines, "line", features, clusters=components) as points:
         mixture = fit_mixture(points, components)
-    report("lines", lambda: mixture.assign(lines).withColumnRenamed("cluster", "component"))
+        likelihood = mixture.log_likelihood()
+    report("lines", lambda: mixture.assign(lines.drop("line")).withColumnRenamed("cluster", "component"))
     report("covariances", lambda: mixture.covariance_table(spark))
-    report("fit", lambda: literal_table(spark, [(mixture.log_likelihood,)], "log_likelihood double"))
+    report("fit", lambda: literal_table(spark, [(likelihood,)], "log_likelihood double"))
     return (
         mixture.components(spark)
         .join(cluster_profiles(mixture.assign(points.as_columns()), features), ["cluster", "feature"], "left")

@@ -6,18 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, OneVsRest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.feature import SQLTransformer, VectorSlicer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import functions as F
 
 from tablewright.ml import metrics
 from tablewright.ml.boosting import BoostedLearner
-from tablewright.ml.inspection import settings_of, weights_of
 from tablewright.ml.linear import LinearFormula, coefficient_tests
-from tablewright.ml.one_vs_rest import one_vs_rest
+from tablewright.ml.one_vs_rest import OneVsRestLogistic
 from tablewright.ml.preparation import fit_preparation
 from tablewright.ml.storage import load_model, save_model
 from tablewright.ml.supervised import train_classifiers, train_regressors
@@ -74,13 +73,13 @@ def test_a_shortened_ensemble_predicts_like_a_separate_fit(examples, booster):
     assert (shared[:, ::2] != shared[:, 1::2]).any()
 
 
-def test_one_vs_rest_on_a_subset_predicts_by_its_listed_weights(examples):
-    model = one_vs_rest([2, 1], regParam=0.1).fit(examples.rows)
-    weights = np.reshape([weight.value for weight in weights_of(model, ["a", "b"], "xyz")], (3, 3))
-    scored = model.transform(examples.rows).collect()
-    margins = np.array([[row.features[2], row.features[1], 1] for row in scored]) @ weights.T
-    assert margins.argmax(axis=1).tolist() == [row.prediction for row in scored]
-    assert settings_of(model)["regParam"] == 0.1
+@pytest.mark.parametrize("classes", [[0, 1, 2], [0, 2]])
+def test_one_vs_rest_predicts_like_sparks_own_model(examples, classes):
+    rows = examples.rows.where(F.col("label").isin(classes))
+    sliced = VectorSlicer(inputCol="features", outputCol="some", indices=[2, 1]).transform(rows)
+    stock = OneVsRest(classifier=LogisticRegression(regParam=0.1), featuresCol="some").fit(sliced).transform(sliced)
+    ours = OneVsRestLogistic([2, 1], regParam=0.1).fit(rows).transform(rows)
+    assert rows_of(ours.select("prediction")) == rows_of(stock.select("prediction"))
 
 
 def test_models_find_the_planted_signal_and_name_it(spark, planted, tmp_path):
