@@ -17,8 +17,9 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def stage_results(spark, docs):
+    """The labels are those of the largest tables, as the others have too few toxic texts in most languages."""
     for name, stage in corpus_pipeline.STAGES:
-        docs = materialize(stage(spark, docs, data_dir("sf0.01")), name)
+        docs = materialize(stage(spark, docs, data_dir("sf0.1")), name)
         yield docs
 
 
