@@ -23,6 +23,7 @@ from tablewright.sources.tables import literal_table
 SEED = 10
 # A component that has closed in on repeated rows is scored as if it were this wide, in standard units.
 _LEAST_VARIANCE = 1e-6
+_STEPS_PER_UNIT = 2.0**36
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class Mixture:
 
     def components(self, spark: SparkSession) -> DataFrame:
         """The `weight` of every `cluster`, with its `model_mean` and `model_variance` per `feature`."""
-        means = self.points.mean + self.means * self.points.scale
+        means = self.points.centre + self.means * self.points.scale
         variances = np.maximum(np.diagonal(self.covariances, axis1=1, axis2=2), 0) * self.points.scale**2
         rows = [
             (cluster, self.points.features[at], self.weights[cluster], mean, variances[cluster, at])
@@ -97,9 +98,12 @@ def fit_mixture(points: Points, size: int, iterations: int = 10) -> Mixture:
     moments = standard.selectExpr(*(f"nvl(covar_pop(x[{a}], x[{b}]), 0)" for a, b in np.ndindex(width, width))).first()
     weights, covariances = np.full(size, 1 / size), np.tile(np.reshape(moments, (width, width)), (size, 1, 1))
     alike = ConstantVector(inputCol="_standard", outputCol="_shares", values=weights.tolist())
-    return Mixture(points, alike, weights, np.zeros((size, width)), covariances)
+    means = np.tile((points.mean - points.centre) / points.scale, (size, 1))
+    return Mixture(points, alike, weights, means, covariances)
 
 
 def _standard(points: Points, array: str) -> Column:
-    pairs = enumerate(zip(map(sql_double, points.mean), map(sql_double, points.scale), strict=True))
-    return F.array(*(F.expr(f"({array}[{at}] - {mean}) / {scale}") for at, (mean, scale) in pairs))
+    pairs = enumerate(zip(map(sql_double, points.centre), map(sql_double, points.scale), strict=True))
+    values = (F.expr(f"({array}[{at}] - {centre}) / {scale}") for at, (centre, scale) in pairs)
+    # Values filled in with a mean differ in their last bits from one layout to the next, which a fit would amplify.
+    return F.array(*(F.rint(value * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for value in values))

@@ -31,8 +31,16 @@ class Points:
 
     @property
     def scale(self) -> np.ndarray:
-        """The standard unit of each feature: its deviation, or 1 if it is constant."""
-        return np.sqrt(np.where(self.variance > 0, self.variance, 1.0))
+        """The standard unit of each feature: its deviation, or 1 if it is constant.
+
+        It is rounded, as is `centre`, because the last bits of a sum depend on the order of the rows.
+        """
+        return np.array([float(f"{variance**0.5 or 1:.6g}") for variance in self.variance])
+
+    @property
+    def centre(self) -> np.ndarray:
+        """The origin of the standard units: the mean, to a thousandth of a unit."""
+        return np.round(self.mean / self.scale, 3) * self.scale
 
     def as_columns(self) -> DataFrame:
         """The evenly laid out rows, with a column per feature."""

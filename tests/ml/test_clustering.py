@@ -60,7 +60,7 @@ def test_mixtures_report_their_true_likelihood(points, blobs, frame):
     for mixture in mixtures.values():
         density = 0
         for weight, mean, covariance in zip(mixture.weights, mixture.means, mixture.covariances, strict=True):
-            offsets = frame[XY].to_numpy() - (points.mean + mean * points.scale)
+            offsets = frame[XY].to_numpy() - (points.centre + mean * points.scale)
             unscaled = covariance * np.outer(points.scale, points.scale)
             exponent = -0.5 * (offsets @ np.linalg.inv(unscaled) * offsets).sum(axis=1)
             density += weight * np.exp(exponent) / np.sqrt(np.linalg.det(2 * np.pi * unscaled))
