@@ -78,7 +78,7 @@ def test_integer_summaries_stay_exact_for_huge_values(table):
 
 
 def test_column_validation(table):
-    df = table("whole double, real double, word string, empty int", [(1.0, 1.0, "7", None), (4.0, 2.5, None, None)])
+    df = table("whole double, real double, word string, empty int", [(1.0, 1.0, "7d", None), (4.0, 2.5, None, None)])
     assert_same_rows(
         summaries.validate_columns(df),
         [
