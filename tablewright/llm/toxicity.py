@@ -7,10 +7,13 @@ A document is judged by its worst passage of about 500 words, so clean text arou
 Two steps keep that difference from drowning in noise. Words are spelled as fixed-length codes, so that a match is
 always a whole word and never a syllable that an insult shares with harmless words. And a dictionary is trained only
 on the words that set its class apart, since most of a toxic document is ordinary text.
+
+A few labelled texts show only some forms of an insult. Where cross-validation finds that it pays, a word's stems are
+spelled after it and count as words, so that its other forms are known too.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
@@ -28,6 +31,10 @@ from tablewright.llm.ragged import Ragged, spread
 
 # East Asian scripts have no spaces, so each of their characters counts as a word.
 _WORD = re.compile(r"[^\W\u2e80-\ud7ff]+|\w")
+# The stems of a word are its beginnings of these lengths, which needs no knowledge of its language.
+_STEM_LETTERS = (4, 6, 8)
+# Stems double the work of scoring, so they have to raise F1 by this much.
+_WORTH_STEMS = 0.01
 _CODE = "<u8"
 _CODE_BYTES = 8
 _WINDOW_WORDS = 32
@@ -47,12 +54,16 @@ _PRIOR_WORDS = 50
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the saving from which a window counts, and the savings per word at which a text is toxic."""
+    """Two dictionaries, the saving from which a window counts, and the savings per word at which a text is toxic.
+
+    `stem_letters` are the lengths of the stems that the dictionaries were trained with, if any.
+    """
 
     ordinary: bytes = b""
     toxic: bytes = b""
     window_threshold: int = 3
     text_threshold: float = 0.03
+    stem_letters: tuple[int, ...] = ()
 
     def score(self, text: ColumnOrName) -> Column:
         """From 0 to 1, and 0.5 or more for a toxic text. A null text, or one without words, scores 0."""
@@ -69,7 +80,7 @@ def fit_toxicity(
     sample_per_class: int = 4000,
     max_sample_bytes: int = 16_000,
 ) -> ToxicityModel:
-    """Train the dictionaries, and choose the thresholds with the best F1 in cross-validation.
+    """Train the dictionaries, and choose the spelling and thresholds with the best F1 in cross-validation.
 
     Training reads a bounded sample: of each class the `sample_per_class` labelled ids with the least hashes, and of
     their texts those up to `max_sample_bytes` long. Near copies count once. Labels other than 0 and 1, and null ids,
@@ -79,17 +90,12 @@ def fit_toxicity(
     known = known.where("id is not null and toxic in (0, 1)").groupBy("id").agg(F.max("toxic").alias("toxic"))
     class_sizes = dict(known.groupBy("toxic").count().collect())
     drawn = (known.where(F.col("toxic") == each).orderBy(F.xxhash64("id")).limit(sample_per_class) for each in (0, 1))
-    texts = docs.select(column(id_column).alias("id"), valid_utf8(text).alias("text"))
-    labelled = texts.join(F.broadcast(reduce(DataFrame.union, drawn)), "id").where(F.length("text") <= max_sample_bytes)
+    rows = docs.select(column(id_column).alias("id"), valid_utf8(text).alias("text"))
+    labelled = rows.join(F.broadcast(reduce(DataFrame.union, drawn)), "id").where(F.length("text") <= max_sample_bytes)
     sample = labelled.groupBy("id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("id")
 
-    coded, toxic = _word_codes(Ragged.from_binary(sample["text"].combine_chunks())), sample["toxic"].to_numpy() == 1
-    distinct = _without_near_copies(coded)
-    coded, toxic = coded.take(distinct), toxic[distinct]
-    if toxic.all() or not toxic.any():
-        return ToxicityModel()
-    weights = np.where(toxic, class_sizes[1] / toxic.sum(), class_sizes[0] / (~toxic).sum())
-    return _calibrated(_Sample(coded, toxic), weights)
+    texts, toxic = Ragged.from_binary(sample["text"].combine_chunks()), sample["toxic"].to_numpy() == 1
+    return _fit_sample(texts, toxic, class_sizes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
@@ -157,19 +163,35 @@ class _Sample:
         return content + b"".join(code for code in map(np.uint64.tobytes, self._codes[words]) if code not in content)
 
 
-def _scorer(ordinary: bytes, toxic: bytes, window_threshold: int, text_threshold: float) -> Callable:
+def _scorer(
+    ordinary: bytes, toxic: bytes, window_threshold: int, text_threshold: float, stem_letters: tuple[int, ...]
+) -> Callable:
     compare = _Comparison(ordinary, toxic)
 
     def score(texts: Ragged) -> pa.Array:
-        coded = _word_codes(texts)
+        coded = _word_codes(texts, stem_letters)
         rate = _saving_rates(compare.savings(coded), coded, window_threshold)
         return pa.array(rate / (rate + text_threshold))
 
     return score
 
 
-def _calibrated(sample: _Sample, weights: np.ndarray) -> ToxicityModel:
-    """Score every text with dictionaries that have not seen it, and keep the settings that separate best."""
+def _fit_sample(texts: Ragged, toxic: np.ndarray, class_sizes: dict[int, int]) -> ToxicityModel:
+    coded = _word_codes(texts)
+    distinct = _without_near_copies(coded)
+    toxic = toxic[distinct]
+    if toxic.all() or not toxic.any():
+        return ToxicityModel()
+    weights = np.where(toxic, class_sizes[1] / toxic.sum(), class_sizes[0] / (~toxic).sum())
+    f1, model = _calibrated(_Sample(coded.take(distinct), toxic), weights)
+    if f1 + _WORTH_STEMS >= 1:
+        return model
+    stemmed_f1, stemmed = _calibrated(_Sample(_word_codes(texts, _STEM_LETTERS).take(distinct), toxic), weights)
+    return replace(stemmed, stem_letters=_STEM_LETTERS) if stemmed_f1 > f1 + _WORTH_STEMS else model
+
+
+def _calibrated(sample: _Sample, weights: np.ndarray) -> tuple[float, ToxicityModel]:
+    """Score every text with dictionaries that have not seen it. Return the best F1, and the model that gave it."""
     fold, outcomes = np.arange(len(weights)) % _FOLDS, []
     for significance in _SIGNIFICANCES:
         rates = np.zeros((len(_WINDOW_THRESHOLDS), len(weights)))
@@ -179,9 +201,9 @@ def _calibrated(sample: _Sample, weights: np.ndarray) -> ToxicityModel:
             rates[:, fold == each] = [_saving_rates(savings, unseen, least) for least in _WINDOW_THRESHOLDS]
         for least, rate in zip(_WINDOW_THRESHOLDS, rates, strict=True):
             outcomes.append((*_best_cut(rate, sample.toxic, weights), significance, least))
-    _, cut, significance, least = max(outcomes, key=lambda outcome: (outcome[0], outcome[2]))
+    f1, cut, significance, least = max(outcomes, key=lambda outcome: (outcome[0], outcome[2]))
     model = ToxicityModel(*sample.dictionaries(np.ones(len(weights), bool), significance))
-    return replace(model, window_threshold=least, text_threshold=cut) if cut else model
+    return f1, replace(model, window_threshold=least, text_threshold=cut) if cut else model
 
 
 def _best_cut(rates: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float | None]:
@@ -216,12 +238,22 @@ def _saving_rates(savings: Ragged, coded: Ragged, window_threshold: int) -> np.n
     return worst / (np.minimum(coded.lengths, _PASSAGE_WINDOWS * _WINDOW_WORDS) + _PRIOR_WORDS)
 
 
-def _word_codes(texts: Ragged) -> Ragged:
+def _word_codes(texts: Ragged, stem_letters: tuple[int, ...] = ()) -> Ragged:
     words = (_WORD.findall(text.decode().lower()) for text in texts.to_binary().to_pylist())
+    if stem_letters:
+        words = (_with_stems(each, stem_letters) for each in words)
     codes = [b"".join(map(xxh3_64_digest, map(str.encode, each))) for each in words]
     return Ragged.from_binary(pa.array(codes, pa.binary()), _CODE)
 
 
+def _with_stems(words: list[str], stem_letters: tuple[int, ...]) -> Iterator[str]:
+    for word in words:
+        yield word
+        for letters in stem_letters:
+            if letters < len(word):
+                yield word[:letters]
+
+
 def _without_near_copies(coded: Ragged) -> np.ndarray:
     """One text for every least hash of five words in a row, which near copies mostly share."""
     first = {}

@@ -52,6 +52,17 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(table):
     assert [tuple(row) for row in drop_toxic(docs, model).collect()] == [(text, "old") for text in clean]
 
 
+def test_an_insult_is_known_in_forms_that_no_labelled_text_had(table):
+    def inflecting(seed):
+        return " ".join(f"{word}ish{seed}" if word in INSULTS else word for word in insulting(seed, 200).split())
+
+    training = [(seed, prose(seed, 200) if seed % 4 else inflecting(seed)) for seed in range(120)]
+    model = fit_toxicity(table(DOCS, training), table(LABELS, [(seed, int(seed % 4 == 0)) for seed in range(120)]))
+    docs = table("text string", [inflecting(1000), prose(1000, 200), *ODD_TEXTS])
+    assert model.stem_letters
+    assert [row.predicted for row in score_toxicity(docs, model).collect()] == [1, 0] + [0] * len(ODD_TEXTS)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)], [(1, 0)]])
 def test_without_both_classes_nothing_is_toxic(table, labels):
     docs = table(DOCS, [(1, insulting(1, 100))])
