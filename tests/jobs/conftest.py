@@ -1,5 +1,7 @@
 """The data folders on which whole jobs are tested."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.rough_tables import emptied, roughen
@@ -11,6 +13,14 @@ def data():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    """The optional copy of the tables with nulls, repeated rows and repeated keys."""
+    if not Path(data_dir("odd")).is_dir():
+        pytest.skip("the test data have no folder 'odd'")
+    return data_dir("odd")
+
+
 @pytest.fixture(scope="session")
 def rough(tmp_path_factory):
     return roughen(data_dir("sf0.001"), tmp_path_factory.mktemp("rough"))

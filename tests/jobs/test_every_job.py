@@ -27,6 +27,12 @@ def test_matches_its_sql_on_rough_tables_in_a_foreign_session(spark, rough, no_b
     assert_matches_sql(job(spark, rough), sql_of(job), rough)
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("job", SQL_JOBS)
+def test_matches_its_sql_with_repeated_rows_and_keys(spark, odd, job):
+    assert_matches_sql(job(spark, odd), sql_of(job), odd)
+
+
 @pytest.mark.slow
 def test_all_cope_with_empty_tables_and_with_sharing_a_session(spark, empty):
     run_concurrently(spark, lambda job: job(spark, empty).collect(), TABLE_JOBS)
