@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import argmax
 from tablewright.functions.names import column, constant
+from tablewright.ml.pinning import task_count
 from tablewright.ml.stages import Stage, param
 
 _CLASSES_AT_ONCE = 4
@@ -51,7 +52,10 @@ class OneVsRestLogistic(Estimator):
     def _fit(self, dataset: DataFrame) -> LinearScores:
         width = dataset.first().features.size
         indices = list(self._indices or range(width))
-        sliced = VectorSlicer(inputCol="features", outputCol="sliced", indices=indices).transform(dataset)
+        # The classes share the cores. And for a single task, Spark adds up each gradient without a shuffle.
+        values = dataset.count() * len(indices)
+        rows = dataset.coalesce(task_count(dataset.sparkSession, values, values // _CLASSES_AT_ONCE, fewest=1))
+        sliced = VectorSlicer(inputCol="features", outputCol="sliced", indices=indices).transform(rows)
         binary = LogisticRegression(regParam=self._penalty)
         models = OneVsRest(classifier=binary, featuresCol="sliced", parallelism=_CLASSES_AT_ONCE).fit(sliced).models
         coefficients = np.zeros((len(models), width))

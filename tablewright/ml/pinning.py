@@ -15,13 +15,13 @@ _MIN_VALUES_PER_TASK = 150_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
 
-def task_count(spark: SparkSession, values: int, work: int | None = None) -> int:
-    """How many tasks should share a pass over this many values.
+def task_count(spark: SparkSession, values: int, work: int | None = None, fewest: int = 2) -> int:
+    """How many tasks, from `fewest` up, should share a pass over this many values.
 
     A pass that is as costly as one over `work` values is spread over more cores, but never beyond the cluster's.
     """
     worth_scheduling = min((work or values) // _MIN_VALUES_PER_TASK, spark.sparkContext.defaultParallelism)
-    return max(2, worth_scheduling, math.ceil(values / _MAX_VALUES_PER_TASK))
+    return max(fewest, worth_scheduling, math.ceil(values / _MAX_VALUES_PER_TASK))
 
 
 @contextmanager
