@@ -4,6 +4,7 @@ import pytest
 
 from tablewright.ml.storage import load_model
 from tablewright.plans.postings.fraud import fraud_model_release
+from tablewright.plans.rentals.prices import home_price_leaderboard
 from tablewright.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support import data_dir
 
@@ -27,3 +28,7 @@ def last_stages(models):
 
 def test_the_fraud_model_is_released(saved_by):
     assert last_stages(saved_by(fraud_model_release)) == ["RandomForestClassificationModel"]
+
+
+def test_the_linear_price_model_is_saved(saved_by):
+    assert last_stages(saved_by(home_price_leaderboard)) == ["LinearRegressionModel"]
