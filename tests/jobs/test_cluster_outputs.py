@@ -4,7 +4,7 @@ import pytest
 
 from tablewright.ml.storage import load_model
 from tablewright.plans.postings.fraud import fraud_model_release
-from tablewright.plans.rentals.prices import home_price_leaderboard
+from tablewright.plans.rentals.prices import home_price_leaderboard, home_price_residuals
 from tablewright.plans.screenings.logistic import logistic_grid_search
 from tablewright.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support import data_dir
@@ -37,3 +37,7 @@ def test_the_linear_price_model_is_saved(saved_by):
 
 def test_the_best_logistic_model_is_delivered(saved_by):
     assert last_stages(saved_by(logistic_grid_search)) == ["LogisticRegressionModel"]
+
+
+def test_the_boosted_price_model_is_saved(saved_by):
+    assert last_stages(saved_by(home_price_residuals)) == ["GBTRegressionModel"]
