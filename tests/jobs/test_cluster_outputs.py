@@ -5,6 +5,7 @@ import pytest
 from tablewright.ml.storage import load_model
 from tablewright.plans.postings.fraud import fraud_model_release
 from tablewright.plans.rentals.prices import home_price_leaderboard, home_price_residuals
+from tablewright.plans.screenings.bayes import naive_bayes_parameters
 from tablewright.plans.screenings.logistic import logistic_grid_search
 from tablewright.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support import data_dir
@@ -41,3 +42,7 @@ def test_the_best_logistic_model_is_delivered(saved_by):
 
 def test_the_boosted_price_model_is_saved(saved_by):
     assert last_stages(saved_by(home_price_residuals)) == ["GBTRegressionModel"]
+
+
+def test_the_naive_bayes_model_is_delivered(saved_by):
+    assert last_stages(saved_by(naive_bayes_parameters)) == ["IndexToString"]
