@@ -4,6 +4,7 @@ import pytest
 
 from tablewright.ml.storage import load_model
 from tablewright.plans.postings.fraud import fraud_model_release
+from tablewright.plans.recipes.topics import recipe_upload_tagging
 from tablewright.plans.rentals.prices import home_price_leaderboard, home_price_residuals
 from tablewright.plans.screenings.bayes import naive_bayes_parameters
 from tablewright.plans.screenings.logistic import logistic_grid_search
@@ -46,3 +47,7 @@ def test_the_boosted_price_model_is_saved(saved_by):
 
 def test_the_naive_bayes_model_is_delivered(saved_by):
     assert last_stages(saved_by(naive_bayes_parameters)) == ["IndexToString"]
+
+
+def test_uploads_are_tagged_by_a_saved_topic_model(saved_by):
+    assert last_stages(saved_by(recipe_upload_tagging)) == ["LocalLDAModel"]
