@@ -14,11 +14,20 @@ from tablewright import ml
 cloudpickle.register_pickle_by_value(ml)
 
 
+def as_matrix(lists: pa.Array, width: int = -1) -> np.ndarray:
+    """Equally long lists of numbers as the rows of a matrix. `width` is needed only if there may be no list."""
+    return lists.flatten().to_numpy().reshape(len(lists), width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def map_matrix(values: Column, function: Callable[[np.ndarray], np.ndarray]) -> Column:
     """Apply a function from matrix to matrix to a column of equally long arrays of doubles."""
 
     def apply_to_batch(batch: pa.Array) -> pa.Array:
-        result = function(batch.flatten().to_numpy().reshape(len(batch), -1))
-        return pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * result.shape[1], result.ravel())
+        return as_lists(function(as_matrix(batch)))
 
     return F.arrow_udf(apply_to_batch, "array<double>")(values)

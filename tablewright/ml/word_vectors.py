@@ -1,38 +1,158 @@
-"""Texts as the mean of their words' word2vec vectors."""
+"""Texts as the mean of their words' word2vec vectors.
 
+MLlib's `Word2Vec` trains every partition by itself and averages the outcomes, but gathers the whole vocabulary in one
+process to do so. Here a task holds only the words of its own shard of the texts, and the vocabulary stays a table.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Transformer
-from pyspark.ml.feature import SQLTransformer, Word2Vec
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import column
-from tablewright.ml.pinning import pinned, task_count
-from tablewright.ml.stages import ConstantVector
+from tablewright.ml.batches import as_lists, as_matrix
+from tablewright.ml.stages import ConstantVector, TableStage, param
 from tablewright.ml.terms import term_uses
 from tablewright.runtime.bounds import require_model_fits
+from tablewright.runtime.workspace import materialize, new_folder
 
 MEAN_VECTOR = "mean_vector"
 SEED = 1
-# Spark keeps every word with its path in a code tree, and with two vectors of floats.
-_BYTES_PER_WORD = 500
+TOKENS_PER_SHARD = 1_000_000
+# The vectors of the commonest words are sent to every task, up to this size. All others are joined.
+COMMON_BYTES = 16 * 2**20
+_WINDOW = 5
+_NEGATIVES = 5
+_LEARNING_RATE = 0.025
+_BYTES_PER_TOKEN = 50
+_BYTES_PER_WORD = 64
 _BYTES_PER_COORDINATE = 8
+# Sums of multiples of one small power of two are exact, so they do not depend on the order of their terms.
+_STEPS_PER_UNIT = 2.0**20
+
+
+class MeanWordVector(TableStage):
+    """The mean of the stored vectors of a list of words. An unknown word counts as zero, and so does an empty list."""
+
+    size = param("size", "the number of coordinates")
+    rareUpTo = param("rareUpTo", "words with more uses than this are few enough to broadcast")
+
+    def getVectors(self) -> DataFrame:
+        """Every `word` with its `vector`, as `Word2VecModel` lists them."""
+        return self.read_table(SparkSession.active()).select("word", array_to_vector(F.col("vector")).alias("vector"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        words, size = column(self.getInputCol()), self.getOrDefault("size")
+        known, is_rare = self.read_table(dataset.sparkSession), F.col("uses") <= self.getOrDefault("rareUpTo")
+        common = F.broadcast(known.where(~is_rare))
+        digest = {f"_digest_{half}": F.xxhash64(F.lit(half), words) for half in range(2)}
+        texts = dataset.withColumns(digest)
+        tokens = texts.select(*digest, F.explode(words).alias("word"))
+        rare = tokens.join(common, "word", "left_anti").join(known.where(is_rare), "word", "left")
+        mean = F.array(*(F.avg(F.coalesce(F.col("vector")[at], F.lit(0.0))) for at in range(size)))
+        means = tokens.join(common, "word").unionByName(rare).groupBy(*digest).agg(mean.alias("_mean"))
+        vector = array_to_vector(F.coalesce("_mean", F.array_repeat(F.lit(0.0), size))).alias(self.getOutputCol())
+        return texts.join(means, list(digest), "left").select(*map(column, dataset.columns), vector)
 
 
 def fit_word_vectors(texts: DataFrame, key: str, size: int) -> list[Transformer]:
     """Stages that add the `mean_vector` of `words`. Every word of `texts` is trained, however rare it is.
 
-    Spark holds the whole vocabulary on every machine, so one that is too large is an error.
+    The vocabulary may be of any size. Only a single shard and its words must fit a task, or it is an error.
     """
-    spark = texts.sparkSession
-    vocabulary, tokens = term_uses(texts).agg(F.count("*"), F.sum("uses")).first()
+    (tokens,) = texts.agg(F.sum(F.array_size("words"))).first()
     if not tokens:
         return [ConstantVector(inputCol="words", outputCol=MEAN_VECTOR, values=[0.0] * size)]
-    model_bytes = vocabulary * (_BYTES_PER_WORD + _BYTES_PER_COORDINATE * size)
-    require_model_fits(spark, model_bytes, f"word2vec over {vocabulary:,} distinct words")
-    tasks = task_count(spark, tokens)
-    with pinned(texts.select(column(key), "words"), key, tasks) as rows:
-        trainer = Word2Vec(vectorSize=size, minCount=1, numPartitions=tasks, seed=SEED)
-        model = trainer.setInputCol("words").setOutputCol(MEAN_VECTOR).fit(rows)
-    # Adding a text's words in sorted order gives the same bits for the same words.
-    ordering = SQLTransformer(statement="SELECT *, sort_array(words) AS sorted_words FROM __THIS__")
-    return [ordering, model.setInputCol("sorted_words")]
+    shards = math.ceil(tokens / TOKENS_PER_SHARD)
+    sharded = (
+        texts.where(F.array_size("words") > 0)
+        .select("words", F.xxhash64(column(key), "words").alias("place"))
+        .withColumn("shard", F.pmod("place", F.lit(shards)))
+    )
+    common = COMMON_BYTES // (_BYTES_PER_WORD + _BYTES_PER_COORDINATE * size)
+    start = _shared_start(sharded.where("shard = 0"), size, common // 2)
+    means = (F.sum(F.col("uses") * F.col("vector")[at]) / F.sum("uses") for at in range(size))
+    vector = F.array(*(F.rint(mean * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for mean in means))
+    trained = _train_shards(sharded.repartition(shards, "shard"), size, start)
+    folder = new_folder(texts.sparkSession, "word-vectors")
+    trained.groupBy("word").agg(F.sum("uses").alias("uses"), vector.alias("vector")).write.parquet(folder)
+    rare_up_to = _uses_after(texts.sparkSession.read.parquet(folder), common)
+    return [MeanWordVector(inputCol="words", outputCol=MEAN_VECTOR, table=folder, size=size, rareUpTo=rare_up_to)]
+
+
+def _shared_start(shard: DataFrame, size: int, words: int) -> pa.Table:
+    """The commonest words after a first pass over one shard. Starting from these, all shards agree on their axes."""
+    shard = materialize(shard, "words")
+    vocabulary, tokens = term_uses(shard).agg(F.count("*"), F.sum("uses")).first()
+    task_bytes = (tokens or 0) * _BYTES_PER_TOKEN + vocabulary * (_BYTES_PER_WORD + 4 * _BYTES_PER_COORDINATE * size)
+    require_model_fits(shard.sparkSession, task_bytes, f"word2vec over a shard of {vocabulary:,} distinct words")
+    return _train_shards(shard, size, None).orderBy(F.desc("uses"), "word").limit(words).toArrow()
+
+
+def _train_shards(sharded: DataFrame, size: int, start: pa.Table | None) -> DataFrame:
+    """Per shard and `word`: its `uses`, its `vector`, and the vector that stands for it as a `context` of others."""
+
+    def train(shard: pa.Table) -> pa.Table:
+        texts = shard.sort_by("place")["words"].combine_chunks()
+        tokens = texts.flatten().dictionary_encode()
+        words, ids = tokens.dictionary, tokens.indices.to_numpy().astype(np.intp)
+        random = np.random.default_rng([SEED, shard["shard"][0].as_py()])
+        vectors = (random.random((size, len(words)), np.float32) - 0.5) / size
+        state = {"vector": vectors, "context": np.zeros_like(vectors)}
+        if start:
+            places = pc.index_in(start["word"], words)
+            for name, values in state.items():
+                shared = start[name].filter(places.is_valid()).combine_chunks()
+                values[:, places.drop_null().to_numpy()] = as_matrix(shared, size).T
+        _skip_gram(ids, pc.list_parent_indices(texts).to_numpy(), *state.values(), random)
+        rounded = {name: np.rint(each.T * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name, each in state.items()}
+        return pa.table({"word": words, "uses": np.bincount(ids)} | {name: as_lists(rounded[name]) for name in state})
+
+    schema = "word string, uses bigint, vector array<float>, context array<float>"
+    trained = sharded.groupBy("shard").applyInArrow(train, schema)
+    return trained.withColumn("vector", F.col("vector").cast("array<double>"))
+
+
+def _skip_gram(
+    ids: np.ndarray, text_of: np.ndarray, vectors: np.ndarray, contexts: np.ndarray, random: np.random.Generator
+) -> None:
+    """One pass of skip-gram with negative sampling over the word `ids`. Both matrices have a column per word."""
+    noise = np.repeat(np.arange(vectors.shape[1]), np.rint(np.bincount(ids) ** 0.75).astype(int))
+    offsets = np.r_[-_WINDOW:0, 1 : _WINDOW + 1][:, None]
+    signs = np.repeat(np.float32([1, -1]), [len(offsets), _NEGATIVES])[:, None]
+    load = np.zeros(vectors.shape[1], np.float32)
+
+    def move(matrix: np.ndarray, words: np.ndarray, gradients: np.ndarray, pairs: np.ndarray, rate: float) -> None:
+        # A word that is in many pairs of one batch would overshoot, so its steps are shortened.
+        np.add.at(load, words, pairs)
+        rates = rate / (1 + rate * load[words])
+        load[words] = 0
+        for coordinate, gradient in zip(matrix, gradients, strict=True):
+            np.add.at(coordinate, words, rates * gradient.ravel())
+
+    batch = min(max(len(ids) // 1_000, 32), 1_024)
+    for first in range(0, len(ids), batch):
+        at = np.arange(first, min(first + batch, len(ids)))
+        near, reach = np.clip(at + offsets, 0, len(ids) - 1), random.integers(1, _WINDOW + 1, len(at))
+        is_pair = (near == at + offsets) & (text_of[near] == text_of[at]) & (abs(offsets) <= reach)
+        others = np.vstack([ids[near], random.choice(noise, (_NEGATIVES, len(at)))])
+        pairs = np.vstack([is_pair, *[is_pair.sum(axis=0)] * _NEGATIVES], dtype=np.float32)
+        own, theirs = vectors.take(ids[at], axis=1), contexts.take(others, axis=1)
+        errors = pairs * (signs - np.tanh(np.einsum("cw,cow->ow", own, theirs) / 2)) / 2
+        rate = _LEARNING_RATE * (1 - first / len(ids))
+        move(vectors, ids[at], np.einsum("ow,cow->cw", errors, theirs), pairs.sum(axis=0), rate)
+        move(contexts, others.ravel(), errors * own[:, None], pairs.ravel(), rate)
+
+
+def _uses_after(vocabulary: DataFrame, words: int) -> int:
+    """The uses of the word that follows the commonest `words` words; 0 if there is none."""
+    for uses, count in vocabulary.groupBy("uses").count().orderBy(F.desc("uses")).take(words + 1):
+        words -= count
+        if words < 0:
+            return uses
+    return 0

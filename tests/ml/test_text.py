@@ -91,3 +91,31 @@ def test_topics_are_the_subjects(spark, texts):
     terms = fitted.top_terms(spark, 5).toPandas()
     assert set(terms.groupby("topic").term.agg(frozenset)) == set(map(frozenset, SUBJECTS))
     assert fitted.assign(texts).selectExpr("id % 2 = topic").distinct().count() == 1
+
+
+def test_the_whole_vocabulary_need_not_fit_one_machine(table, setting, monkeypatch):
+    monkeypatch.setattr(word_vectors, "TOKENS_PER_SHARD", 6_000)
+    monkeypatch.setattr(word_vectors, "COMMON_BYTES", 4_000)
+    setting(MODEL_MEMORY_SETTING, "0.6")
+    rows = [(n, [*words, f"first{n}", f"second{n}", f"third{n}"]) for n, words in enumerate(TEXTS * 4)]
+    texts = table(SCHEMA, rows)
+    preparation = fit_scaled_word_vectors(texts, "id", size=3)
+    learned = {row.word: row.vector for row in preparation.stages[0].getVectors().collect()}
+    assert set(learned) == {word for _, words in rows for word in words}
+    vectors = preparation.as_columns(texts, keep=["id"]).toPandas().set_index("id")
+    same, different = brute_force.same_and_different(brute_force.squared_distances(vectors, vectors), vectors.index % 2)
+    assert same < different / 4
+
+    (again,) = word_vectors.fit_word_vectors(texts.repartition(5), "id", size=3)
+    assert {row.word: row.vector for row in again.getVectors().collect()} == learned
+    probes = table(SCHEMA, [(None, ["oven", "first7", "unknown", "oven"])] * 2)
+    expected = (2 * learned["oven"] + learned["first7"]) / 4
+    assert [row.mean_vector for row in again.transform(probes).collect()] == [expected] * 2
+
+
+def test_shards_need_not_share_a_word(table, monkeypatch):
+    monkeypatch.setattr(word_vectors, "TOKENS_PER_SHARD", 4)
+    for count, length in ((20, 1), (1, 40)):
+        rows = [(n, [f"word{n}-{at}" for at in range(length)]) for n in range(count)]
+        (model,) = word_vectors.fit_word_vectors(table(SCHEMA, rows), "id", size=2)
+        assert model.getVectors().count() == count * length
