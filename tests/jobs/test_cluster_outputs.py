@@ -1,26 +1,31 @@
 """Jobs that keep a model, on a cluster whose warehouse is a plain file path."""
 
+from pathlib import Path
+
 import pytest
 
 from tablewright.ml.storage import load_model
+from tablewright.ml.tracking import RunStore
 from tablewright.plans.postings.fraud import fraud_model_release
 from tablewright.plans.recipes.topics import recipe_upload_tagging
 from tablewright.plans.rentals.prices import home_price_leaderboard, home_price_residuals
 from tablewright.plans.screenings.bayes import naive_bayes_parameters
+from tablewright.plans.screenings.comparison import screening_tracked_runs
 from tablewright.plans.screenings.logistic import logistic_grid_search
 from tablewright.runtime.workspace import SHARED_FOLDER_SETTING
 from tests.support import data_dir
 
 
 @pytest.fixture
-def saved_by(spark, setting, monkeypatch, tmp_path):
+def saved_by(spark, monkeypatch):
     """Run a job as if on a cluster, and load the models that it left in the shared folder."""
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    setting(SHARED_FOLDER_SETTING, str(tmp_path))
+    outputs = Path(spark.conf.get(SHARED_FOLDER_SETTING), "tablewright")
 
     def run(job, **options):
+        earlier = set(outputs.glob("**/models/*"))
         assert job(spark, data_dir("sf0.001"), **options).collect()
-        return [load_model(spark, str(folder)) for folder in tmp_path.glob("tablewright/**/models/*")]
+        return [load_model(spark, str(folder)) for folder in set(outputs.glob("**/models/*")) - earlier]
 
     return run
 
@@ -51,3 +56,11 @@ def test_the_naive_bayes_model_is_delivered(saved_by):
 
 def test_uploads_are_tagged_by_a_saved_topic_model(saved_by):
     assert last_stages(saved_by(recipe_upload_tagging)) == ["LocalLDAModel"]
+
+
+def test_runs_of_earlier_executions_are_kept(spark, saved_by):
+    assert [len(saved_by(screening_tracked_runs, models=["logistic_plain"])) for _ in range(2)] == [1, 1]
+    store = RunStore(spark)
+    runs = store.runs("Experiment-1").collect()
+    assert [run.status for run in runs] == ["FINISHED"] * 2
+    assert last_stages(store.model(run.run_id) for run in runs) == ["ListedValue"] * 2
