@@ -29,6 +29,7 @@ COMMON_BYTES = 16 * 2**20
 _WINDOW = 5
 _NEGATIVES = 5
 _LEARNING_RATE = 0.025
+_START_PASSES = 4
 _BYTES_PER_TOKEN = 50
 _BYTES_PER_WORD = 64
 _BYTES_PER_COORDINATE = 8
@@ -86,15 +87,15 @@ def fit_word_vectors(texts: DataFrame, key: str, size: int) -> list[Transformer]
 
 
 def _shared_start(shard: DataFrame, size: int, words: int) -> pa.Table:
-    """The commonest words after a first pass over one shard. Starting from these, all shards agree on their axes."""
+    """The commonest words after a few passes over one shard. Starting from these, all shards agree on their axes."""
     shard = materialize(shard, "words")
     vocabulary, tokens = term_uses(shard).agg(F.count("*"), F.sum("uses")).first()
     task_bytes = (tokens or 0) * _BYTES_PER_TOKEN + vocabulary * (_BYTES_PER_WORD + 4 * _BYTES_PER_COORDINATE * size)
     require_model_fits(shard.sparkSession, task_bytes, f"word2vec over a shard of {vocabulary:,} distinct words")
-    return _train_shards(shard, size, None).orderBy(F.desc("uses"), "word").limit(words).toArrow()
+    return _train_shards(shard, size, None, _START_PASSES).orderBy(F.desc("uses"), "word").limit(words).toArrow()
 
 
-def _train_shards(sharded: DataFrame, size: int, start: pa.Table | None) -> DataFrame:
+def _train_shards(sharded: DataFrame, size: int, start: pa.Table | None, passes: int = 1) -> DataFrame:
     """Per shard and `word`: its `uses`, its `vector`, and the vector that stands for it as a `context` of others."""
 
     def train(shard: pa.Table) -> pa.Table:
@@ -109,7 +110,8 @@ def _train_shards(sharded: DataFrame, size: int, start: pa.Table | None) -> Data
             for name, values in state.items():
                 shared = start[name].filter(places.is_valid()).combine_chunks()
                 values[:, places.drop_null().to_numpy()] = as_matrix(shared, size).T
-        _skip_gram(ids, pc.list_parent_indices(texts).to_numpy(), *state.values(), random)
+        for _ in range(passes):
+            _skip_gram(ids, pc.list_parent_indices(texts).to_numpy(), *state.values(), random)
         rounded = {name: np.rint(each.T * _STEPS_PER_UNIT) / _STEPS_PER_UNIT for name, each in state.items()}
         return pa.table({"word": words, "uses": np.bincount(ids)} | {name: as_lists(rounded[name]) for name in state})
 
