@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import argmax, as_array
-from tablewright.functions.names import column, constant, sql_double
+from tablewright.functions.names import column, sql_double
+from tablewright.ml.batches import map_matrix
 from tablewright.ml.points import Points
 from tablewright.ml.stages import ConstantVector
 from tablewright.sources.tables import literal_table
@@ -50,21 +51,17 @@ class Mixture:
         volumes = 0.5 * np.log(2 * math.pi * variances).sum(axis=1) + np.log(self.points.scale).sum()
         peaks = np.log(np.maximum(self.weights, np.finfo(float).tiny)) - volumes
         whitening = axes / np.sqrt(variances)[:, None, :]
-        components = [
-            {"peak": peak, "mean": mean, "axes": matrix}
-            for peak, mean, matrix in zip(peaks.tolist(), self.means.tolist(), whitening.tolist(), strict=True)
-        ]
-        listed = constant(components, "array<struct<peak:double,mean:array<double>,axes:array<array<double>>>>")
-        width = range(len(self.points.features))
-        along = (" + ".join(f"(x[{i}] - c.mean[{i}]) * c.axes[{i}][{axis}]" for i in width) for axis in width)
-        distance = " + ".join(f"pow({each}, 2)" for each in along)
-        densities = (
-            self.points.rows.select(_standard(self.points, "point").alias("x"), listed.alias("components"))
-            .selectExpr(f"transform(components, c -> c.peak - ({distance}) / 2) AS logs")
-            .selectExpr("logs", "array_max(logs) AS top")
-            .selectExpr("sum(top + ln(aggregate(logs, 0D, (total, each) -> total + exp(each - top))))")
-        )
-        return densities.first()[0] or 0.0
+        projection = whitening.transpose(2, 0, 1).copy()
+        origins = np.einsum("cf,cfa->ac", self.means, whitening)[:, :, None]
+
+        def log_densities(rows: np.ndarray) -> np.ndarray:
+            offsets = projection @ rows.T - origins
+            logs = peaks[:, None] - np.einsum("acr,acr->cr", offsets, offsets) / 2
+            top = logs.max(axis=0)
+            return (top + np.log(np.exp(logs - top).sum(axis=0)))[:, None]
+
+        densities = self.points.rows.select(map_matrix(_standard(self.points, "point"), log_densities)[0].alias("log"))
+        return densities.agg(F.sum("log")).first()[0] or 0.0
 
     def components(self, spark: SparkSession) -> DataFrame:
         """The `weight` of every `cluster`, with its `model_mean` and `model_variance` per `feature`."""

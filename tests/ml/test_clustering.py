@@ -9,7 +9,7 @@ from tablewright.ml import clustering, silhouette
 from tablewright.ml.mixtures import fit_mixture
 from tablewright.ml.points import points_of
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 XY = ["x", "y"]
 
@@ -73,6 +73,15 @@ def test_mixtures_report_their_true_likelihood(points, blobs, frame):
     np.testing.assert_allclose(assigned.probabilities.map(sum), 1)
 
 
+def test_the_likelihood_is_not_interpreted_component_by_component(points, monkeypatch):
+    mixture, kind, plans = fit_mixture(points, 4), type(points.rows), []
+    collect = kind.collect
+    monkeypatch.setattr(kind, "collect", lambda df: plans.append(physical_plan(df)) or collect(df))
+    assert np.isfinite(mixture.log_likelihood())
+    (plan,) = plans
+    assert "lambdafunction" not in plan
+
+
 @pytest.mark.parametrize("distinct_rows", [0, 1, 2])
 def test_fewer_distinct_rows_than_clusters(spark, distinct_rows):
     rows = spark.range(50 * distinct_rows).selectExpr("id", "double(id DIV 50) AS x", "7D AS y")
