@@ -14,6 +14,11 @@ def small_machines(setting, monkeypatch):
     setting(MODEL_MEMORY_SETTING, "8")
 
 
+def test_english_is_recognized(spark, data):
+    found = language.text_outcome_predictions(spark, data).toPandas()
+    assert found.doc_id.is_unique and (found.predicted == found.actual)[found.held_out].mean() > 0.9
+
+
 def test_all_representations_are_compared(spark, data, reports):
     board = language.text_model_grid(spark, data, models=["logistic"], report=reports).toPandas()
     accuracy = board.set_index("representation").accuracy
