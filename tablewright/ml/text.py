@@ -60,6 +60,18 @@ def fit_scaled_word_vectors(texts: DataFrame, key: str, size: int) -> Preparatio
     return Preparation((*stages, _fit_scaler(PipelineModel(stages).transform(texts), size)), _names("v", size))
 
 
+def word_vector_task(task: Task, size: int) -> tuple[Task, Preparation]:
+    """`fit_scaled_word_vectors` for a task whose rows are all to be scored: its texts as vectors, and their scaling.
+
+    The vectors are stored, so the words are looked up, and the common ones broadcast, only once. Models of the
+    returned task learn from all rows that are not held out.
+    """
+    encoder = PipelineModel(fit_word_vectors(task.training, task.key, size))
+    rows = materialize(encoder.transform(task.rows).drop("words"), "text-vectors")
+    vectors = replace(task, rows=rows, training=rows.where("NOT held_out"))
+    return vectors, Preparation((_fit_scaler(vectors.training, size),), _names("v", size))
+
+
 def compare_representations(
     task: Task, vector_size: int, objective: Objective, measures: Mapping[str, Measure], models: Sequence[str] = ()
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from tablewright.ml import metrics
 from tablewright.ml.categories import Classes
 from tablewright.ml.supervised import train_classifiers
 from tablewright.ml.tasks import Task
-from tablewright.ml.text import compare_representations, fit_scaled_word_vectors, text_task, word_splitter
+from tablewright.ml.text import compare_representations, text_task, word_splitter, word_vector_task
 from tablewright.operators.missing import DropPolicy, complete_rows, drop_impact, missing_profile
 from tablewright.runtime.reporting import Reporter, store_report
 from tablewright.sources.tables import load_spread
@@ -41,8 +41,7 @@ def text_outcome_predictions(spark: SparkSession, data_dir: str, *, vector_size:
 
     A document is `confirmed` if it is English and was recognized as such without having been trained on.
     """
-    task = _task(load_spread(spark, data_dir, "documents"))
-    preparation = fit_scaled_word_vectors(task.training, task.key, vector_size)
+    task, preparation = word_vector_task(_task(load_spread(spark, data_dir, "documents")), vector_size)
     return (
         train_classifiers(task, preparation, ["decision_tree"])
         .scored("decision_tree")
