@@ -1,7 +1,8 @@
 """One logistic model per class, each against all other classes."""
 
 from collections import deque
-from collections.abc import Generator, Sequence
+from collections.abc import Callable, Generator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,7 @@ from tablewright.ml.batches import as_matrix, map_matrix
 from tablewright.ml.blocks import Blocks, blocks_of
 from tablewright.ml.pinning import task_count
 from tablewright.ml.stages import Stage, param
+from tablewright.ml.tuning import Learner, Settings, running_fits
 
 # The defaults of Spark's logistic regression.
 _ITERATIONS = 100
@@ -24,6 +26,8 @@ _TOLERANCE = 1e-6
 _REMEMBERED_STEPS = 10
 # A pass over matrices is this much cheaper than one row by row, so it is worth fewer tasks.
 _MATRIX_SPEED = 16
+# This many scores for each row of a block still fit the processor's cache.
+_SCORES_AT_ONCE = 24
 
 
 class LinearScores(Stage):
@@ -57,61 +61,91 @@ class OneVsRestLogistic(Estimator):
 
     def __init__(self, indices: Sequence[int] | None = None, *, regParam: float):
         super().__init__()
-        self._indices, self._penalty = indices, regParam
+        self.indices, self.penalty = indices, regParam
 
     def _fit(self, dataset: DataFrame) -> LinearScores:
-        counted = dict(dataset.groupBy("label").count().collect())
-        counts = np.array([counted.get(label, 0) for label in range(int(max(counted)) + 1)])
-        (moments,) = dataset.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()
-        indices = [at for at in self._indices or range(moments.std.size) if moments.std[at] != 0]
-        mean, deviation = (each.toArray()[indices] for each in moments)
-        if not np.isfinite(mean).all():
-            raise ValueError("features must be finite")
-
-        def standardized(batch: pa.RecordBatch) -> np.ndarray:
-            features = (as_matrix(batch[1])[:, indices] - mean) / deviation
-            return np.column_stack([batch[0].to_numpy(), np.ones(len(batch)), features])
-
-        width = len(indices) + 2
-        work = counts.sum() * (width + len(counts)) // _MATRIX_SPEED
-        tasks = task_count(dataset.sparkSession, int(counts.sum() * width), int(work), fewest=1)
-        rows = dataset.select("label", vector_to_array(F.col("features")).alias("features")).coalesce(tasks)
-        with blocks_of(rows, standardized, width) as blocks:
-            fitted = _fit_classes(blocks, counts, self._penalty)
-        coefficients = np.zeros((len(counts), moments.std.size))
+        (model,) = _fit_together(dataset, [self])
+        return model
+
+
+@dataclass(frozen=True)
+class OneVsRestLearner(Learner):
+    """`OneVsRestLogistic` under a grid whose settings, like the classes, share one copy of the rows and every pass."""
+
+    estimator: Callable[..., OneVsRestLogistic] = OneVsRestLogistic
+
+    def fit_each(self, rows: DataFrame, chosen: Sequence[Settings], at_once: int = 1) -> list[LinearScores]:
+        with running_fits:
+            return _fit_together(rows, [self.estimator(**settings) for settings in chosen])
+
+
+def _fit_together(dataset: DataFrame, estimators: Sequence[OneVsRestLogistic]) -> list[LinearScores]:
+    counted = dict(dataset.groupBy("label").count().collect())
+    counts = np.array([counted.get(label, 0) for label in range(int(max(counted)) + 1)])
+    (moments,) = dataset.agg(Summarizer.metrics("mean", "std").summary(F.col("features"))).first()
+    every = range(moments.std.size)
+    uses = np.array([np.isin(every, each.indices or every) for each in estimators])
+    indices = np.flatnonzero(uses.any(axis=0) & (moments.std.toArray() != 0))
+    mean, deviation = (each.toArray()[indices] for each in moments)
+    if not np.isfinite(mean).all():
+        raise ValueError("features must be finite")
+
+    def standardized(batch: pa.RecordBatch) -> np.ndarray:
+        features = (as_matrix(batch[1])[:, indices] - mean) / deviation
+        return np.column_stack([batch[0].to_numpy(), np.ones(len(batch)), features])
+
+    def unstandardized(fitted: np.ndarray, penalty: float) -> LinearScores:
+        coefficients = np.zeros((len(counts), len(every)))
         coefficients[:, indices] = fitted[:, 1:] / deviation
         intercepts = fitted[:, 0] - coefficients[:, indices] @ mean
         weights = {"coefficients": coefficients.tolist(), "intercepts": intercepts.tolist()}
-        return LinearScores(inputCol="features", outputCol="prediction", regParam=self._penalty, **weights)
+        return LinearScores(inputCol="features", outputCol="prediction", regParam=penalty, **weights)
+
+    width, penalties = len(indices) + 2, [each.penalty for each in estimators]
+    work = counts.sum() * (width + len(counts)) * len(estimators) // _MATRIX_SPEED
+    tasks = task_count(dataset.sparkSession, int(counts.sum() * width), int(work), fewest=1)
+    rows = dataset.select("label", vector_to_array(F.col("features")).alias("features")).coalesce(tasks)
+    with blocks_of(rows, standardized, width) as blocks:
+        return list(map(unstandardized, _fit_classes(blocks, counts, penalties, uses[:, indices]), penalties))
 
 
-def _fit_classes(blocks: Blocks, counts: np.ndarray, penalty: float) -> np.ndarray:
-    """Per class, the intercept and the weights. A class that has all rows or none gets an infinite intercept."""
-    weights = np.zeros((len(counts), blocks.width - 1))
+def _fit_classes(blocks: Blocks, counts: np.ndarray, penalties: Sequence[float], uses: np.ndarray) -> np.ndarray:
+    """Per model and class, the intercept and the weights, which stay 0 except for the features that the model `uses`.
+
+    A class that has all rows or none gets an infinite intercept.
+    """
+    weights = np.zeros((len(penalties), len(counts), blocks.width - 1))
     with np.errstate(divide="ignore"):
-        weights[:, 0] = np.log(counts / (counts.sum() - counts))
-    searches = {label: _descend(start.copy()) for label, start in enumerate(weights) if np.isfinite(start[0])}
+        weights[..., 0] = np.log(counts / (counts.sum() - counts))
+    searches = {at: _descend(weights[at].copy()) for at in np.ndindex(weights.shape[:2]) if np.isfinite(weights[at][0])}
     for search in searches.values():
         next(search)
-    while labels := list(searches):
-        sums = blocks.total(partial(_log_losses, labels, weights[labels])).reshape(len(labels), -1)
-        for label, means in zip(labels, sums / counts.sum(), strict=True):
-            pull = penalty * np.r_[0, weights[label, 1:]]
+    while searches:
+        models, labels = zip(*searches, strict=True)
+        sums = blocks.total(partial(_log_losses, labels, weights[models, labels])).reshape(len(labels), -1)
+        for model, label, means in zip(models, labels, sums / counts.sum(), strict=True):
+            point = weights[model, label]
+            pull = penalties[model] * np.r_[0, point[1:]]
+            gradient = (means[1:] + pull) * np.r_[True, uses[model]]
             try:
-                weights[label] = searches[label].send((means[0] + pull @ weights[label] / 2, means[1:] + pull))
+                weights[model, label] = searches[model, label].send((means[0] + pull @ point / 2, gradient))
             except StopIteration:
-                del searches[label]
+                del searches[model, label]
     return weights
 
 
 def _log_losses(labels: Sequence[int], weights: np.ndarray, block: np.ndarray) -> np.ndarray:
-    """Per class, the summed log loss and its gradient over rows that start with their label."""
-    signs, inputs = np.where(block[:, :1] == labels, -1.0, 1.0), block[:, 1:]
-    misses = signs * (inputs @ weights.T)
-    odds = np.exp(-abs(misses))
-    losses = np.maximum(misses, 0) + np.log(1 + odds)
-    slopes = signs * np.where(misses > 0, 1, odds) / (1 + odds)
-    return np.column_stack([losses.sum(axis=0), slopes.T @ inputs])
+    """Per class and its weights, the summed log loss and its gradient over rows that start with their label."""
+    inputs, sums = block[:, 1:], []
+    for first in range(0, len(labels), _SCORES_AT_ONCE):
+        some = slice(first, first + _SCORES_AT_ONCE)
+        signs = np.where(block[:, :1] == labels[some], -1.0, 1.0)
+        misses = signs * (inputs @ weights[some].T)
+        odds = np.exp(-abs(misses))
+        losses = np.maximum(misses, 0) + np.log(1 + odds)
+        slopes = signs * np.where(misses > 0, 1, odds) / (1 + odds)
+        sums.append(np.column_stack([losses.sum(axis=0), slopes.T @ inputs]))
+    return np.vstack(sums)
 
 
 def _descend(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:

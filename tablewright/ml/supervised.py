@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
@@ -16,11 +15,21 @@ from tablewright.ml import metrics
 from tablewright.ml.inspection import weights_of
 from tablewright.ml.learners import PENALTIES, classifiers, pick, regressors
 from tablewright.ml.metrics import Measure, Objective
-from tablewright.ml.one_vs_rest import OneVsRestLogistic
+from tablewright.ml.one_vs_rest import OneVsRestLearner
 from tablewright.ml.preparation import Preparation
 from tablewright.ml.stages import ListedValue
 from tablewright.ml.tasks import Task
-from tablewright.ml.tuning import FITS_AT_ONCE, Learner, Tuned, best_trial, cross_validate, grid, tune, with_predictions
+from tablewright.ml.tuning import (
+    FITS_AT_ONCE,
+    Learner,
+    Tuned,
+    best_trial,
+    cross_validate,
+    grid,
+    tune,
+    tune_each,
+    with_predictions,
+)
 from tablewright.runtime.concurrency import run_concurrently
 from tablewright.sources.tables import literal_table
 
@@ -129,10 +138,12 @@ def train_regressors(
 
 
 def train_on_subsets(task: Task, preparation: Preparation, subsets: Mapping[str, Sequence[str]]) -> Trained:
-    """A one-vs-rest model, tuned for accuracy, on each named subset of the features."""
-    indices = {name: [preparation.features.index(each) for each in subset] for name, subset in subsets.items()}
-    learners = {name: Learner(partial(OneVsRestLogistic, indices[name]), grid(regParam=PENALTIES)) for name in subsets}
-    return train(task, preparation, learners, metrics.BEST_ACCURACY)
+    """A one-vs-rest model, tuned for accuracy, on each named subset of the features. All share their passes."""
+    indices = [[preparation.features.index(each) for each in subset] for subset in subsets.values()]
+    grids = [grid(indices=[own], regParam=PENALTIES) for own in indices]
+    with task.examples(preparation) as examples:
+        tuned = tune_each(OneVsRestLearner(), grids, examples, metrics.BEST_ACCURACY)
+    return Trained(task, preparation, dict(zip(subsets, tuned, strict=True)))
 
 
 def search_grid(

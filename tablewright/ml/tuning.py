@@ -5,7 +5,7 @@ scored in one pass, every fold's score is kept, and a learner may share work bet
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from statistics import fmean
 from threading import BoundedSemaphore
@@ -25,7 +25,7 @@ Settings = Mapping[str, Any]
 # Every running fit caches its own copy of the rows, so this limits memory as well as threads.
 FITS_AT_ONCE = 8
 # Shared by all searches of the process, however many of them run side by side.
-_running_fits = BoundedSemaphore(FITS_AT_ONCE)
+running_fits = BoundedSemaphore(FITS_AT_ONCE)
 
 
 def grid(**choices: Sequence) -> list[Settings]:
@@ -44,7 +44,7 @@ class Learner:
         """A model for each of the settings."""
 
         def fit(settings: Settings) -> Transformer:
-            with _running_fits:
+            with running_fits:
                 return self.estimator(**settings).fit(rows)
 
         return run_concurrently(rows.sparkSession, fit, chosen, at_once)
@@ -128,8 +128,22 @@ def best_trial(trials: Sequence[Trial], objective: Objective) -> Trial:
 
 def tune(learner: Learner, examples: Examples, objective: Objective, at_once: int = FITS_AT_ONCE) -> Tuned:
     """Choose the best setting and refit it on all examples. With too few to fill the folds, take the first."""
-    has_choice = len(learner.grid) > 1 and all(examples.fold_sizes)
-    trials = cross_validate(learner, examples.splits(), objective, at_once) if has_choice else []
-    winner = best_trial(trials, objective).settings if trials else learner.grid[0]
-    (model,) = learner.fit_each(examples.rows, [winner], at_once) if any(examples.fold_sizes) else [Untrained()]
-    return Tuned(model, winner, trials)
+    (tuned,) = tune_each(learner, [learner.grid], examples, objective, at_once)
+    return tuned
+
+
+def tune_each(
+    learner: Learner,
+    grids: Sequence[Sequence[Settings]],
+    examples: Examples,
+    objective: Objective,
+    at_once: int = FITS_AT_ONCE,
+) -> list[Tuned]:
+    """`tune` over each of the `grids`. They are tried and refitted together, so a learner can share their work."""
+    tried = [settings for choices in grids if len(choices) > 1 and all(examples.fold_sizes) for settings in choices]
+    trials = cross_validate(replace(learner, grid=tried), examples.splits(), objective, at_once) if tried else []
+    by_grid = [[trial for trial in trials if trial.settings in choices] for choices in grids]
+    winners = [best_trial(own, objective).settings if own else grids[at][0] for at, own in enumerate(by_grid)]
+    has_rows = any(examples.fold_sizes)
+    models = learner.fit_each(examples.rows, winners, at_once) if has_rows else [Untrained()] * len(grids)
+    return list(map(Tuned, models, winners, by_grid))

@@ -1,6 +1,7 @@
 """All classes of a one-vs-rest model share their passes over the rows, and get the weights that Spark would fit."""
 
 import uuid
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -8,8 +9,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from tablewright.ml import metrics, one_vs_rest
+from tablewright.ml.learners import PENALTIES
 from tablewright.ml.one_vs_rest import LinearScores, OneVsRestLogistic
-from tablewright.ml.tuning import with_predictions
+from tablewright.ml.preparation import unchanged
+from tablewright.ml.supervised import train_on_subsets
+from tablewright.ml.tasks import classification_task
+from tablewright.ml.tuning import Learner, grid, tune, with_predictions
 from tests.support import physical_plan, rows_of
 
 CLASSES = 40
@@ -64,3 +70,25 @@ def test_many_models_are_scored_in_one_step(labelled):
     scored, predictions = with_predictions(rows, models)
     assert rows_of(scored.select(*predictions)) == [(0, 1), (1, 0), (0, 0), (None, None)]
     assert physical_plan(scored).count("ArrowEvalPython") == 1
+
+
+def test_subsets_share_their_rows_and_get_the_models_of_separate_fits(table, monkeypatch):
+    random = np.random.default_rng(4)
+    kinds = random.integers(5, size=600)
+    values = (random.normal(size=(5, 3))[kinds] + random.normal(size=(600, 3))).tolist()
+    rows = [(n, int(kind), *values[n], 7.0) for n, kind in enumerate(kinds)]
+    task = classification_task(table("id int, kind int, a double, b double, c double, flat double", rows), "id", "kind")
+    preparation = unchanged(["a", "b", "c", "flat"])
+    subsets = {"one": ["b"], "two": ["c", "flat", "a"], "all": ["a", "b", "c"]}
+    monkeypatch.setattr(one_vs_rest, "blocks_of", Mock(wraps=one_vs_rest.blocks_of))
+    shared = train_on_subsets(task, preparation, subsets).tuned
+    assert one_vs_rest.blocks_of.call_count == task.split.folds + 1
+
+    with task.examples(preparation) as examples:
+        learner = Learner(OneVsRestLogistic, grid(indices=[[2, 3, 0]], regParam=PENALTIES))
+        alone = tune(learner, examples, metrics.BEST_ACCURACY)
+    assert (shared["two"].settings, shared["two"].trials) == (alone.settings, alone.trials)
+    for weights in ("coefficients", "intercepts"):
+        np.testing.assert_allclose(shared["two"].model.getOrDefault(weights), alone.model.getOrDefault(weights))
+    used = [np.any(tuned.model.getOrDefault("coefficients"), axis=0).nonzero()[0].tolist() for tuned in shared.values()]
+    assert used == [[1], [0, 2], [0, 1, 2]]
