@@ -79,6 +79,8 @@ def compare_representations(
 
     The training texts are turned into vectors once. Weights, scales and models all learn from the stored vectors.
     """
+    # Spark cannot push a later filter into the lookup of word vectors, which would then cover unscored texts too.
+    task = replace(task, rows=task.rows.where("held_out"))
     counted = _with_vectors(task, [_bucket_counter(BUCKETS)], "counts")
 
     def score(name: str) -> DataFrame:

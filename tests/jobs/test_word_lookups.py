@@ -4,6 +4,8 @@ import pytest
 
 from tablewright.ml.word_vectors import MeanWordVector
 from tablewright.plans.documents.language import text_outcome_predictions
+from tablewright.plans.postings.fraud import fraud_model_grid
+from tablewright.runtime.reporting import skip_report
 from tests.support import physical_plan
 
 # Made up for the test: texts about two subjects that share no word.
@@ -24,3 +26,12 @@ def test_documents_are_looked_up_once_for_scaling_training_and_scoring(spark, ta
     found = text_outcome_predictions(spark, str(tmp_path))
     assert lookups == [len(TEXTS)] and "Broadcast" not in physical_plan(found)
     assert found.where("predicted = actual").count() == len(TEXTS)
+
+
+def test_postings_that_are_neither_trained_on_nor_scored_are_not_looked_up(spark, table, tmp_path, lookups):
+    postings = table("job_id long, description string", list(enumerate(TEXTS)))
+    postings.selectExpr("*", "string(job_id % 2) AS fraudulent").write.parquet(f"{tmp_path}/job_postings.parquet")
+    board = fraud_model_grid(spark, str(tmp_path), models=["decision_tree"], report=skip_report).toPandas()
+    trained, scored = lookups
+    assert set(board.tp + board.tn) == {scored} and trained + scored < len(TEXTS)
+    assert set(board.used_rows) == {len(TEXTS)}
