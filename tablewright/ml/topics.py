@@ -17,8 +17,8 @@ from tablewright.functions.names import column
 from tablewright.ml.pinning import pinned, task_count
 from tablewright.ml.stages import ConstantVector
 from tablewright.ml.terms import term_uses
+from tablewright.ml.topic_bounds import LEARNING_OFFSET, TopicWeights, log_likelihoods, sweep_likelihoods
 from tablewright.runtime.bounds import require_model_fits
-from tablewright.runtime.concurrency import run_concurrently
 from tablewright.runtime.workspace import checkpoint
 from tablewright.sources.tables import literal_table
 
@@ -28,7 +28,6 @@ _BYTES_PER_TERM = 200
 _BYTES_PER_WEIGHT = 32
 # Inferring a text's topics takes dozens of sweeps over its words.
 _WORK_PER_WORD = 10
-_FITS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -102,26 +101,29 @@ class Corpus:
         batch is as large as the corpus, and the steps are large.
         """
         _require_room(self.spark, self.vocabulary, k)
-        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=1.0, learningOffset=1.0)
+        trainer = LDA(k=k, maxIter=iterations, seed=SEED, subsamplingRate=1.0, learningOffset=LEARNING_OFFSET)
         return Topics(k, self.terms, self.counter, trainer.fit(self.rows) if self.tokens else None)
 
     def bounds(self, *fitted: Topics) -> DataFrame:
         """Per number of `topics`: the lower bound on `log_likelihood` and the upper bound on `log_perplexity`."""
-        return self._bounds_table(run_concurrently(self.spark, self._bounds, fitted))
+        models = [
+            TopicWeights(topics.model.topicsMatrix().toArray().T, topics.model.estimatedDocConcentration().toArray())
+            for topics in fitted
+            if topics.model is not None
+        ]
+        found = iter(log_likelihoods(self.rows, models) if models else ())
+        return self._bounds_table([(topics.k, None if topics.model is None else next(found)) for topics in fitted])
 
     def sweep(self, ks: Sequence[int], iterations: int = 10) -> DataFrame:
-        """`bounds` for a `fit` of every number of topics."""
-        _require_room(self.spark, self.vocabulary, sum(sorted(ks)[-_FITS_AT_ONCE:]))
-        scores = run_concurrently(self.spark, lambda k: self._bounds(self.fit(k, iterations)), ks, _FITS_AT_ONCE)
-        return self._bounds_table(scores)
-
-    def _bounds(self, topics: Topics) -> tuple:
-        if topics.model is None:
-            return topics.k, None, None
-        likelihood = topics.model.logLikelihood(self.rows)
-        return topics.k, likelihood, -likelihood / self.tokens
-
-    def _bounds_table(self, rows: Sequence[tuple]) -> DataFrame:
+        """`bounds` for a `fit` of every number of topics. The fits share their passes over the texts."""
+        _require_room(self.spark, self.vocabulary, max(ks, default=0))
+        if not self.tokens:
+            return self._bounds_table([(k, None) for k in ks])
+        likelihoods = sweep_likelihoods(self.rows, self.vocabulary, ks, iterations, SEED)
+        return self._bounds_table(list(zip(ks, likelihoods, strict=True)))
+
+    def _bounds_table(self, likelihoods: Sequence[tuple[int, float | None]]) -> DataFrame:
+        rows = [(k, bound, None if bound is None else -bound / self.tokens) for k, bound in likelihoods]
         return literal_table(self.spark, rows, "topics int, log_likelihood double, log_perplexity double")
 
 
