@@ -4,11 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tablewright.functions.names import quoted, sql_double
-from tablewright.ml.tuning import Learner
+from tablewright.ml.tuning import Learner, with_predictions
 
 Ensemble = GBTClassificationModel | GBTRegressionModel
 
@@ -18,7 +16,7 @@ class BoostedLearner(Learner):
     """Boosted trees whose grid includes `maxIter`.
 
     Boosting adds trees one by one, so a shorter ensemble is the start of a longer one. Only the longest is
-    fitted, and each shorter one is scored from the outputs of its first trees.
+    fitted, and each shorter one is made of its first trees.
     """
 
     def try_grid(self, training: DataFrame, validation: DataFrame, at_once: int) -> tuple[DataFrame, list[Column]]:
@@ -26,22 +24,19 @@ class BoostedLearner(Learner):
         extended = [{**settings, "maxIter": longest} for settings in self.grid]
         distinct = [settings for at, settings in enumerate(extended) if settings not in extended[:at]]
         ensembles = self.fit_each(training, distinct, at_once)
-        for number, ensemble in enumerate(ensembles):
-            validation = _with_tree_outputs(validation, ensemble, f"_outputs_{number}")
-
-        predictions = []
-        for settings, number in zip(self.grid, map(distinct.index, extended), strict=True):
-            outputs = F.slice(f"_outputs_{number}", 1, settings["maxIter"])
-            total = F.aggregate(outputs, F.lit(0.0), lambda so_far, output: so_far + output)
-            is_classifier = isinstance(ensembles[number], GBTClassificationModel)
-            predictions.append((total > 0).cast("double") if is_classifier else total)
-        return validation, predictions
-
-
-def _with_tree_outputs(rows: DataFrame, ensemble: Ensemble, name: str) -> DataFrame:
-    """Add the weighted output of every tree, as an array."""
-    own, outputs = list(map(quoted, rows.columns)), []
-    for number, (tree, weight) in enumerate(zip(ensemble.trees, ensemble.treeWeights, strict=True)):
-        rows = tree.setPredictionCol(f"_tree_{number}").transform(rows)
-        outputs.append(f"{sql_double(weight)} * _tree_{number}")
-    return rows.selectExpr(*own, f"array({', '.join(outputs)}) AS {name}")
+        shortened = [
+            _first_trees(training.sparkSession, ensembles[number], settings["maxIter"])
+            for settings, number in zip(self.grid, map(distinct.index, extended), strict=True)
+        ]
+        return with_predictions(validation, shortened)
+
+
+def _first_trees(spark: SparkSession, ensemble: Ensemble, count: int) -> Ensemble:
+    """The first trees as a model of their own, which unpacks a row's features once and not for every tree.
+
+    The public constructor that takes trees and their weights has no counterpart in PySpark.
+    """
+    whole = ensemble._java_obj
+    kind = getattr(spark._jvm, whole.getClass().getName())
+    shortened = kind(ensemble.uid, whole.trees()[:count], whole.treeWeights()[:count])
+    return type(ensemble)(shortened).setFeaturesCol(ensemble.getFeaturesCol())

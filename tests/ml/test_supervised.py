@@ -23,7 +23,7 @@ from tablewright.ml.supervised import train_classifiers, train_regressors
 from tablewright.ml.tasks import Split, classification_task, regression_task
 from tablewright.ml.tuning import Learner, grid, tune
 from tablewright.ml.what_if import best_trials
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 INPUTS = ["town", "noise", "up", "down", "flat"]
 
@@ -73,6 +73,12 @@ def test_a_shortened_ensemble_predicts_like_a_separate_fit(examples, booster):
     assert (shared[:, ::2] != shared[:, 1::2]).any()
 
 
+def test_ensembles_are_scored_per_length_and_not_per_tree(examples):
+    learner = BoostedLearner(partial(GBTRegressor, maxDepth=1), grid(maxIter=(2, 6)))
+    rows, columns = learner.try_grid(*examples.splits()[0], at_once=1)
+    assert physical_plan(rows.select(*columns)).count("UDF(features") == len(learner.grid)
+
+
 @pytest.mark.parametrize("classes", [[0, 1, 2], [0, 2]])
 def test_one_vs_rest_predicts_like_sparks_own_model(examples, classes):
     rows = examples.rows.where(F.col("label").isin(classes))
