@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.arrays import as_vector
 from tablewright.functions.names import constant, quoted, text_array
+from tablewright.ml.cluster_costs import bisecting_costs, kmeans_costs
 from tablewright.ml.points import Points
 from tablewright.ml.stages import Untrained
 from tablewright.operators.columns import stack
@@ -19,6 +21,8 @@ from tablewright.sources.tables import literal_table
 
 SEED = 1
 ITERATIONS = 20
+# While it looks for starting centres, Spark caches a copy of the rows for each k.
+_STARTS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -47,10 +51,10 @@ class Clusters:
         return literal_table(spark, rows, "cluster int, feature string, centre double")
 
 
-def kmeans(points: Points, k: int) -> Clusters:
-    """At most `k` clusters by k-means."""
+def kmeans(points: Points, k: int, iterations: int = ITERATIONS) -> Clusters:
+    """At most `k` clusters by k-means. Without iterations, the centres are the starting ones."""
     # Spark's other solver, which it picks for wide rows, fails where there are fewer than k distinct rows.
-    return _fit(points, KMeans(k=k, maxIter=ITERATIONS, seed=SEED, solver="row"))
+    return _fit(points, KMeans(k=k, maxIter=iterations, seed=SEED, solver="row"))
 
 
 def bisecting_kmeans(points: Points, k: int) -> Clusters:
@@ -59,9 +63,14 @@ def bisecting_kmeans(points: Points, k: int) -> Clusters:
 
 
 def cost_sweep(points: Points, method: Callable[[Points, int], Clusters], ks: Sequence[int]) -> dict[int, float]:
-    """The cost of `kmeans` or `bisecting_kmeans` for every k. Several fits run side by side on the cached rows."""
-    costs = run_concurrently(points.rows.sparkSession, lambda k: method(points, k).cost, ks)
-    return dict(zip(ks, costs, strict=True))
+    """The cost of `kmeans` or `bisecting_kmeans` for every k, in shared passes. Other methods are fitted per k."""
+    spark = points.rows.sparkSession
+    if points.count and ks and method is bisecting_kmeans:
+        return bisecting_costs(points, ks, ITERATIONS, SEED)
+    if points.count and method is kmeans:
+        starts = run_concurrently(spark, lambda k: np.array(kmeans(points, k, 0).centres), ks, _STARTS_AT_ONCE)
+        return kmeans_costs(points, dict(zip(ks, starts, strict=True)), ITERATIONS)
+    return dict(zip(ks, run_concurrently(spark, lambda k: method(points, k).cost, ks), strict=True))
 
 
 def elbow(costs: Mapping[int, float]) -> int:
